@@ -6,6 +6,17 @@ from pyspark.sql import functions as F
 from gridmorrow.functions import ColumnOrName, as_column
 
 
+def array_mean(values: ColumnOrName) -> Column:
+    """The mean of an array's non-null elements; null if there are none."""
+    start = F.expr("struct(0D AS total, 0 AS n)")
+
+    def add(so_far: Column, value: Column) -> Column:
+        grown = F.struct((so_far["total"] + value).alias("total"), (so_far["n"] + 1).alias("n"))
+        return F.when(value.isNull(), so_far).otherwise(grown)
+
+    return F.aggregate(values, start, add, lambda sums: F.try_divide(sums["total"], sums["n"]))
+
+
 def quantile_of_sorted(values: ColumnOrName, q: float) -> Column:
     """The linearly interpolated ``q``-quantile of an ascending array; null if it is empty."""
     position = (F.array_size(values) - 1) * q

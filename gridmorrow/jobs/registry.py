@@ -68,11 +68,7 @@ def rebuild_missing_models(ws: Workspace, champions: DataFrame, settings: Settin
     if missing.isEmpty():
         return
     with scratch_tables(ws.spark) as materialize:
-        rows = materialize(
-            ws.only(missing)
-            .model_frame((OBSERVED,))
-            .join(missing, "series_id")
-            .where(F.col("trainable") & (F.col("day_local") <= F.col("trained_until")))
-        )
+        frame = ws.model_frame((OBSERVED,), missing)
+        rows = materialize(frame.where("trainable AND day_local <= trained_until"))
         if not rows.isEmpty():
             register_model(ws, Forecaster(settings).fit(rows), rows.select(*MODEL_KEY).distinct())

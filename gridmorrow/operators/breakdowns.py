@@ -7,6 +7,7 @@ from gridmorrow.functions import clock, errors
 from gridmorrow.functions.days import in_christmas_period, is_weekend
 from gridmorrow.functions.numbers import comparable, holds
 from gridmorrow.operators import features
+from gridmorrow.operators.consumption import staged_rows
 from gridmorrow.operators.scoring import DAY_KEY, win_counts
 from gridmorrow.protocol import KNOWN_LAG_DAYS, OBSERVED, SHORTEST_DAY_ROWS
 
@@ -34,23 +35,24 @@ def _with_day_context(daily: DataFrame, context: DataFrame) -> DataFrame:
     return daily.join(by_target_day.hint("merge"), DAY_KEY, "left")
 
 
-def daily_temperatures(mart: DataFrame) -> DataFrame:
+def daily_temperatures(days: DataFrame) -> DataFrame:
     """Per series and day: the measured mean temperature, and its swing from the level's week."""
-    frame = features.in_view(features.derive(mart, features.temperature_group(OBSERVED)), OBSERVED)
-    return frame.groupBy("series_id", "day_local").agg(
-        *(F.max(name).alias(name) for name in ("temp_daymean", "temp_minus_level"))
+    derived = features.derive_days(days, features.temperature_group(OBSERVED))
+    return features.in_view(derived, OBSERVED).select(
+        "series_id", "day_local", "temp_daymean", "temp_minus_level"
     )
 
 
-def quarterly_bias(consumption: DataFrame, config: DataFrame) -> DataFrame:
+def quarterly_bias(daily_loads: DataFrame) -> DataFrame:
     """The benchmark's error by quarter and by the feed that supplied the load.
 
     A bias against one feed but not the other shows a difference of definitions, not of skill.
     """
-    quarter = F.trunc(clock.local_day("ts_utc", "timezone"), "quarter")
+    days = daily_loads.withColumn("quarter_start", F.trunc("day_local", "quarter"))
     return (
-        _with_timezone(consumption.where(F.col("bench").isNotNull() & (F.col("y") != 0)), config)
-        .groupBy("series_id", quarter.alias("quarter_start"), "source")
+        staged_rows(days, "quarter_start")
+        .where(F.col("bench").isNotNull() & (F.col("y") != 0))
+        .groupBy("series_id", "quarter_start", "source")
         .agg(
             F.count("*").alias("n_rows"),
             errors.mean_bias("bench", "y").alias("bias"),

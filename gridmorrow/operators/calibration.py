@@ -146,12 +146,15 @@ def calibrate_backtest(predictions: DataFrame, config: DataFrame) -> DataFrame:
     days = _pack_days(predictions)
     for forecast in ("bench", "model"):
         days = _with_daily_bias(days, forecast, MIN_DAYS)
+    evaluated = (
+        _with_daily_half_width(days, MIN_DAYS)
+        .join(config.select("series_id", "backtest_start"), "series_id")
+        .where(F.col("target_day") >= F.col("backtest_start"))
+    )
     return (
-        _unpack_days(_with_daily_half_width(days, MIN_DAYS))
+        _unpack_days(evaluated)
         .withColumns(_calibrated("model", "bench"))
         .withColumns(interval_bounds("model_cal"))
-        .join(config.select("series_id", "backtest_start"), "series_id")
-        .where(F.col("target_day") >= F.col("backtest_start"))
         .dropna(subset=["actual", "bench"])
         .select(*predictions.columns, "model_cal", "bench_cal", "lo", "hi")
     )

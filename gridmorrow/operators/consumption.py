@@ -14,6 +14,7 @@ from gridmorrow.protocol import CONSOLIDATED, FEEDS, REALTIME
 FEED_KEY = ["series_id", "feed"]
 EXPORT_KEY = [*FEED_KEY, "fetched_at"]
 INSTANT_KEY = ["series_id", "ts_utc"]
+DAY_KEY = ["series_id", "day_local"]
 
 # The export's text fields: the load, the operator's day-ahead forecast and its same-day forecast.
 MEASURES = {"consommation": "y", "prevision_j1": "bench", "prevision_j": "bench_d0"}
@@ -50,47 +51,78 @@ def standing_exports(reach: DataFrame, force: bool = False) -> DataFrame:
     return reach.groupBy(*FEED_KEY).agg(standing.alias("export")).select(*FEED_KEY, "export.*")
 
 
-def refresh_if_newer(
-    incoming: DataFrame, stored: DataFrame | None = None, force: bool = False
-) -> DataFrame:
-    """The rows of the incoming exports that replace a stored feed or open a new one."""
+def newer_exports(incoming: DataFrame, stored: DataFrame, force: bool = False) -> DataFrame:
+    """The keys of the incoming exports that replace a stored feed or open a new one."""
     exports = standing_exports(export_reach(incoming), force)
-    if stored is not None and not force:
+    if not force:
         consolidated = stored.where(F.col("feed") == CONSOLIDATED)
         reached = consolidated.groupBy(*FEED_KEY).agg(F.max("ts_utc").alias("reached"))
         exports = exports.join(reached, FEED_KEY, "left").where(
             F.col("reached").isNull() | (F.col("ts_utc") > F.col("reached"))
         )
-    return incoming.join(exports.select(*EXPORT_KEY), EXPORT_KEY, "left_semi")
+    return exports.select(*EXPORT_KEY)
 
 
-def stage_consumption(feeds: DataFrame, config: DataFrame) -> DataFrame:
-    """Reconcile the feeds into one whole row per configured series and half-hour.
+def standing_feeds(exports: DataFrame) -> DataFrame:
+    """The rows of the export that stands for each series and feed."""
+    standing = standing_exports(export_reach(exports)).select(*EXPORT_KEY)
+    return exports.join(standing, EXPORT_KEY, "left_semi")
+
+
+def with_series_settings(rows: DataFrame, config: DataFrame) -> DataFrame:
+    """Keep the configured series, and add their ``timezone`` and ``history_start``."""
+    return rows.join(config.select("series_id", "timezone", "history_start"), "series_id")
+
+
+def configured_feeds(exports: DataFrame, config: DataFrame, few_series: bool = False) -> DataFrame:
+    """``standing_feeds`` and ``with_series_settings`` in a single join of the rows.
 
-    A row with a load beats one without, then consolidated beats real-time. The values break any
-    remaining tie, so the order of the input never matters. Quarter-hours are dropped.
+    At most two exports stand per configured series. If the caller has found that there are
+    ``few_series``, these are broadcast, and the rows of superseded exports are never shuffled.
     """
-    starts = config.select("series_id", clock.midnight_utc("history_start").alias("first_ts"))
-    preference = F.struct(
+    standing = with_series_settings(standing_exports(export_reach(exports)).drop("ts_utc"), config)
+    return exports.join(F.broadcast(standing) if few_series else standing, EXPORT_KEY)
+
+
+def daily_loads(feeds: DataFrame) -> DataFrame:
+    """Reconcile feeds ``with_series_settings`` into each local day's ``loads``, in time order.
+
+    Of several rows for a half-hour, one with a load beats one without, then consolidated beats
+    real-time. The values break any remaining tie, so the order of the input never matters.
+    Quarter-hours are dropped. Copies of a row collapse before the shuffle, so a day's set holds
+    no more than the distinct readings that two exports have for its half-hours.
+    """
+    ranked = F.struct(
+        "ts_utc",
         F.col("y").isNotNull().alias("measured"),
         (F.col("feed") == CONSOLIDATED).alias("revised"),
         *MEASURES.values(),
+        F.col("feed").alias("source"),
     )
+
+    def is_best(load: Column, position: Column) -> Column:
+        return ~load["ts_utc"].eqNullSafe(F.get("loads", position + 1)["ts_utc"])
+
     return (
-        feeds.where(clock.on_grid("ts_utc"))
-        .join(starts, "series_id")
-        .where(F.col("ts_utc") >= F.col("first_ts"))
-        .select(*INSTANT_KEY, preference.alias("row"))
-        .groupBy(*INSTANT_KEY)
-        .agg(F.max("row").alias("row"))
-        .select(
-            *INSTANT_KEY,
-            *(f"row.{name}" for name in MEASURES.values()),
-            F.when(F.col("row.revised"), CONSOLIDATED).otherwise(REALTIME).alias("source"),
-        )
+        feeds.where(clock.on_grid("ts_utc") & (F.col("ts_utc") >= clock.midnight_utc("history_start")))
+        .select("series_id", clock.local_day("ts_utc", "timezone").alias("day_local"), ranked.alias("load"))
+        .groupBy(*DAY_KEY)
+        .agg(F.sort_array(F.collect_set("load")).alias("loads"))
+        .withColumn("loads", F.filter("loads", is_best))
     )
 
 
+def staged_rows(days: DataFrame, *carried: str) -> DataFrame:
+    """``daily_loads`` as one row per series and half-hour."""
+    rows = days.select("series_id", *carried, F.inline("loads"))
+    return rows.select(*INSTANT_KEY, *STAGED_VALUES, *carried)
+
+
+def stage_consumption(feeds: DataFrame, config: DataFrame) -> DataFrame:
+    """Reconcile stored feeds into one whole row per configured series and half-hour."""
+    return staged_rows(daily_loads(with_series_settings(feeds, config)))
+
+
 def last_known_load(consumption: DataFrame) -> DataFrame:
     """For each series with any load: its ``last_known`` instant and ``n_known`` loads."""
     return (

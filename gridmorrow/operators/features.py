@@ -1,10 +1,11 @@
 """The model's features, each made only of what is known at the forecast cutoff.
 
 Lags follow calendar days and wall-clock slots rather than elapsed hours, so a clock change does
-not shift them. They are range frames over ``DayBlocks``: the whole feature table takes one
-shuffle and two sorts of the mart, and no self-join.
+not shift them. They are range frames over the mart's days, whose arrays carry a whole earlier day
+at once: the feature table takes one shuffle and one sort of a row per day, and no self-join.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions.days import in_christmas_period, is_weekend
 from gridmorrow.functions.numbers import holds
+from gridmorrow.functions.statistics import array_mean
 from gridmorrow.operators.blocks import DayBlocks
-from gridmorrow.protocol import KNOWN_LAG_DAYS, LAST_KNOWN_SLOT, OBSERVED
+from gridmorrow.operators.mart import WEATHER_COLUMNS, half_hours
+from gridmorrow.protocol import KNOWN_LAG_DAYS, LAST_KNOWN_SLOT, OBSERVED, SLOTS_PER_DAY
 
 CALENDAR_FEATURES = (
     "dow",
@@ -71,35 +74,43 @@ BLOCKS = DayBlocks("day_local", back=HISTORY_DAYS, ahead=1)
 
 
 class FeatureGroup(NamedTuple):
-    """Related columns, in the three passes that ``derive`` shares among all groups."""
+    """Related columns, in the three passes that all groups share."""
 
-    by_slot: dict[str, Column]
-    by_day: dict[str, Column]
-    features: dict[str, Column]
+    within_day: dict[str, Column]
+    across_days: dict[str, Column]
+    per_half_hour: dict[str, Column]
 
 
-def derive(mart: DataFrame, *groups: FeatureGroup) -> DataFrame:
-    """Add the columns of the given groups to every row of the mart."""
-    rows = BLOCKS.spread(mart)
-    added: list[str] = []
-    for one_pass in zip(*groups):
-        columns = {name: column for part in one_pass for name, column in part.items()}
-        rows = rows.withColumns(columns)
-        added += columns
-    return BLOCKS.gather(rows).drop(*(name for name in added if name.startswith("_")))
+def _merged(parts: Iterable[dict[str, Column]]) -> dict[str, Column]:
+    return {name: column for part in parts for name, column in part.items()}
 
 
-def _same_slot(aggregate: Column, days_ago: int = 0) -> Column:
-    return aggregate.over(BLOCKS.window(-days_ago, -days_ago, "slot"))
+def derive_days(days: DataFrame, *groups: FeatureGroup) -> DataFrame:
+    """Add to the mart's days those columns of the groups that hold for a whole day."""
+    spread = BLOCKS.spread(days).withColumns(_merged(group.within_day for group in groups))
+    return BLOCKS.gather(spread.withColumns(_merged(group.across_days for group in groups)))
 
 
-def _whole_day(aggregate: Column, days_ago: int = 0) -> Column:
-    return aggregate.over(BLOCKS.window(-days_ago, -days_ago))
+def derive(days: DataFrame, *groups: FeatureGroup) -> DataFrame:
+    """One row per half-hour of the mart's days, with all columns of the given groups."""
+    rows = half_hours(derive_days(days, *groups))
+    helpers = [name for name in rows.columns if name.startswith("_")]
+    return rows.withColumns(_merged(group.per_half_hour for group in groups)).drop(*helpers)
 
 
-def _once_a_day(aggregate: Column) -> Column:
-    """A day's statistic on its first row only, so that means over days weigh each day alike."""
-    return F.when(F.col("ts_utc") == _whole_day(F.min("ts_utc")), _whole_day(aggregate))
+def _by_slot(values: Column) -> Column:
+    """A day's values indexed by slot: null for a skipped slot, the mean for a repeated one."""
+    all_slots = F.expr(f"sequence(0, {SLOTS_PER_DAY - 1})")
+
+    def slot_mean(slot: Column) -> Column:
+        return array_mean(F.filter(values, lambda _, position: F.get("slot", position) == slot))
+
+    irregular = F.when(values.isNotNull(), F.transform(all_slots, slot_mean))
+    return F.when(F.col("slot") == all_slots, values).otherwise(irregular)
+
+
+def _earlier(column: str, days_ago: int) -> Column:
+    return F.first(column).over(BLOCKS.window(-days_ago, -days_ago))
 
 
 def _recent_level(daily_value: str) -> Column:
@@ -111,55 +122,59 @@ def load_group() -> FeatureGroup:
     """The recent ``level``, the target ``y_ratio`` and the load history, relative to the level.
 
     Trees cannot extrapolate to a level they never saw, but they can predict a ratio to it. Ratios
-    also make large and small series alike, which lets one model serve them all. ``day_mean`` and
-    ``morning_mean`` are left on the first row of each day.
+    also make large and small series alike, which lets one model serve them all.
     """
-    slot, slot_load, level = F.col("slot"), F.col("_slot_load"), _recent_level("day_mean")
-    first_in_slot = F.col("ts_utc") == _same_slot(F.min("ts_utc"))
-    in_morning = slot.between(FIRST_MORNING_SLOT, LAST_KNOWN_SLOT)
-    last_morning = _whole_day(F.max("morning_mean"), 1)
+    slot_loads, level = _by_slot(F.col("y")), _recent_level("day_mean")
+
+    def slots(first: int, last: int) -> Column:
+        return F.slice(slot_loads, first + 1, last - first + 1)
+
+    steady_slots = F.concat(
+        slots(0, min(CLOCK_CHANGE_SLOTS) - 1), slots(max(CLOCK_CHANGE_SLOTS) + 1, SLOTS_PER_DAY - 1)
+    )
+    last_morning = _earlier("morning_mean", 1)
     return FeatureGroup(
-        by_slot={
-            "_slot_load": F.when(first_in_slot, _same_slot(F.avg("y"))),
-            **{f"_load_d{n}": _same_slot(F.avg("y"), n) for n in LAG_DAYS},
+        within_day={
+            "_slot_loads": slot_loads,
+            "day_mean": array_mean(steady_slots),
+            "morning_mean": array_mean(slots(FIRST_MORNING_SLOT, LAST_KNOWN_SLOT)),
         },
-        by_day={
-            "day_mean": _once_a_day(F.avg(F.when(~slot.isin(*CLOCK_CHANGE_SLOTS), slot_load))),
-            "morning_mean": _once_a_day(F.avg(F.when(in_morning, slot_load))),
-        },
-        features={
+        across_days={
             "level": level,
-            "y_ratio": F.try_divide("y", level),
-            **{f"lag_d{n}_r": F.try_divide(f"_load_d{n}", level) for n in LAG_DAYS},
-            "daymean_d2_r": F.try_divide(_whole_day(F.max("day_mean"), 2), level),
+            "daymean_d2_r": F.try_divide(_earlier("day_mean", 2), level),
             "morning_d1_r": F.try_divide(last_morning, level),
-            "morning_trend": F.try_divide(last_morning, _whole_day(F.max("morning_mean"), 8)),
+            "morning_trend": F.try_divide(last_morning, _earlier("morning_mean", 8)),
+            **{f"_loads_d{n}": _earlier("_slot_loads", n) for n in LAG_DAYS},
+        },
+        per_half_hour={
+            "y_ratio": F.try_divide("y", "level"),
+            **{f"lag_d{n}_r": F.try_divide(F.get(f"_loads_d{n}", "slot"), "level") for n in LAG_DAYS},
         },
     )
 
 
 def calendar_group() -> FeatureGroup:
-    """Weekday, season and holidays. Works on a table of days as well as on the mart."""
+    """Weekday, season and holidays."""
     day = F.col("day_local")
     season = 2 * F.pi() * F.dayofyear(day) / YEAR_DAYS
     flags = {
         "is_weekend": is_weekend(day),
         "is_holiday": F.col("is_holiday"),
         "is_bridge": F.col("is_bridge"),
-        "holiday_eve": holds(_whole_day(F.max("is_holiday"), -1)),
-        "holiday_after": holds(_whole_day(F.max("is_holiday"), 1)),
+        "holiday_eve": holds(_earlier("is_holiday", -1)),
+        "holiday_after": holds(_earlier("is_holiday", 1)),
         "xmas_period": in_christmas_period(day),
     }
     return FeatureGroup(
-        by_slot={},
-        by_day={},
-        features={
+        within_day={},
+        across_days={
             "dow": F.weekday(day),
             "month": F.month(day),
             "doy_sin": F.sin(season),
             "doy_cos": F.cos(season),
             **{name: flag.cast("int") for name, flag in flags.items()},
         },
+        per_half_hour={},
     )
 
 
@@ -169,28 +184,33 @@ def temperature_group(*views: str) -> FeatureGroup:
     Earlier days use the measured temperature where there is one. The exception is D-1 in the
     forecast view, whose afternoon has not been measured yet at the cutoff.
     """
-    past = F.coalesce("temp_obs", "temp_fc")
-    by_day = {"_past_mean": _once_a_day(F.avg(past))}
-    features = {}
+    patched = F.expr("zip_with(temp_obs, temp_fc, (measured, forecast) -> nvl(measured, forecast))")
+    past = F.coalesce(patched, "temp_obs", "temp_fc")
+    group = FeatureGroup(
+        within_day={"_past_slots": _by_slot(past), "_past_mean": array_mean(past)},
+        across_days={"_past_d7": _earlier("_past_slots", 7)},
+        per_half_hour={},
+    )
+    two_days_ago, past_week = _earlier("_past_mean", 2), _recent_level("_past_mean")
     for view in views:
-        temp = F.col("temp_obs" if view == OBSERVED else "temp_fc")
-        mean, low, high = (f"_{view}_{statistic}" for statistic in ("mean", "min", "max"))
-        by_day[mean] = _whole_day(F.avg(temp))
-        by_day[low] = _whole_day(F.min(temp))
-        by_day[high] = _whole_day(F.max(temp))
-        features[view] = F.struct(
-            temp.alias("temp"),
+        temp, mean = F.col("temp_obs" if view == OBSERVED else "temp_fc"), f"_{view}_mean"
+        group.within_day[mean] = array_mean(temp)
+        group.across_days[view] = F.struct(
             F.col(mean).alias("temp_daymean"),
-            F.col(low).alias("temp_daymin"),
-            F.col(high).alias("temp_daymax"),
+            F.array_min(temp).alias("temp_daymin"),
+            F.array_max(temp).alias("temp_daymax"),
+            _earlier("_past_mean" if view == OBSERVED else mean, 1).alias("temp_d1_mean"),
+            two_days_ago.alias("temp_d2_mean"),
+            (F.col(mean) - past_week).alias("temp_minus_level"),
+        )
+        group.per_half_hour[view] = F.struct(
+            temp.alias("temp"),
             _positive_part(HEATING_BELOW - temp).alias("hdd"),
             _positive_part(temp - COOLING_ABOVE).alias("cdd"),
-            _whole_day(F.max("_past_mean" if view == OBSERVED else mean), 1).alias("temp_d1_mean"),
-            _whole_day(F.max("_past_mean"), 2).alias("temp_d2_mean"),
-            (temp - F.col("_past_d7")).alias("temp_minus_d7"),
-            (F.col(mean) - _recent_level("_past_mean")).alias("temp_minus_level"),
+            (temp - F.get("_past_d7", "slot")).alias("temp_minus_d7"),
+            f"{view}.*",
         )
-    return FeatureGroup({"_past_d7": _same_slot(F.avg(past), 7)}, by_day, features)
+    return group
 
 
 def _positive_part(value: Column) -> Column:
@@ -198,21 +218,11 @@ def _positive_part(value: Column) -> Column:
     return F.when(value < 0, 0.0).otherwise(value)
 
 
-def all_features(mart: DataFrame, views: tuple[str, ...] = FEATURE_VIEWS) -> DataFrame:
-    """Every feature on every mart row, with the temperature features as one struct per view."""
-    return derive(mart, load_group(), calendar_group(), temperature_group(*views)).select(
-        "series_id",
-        "ts_utc",
-        "day_local",
-        "y",
-        "bench",
-        "temp_fc_filled",
-        "level",
-        "y_ratio",
-        "slot",
-        *CALENDAR_FEATURES,
-        *LOAD_FEATURES,
-        *views,
+def all_features(days: DataFrame, views: tuple[str, ...] = FEATURE_VIEWS) -> DataFrame:
+    """Every feature of every half-hour, with the temperature features as one struct per view."""
+    rows = derive(days, load_group(), calendar_group(), temperature_group(*views))
+    return rows.drop(
+        "ts_local", "bench_d0", "source", "holiday_name", "day_mean", "morning_mean", *WEATHER_COLUMNS
     )
 
 

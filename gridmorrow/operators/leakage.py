@@ -8,9 +8,14 @@ from gridmorrow.operators import features
 from gridmorrow.protocol import LAST_KNOWN_SLOT
 
 TOLERANCE = 1e-9
+CORRUPTIONS = {
+    "y": lambda load: load * 3,
+    "bench": lambda _: F.lit(-1.0),
+    "temp_obs": lambda temperature: temperature + 20,
+}
 
 
-def leakage_audit(mart: DataFrame, last_days: DataFrame) -> DataFrame:
+def leakage_audit(days: DataFrame, last_days: DataFrame) -> DataFrame:
     """Corrupt all that follows the cutoff for each series' last full day, and compare features.
 
     Per series, view and feature, counts the rows of that day that changed. Any change in the
@@ -19,15 +24,19 @@ def leakage_audit(mart: DataFrame, last_days: DataFrame) -> DataFrame:
     """
     audited_day, day = F.col("last_full_day"), F.col("day_local")
     eve = F.date_sub(audited_day, 1)
-    unknown = F.col("corrupted") & ((day > eve) | (day == eve) & (F.col("slot") > LAST_KNOWN_SLOT))
-    corruptions = {"y": F.col("y") * 3, "bench": F.lit(-1.0), "temp_obs": F.col("temp_obs") + 20}
+
+    def corrupt(name: str) -> Column:
+        def after_cutoff(value: Column, slot: Column) -> Column:
+            unknown = (day > eve) | (day == eve) & (slot > LAST_KNOWN_SLOT)
+            return F.when(F.col("corrupted") & unknown, CORRUPTIONS[name](value)).otherwise(value)
+
+        return F.zip_with(name, "slot", after_cutoff)
+
     both_sides = (
-        mart.join(last_days, "series_id")
+        days.join(last_days, "series_id")
         .where(day >= F.date_sub(audited_day, features.HISTORY_DAYS))
         .withColumn("corrupted", F.explode(F.lit([False, True])))
-        .withColumns(
-            {name: F.when(unknown, bad).otherwise(F.col(name)) for name, bad in corruptions.items()}
-        )
+        .withColumns({name: corrupt(name) for name in CORRUPTIONS})
         .withColumn("series_id", F.struct("series_id", "last_full_day", "corrupted"))
     )
     on_the_day = (

@@ -76,19 +76,3 @@ def interpolate_half_hours(hourly: DataFrame) -> DataFrame:
             *(at_step(name).alias(name) for name in variables),
         )
     )
-
-
-def overlay_forecast(mart: DataFrame, live: DataFrame) -> DataFrame:
-    """Replace the mart's forecast weather wherever the live snapshot reaches, even by a null."""
-    variables = WEATHER_VARIABLES.values()
-    packed = live.select("series_id", "ts_utc", F.struct(*variables).alias("live"))
-    overlaid = F.col("live").isNotNull()
-    replaced = {
-        f"{name}_fc": F.when(overlaid, F.col(f"live.{name}")).otherwise(F.col(f"{name}_fc"))
-        for name in variables
-    }
-    return (
-        mart.join(packed.hint("merge"), ["series_id", "ts_utc"], "left")
-        .withColumns({**replaced, "overlaid": overlaid})
-        .drop("live")
-    )

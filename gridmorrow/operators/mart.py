@@ -1,11 +1,15 @@
 """The modelling table: a complete half-hourly UTC grid per series, on which gaps stay as nulls.
 
-Half-hourly tables are far larger than the files they come from suggest, so the joins between
-them are hinted: Spark must not broadcast one on the strength of its size estimate. They all join
-on series and instant, by which the load and the weather are already partitioned.
+It is put together as *days*: one row per series and local day, in which every half-hourly column
+is an array that lines up with ``ts_utc``. All joins and windows therefore handle a 48th of the
+rows. ``half_hours`` turns days into the flat table, and ``pack_days`` turns that back.
+
+A day table is far larger than the files it comes from suggest, so its joins are hinted: Spark
+must not broadcast one on the strength of a size estimate.
 """
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,112 +17,181 @@ from pyspark.sql import functions as F
 from gridmorrow.functions import clock
 from gridmorrow.functions.numbers import holds
 from gridmorrow.operators.calendars import each_day, spread_series
-from gridmorrow.operators.consumption import INSTANT_KEY
+from gridmorrow.operators.consumption import DAY_KEY, STAGED_VALUES
+from gridmorrow.operators.packing import elements, lined_up
 from gridmorrow.protocol import FORECAST_D1, OBSERVED, STEP_SECONDS, WEATHER_VARIABLES
 
-DAY_KEY = ["series_id", "day_local"]
-
 # The grid runs through this many UTC days after the run date, which covers tomorrow in any zone.
 HORIZON_DAYS = 2
 
 VIEW_SUFFIXES = {OBSERVED: "obs", FORECAST_D1: "fc"}
+WEATHER_COLUMNS = [
+    f"{name}_{suffix}" for suffix in VIEW_SUFFIXES.values() for name in WEATHER_VARIABLES.values()
+]
+FLAGS = ("temp_fc_filled", "overlaid")
+HALF_HOURLY = ("ts_local", "slot", *STAGED_VALUES, *WEATHER_COLUMNS, *FLAGS)
+CALENDAR_COLUMNS = ("is_holiday", "holiday_name", "is_bridge", "school_zones_off")
+
 
+def _every(seconds: int, first: Column, last: Column) -> Column:
+    return F.sequence(first, last, F.expr(f"INTERVAL {seconds} SECONDS"))
 
-def grid_days(config: DataFrame, consumption: DataFrame, run_date: dt.date) -> DataFrame:
-    """The local days that each series' grid touches, with the grid's first and last instant.
 
-    The grid ends at the horizon, unless the staged load reaches further.
+def grid_days(config: DataFrame, daily_loads: DataFrame, run_date: dt.date) -> DataFrame:
+    """The empty grid: each local day with the instants, wall clocks and slots of its half-hours.
+
+    It runs from a series' ``history_start`` to the horizon, or to its last load if that is later.
     """
-    closes = clock.midnight_utc(F.lit(run_date + dt.timedelta(days=HORIZON_DAYS + 1)))
-    horizon = clock.shift(closes, -STEP_SECONDS)
-    beyond = (
-        consumption.where(F.col("ts_utc") > horizon)
-        .groupBy("series_id")
-        .agg(F.max("ts_utc").alias("last_ts"))
+    horizon_day = F.lit(run_date + dt.timedelta(days=HORIZON_DAYS))
+    horizon = clock.shift(clock.midnight_utc(horizon_day), clock.DAY_SECONDS - STEP_SECONDS)
+    reach = daily_loads.groupBy("series_id").agg(F.max(F.array_max("loads.ts_utc")).alias("reach"))
+    spans = config.join(reach, "series_id", "left").select(
+        "series_id",
+        "timezone",
+        clock.midnight_utc("history_start").alias("first"),
+        F.greatest("reach", horizon).alias("last"),
+    )
+    first, last, zone = F.col("first"), F.col("last"), F.col("timezone")
+    opens, closes = (
+        clock.step_number(clock.local_midnight(F.date_add("day_local", n), zone)) for n in (0, 1)
     )
-    spans = (
-        config.join(beyond, "series_id", "left")
+    slots = F.when(
+        clock.day_length_seconds("day_local", zone) == clock.DAY_SECONDS,
+        F.sequence(clock.local_slot(first, zone), clock.local_slot(last, zone)),
+    ).otherwise(F.transform("ts_utc", lambda instant: clock.local_slot(instant, zone)))
+    return (
+        each_day(spread_series(spans), clock.local_day(first, zone), clock.local_day(last, zone))
+        .repartition(*DAY_KEY)
+        .withColumns(
+            {
+                "first": F.greatest(first, clock.step_instant(opens)),
+                "last": F.least(last, clock.step_instant(closes - 1)),
+            }
+        )
+        .where(first <= last)
+        .withColumn("ts_utc", _every(STEP_SECONDS, first, last))
         .select(
-            "series_id",
-            "timezone",
-            clock.midnight_utc("history_start").alias("first_ts"),
-            F.coalesce("last_ts", horizon).alias("last_ts"),
+            *DAY_KEY,
+            "ts_utc",
+            F.transform("ts_utc", lambda instant: clock.wall_clock(instant, zone)).alias("ts_local"),
+            slots.alias("slot"),
         )
-        .where(F.col("first_ts") <= F.col("last_ts"))
-    )
-    return each_day(
-        spread_series(spans),
-        clock.local_day("first_ts", "timezone"),
-        clock.local_day("last_ts", "timezone"),
     )
 
 
+def _attach(days: DataFrame, other: DataFrame) -> DataFrame:
+    return days.join(other.hint("merge"), DAY_KEY, "left")
+
+
+def _entries_by_day(rows: DataFrame, values: Iterable[str]) -> DataFrame:
+    """Rows with distinct instants as each day's sorted ``entries``, and the instants ``held``."""
+    entries = F.sort_array(F.collect_list(F.struct("ts_utc", *values)))
+    packed = rows.groupBy(*DAY_KEY).agg(entries.alias("entries"))
+    return packed.withColumn("held", F.col("entries.ts_utc"))
+
+
 def with_calendar(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the calendar to ``grid_days``, while there are still 48 times fewer rows to move."""
-    return days.join(calendar.hint("merge"), DAY_KEY, "left").select(
-        *days.columns,
-        holds("is_holiday").alias("is_holiday"),
-        "holiday_name",
-        holds("is_bridge").alias("is_bridge"),
-        F.coalesce("school_zones_off", F.lit(0)).alias("school_zones_off"),
+    """Add the calendar. A day that it lacks counts as an ordinary one."""
+    return _attach(days, calendar).fillna(
+        {"is_holiday": False, "is_bridge": False, "school_zones_off": 0}
     )
 
 
-def half_hours(days: DataFrame) -> DataFrame:
-    """Expand ``grid_days`` into their 46, 48 or 50 half-hours, with wall clock and slot."""
-    opens = clock.local_midnight("day_local", "timezone")
-    closes = clock.local_midnight(F.date_add("day_local", 1), "timezone")
-    steps = clock.ascending(
-        clock.step_number(F.greatest(opens, "first_ts")),
-        F.least(clock.step_number(closes) - 1, clock.step_number("last_ts")),
+def with_load(days: DataFrame, daily_loads: DataFrame) -> DataFrame:
+    """Add the staged load and the operator's forecasts."""
+    return (
+        _attach(days, daily_loads.withColumn("held", F.col("loads.ts_utc")))
+        .withColumn("loads", lined_up("loads", "held", "ts_utc"))
+        .select(*days.columns, *(f"loads.{name}" for name in STAGED_VALUES))
     )
-    instant = clock.step_instant("step")
+
+
+def with_weather(
+    days: DataFrame, hourly: DataFrame, config: DataFrame, view: str, variables: Iterable[str]
+) -> DataFrame:
+    """Add one view of the national weather: an hour's own value, at half past the mean of two.
+
+    A half past is missing unless both hours are known, and counts as filled if either was.
+    """
+    flags = ["filled"] if view == FORECAST_D1 else []
+    # The hour at local midnight also bears on the last half-hour of the day before.
+    by_day = each_day(
+        hourly.join(config.select("series_id", "timezone"), "series_id"),
+        *(clock.local_day(clock.shift("ts_utc", n * STEP_SECONDS), "timezone") for n in (-1, 1)),
+    )
+    first_step = clock.step_number(F.get("ts_utc", 0))
+    lead_in = F.pmod(first_step, 2).cast("int")
+    last_position = lead_in + F.array_size("ts_utc") - 1
+    first_hour = clock.step_instant(first_step - lead_in)
+    past_the_end = clock.shift(first_hour, (last_position + 1) * STEP_SECONDS)
+
+    def half_hourly(formula: str, name: str) -> Column:
+        before, after = (f"get(entries, shiftright(n + {up}, 1)).{name}" for up in (0, 1))
+        combined = F.expr(f"transform(positions, n -> {formula.format(before, after)})")
+        return F.when(F.col("entries").isNotNull(), combined)
+
     return (
-        days.withColumn("step", F.explode(steps))
+        _attach(days, _entries_by_day(by_day, [*variables, *flags]))
         .withColumns(
             {
-                "ts_utc": instant,
-                "ts_local": clock.wall_clock(instant, "timezone"),
-                "slot": clock.local_slot(instant, "timezone"),
+                "hours": _every(clock.HOUR_SECONDS, first_hour, past_the_end),
+                "positions": F.sequence(lead_in, last_position),
             }
         )
-        .drop("step", "timezone", "first_ts", "last_ts")
+        .withColumn("entries", lined_up("entries", "held", "hours"))
+        .select(
+            *days.columns,
+            *(
+                half_hourly("({} + {}) / 2", name).alias(f"{name}_{VIEW_SUFFIXES[view]}")
+                for name in variables
+            ),
+            *(half_hourly("{} OR {}", name).alias(f"temp_fc_{name}") for name in flags),
+        )
     )
 
 
-def with_load(grid: DataFrame, consumption: DataFrame) -> DataFrame:
-    """Add the staged load and the operator's forecasts."""
-    return grid.join(consumption.hint("merge"), INSTANT_KEY, "left")
+def overlay_forecast(days: DataFrame, live: DataFrame, config: DataFrame) -> DataFrame:
+    """Replace the forecast weather wherever half-hourly ``live`` values reach, even by a null."""
+    variables = [name for name in WEATHER_VARIABLES.values() if f"{name}_fc" in days.columns]
+    by_day = live.join(config.select("series_id", "timezone"), "series_id").withColumn(
+        "day_local", clock.local_day("ts_utc", "timezone")
+    )
 
+    def overlaid(name: str) -> Column:
+        def choose(entry: Column, position: Column) -> Column:
+            return F.when(entry.isNull(), F.get(f"{name}_fc", position)).otherwise(entry[name])
 
-def half_hourly_weather(national: DataFrame) -> DataFrame:
-    """Both weather views side by side: an hour's own value, and at half past the mean of two.
+        return F.coalesce(F.transform("entries", choose), f"{name}_fc")
 
-    Each hour is offered to the three half-hours it bears on, so a single aggregate pivots the
-    views and interpolates. A half past is missing unless both of its hours are known.
-    """
-    hours_needed = F.when(F.unix_seconds("ts_utc") % clock.HOUR_SECONDS == 0, 1).otherwise(2)
+    return (
+        _attach(days, _entries_by_day(by_day, variables))
+        .withColumn("entries", lined_up("entries", "held", "ts_utc"))
+        .withColumns({f"{name}_fc": overlaid(name) for name in variables})
+        .withColumn("overlaid", F.transform("entries", F.isnotnull))
+        .drop("entries", "held")
+    )
 
-    def mean(view: str, variable: str) -> Column:
-        value = F.when(F.col("weather_view") == view, F.col(variable))
-        return F.when(F.count(value) == hours_needed, F.sum(value) / hours_needed)
 
+def half_hours(days: DataFrame) -> DataFrame:
+    """One row per half-hour: 46, 48 or 50 for a whole day. Columns of the day are repeated."""
+    values = elements((name for name in HALF_HOURLY if name in days.columns), F.col("position"))
+    flags = {name: holds(values[name]) for name in FLAGS if name in values}
     return (
-        national.withColumn("shift", F.explode(F.lit([-STEP_SECONDS, 0, STEP_SECONDS])))
-        .withColumn("ts_utc", clock.shift("ts_utc", F.col("shift")))
-        .groupBy(*INSTANT_KEY)
-        .agg(
-            *(
-                mean(view, variable).alias(f"{variable}_{suffix}")
-                for view, suffix in VIEW_SUFFIXES.items()
-                for variable in WEATHER_VARIABLES.values()
-            ),
-            F.bool_or("filled").alias("temp_fc_filled"),
-        )
+        days.select("*", F.posexplode("ts_utc").alias("position", "instant"))
+        .withColumns({"ts_utc": F.col("instant"), **values, **flags})
+        .drop("position", "instant")
     )
 
 
-def with_weather(grid: DataFrame, national: DataFrame) -> DataFrame:
-    """Add both weather views, and whether the forecast temperature rests on filled hours."""
-    joined = grid.join(half_hourly_weather(national).hint("merge"), INSTANT_KEY, "left")
-    return joined.withColumn("temp_fc_filled", holds("temp_fc_filled"))
+def pack_days(mart: DataFrame) -> DataFrame:
+    """The inverse of ``half_hours``, for whichever columns the flat table has."""
+    arrays = ["ts_utc", *(name for name in HALF_HOURLY if name in mart.columns)]
+    of_the_day = [name for name in mart.columns if name not in (*DAY_KEY, *arrays)]
+    return (
+        mart.groupBy(*DAY_KEY)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*arrays))).alias("entries"),
+            *(F.any_value(name).alias(name) for name in of_the_day),
+        )
+        .select(*DAY_KEY, *of_the_day, *(f"entries.{name}" for name in arrays))
+    )

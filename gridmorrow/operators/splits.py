@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
 from gridmorrow.functions.numbers import holds
-from gridmorrow.operators.consumption import last_known_load
 from gridmorrow.protocol import KNOWN_LAG_DAYS
 
 HOLDOUT_DAYS = 56
@@ -13,41 +12,42 @@ HOLDOUT_DAYS = 56
 WARM_UP_MONTHS = 6
 
 
-def last_full_days(consumption: DataFrame, config: DataFrame) -> DataFrame:
+def last_full_days(daily_loads: DataFrame) -> DataFrame:
     """Each series' ``last_full_day``: the local day before that of its latest load."""
-    latest_day = clock.local_day("last_known", "timezone")
     return (
-        last_known_load(consumption)
-        .join(config, "series_id")
-        .select("series_id", F.date_sub(latest_day, 1).alias("last_full_day"))
+        daily_loads.where(F.array_max("loads.y").isNotNull())
+        .groupBy("series_id")
+        .agg(F.date_sub(F.max("day_local"), 1).alias("last_full_day"))
     )
 
 
-def with_trainable(features: DataFrame, config: DataFrame) -> DataFrame:
-    """Flag as ``trainable`` the rows with a target and a week of history, outside excluded periods.
-
-    Periods are excluded only here, after the features, so their days still feed later lags.
-    """
+def with_exclusions(days: DataFrame, config: DataFrame) -> DataFrame:
+    """Flag as ``excluded`` the days in a series' abnormal periods. They still feed later lags."""
     day = F.col("day_local")
     excluded = F.exists(
         "exclude_from_training", lambda period: day.between(period["start_day"], period["end_day"])
     )
-    complete = F.col("y_ratio").isNotNull() & F.col("lag_d7_r").isNotNull()
     periods = config.select("series_id", "exclude_from_training")
     return (
-        features.join(periods.where(F.array_size("exclude_from_training") > 0), "series_id", "left")
-        .withColumn("trainable", complete & ~holds(excluded))
+        days.join(periods.where(F.array_size("exclude_from_training") > 0), "series_id", "left")
+        .withColumn("excluded", holds(excluded))
         .drop("exclude_from_training")
     )
 
 
+def with_trainable(features: DataFrame) -> DataFrame:
+    """Flag as ``trainable`` the rows with a target and a week of history that are not excluded."""
+    complete = F.col("y_ratio").isNotNull() & F.col("lag_d7_r").isNotNull()
+    return features.withColumn("trainable", complete & ~F.col("excluded")).drop("excluded")
+
+
 def holdout_start() -> Column:
     """The first of the holdout days that end on ``last_full_day``."""
     return F.date_sub("last_full_day", HOLDOUT_DAYS - 1)
 
 
-def with_holdout_role(features: DataFrame, last_days: DataFrame) -> DataFrame:
-    """Add ``last_full_day`` and the ``role``: 'holdout', 'train', or null for neither.
+def with_holdout_role(features: DataFrame) -> DataFrame:
+    """From each row's ``last_full_day``, add its ``role``: 'holdout', 'train' or null.
 
     Training ends two days before the holdout, as it would for a forecast made at the cutoff.
     """
@@ -55,7 +55,7 @@ def with_holdout_role(features: DataFrame, last_days: DataFrame) -> DataFrame:
     held_out = day.between(holdout_start(), F.col("last_full_day")) & F.col("y").isNotNull()
     trained_on = F.col("trainable") & (day <= F.date_sub(holdout_start(), KNOWN_LAG_DAYS))
     role = F.when(held_out, "holdout").when(trained_on, "train")
-    return features.join(last_days, "series_id").withColumn("role", role)
+    return features.withColumn("role", role)
 
 
 def walk_forward_folds(features: DataFrame, config: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """From weather per point and hour to one population-weighted value per series and hour.
 
-A series may have any number of points. All grouping therefore includes the hour, and happens in
-aggregates that combine on the map side, so a series with many points spreads over many tasks.
+Point weather is by far the largest input, so it travels as spans of hours (see ``packing``). A
+series may have any number of points: all grouping includes the span, which spreads such a series
+over a thousand groups per year of history.
 """
 
 import datetime as dt
@@ -11,30 +12,40 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
 from gridmorrow.functions.numbers import comparable, finite
+from gridmorrow.operators.packing import (
+    SPAN_HOURS,
+    SPAN_KEY,
+    each_hour,
+    pack_hours,
+    span_hour,
+    unpack_hours,
+)
 from gridmorrow.protocol import FORECAST_D1, OBSERVED, WEATHER_VARIABLES
 
 POINT_KEY = ["series_id", "point"]
 POINT_HOUR_KEY = [*POINT_KEY, "ts_utc"]
 YEAR_KEY = ["series_id", "utc_year"]
+VINTAGES = ("day1", "day2", "fallback")
 
 # Filled points are left out of the mean as long as the others carry this share of the weight.
 MIN_CLEAN_SHARE = 0.8
 
 
 def latest_observations(observed: DataFrame) -> DataFrame:
-    """The most recently fetched row per point and hour, even if its values are missing.
+    """As spans: the most recently fetched row per point and hour, even if its values are missing.
 
     Rows fetched at the same time are copies, so taking each variable from the latest fetch gives
-    a whole row while keeping the aggregate's buffer flat enough for hash aggregation.
+    a whole row, and lets Spark skip the variables that a query does not use.
     """
-    return observed.groupBy(*POINT_HOUR_KEY).agg(
-        F.max("fetched_at").alias("fetched_at"),
-        *(F.max_by(finite(name), "fetched_at").alias(name) for name in WEATHER_VARIABLES),
+    return pack_hours(
+        observed.withColumns({name: finite(name) for name in WEATHER_VARIABLES}),
+        fetched_at="max(fetched_at)",
+        **{name: f"max_by({name}, fetched_at)" for name in WEATHER_VARIABLES},
     )
 
 
 def forecast_vintages(runs: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Per point and hour, the temperature forecast ``day1`` and ``day2`` ahead, and ``fallback``.
+    """As spans: the temperature forecast ``day1`` and ``day2`` ahead, and the ``fallback``.
 
     One aggregate over the union both removes repeated rows and acts as the full outer join.
     """
@@ -44,27 +55,31 @@ def forecast_vintages(runs: DataFrame, fallback: DataFrame) -> DataFrame:
         finite("temperature_2m_previous_day2").alias("day2"),
     )
     fresher = fallback.select(*POINT_HOUR_KEY, finite("temperature_2m").alias("fallback"))
-    return (
-        archived.unionByName(fresher, allowMissingColumns=True)
-        .groupBy(*POINT_HOUR_KEY)
-        .agg(*(F.max(name).alias(name) for name in ("day1", "day2", "fallback")))
-    )
+    return as_spans(archived.unionByName(fresher, allowMissingColumns=True), *VINTAGES)
+
+
+def as_spans(rows: DataFrame, *columns: str) -> DataFrame:
+    """Pack rows that have one value per point and hour, however often they repeat it."""
+    return pack_hours(rows, **{name: f"max({name})" for name in columns})
 
 
 def day_ahead_temperature(vintages: DataFrame, config: DataFrame) -> DataFrame:
-    """The temperature as it had been forecast by the cutoff, with gaps filled and flagged.
+    """As spans: the temperature as it had been forecast by the cutoff, with gaps filled.
 
     The one-day-old forecast of an afternoon hour was made after noon, which is too late, so
     afternoons take the two-day-old one. ``filled`` marks every hour that the archive lacks.
     """
-    in_time = clock.before_cutoff_hour("ts_utc", "timezone")
+    hours = range(SPAN_HOURS)
+    in_time = [clock.before_cutoff_hour(span_hour(n), "timezone") for n in hours]
     return (
         vintages.join(config.select("series_id", "timezone"), "series_id")
-        .withColumn("archived", F.when(in_time, F.col("day1")).otherwise(F.col("day2")))
+        .withColumn("in_time", F.array(*in_time))
+        .withColumn("archived", each_hour("if(in_time[{n}], day1[{n}], day2[{n}])"))
         .select(
-            *POINT_HOUR_KEY,
-            F.coalesce("archived", "fallback").alias("temperature_2m"),
-            F.col("archived").isNull().alias("filled"),
+            *SPAN_KEY,
+            "present",
+            each_hour("coalesce(archived[{n}], fallback[{n}])").alias("temperature_2m"),
+            each_hour("archived[{n}] IS NULL").alias("filled"),
         )
     )
 
@@ -89,27 +104,12 @@ def with_utc_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("utc_year", F.year(clock.utc_day("ts_utc")))
 
 
-def observed_view(observed: DataFrame, *carried: str) -> DataFrame:
-    """Measured weather in the layout that both views share, plus any ``carried`` columns."""
-    return observed.select(
-        F.lit(OBSERVED).alias("weather_view"),
-        *POINT_HOUR_KEY,
-        *WEATHER_VARIABLES,
-        F.lit(False).alias("filled"),
-        *carried,
-    )
-
-
-def forecast_view(day_ahead: DataFrame) -> DataFrame:
-    """Forecast weather in the layout that both views share. Only its temperature has values."""
-    absent = [name for name in WEATHER_VARIABLES if name != "temperature_2m"]
-    return day_ahead.select(
-        F.lit(FORECAST_D1).alias("weather_view"),
-        *POINT_HOUR_KEY,
-        "temperature_2m",
-        *(F.lit(None).cast("double").alias(name) for name in absent),
-        "filled",
-    )
+def stack_views(observed: DataFrame, day_ahead: DataFrame) -> DataFrame:
+    """Both views' rows in one long table. The forecast has only temperatures, and only it has gaps filled."""
+    measured = observed.withColumns({"weather_view": F.lit(OBSERVED), "filled": F.lit(False)})
+    forecast = day_ahead.withColumn("weather_view", F.lit(FORECAST_D1))
+    stacked = measured.unionByName(forecast, allowMissingColumns=True)
+    return stacked.select("weather_view", *POINT_HOUR_KEY, *WEATHER_VARIABLES, "filled")
 
 
 def point_totals(points: DataFrame) -> DataFrame:
@@ -119,43 +119,48 @@ def point_totals(points: DataFrame) -> DataFrame:
     )
 
 
-def national_weather(views: DataFrame, points: DataFrame, **extra: Column) -> DataFrame:
-    """The weighted mean over the configured points that have a temperature, per view and hour.
+def national_weather(spans: DataFrame, points: DataFrame, view: str, **extra: Column) -> DataFrame:
+    """One view's weighted mean per hour, over the configured points that have a temperature.
 
     A filled forecast is fresher than the protocol allows, so filled points are left out while
     the others carry enough weight. Otherwise they are used and the hour is flagged ``filled``.
     An observed hour needs every point. ``extra`` names further aggregates over the rows used.
     """
-    weight = F.col("weight")
-    clean_weight = F.when(~F.col("filled"), weight)
+    weight, temperature = F.col("weight"), F.col("temperature_2m")
+    clean_weight = F.when(~F.col("filled"), weight) if "filled" in spans.columns else weight
+    totals = ("n_points", "total_weight")
+    weighted = spans.join(points.select(*POINT_KEY, "weight"), POINT_KEY)
     sums = (
-        views.where(F.col("temperature_2m").isNotNull())
-        .join(points.select(*POINT_KEY, "weight"), POINT_KEY)
-        .groupBy("series_id", "weather_view", "ts_utc")
+        unpack_hours(weighted.join(point_totals(points), "series_id").repartition("series_id", "span"))
+        .where(temperature.isNotNull())
+        .groupBy("series_id", "span", "ts_utc")
         .agg(
+            *(F.max(name).alias(name) for name in totals),
             F.count("*").alias("n_used"),
             F.sum(weight).alias("used_weight"),
             F.sum(clean_weight).alias("clean_weight"),
-            F.sum(clean_weight * F.col("temperature_2m")).alias("clean_temp"),
-            *(F.sum(weight * F.col(name)).alias(name) for name in WEATHER_VARIABLES),
+            F.sum(clean_weight * temperature).alias("clean_temp"),
+            *(
+                (F.sum(weight * F.col(name)) if name in spans.columns else F.lit(None)).alias(name)
+                for name in WEATHER_VARIABLES
+            ),
             *(aggregate.alias(name) for name, aggregate in extra.items()),
         )
     )
+    if view == OBSERVED:
+        sums = sums.where(F.col("n_used") == F.col("n_points"))
     clean_share = F.coalesce("clean_weight", F.lit(0.0)) / F.col("total_weight")
+    # Rounding is slow, so it is kept for the few hours that fall short without it.
     filled = (clean_share < MIN_CLEAN_SHARE) & (comparable(clean_share) < MIN_CLEAN_SHARE)
     means = {short: F.col(name) / F.col("used_weight") for name, short in WEATHER_VARIABLES.items()}
     clean_mean = F.col("clean_temp") / F.col("clean_weight")
     means["temp"] = F.when(filled, means["temp"]).otherwise(clean_mean)
-    return (
-        sums.join(point_totals(points), "series_id")
-        .where((F.col("weather_view") != OBSERVED) | (F.col("n_used") >= F.col("n_points")))
-        .select(
-            "series_id",
-            "weather_view",
-            "ts_utc",
-            *(mean.alias(name) for name, mean in means.items()),
-            clean_share.alias("clean_share"),
-            filled.alias("filled"),
-            *extra,
-        )
+    return sums.select(
+        "series_id",
+        F.lit(view).alias("weather_view"),
+        "ts_utc",
+        *(mean.alias(name) for name, mean in means.items()),
+        clean_share.alias("clean_share"),
+        filled.alias("filled"),
+        *extra,
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmorrow.operators import baselines, features, leakage, mart
+from gridmorrow.operators import baselines, features, leakage
 from gridmorrow.plans import reading
+from gridmorrow.protocol import WEATHER_VIEWS
 
 ROW = ("series_id", "ts_utc", "day_local", "slot")
 VIEW_ROW = ("series_id", "weather_view", "ts_utc")
@@ -12,11 +13,15 @@ VIEW_ROW = ("series_id", "weather_view", "ts_utc")
 
 def daily_load_levels(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each day's mean load and morning load, and the recent level known at its cutoff."""
-    rows = reading(spark, data_dir, **options).load_features()
-    return rows.groupBy("series_id", "day_local").agg(
-        F.count("*").alias("half_hours"),
-        F.count("y").alias("n_known"),
-        *(F.max(name).alias(name) for name in ("day_mean", "morning_mean", "level")),
+    days = features.derive_days(reading(spark, data_dir, **options).days(), features.load_group())
+    return days.select(
+        "series_id",
+        "day_local",
+        F.array_size("ts_utc").cast("bigint").alias("half_hours"),
+        F.zeroifnull(F.array_size(F.array_compact("y"))).cast("bigint").alias("n_known"),
+        "day_mean",
+        "morning_mean",
+        "level",
     )
 
 
@@ -28,29 +33,29 @@ def load_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The calendar features of every day on the grid."""
-    ws = reading(spark, data_dir, **options)
-    days = mart.grid_days(ws.config(), ws.consumption(), ws.run_date)
-    rows = features.derive(mart.with_calendar(days, ws.calendar()), features.calendar_group())
+    days = reading(spark, data_dir, **options).days(calendar=True)
+    rows = features.derive_days(days, features.calendar_group())
     return rows.select("series_id", "day_local", *features.CALENDAR_FEATURES)
 
 
 def temperature_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The temperature features of every half-hour, from measured and from forecast weather."""
-    grid = reading(spark, data_dir, **options).mart(calendar=False)
-    rows = features.derive(grid, features.temperature_group(*features.FEATURE_VIEWS))
+    days = reading(spark, data_dir, **options).days(WEATHER_VIEWS)
+    rows = features.derive(days, features.temperature_group(*features.FEATURE_VIEWS))
     return features.in_both_views(rows).select(*VIEW_ROW, *features.TEMPERATURE_FEATURES)
 
 
 def build_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The whole feature table in both weather views, as training and forecasting see it."""
-    rows = features.in_both_views(features.all_features(reading(spark, data_dir, **options).mart()))
+    days = reading(spark, data_dir, **options).days(WEATHER_VIEWS, calendar=True)
+    rows = features.in_both_views(features.all_features(days))
     return rows.select(*VIEW_ROW, "day_local", "y", "level", "y_ratio", *features.FEATURES)
 
 
 def leakage_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Which features move when everything published after the cutoff is corrupted."""
     ws = reading(spark, data_dir, **options)
-    return leakage.leakage_audit(ws.mart(), ws.last_full_days())
+    return leakage.leakage_audit(ws.days(WEATHER_VIEWS, calendar=True), ws.last_full_days())
 
 
 def naive_baselines(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from gridmorrow.jobs import backtest, registry, training
 from gridmorrow.models.settings import QUICK, Settings
-from gridmorrow.operators import baselines, splits
+from gridmorrow.operators import baselines, features, splits
 from gridmorrow.plans import reading, writing
 from gridmorrow.workspace import Workspace
 
 
-def _load_frame(ws: Workspace) -> DataFrame:
-    return splits.with_trainable(ws.load_features(), ws.config())
+def _load_frame(ws: Workspace, per_series: DataFrame | None = None) -> DataFrame:
+    """Like ``Workspace.model_frame``, for the queries that need no weather and no calendar."""
+    days = splits.with_exclusions(ws.days(), ws.config())
+    if per_series is not None:
+        days = days.join(per_series, "series_id")
+    return splits.with_trainable(features.derive(days, features.load_group()))
 
 
 def training_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -32,7 +36,7 @@ def walk_forward_folds(spark: SparkSession, data_dir: str, **options) -> DataFra
 def holdout_split(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each series' training rows and its eight-week holdout."""
     ws = reading(spark, data_dir, **options)
-    rows = splits.with_holdout_role(_load_frame(ws), ws.last_full_days())
+    rows = splits.with_holdout_role(_load_frame(ws, ws.last_full_days()))
     return rows.dropna(subset=["role"]).select("series_id", "ts_utc", "day_local", "role", "y")
 
 

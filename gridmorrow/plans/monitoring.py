@@ -13,7 +13,7 @@ def seasonal_windows(spark: SparkSession, data_dir: str, **options) -> DataFrame
     """Daily means of the monitored features over the last four weeks, and a year earlier."""
     ws = reading(spark, data_dir, **options)
     bounds = drift.window_bounds(ws.last_full_days())
-    return drift.seasonal_windows(ws.mart((OBSERVED,), calendar=False), bounds)
+    return drift.seasonal_windows(ws.days((OBSERVED,)), bounds)
 
 
 def ks_drift(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmorrow.jobs import live, warehouse
-from gridmorrow.operators import features, live_weather, payloads, quality, suite
+from gridmorrow.operators import features, mart, payloads, quality, suite
 from gridmorrow.plans import reading, writing
-from gridmorrow.protocol import FORECAST_D1, OBSERVED
+from gridmorrow.protocol import FORECAST_D1, OBSERVED, WEATHER_VIEWS
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -32,7 +32,8 @@ def check_missing_values(spark: SparkSession, data_dir: str, **options) -> DataF
     """The stretches of history without load, benchmark or temperature."""
     ws = reading(spark, data_dir, **options)
     columns = ["y", "bench", "temp_obs", "temp_fc"]
-    return quality.missing_stretches(ws.mart(calendar=False), ws.consumption(), columns)
+    rows = mart.half_hours(ws.days(WEATHER_VIEWS))
+    return quality.missing_stretches(rows, ws.consumption(), columns)
 
 
 def check_ranges(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -61,7 +62,7 @@ def check_gap_ratio(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def check_source_agreement(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether each series' two feeds agree to within 2 % where they overlap."""
     ws = reading(spark, data_dir, **options)
-    return quality.source_agreement(ws.feeds(), ws.config())
+    return quality.source_agreement(ws.configured_feeds(), ws.config())
 
 
 def check_payloads(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -73,9 +74,8 @@ def check_payloads(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def check_forecast_inputs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether each series has a full grid and its key features for tomorrow."""
     ws = reading(spark, data_dir, **options)
-    recent = ws.mart((FORECAST_D1,), calendar=False, since=live.first_needed_day(ws))
     rows = features.derive(
-        live_weather.overlay_forecast(recent, ws.live_weather()),
+        live.recent_days(ws, (FORECAST_D1,), calendar=False),
         features.load_group(),
         features.temperature_group(features.FORECAST),
     )

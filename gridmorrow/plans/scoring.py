@@ -45,8 +45,7 @@ def yearly_scorecard(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 def quarterly_bias(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The benchmark's signed error by quarter and by the source of the load."""
-    ws = reading(spark, data_dir, **options)
-    return breakdowns.quarterly_bias(ws.consumption(), ws.config())
+    return breakdowns.quarterly_bias(reading(spark, data_dir, **options).daily_loads())
 
 
 def interval_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -75,14 +74,14 @@ def error_by_day_type(spark: SparkSession, data_dir: str, **options) -> DataFram
 def worst_days(spark: SparkSession, data_dir: str, count: int = 10, **options) -> DataFrame:
     """Each series' worst backtest days, with their calendar and temperature."""
     ws = reading(spark, data_dir, **options)
-    temperatures = breakdowns.daily_temperatures(ws.mart(calendar=False))
+    temperatures = breakdowns.daily_temperatures(ws.days(WEATHER_VIEWS))
     return breakdowns.worst_days(_daily(ws), ws.calendar(), temperatures, count)
 
 
 def cold_snap_errors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The errors of all series on days much colder or warmer than the week before."""
     ws = reading(spark, data_dir, **options)
-    temperatures = breakdowns.daily_temperatures(ws.mart(calendar=False))
+    temperatures = breakdowns.daily_temperatures(ws.days(WEATHER_VIEWS))
     return breakdowns.cold_snap_errors(_daily(ws), temperatures)
 
 

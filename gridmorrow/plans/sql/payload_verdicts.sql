@@ -9,7 +9,7 @@ WITH faults AS (
                    OR list_has_any(json_type(a, '$[*]'), ['VARCHAR', 'BOOLEAN', 'ARRAY', 'OBJECT'])
                    FOR a IN arrays
                ])) AS mistyped,
-           bool_or(times IS NULL OR list_bool_or([
+           bool_or(json_type(item, '$.hourly.time') IS DISTINCT FROM 'ARRAY' OR list_bool_or([
                try_strptime(t, '%Y-%m-%dT%H:00') IS NULL FOR t IN times
            ])) AS bad_time,
            bool_or(list_bool_or([

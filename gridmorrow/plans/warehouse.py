@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
 from gridmorrow.jobs import warehouse
-from gridmorrow.operators import consumption, live_weather, weather, weather_audits
+from gridmorrow.operators import consumption, mart, weather, weather_audits
 from gridmorrow.plans import reading, writing
-from gridmorrow.protocol import WEATHER_VARIABLES
+from gridmorrow.protocol import FORECAST_D1, WEATHER_VARIABLES
 from gridmorrow.sources import catalog
 
 
@@ -24,8 +24,8 @@ def upsert_consumption(spark: SparkSession, data_dir: str, **options) -> DataFra
     ws = writing(spark, data_dir, **options)
     if not ws.holds(catalog.CONSUMPTION):
         earlier = ws.exports().where(F.col("fetched_at") < clock.midnight_utc(F.lit(ws.run_date)))
-        yesterday = consumption.stage_consumption(consumption.refresh_if_newer(earlier), ws.config())
-        ws.table(catalog.CONSUMPTION).replace(yesterday)
+        feeds = consumption.configured_feeds(earlier, ws.config(), ws.few_series)
+        ws.table(catalog.CONSUMPTION).replace(consumption.staged_rows(consumption.daily_loads(feeds)))
     return warehouse.update_consumption(ws)
 
 
@@ -50,7 +50,8 @@ def overlay_live_forecast(spark: SparkSession, data_dir: str, **options) -> Data
     """The mart, with its forecast weather replaced wherever the newest live snapshot reaches."""
     ws = reading(spark, data_dir, **options)
     forecast_weather = [f"{name}_fc" for name in WEATHER_VARIABLES.values()]
-    return live_weather.overlay_forecast(ws.mart(calendar=False), ws.live_weather()).select(
+    days = mart.overlay_forecast(ws.assemble_days(calendar=False), ws.live_weather(), ws.config())
+    return mart.half_hours(days).select(
         "series_id", "ts_utc", "day_local", "slot", "y", "temp_obs", *forecast_weather, "overlaid"
     )
 
@@ -58,7 +59,7 @@ def overlay_live_forecast(spark: SparkSession, data_dir: str, **options) -> Data
 def weather_archive_gaps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Which points and months of the forecast archive were filled or are still empty."""
     ws = reading(spark, data_dir, **options)
-    return weather_audits.archive_gaps(ws.day_ahead_weather(), ws.points())
+    return weather_audits.archive_gaps(ws.point_weather(FORECAST_D1), ws.points())
 
 
 def weather_vintage_errors(spark: SparkSession, data_dir: str, **options) -> DataFrame:

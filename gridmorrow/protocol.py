@@ -5,6 +5,7 @@ The forecast for local day D is made at noon on D-1 and may only use what is kno
 
 # The modelling grid.
 STEP_SECONDS = 30 * 60
+SLOTS_PER_DAY = 48
 # The day on which clocks go forward has 46 half-hours, so no complete day has fewer.
 SHORTEST_DAY_ROWS = 46
 

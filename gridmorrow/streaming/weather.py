@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridmorrow.jobs.ingest import archive_snapshots
 from gridmorrow.operators import live_weather, payloads, weather
+from gridmorrow.operators.packing import unpack_hours
+from gridmorrow.protocol import OBSERVED
 from gridmorrow.sources import catalog
 from gridmorrow.streaming.runner import Pace, fold_into, matching, start
 from gridmorrow.workspace import Workspace
@@ -19,10 +21,9 @@ def stream_national_weather(ws: Workspace, pace: Pace = Pace()) -> StreamingQuer
     state, national = ws.table(catalog.STREAM_POINTS), ws.table(catalog.STREAM_NATIONAL)
 
     def apply(batch: DataFrame) -> None:
-        hours = fold_into(state, batch, weather.latest_observations)
-        means = weather.national_weather(
-            weather.observed_view(hours, "fetched_at"), ws.points(), last_fetched_at=F.max("fetched_at")
-        )
+        hours = fold_into(state, batch, lambda rows: unpack_hours(weather.latest_observations(rows)))
+        spans, latest_fetch = weather.latest_observations(hours), F.max("fetched_at")
+        means = weather.national_weather(spans, ws.points(), OBSERVED, last_fetched_at=latest_fetch)
         national.upsert(means, withdrawn=hours)
 
     source = ws.landing.stream("weather_observed", pace.files_per_batch)

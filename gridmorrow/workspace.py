@@ -2,7 +2,7 @@
 
 import datetime as dt
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,29 @@ from gridmorrow.operators import (
     splits,
     weather,
 )
-from gridmorrow.protocol import FORECAST_D1, OBSERVED, WEATHER_VIEWS
+from gridmorrow.operators.packing import unpack_hours
+from gridmorrow.protocol import FORECAST_D1, OBSERVED, WEATHER_VARIABLES, WEATHER_VIEWS
 from gridmorrow.sources import catalog
 from gridmorrow.sources.landing import Landing
 from gridmorrow.sources.selection import Selection
 from gridmorrow.sources.store import Table, TableSpec
 
+# Two short rows for each of this many series make a broadcast of about a hundred megabytes.
+MAX_BROADCAST_SERIES = 500_000
+
+RAW_WEATHER = {
+    OBSERVED: (catalog.RAW_OBSERVED, tuple(WEATHER_VARIABLES)),
+    FORECAST_D1: (catalog.RAW_FORECAST, ("temperature_2m", "filled")),
+}
+TEMPERATURE_COLUMNS = {OBSERVED: ("temp_obs",), FORECAST_D1: ("temp_fc", "temp_fc_filled")}
+
+
+def _from_day(rows: DataFrame, day: dt.date | None) -> DataFrame:
+    """Skip the instants that precede a local day in every time zone, as early as the scan."""
+    if day is None:
+        return rows
+    return rows.where(F.col("ts_utc") >= clock.midnight_utc(F.date_sub(F.lit(day), 1)))
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -80,6 +97,11 @@ class Workspace:
         """One row per series: time zone, calendar, start dates and excluded periods."""
         return self.landing.read("series_config")
 
+    @cached_property
+    def few_series(self) -> bool:
+        """Whether a few rows per configured series are few enough to broadcast."""
+        return self.config().count() <= MAX_BROADCAST_SERIES
+
     def points(self) -> DataFrame:
         """The weighted places whose weather stands for each series."""
         return self.landing.read("weather_points")
@@ -89,20 +111,35 @@ class Workspace:
         return consumption.normalize_feed(self.landing.read("load_feed"))
 
     def feeds(self) -> DataFrame:
-        """The export that stands for each series and feed."""
+        """The rows of the export that stands for each series and feed."""
         if self.holds(catalog.RAW_LOAD):
             return self.table(catalog.RAW_LOAD).read()
-        return consumption.refresh_if_newer(self.exports())
+        return consumption.standing_feeds(self.exports())
+
+    def configured_feeds(self) -> DataFrame:
+        """The feeds of the configured series, with their time zones and start dates."""
+        if self.holds(catalog.RAW_LOAD):
+            return consumption.with_series_settings(self.feeds(), self.config())
+        return consumption.configured_feeds(self.exports(), self.config(), self.few_series)
+
+    def daily_loads(self, since: dt.date | None = None) -> DataFrame:
+        """The reconciled load as one row per series and local day."""
+        if self.holds(catalog.CONSUMPTION):
+            staged = self.consumption().withColumnRenamed("source", "feed")
+            feeds = consumption.with_series_settings(staged, self.config())
+        else:
+            feeds = self.configured_feeds()
+        return consumption.daily_loads(_from_day(feeds, since))
 
     def consumption(self) -> DataFrame:
-        """One load row per series and half-hour."""
+        """The reconciled load as one row per series and half-hour."""
         if self.holds(catalog.CONSUMPTION):
             return self.table(catalog.CONSUMPTION).read()
-        return consumption.stage_consumption(self.feeds(), self.config())
+        return consumption.staged_rows(self.daily_loads())
 
     def last_full_days(self) -> DataFrame:
         """The last day on which each series can be evaluated."""
-        return splits.last_full_days(self.consumption(), self.config())
+        return splits.last_full_days(self.daily_loads())
 
     def calendar(self) -> DataFrame:
         """Holidays, bridge days and school holidays per series and day."""
@@ -115,81 +152,87 @@ class Workspace:
         rules, school = self.landing.read("holiday_rules"), self.landing.read("school_holidays")
         return calendars.build_calendar(self.config(), rules, school, self.run_date)
 
-    def observed_weather(self) -> DataFrame:
-        """The latest measurement per point and hour."""
-        if self.holds(catalog.RAW_OBSERVED):
-            return self.table(catalog.RAW_OBSERVED).read()
-        return weather.latest_observations(self.landing.read("weather_observed"))
-
-    def forecast_vintages(self) -> DataFrame:
-        """All landed temperature forecasts per point and hour."""
-        runs, fallback = self.landing.read("weather_runs"), self.landing.read("weather_fallback")
-        return weather.forecast_vintages(runs, fallback)
-
-    def day_ahead_weather(self) -> DataFrame:
-        """The temperature per point and hour as it was forecast before the cutoff."""
-        if self.holds(catalog.RAW_FORECAST):
-            return self.table(catalog.RAW_FORECAST).read()
-        return weather.day_ahead_temperature(self.forecast_vintages(), self.config())
-
-    def point_weather(self, views: tuple[str, ...] = WEATHER_VIEWS) -> DataFrame:
-        """The given weather views per point and hour, stacked."""
-        parts = []
-        if OBSERVED in views:
-            parts.append(weather.observed_view(self.observed_weather()))
-        if FORECAST_D1 in views:
-            parts.append(weather.forecast_view(self.day_ahead_weather()))
-        return reduce(DataFrame.unionByName, parts)
-
-    def national_weather(self, views: tuple[str, ...] = WEATHER_VIEWS) -> DataFrame:
-        """The given weather views per series and hour."""
+    def forecast_vintages(self, since: dt.date | None = None) -> DataFrame:
+        """All landed temperature forecasts, as spans of hours per point."""
+        tables = (self.landing.read(name) for name in ("weather_runs", "weather_fallback"))
+        return weather.forecast_vintages(*(_from_day(rows, since) for rows in tables))
+
+    def weather_spans(self, view: str, since: dt.date | None = None) -> DataFrame:
+        """One weather view as spans of hours per point."""
+        spec, columns = RAW_WEATHER[view]
+        if self.holds(spec):
+            return weather.as_spans(_from_day(self.table(spec).read(), since), *columns)
+        if view == OBSERVED:
+            return weather.latest_observations(_from_day(self.landing.read("weather_observed"), since))
+        return weather.day_ahead_temperature(self.forecast_vintages(since), self.config())
+
+    def point_weather(self, view: str) -> DataFrame:
+        """One weather view as a row per point and hour."""
+        spec, columns = RAW_WEATHER[view]
+        rows = self.table(spec).read() if self.holds(spec) else unpack_hours(self.weather_spans(view))
+        return rows.select(*weather.POINT_HOUR_KEY, *columns)
+
+    def national_view(self, view: str, since: dt.date | None = None) -> DataFrame:
+        """One weather view as a row per series and hour."""
         if self.holds(catalog.NATIONAL_WEATHER):
-            stored = self.table(catalog.NATIONAL_WEATHER).read()
-            return stored.where(F.col("weather_view").isin(*views))
-        return weather.national_weather(self.point_weather(views), self.points())
+            return _from_day(self.national_weather(), since).where(F.col("weather_view") == view)
+        return weather.national_weather(self.weather_spans(view, since), self.points(), view)
 
-    def mart(
-        self,
-        views: tuple[str, ...] = WEATHER_VIEWS,
-        calendar: bool = True,
-        since: dt.date | None = None,
-    ) -> DataFrame:
-        """The modelling table, with at least the given weather views, from a local day on."""
-        if not self.holds(catalog.MART):
-            return self.assemble_mart(views, calendar, since)
-        stored = self.table(catalog.MART).read()
-        return stored if since is None else stored.where(F.col("day_local") >= since)
+    def national_weather(self) -> DataFrame:
+        """Both weather views per series and hour."""
+        if self.holds(catalog.NATIONAL_WEATHER):
+            return self.table(catalog.NATIONAL_WEATHER).read()
+        return reduce(DataFrame.unionByName, map(self.national_view, WEATHER_VIEWS))
 
-    def assemble_mart(
+    def assemble_days(
         self,
         views: tuple[str, ...] = WEATHER_VIEWS,
         calendar: bool = True,
         since: dt.date | None = None,
+        variables: tuple[str, ...] = tuple(WEATHER_VARIABLES.values()),
     ) -> DataFrame:
-        """Join the mart together, reading only the sources and the days that are asked for."""
-
-        def recent(rows: DataFrame) -> DataFrame:
-            if since is None:
-                return rows
-            # A local day can begin on the UTC day before.
-            return rows.where(F.col("ts_utc") >= clock.midnight_utc(F.date_sub(F.lit(since), 1)))
-
-        load = self.consumption()
-        days = mart.grid_days(self.config(), load, self.run_date)
-        if since is not None:
-            days = days.where(F.col("day_local") >= since)
+        """Join the mart's days together, reading only the sources and dates that are asked for."""
+        config, loads = self.config(), self.daily_loads(since)
+        days = mart.with_load(mart.grid_days(config, loads, self.run_date), loads)
+        for view in views:
+            days = mart.with_weather(days, self.national_view(view, since), config, view, variables)
         if calendar:
             days = mart.with_calendar(days, self.calendar())
-        grid = mart.with_load(mart.half_hours(days), recent(load))
-        return mart.with_weather(grid, recent(self.national_weather(views))) if views else grid
+        return days if since is None else days.where(F.col("day_local") >= since)
 
-    def load_features(self, views: tuple[str, ...] = ()) -> DataFrame:
-        """The mart with the level, the ratio target and the load history features."""
-        return features.derive(self.mart(views, calendar=False), features.load_group())
+    def mart(self) -> DataFrame:
+        """The modelling table: one row per series and half-hour."""
+        if self.holds(catalog.MART):
+            return self.table(catalog.MART).read()
+        return mart.half_hours(self.assemble_days())
+
+    def days(
+        self, views: tuple[str, ...] = (), calendar: bool = False, since: dt.date | None = None
+    ) -> DataFrame:
+        """The mart as days, with the load, the temperatures of ``views`` and maybe the calendar."""
+        if not self.holds(catalog.MART):
+            days = self.assemble_days(views, calendar, since, variables=("temp",))
+        else:
+            columns = [*consumption.DAY_KEY, "ts_utc", "slot", "y", "bench"]
+            columns += [name for view in views for name in TEMPERATURE_COLUMNS[view]]
+            rows = self.mart().select(*columns, *(mart.CALENDAR_COLUMNS if calendar else ()))
+            days = mart.pack_days(rows if since is None else rows.where(F.col("day_local") >= since))
+        unread = [TEMPERATURE_COLUMNS[view][0] for view in WEATHER_VIEWS if view not in views]
+        return days.withColumns(dict.fromkeys(unread, F.lit(None).cast("array<double>")))
 
-    def model_frame(self, views: tuple[str, ...] = features.FEATURE_VIEWS) -> DataFrame:
-        """All features in the given views, with the rows flagged that are ``trainable``."""
-        return splits.with_trainable(features.all_features(self.mart(), views), self.config())
+    def load_features(self, views: tuple[str, ...] = ()) -> DataFrame:
+        """Every half-hour with the level, the ratio target and the load history features."""
+        return features.derive(self.days(views), features.load_group())
+
+    def model_frame(self, views: tuple[str, ...], per_series: DataFrame | None = None) -> DataFrame:
+        """All features in the given views, with the ``trainable`` flag.
+
+        Given ``per_series``, only its series are kept, and its columns come along.
+        """
+        days = splits.with_exclusions(self.days(WEATHER_VIEWS, calendar=True), self.config())
+        if per_series is not None:
+            days = days.join(per_series, "series_id")
+        return splits.with_trainable(features.all_features(days, views))
 
     def snapshots(self) -> DataFrame:
         """The live weather forecasts per issue time, point and hour."""

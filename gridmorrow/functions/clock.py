@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridmorrow.functions import ColumnOrName, as_column
-from gridmorrow.protocol import CUTOFF_HOUR, STEP_SECONDS
+from gridmorrow.protocol import STEP_SECONDS
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
@@ -50,33 +50,32 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))
 
 
-def local_day(instant: ColumnOrName, timezone: ColumnOrName) -> Column:
-    """The date of an instant in a time zone."""
-    return utc_day(F.from_utc_timestamp(instant, as_column(timezone)))
-
+def in_zone(instant: ColumnOrName, timezone: ColumnOrName) -> Column:
+    """The instant, moved so that a UTC clock shows what the zone's clock does.
 
-def _local_seconds(instant: ColumnOrName, timezone: ColumnOrName) -> Column:
-    return F.unix_seconds(F.from_utc_timestamp(instant, as_column(timezone)))
+    Spark looks a zone column up anew for every row, which makes this slow on large tables.
+    """
+    return F.from_utc_timestamp(instant, as_column(timezone))
 
 
-def wall_clock(instant: ColumnOrName, timezone: ColumnOrName) -> Column:
-    """What a clock in the time zone shows at an instant, to the second."""
-    return F.timestamp_add("SECOND", _local_seconds(instant, timezone), _epoch_wall_clock())
+def local_day(instant: ColumnOrName, timezone: ColumnOrName) -> Column:
+    """The date of an instant in a time zone."""
+    return utc_day(in_zone(instant, timezone))
 
 
-def local_hour(instant: ColumnOrName, timezone: ColumnOrName) -> Column:
-    """The hour on the local clock, 0 to 23."""
-    return (F.pmod(_local_seconds(instant, timezone), DAY_SECONDS) / HOUR_SECONDS).cast("int")
+def wall_clock(instant: ColumnOrName) -> Column:
+    """What a UTC clock shows, to the second, as a timestamp without a zone."""
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch_wall_clock())
 
 
-def local_slot(instant: ColumnOrName, timezone: ColumnOrName) -> Column:
-    """The half-hour on the local clock, 0 to 47. Clock changes skip or repeat slots."""
-    return (F.pmod(_local_seconds(instant, timezone), DAY_SECONDS) / STEP_SECONDS).cast("int")
+def hour(instant: ColumnOrName) -> Column:
+    """The hour on a UTC clock, 0 to 23."""
+    return (F.pmod(F.unix_seconds(instant), DAY_SECONDS) / HOUR_SECONDS).cast("int")
 
 
-def before_cutoff_hour(instant: ColumnOrName, timezone: ColumnOrName) -> Column:
-    """Whether the local time of day is earlier than the forecast cutoff."""
-    return local_hour(instant, timezone) < CUTOFF_HOUR
+def slot(instant: ColumnOrName) -> Column:
+    """The half-hour on a UTC clock, 0 to 47. In a zone, clock changes skip or repeat slots."""
+    return (F.pmod(F.unix_seconds(instant), DAY_SECONDS) / STEP_SECONDS).cast("int")
 
 
 def on_grid(instant: ColumnOrName) -> Column:
@@ -123,6 +122,6 @@ def parse_instant(text: ColumnOrName) -> Column:
     return F.timestamp_seconds(seconds + F.when(sign == "-", offset).otherwise(-offset))
 
 
-def format_wall_clock(instant: ColumnOrName, timezone: ColumnOrName) -> Column:
-    """The local clock as text like ``2026-01-20T23:30:00``."""
-    return F.replace(wall_clock(instant, timezone).cast("string"), F.lit(" "), F.lit("T"))
+def clock_text(instant: ColumnOrName) -> Column:
+    """What a UTC clock shows, as text like ``2026-01-20T23:30:00``."""
+    return F.replace(wall_clock(instant).cast("string"), F.lit(" "), F.lit("T"))

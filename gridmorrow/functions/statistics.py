@@ -8,13 +8,13 @@ from gridmorrow.functions import ColumnOrName, as_column
 
 def array_mean(values: ColumnOrName) -> Column:
     """The mean of an array's non-null elements; null if there are none."""
-    start = F.expr("struct(0D AS total, 0 AS n)")
 
-    def add(so_far: Column, value: Column) -> Column:
-        grown = F.struct((so_far["total"] + value).alias("total"), (so_far["n"] + 1).alias("n"))
-        return F.when(value.isNull(), so_far).otherwise(grown)
+    def plain_mean(array: ColumnOrName) -> Column:
+        total = F.aggregate(array, F.lit(0.0), lambda so_far, value: so_far + value)
+        return F.try_divide(total, F.array_size(array))
 
-    return F.aggregate(values, start, add, lambda sums: F.try_divide(sums["total"], sums["n"]))
+    # Most arrays have no nulls, and are spared the pass that removes them.
+    return F.coalesce(plain_mean(values), plain_mean(F.array_compact(values)))
 
 
 def quantile_of_sorted(values: ColumnOrName, q: float) -> Column:

@@ -7,7 +7,6 @@ from gridmorrow.functions import clock, errors
 from gridmorrow.functions.days import in_christmas_period, is_weekend
 from gridmorrow.functions.numbers import comparable, holds
 from gridmorrow.operators import features
-from gridmorrow.operators.consumption import staged_rows
 from gridmorrow.operators.scoring import DAY_KEY, win_counts
 from gridmorrow.protocol import KNOWN_LAG_DAYS, OBSERVED, SHORTEST_DAY_ROWS
 
@@ -43,16 +42,18 @@ def daily_temperatures(days: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_bias(daily_loads: DataFrame) -> DataFrame:
+def quarterly_bias(consumption: DataFrame, config: DataFrame) -> DataFrame:
     """The benchmark's error by quarter and by the feed that supplied the load.
 
     A bias against one feed but not the other shows a difference of definitions, not of skill.
     """
-    days = daily_loads.withColumn("quarter_start", F.trunc("day_local", "quarter"))
+    # The time zone, which is slow to look up, only matters within a day of the turn of a month.
+    utc_day = clock.utc_day("ts_utc")
+    day = F.when(F.dayofmonth(F.date_add(utc_day, 1)) > 2, utc_day)
+    quarter = F.trunc(day.otherwise(clock.local_day("ts_utc", "timezone")), "quarter")
     return (
-        staged_rows(days, "quarter_start")
-        .where(F.col("bench").isNotNull() & (F.col("y") != 0))
-        .groupBy("series_id", "quarter_start", "source")
+        _with_timezone(consumption.where(F.col("bench").isNotNull() & (F.col("y") != 0)), config)
+        .groupBy("series_id", quarter.alias("quarter_start"), "source")
         .agg(
             F.count("*").alias("n_rows"),
             errors.mean_bias("bench", "y").alias("bias"),
@@ -125,7 +126,7 @@ def error_by_hour(scored: DataFrame, config: DataFrame) -> DataFrame:
     """The calibrated forecasts' errors by hour of the local clock."""
     return (
         _with_timezone(scored, config)
-        .groupBy("series_id", clock.local_hour("ts_utc", "timezone").alias("local_hour"))
+        .groupBy("series_id", clock.hour(clock.in_zone("ts_utc", "timezone")).alias("local_hour"))
         .agg(
             F.count("*").alias("n_rows"),
             errors.mape("model_cal").alias("mape_model"),

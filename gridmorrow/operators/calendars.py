@@ -20,10 +20,10 @@ SCHOOL_ZONES = ("Zone A", "Zone B", "Zone C")
 SCHOOL_POPULATIONS = ("-", "Élèves")
 
 
-def each_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every ``day_local`` from ``first`` through ``last``."""
-    numbered = rows.withColumn("day_local", F.explode(clock.day_numbers(first, last)))
-    return numbered.withColumn("day_local", F.date_from_unix_date("day_local"))
+def each_day(rows: DataFrame, first: Column, last: Column, name: str = "day_local") -> DataFrame:
+    """Repeat each row for every date from ``first`` through ``last``."""
+    numbered = rows.withColumn(name, F.explode(clock.day_numbers(first, last)))
+    return numbered.withColumn(name, F.date_from_unix_date(name))
 
 
 def spread_series(series: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
 from gridmorrow.functions.numbers import parse_number
+from gridmorrow.operators.packing import UTC_DAY_KEY
 from gridmorrow.protocol import CONSOLIDATED, FEEDS, REALTIME
 
 FEED_KEY = ["series_id", "feed"]
 EXPORT_KEY = [*FEED_KEY, "fetched_at"]
 INSTANT_KEY = ["series_id", "ts_utc"]
-DAY_KEY = ["series_id", "day_local"]
 
 # The export's text fields: the load, the operator's day-ahead forecast and its same-day forecast.
 MEASURES = {"consommation": "y", "prevision_j1": "bench", "prevision_j": "bench_d0"}
@@ -69,28 +69,24 @@ def standing_feeds(exports: DataFrame) -> DataFrame:
     return exports.join(standing, EXPORT_KEY, "left_semi")
 
 
-def with_series_settings(rows: DataFrame, config: DataFrame) -> DataFrame:
-    """Keep the configured series, and add their ``timezone`` and ``history_start``."""
-    return rows.join(config.select("series_id", "timezone", "history_start"), "series_id")
-
-
 def configured_feeds(exports: DataFrame, config: DataFrame, few_series: bool = False) -> DataFrame:
-    """``standing_feeds`` and ``with_series_settings`` in a single join of the rows.
+    """The ``standing_feeds`` of the configured series.
 
-    At most two exports stand per configured series. If the caller has found that there are
-    ``few_series``, these are broadcast, and the rows of superseded exports are never shuffled.
+    At most two exports stand for each. If the caller has counted ``few_series``, their keys are
+    broadcast, and the rows of superseded exports are never shuffled.
     """
-    standing = with_series_settings(standing_exports(export_reach(exports)).drop("ts_utc"), config)
-    return exports.join(F.broadcast(standing) if few_series else standing, EXPORT_KEY)
+    standing = standing_exports(export_reach(exports)).join(config, "series_id", "left_semi")
+    keys = standing.select(*EXPORT_KEY)
+    return exports.join(F.broadcast(keys) if few_series else keys, EXPORT_KEY, "left_semi")
 
 
-def daily_loads(feeds: DataFrame) -> DataFrame:
-    """Reconcile feeds ``with_series_settings`` into each local day's ``loads``, in time order.
+def daily_loads(feeds: DataFrame, config: DataFrame) -> DataFrame:
+    """Reconcile the feeds into one row per configured series and UTC day, with its ``entries``.
 
     Of several rows for a half-hour, one with a load beats one without, then consolidated beats
     real-time. The values break any remaining tie, so the order of the input never matters.
     Quarter-hours are dropped. Copies of a row collapse before the shuffle, so a day's set holds
-    no more than the distinct readings that two exports have for its half-hours.
+    no more than the distinct readings that two exports have for its 48 half-hours.
     """
     ranked = F.struct(
         "ts_utc",
@@ -100,27 +96,29 @@ def daily_loads(feeds: DataFrame) -> DataFrame:
         F.col("feed").alias("source"),
     )
 
-    def is_best(load: Column, position: Column) -> Column:
-        return ~load["ts_utc"].eqNullSafe(F.get("loads", position + 1)["ts_utc"])
+    def is_best(entry: Column, position: Column) -> Column:
+        return ~entry["ts_utc"].eqNullSafe(F.get("entries", position + 1)["ts_utc"])
 
     return (
-        feeds.where(clock.on_grid("ts_utc") & (F.col("ts_utc") >= clock.midnight_utc("history_start")))
-        .select("series_id", clock.local_day("ts_utc", "timezone").alias("day_local"), ranked.alias("load"))
-        .groupBy(*DAY_KEY)
-        .agg(F.sort_array(F.collect_set("load")).alias("loads"))
-        .withColumn("loads", F.filter("loads", is_best))
+        feeds.where(clock.on_grid("ts_utc"))
+        .select("series_id", clock.utc_day("ts_utc").alias("day_utc"), ranked.alias("entry"))
+        .groupBy(*UTC_DAY_KEY)
+        .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
+        .join(config.select("series_id", "history_start"), "series_id")
+        .where(F.col("day_utc") >= F.col("history_start"))
+        .select(*UTC_DAY_KEY, F.filter("entries", is_best).alias("entries"))
     )
 
 
-def staged_rows(days: DataFrame, *carried: str) -> DataFrame:
+def staged_rows(days: DataFrame) -> DataFrame:
     """``daily_loads`` as one row per series and half-hour."""
-    rows = days.select("series_id", *carried, F.inline("loads"))
-    return rows.select(*INSTANT_KEY, *STAGED_VALUES, *carried)
+    # No day is empty. The outer form keeps Spark from evaluating the array again to make sure.
+    return days.select("series_id", F.inline_outer("entries")).select(*INSTANT_KEY, *STAGED_VALUES)
 
 
 def stage_consumption(feeds: DataFrame, config: DataFrame) -> DataFrame:
-    """Reconcile stored feeds into one whole row per configured series and half-hour."""
-    return staged_rows(daily_loads(with_series_settings(feeds, config)))
+    """Reconcile the feeds into one whole row per configured series and half-hour."""
+    return staged_rows(daily_loads(feeds, config))
 
 
 def last_known_load(consumption: DataFrame) -> DataFrame:

@@ -74,8 +74,9 @@ BLOCKS = DayBlocks("day_local", back=HISTORY_DAYS, ahead=1)
 
 
 class FeatureGroup(NamedTuple):
-    """Related columns, in the three passes that all groups share."""
+    """Related columns, in the passes that all groups share. Each pass builds on the one before."""
 
+    arrays: dict[str, Column]
     within_day: dict[str, Column]
     across_days: dict[str, Column]
     per_half_hour: dict[str, Column]
@@ -87,8 +88,12 @@ def _merged(parts: Iterable[dict[str, Column]]) -> dict[str, Column]:
 
 def derive_days(days: DataFrame, *groups: FeatureGroup) -> DataFrame:
     """Add to the mart's days those columns of the groups that hold for a whole day."""
-    spread = BLOCKS.spread(days).withColumns(_merged(group.within_day for group in groups))
-    return BLOCKS.gather(spread.withColumns(_merged(group.across_days for group in groups)))
+    return BLOCKS.gather(
+        BLOCKS.spread(days)
+        .withColumns(_merged(group.arrays for group in groups))
+        .withColumns(_merged(group.within_day for group in groups))
+        .withColumns(_merged(group.across_days for group in groups))
+    )
 
 
 def derive(days: DataFrame, *groups: FeatureGroup) -> DataFrame:
@@ -124,18 +129,18 @@ def load_group() -> FeatureGroup:
     Trees cannot extrapolate to a level they never saw, but they can predict a ratio to it. Ratios
     also make large and small series alike, which lets one model serve them all.
     """
-    slot_loads, level = _by_slot(F.col("y")), _recent_level("day_mean")
+    level = _recent_level("day_mean")
 
     def slots(first: int, last: int) -> Column:
-        return F.slice(slot_loads, first + 1, last - first + 1)
+        return F.slice("_slot_loads", first + 1, last - first + 1)
 
     steady_slots = F.concat(
         slots(0, min(CLOCK_CHANGE_SLOTS) - 1), slots(max(CLOCK_CHANGE_SLOTS) + 1, SLOTS_PER_DAY - 1)
     )
     last_morning = _earlier("morning_mean", 1)
     return FeatureGroup(
+        arrays={"_slot_loads": _by_slot(F.col("y"))},
         within_day={
-            "_slot_loads": slot_loads,
             "day_mean": array_mean(steady_slots),
             "morning_mean": array_mean(slots(FIRST_MORNING_SLOT, LAST_KNOWN_SLOT)),
         },
@@ -166,6 +171,7 @@ def calendar_group() -> FeatureGroup:
         "xmas_period": in_christmas_period(day),
     }
     return FeatureGroup(
+        arrays={},
         within_day={},
         across_days={
             "dow": F.weekday(day),
@@ -179,7 +185,7 @@ def calendar_group() -> FeatureGroup:
 
 
 def temperature_group(*views: str) -> FeatureGroup:
-    """One struct of the temperature features per view, named after the view.
+    """The temperature features of each view, as ``<view>_<feature>``.
 
     Earlier days use the measured temperature where there is one. The exception is D-1 in the
     forecast view, whose afternoon has not been measured yet at the cutoff.
@@ -187,28 +193,35 @@ def temperature_group(*views: str) -> FeatureGroup:
     patched = F.expr("zip_with(temp_obs, temp_fc, (measured, forecast) -> nvl(measured, forecast))")
     past = F.coalesce(patched, "temp_obs", "temp_fc")
     group = FeatureGroup(
-        within_day={"_past_slots": _by_slot(past), "_past_mean": array_mean(past)},
+        arrays={"_past": past},
+        within_day={"_past_slots": _by_slot(F.col("_past")), "_past_mean": array_mean("_past")},
         across_days={"_past_d7": _earlier("_past_slots", 7)},
         per_half_hour={},
     )
     two_days_ago, past_week = _earlier("_past_mean", 2), _recent_level("_past_mean")
     for view in views:
-        temp, mean = F.col("temp_obs" if view == OBSERVED else "temp_fc"), f"_{view}_mean"
-        group.within_day[mean] = array_mean(temp)
-        group.across_days[view] = F.struct(
-            F.col(mean).alias("temp_daymean"),
-            F.array_min(temp).alias("temp_daymin"),
-            F.array_max(temp).alias("temp_daymax"),
-            _earlier("_past_mean" if view == OBSERVED else mean, 1).alias("temp_d1_mean"),
-            two_days_ago.alias("temp_d2_mean"),
-            (F.col(mean) - past_week).alias("temp_minus_level"),
+        temp, mean = F.col("temp_obs" if view == OBSERVED else "temp_fc"), f"{view}_temp_daymean"
+        group.within_day.update(
+            {
+                mean: array_mean(temp),
+                f"{view}_temp_daymin": F.array_min(temp),
+                f"{view}_temp_daymax": F.array_max(temp),
+            }
+        )
+        group.across_days.update(
+            {
+                f"{view}_temp_d1_mean": _earlier("_past_mean" if view == OBSERVED else mean, 1),
+                f"{view}_temp_d2_mean": two_days_ago,
+                f"{view}_temp_minus_level": F.col(mean) - past_week,
+            }
         )
-        group.per_half_hour[view] = F.struct(
-            temp.alias("temp"),
-            _positive_part(HEATING_BELOW - temp).alias("hdd"),
-            _positive_part(temp - COOLING_ABOVE).alias("cdd"),
-            (temp - F.get("_past_d7", "slot")).alias("temp_minus_d7"),
-            f"{view}.*",
+        group.per_half_hour.update(
+            {
+                f"{view}_temp": temp,
+                f"{view}_hdd": _positive_part(HEATING_BELOW - temp),
+                f"{view}_cdd": _positive_part(temp - COOLING_ABOVE),
+                f"{view}_temp_minus_d7": temp - F.get("_past_d7", "slot"),
+            }
         )
     return group
 
@@ -219,19 +232,29 @@ def _positive_part(value: Column) -> Column:
 
 
 def all_features(days: DataFrame, views: tuple[str, ...] = FEATURE_VIEWS) -> DataFrame:
-    """Every feature of every half-hour, with the temperature features as one struct per view."""
+    """Every feature of every half-hour, with the temperature features once per view."""
     rows = derive(days, load_group(), calendar_group(), temperature_group(*views))
     return rows.drop(
         "ts_local", "bench_d0", "source", "holiday_name", "day_mean", "morning_mean", *WEATHER_COLUMNS
     )
 
 
+def column_in(view: str, feature: str) -> str:
+    """The column that holds a feature in a view."""
+    return f"{view}_{feature}" if feature in TEMPERATURE_FEATURES else feature
+
+
 def in_view(features: DataFrame, view: str) -> DataFrame:
-    """Flatten the temperature features of one view into columns."""
-    return features.select("*", f"{view}.*").drop(*FEATURE_VIEWS)
+    """Give the temperature features of one view their plain names."""
+    return features.withColumnsRenamed({column_in(view, name): name for name in TEMPERATURE_FEATURES})
 
 
 def in_both_views(features: DataFrame) -> DataFrame:
-    """Repeat each row for both values of ``weather_view``, with that view's features flattened."""
-    tagged = [F.struct(F.lit(view).alias("weather_view"), f"{view}.*") for view in FEATURE_VIEWS]
-    return features.select("*", F.inline(F.array(*tagged))).drop(*FEATURE_VIEWS)
+    """Repeat each row for both values of ``weather_view``, with that view's features."""
+    choices = [
+        f"if(measured, {column_in(OBSERVED, name)}, {column_in(FORECAST, name)}) AS {name}"
+        for name in TEMPERATURE_FEATURES
+    ]
+    return features.withColumn("measured", F.explode(F.lit([True, False]))).selectExpr(
+        "*", f"if(measured, '{OBSERVED}', '{FORECAST}') AS weather_view", *choices
+    )

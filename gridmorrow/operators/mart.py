@@ -1,8 +1,9 @@
 """The modelling table: a complete half-hourly UTC grid per series, on which gaps stay as nulls.
 
-It is put together as *days*: one row per series and local day, in which every half-hourly column
-is an array that lines up with ``ts_utc``. All joins and windows therefore handle a 48th of the
-rows. ``half_hours`` turns days into the flat table, and ``pack_days`` turns that back.
+It is put together as *days*: one row per series and day, in which every half-hourly column is an
+array. The sources are joined by UTC day and then cut into local days, so joins and windows handle
+a 48th of the rows, and time zones are looked up per day rather than per half-hour.
+``half_hours`` turns local days into the flat table, and ``pack_days`` turns that back.
 
 A day table is far larger than the files it comes from suggest, so its joins are hinted: Spark
 must not broadcast one on the strength of a size estimate.
@@ -16,10 +17,19 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
 from gridmorrow.functions.numbers import holds
+from gridmorrow.operators.blocks import DayBlocks
 from gridmorrow.operators.calendars import each_day, spread_series
-from gridmorrow.operators.consumption import DAY_KEY, STAGED_VALUES
-from gridmorrow.operators.packing import elements, lined_up
-from gridmorrow.protocol import FORECAST_D1, OBSERVED, STEP_SECONDS, WEATHER_VARIABLES
+from gridmorrow.operators.consumption import STAGED_VALUES
+from gridmorrow.operators.packing import UTC_DAY_KEY, elements, lined_up, pack_entries
+from gridmorrow.protocol import (
+    FORECAST_D1,
+    OBSERVED,
+    SLOTS_PER_DAY,
+    STEP_SECONDS,
+    WEATHER_VARIABLES,
+)
+
+DAY_KEY = ["series_id", "day_local"]
 
 # The grid runs through this many UTC days after the run date, which covers tomorrow in any zone.
 HORIZON_DAYS = 2
@@ -28,134 +38,153 @@ VIEW_SUFFIXES = {OBSERVED: "obs", FORECAST_D1: "fc"}
 WEATHER_COLUMNS = [
     f"{name}_{suffix}" for suffix in VIEW_SUFFIXES.values() for name in WEATHER_VARIABLES.values()
 ]
-FLAGS = ("temp_fc_filled", "overlaid")
+FILLED = "temp_fc_filled"
+FLAGS = (FILLED, "overlaid")
 HALF_HOURLY = ("ts_local", "slot", *STAGED_VALUES, *WEATHER_COLUMNS, *FLAGS)
 CALENDAR_COLUMNS = ("is_holiday", "holiday_name", "is_bridge", "school_zones_off")
 
+# In any time zone, a local day lies within the UTC day of the same date and its two neighbours.
+NEIGHBOURS = DayBlocks("day_utc", back=1, ahead=1)
 
-def _every(seconds: int, first: Column, last: Column) -> Column:
-    return F.sequence(first, last, F.expr(f"INTERVAL {seconds} SECONDS"))
+
+def day_after_horizon(run_date: dt.date) -> dt.date:
+    """The first UTC day that is on the grid only if a series has load rows that late."""
+    return run_date + dt.timedelta(days=HORIZON_DAYS + 1)
 
 
-def grid_days(config: DataFrame, daily_loads: DataFrame, run_date: dt.date) -> DataFrame:
-    """The empty grid: each local day with the instants, wall clocks and slots of its half-hours.
+def utc_grid(config: DataFrame, late_loads: DataFrame, run_date: dt.date) -> DataFrame:
+    """One row per series and date of its grid, with the grid's ``first`` and ``last`` instant.
 
-    It runs from a series' ``history_start`` to the horizon, or to its last load if that is later.
+    The grid runs from ``history_start`` to the horizon, or on to the last of the ``late_loads``.
+    There is a spare date at either end, for the local days that only partly overlap it.
     """
-    horizon_day = F.lit(run_date + dt.timedelta(days=HORIZON_DAYS))
-    horizon = clock.shift(clock.midnight_utc(horizon_day), clock.DAY_SECONDS - STEP_SECONDS)
-    reach = daily_loads.groupBy("series_id").agg(F.max(F.array_max("loads.ts_utc")).alias("reach"))
-    spans = config.join(reach, "series_id", "left").select(
+    horizon = clock.shift(clock.midnight_utc(F.lit(day_after_horizon(run_date))), -STEP_SECONDS)
+    reach = late_loads.groupBy("series_id").agg(F.max("ts_utc").alias("reach"))
+    bounds = config.join(reach, "series_id", "left").select(
         "series_id",
         "timezone",
         clock.midnight_utc("history_start").alias("first"),
         F.greatest("reach", horizon).alias("last"),
     )
-    first, last, zone = F.col("first"), F.col("last"), F.col("timezone")
-    opens, closes = (
-        clock.step_number(clock.local_midnight(F.date_add("day_local", n), zone)) for n in (0, 1)
-    )
-    slots = F.when(
-        clock.day_length_seconds("day_local", zone) == clock.DAY_SECONDS,
-        F.sequence(clock.local_slot(first, zone), clock.local_slot(last, zone)),
-    ).otherwise(F.transform("ts_utc", lambda instant: clock.local_slot(instant, zone)))
-    return (
-        each_day(spread_series(spans), clock.local_day(first, zone), clock.local_day(last, zone))
-        .repartition(*DAY_KEY)
-        .withColumns(
-            {
-                "first": F.greatest(first, clock.step_instant(opens)),
-                "last": F.least(last, clock.step_instant(closes - 1)),
-            }
-        )
-        .where(first <= last)
-        .withColumn("ts_utc", _every(STEP_SECONDS, first, last))
-        .select(
-            *DAY_KEY,
-            "ts_utc",
-            F.transform("ts_utc", lambda instant: clock.wall_clock(instant, zone)).alias("ts_local"),
-            slots.alias("slot"),
-        )
-    )
+    first_date, last_date = F.date_sub(clock.utc_day("first"), 1), F.date_add(clock.utc_day("last"), 1)
+    return each_day(spread_series(bounds), first_date, last_date, "day_utc")
 
 
-def _attach(days: DataFrame, other: DataFrame) -> DataFrame:
-    return days.join(other.hint("merge"), DAY_KEY, "left")
+def _instants(first: Column, last: Column, seconds: int) -> Column:
+    return F.sequence(first, last, F.expr(f"INTERVAL {seconds} SECONDS"))
 
 
-def _entries_by_day(rows: DataFrame, values: Iterable[str]) -> DataFrame:
-    """Rows with distinct instants as each day's sorted ``entries``, and the instants ``held``."""
-    entries = F.sort_array(F.collect_list(F.struct("ts_utc", *values)))
-    packed = rows.groupBy(*DAY_KEY).agg(entries.alias("entries"))
-    return packed.withColumn("held", F.col("entries.ts_utc"))
+def _on_utc_days(grid: DataFrame, packed: DataFrame, seconds: int) -> DataFrame:
+    """Join each UTC day's ``entries``, and line them up with its instants ``seconds`` apart."""
+    opens = clock.midnight_utc("day_utc")
+    wanted = _instants(opens, clock.shift(opens, clock.DAY_SECONDS - seconds), seconds)
+    other = packed.withColumn("held", F.col("entries.ts_utc")).hint("merge")
+    joined = grid.join(other, UTC_DAY_KEY, "left")
+    return joined.withColumn("entries", lined_up("entries", "held", wanted))
 
 
-def with_calendar(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the calendar. A day that it lacks counts as an ordinary one."""
-    return _attach(days, calendar).fillna(
-        {"is_holiday": False, "is_bridge": False, "school_zones_off": 0}
-    )
+def with_load(grid: DataFrame, daily_loads: DataFrame) -> DataFrame:
+    """Add to the ``utc_grid`` the staged load and the operator's forecasts."""
+    joined = _on_utc_days(grid, daily_loads, STEP_SECONDS)
+    return joined.select(*grid.columns, *(f"entries.{name}" for name in STAGED_VALUES))
 
 
-def with_load(days: DataFrame, daily_loads: DataFrame) -> DataFrame:
-    """Add the staged load and the operator's forecasts."""
-    return (
-        _attach(days, daily_loads.withColumn("held", F.col("loads.ts_utc")))
-        .withColumn("loads", lined_up("loads", "held", "ts_utc"))
-        .select(*days.columns, *(f"loads.{name}" for name in STAGED_VALUES))
-    )
+def with_weather(grid: DataFrame, hourly: DataFrame, view: str, variables: Iterable[str]) -> DataFrame:
+    """Add to the ``utc_grid`` one view of the national weather, still as hourly values."""
+    names = {name: f"{name}_{VIEW_SUFFIXES[view]}" for name in variables}
+    if view == FORECAST_D1:
+        names["filled"] = FILLED
+    joined = _on_utc_days(grid, pack_entries(hourly, UTC_DAY_KEY, names), clock.HOUR_SECONDS)
+    return joined.selectExpr(*grid.columns, *(f"entries.{old} AS {new}" for old, new in names.items()))
 
 
-def with_weather(
-    days: DataFrame, hourly: DataFrame, config: DataFrame, view: str, variables: Iterable[str]
-) -> DataFrame:
-    """Add one view of the national weather: an hour's own value, at half past the mean of two.
+def with_calendar(grid: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add to the ``utc_grid`` the calendar of the local day that each date is to become."""
+    by_date = calendar.withColumnRenamed("day_local", "day_utc").hint("merge")
+    ordinary_day = {"is_holiday": False, "is_bridge": False, "school_zones_off": 0}
+    return grid.join(by_date, UTC_DAY_KEY, "left").fillna(ordinary_day)
 
-    A half past is missing unless both hours are known, and counts as filled if either was.
-    """
-    flags = ["filled"] if view == FORECAST_D1 else []
-    # The hour at local midnight also bears on the last half-hour of the day before.
-    by_day = each_day(
-        hourly.join(config.select("series_id", "timezone"), "series_id"),
-        *(clock.local_day(clock.shift("ts_utc", n * STEP_SECONDS), "timezone") for n in (-1, 1)),
-    )
-    first_step = clock.step_number(F.get("ts_utc", 0))
-    lead_in = F.pmod(first_step, 2).cast("int")
-    last_position = lead_in + F.array_size("ts_utc") - 1
-    first_hour = clock.step_instant(first_step - lead_in)
-    past_the_end = clock.shift(first_hour, (last_position + 1) * STEP_SECONDS)
 
-    def half_hourly(formula: str, name: str) -> Column:
-        before, after = (f"get(entries, shiftright(n + {up}, 1)).{name}" for up in (0, 1))
-        combined = F.expr(f"transform(positions, n -> {formula.format(before, after)})")
-        return F.when(F.col("entries").isNotNull(), combined)
+def local_days(grid: DataFrame) -> DataFrame:
+    """Cut the ``utc_grid`` into local days of 46, 48 or 50 half-hours that line up with ``ts_utc``.
 
+    Weather takes an hour's own value, and at half past the mean of two. That mean is missing
+    unless both hours are known, and counts as filled if either was.
+    """
+    zone, date, first, last = map(F.col, ("timezone", "day_utc", "first", "last"))
+    loads = [name for name in STAGED_VALUES if name in grid.columns]
+    weather = [name for name in (*WEATHER_COLUMNS, FILLED) if name in grid.columns]
+    three_days = {name: _with_neighbours(name, SLOTS_PER_DAY) for name in loads}
+    three_days |= {name: _with_neighbours(name, SLOTS_PER_DAY // 2) for name in weather}
+    midnights = {
+        "opens": clock.local_midnight(date, zone),
+        "closes": clock.local_midnight(F.date_add(date, 1), zone),
+    }
+    origin = clock.step_number(clock.midnight_utc(F.date_sub(date, 1)))
     return (
-        _attach(days, _entries_by_day(by_day, [*variables, *flags]))
+        NEIGHBOURS.gather(NEIGHBOURS.spread(grid).withColumns(three_days | midnights))
         .withColumns(
             {
-                "hours": _every(clock.HOUR_SECONDS, first_hour, past_the_end),
-                "positions": F.sequence(lead_in, last_position),
+                "first": F.greatest(first, clock.step_instant(clock.step_number("opens"))),
+                "last": F.least(last, clock.step_instant(clock.step_number("closes") - 1)),
+            }
+        )
+        .where(first <= last)
+        .withColumns(
+            {
+                "ts_utc": _instants(first, last, STEP_SECONDS),
+                "begins": (clock.step_number(first) - origin).cast("int"),
+                "ends": (clock.step_number(last) - origin).cast("int"),
             }
         )
-        .withColumn("entries", lined_up("entries", "held", "hours"))
         .select(
-            *days.columns,
-            *(
-                half_hourly("({} + {}) / 2", name).alias(f"{name}_{VIEW_SUFFIXES[view]}")
-                for name in variables
-            ),
-            *(half_hourly("{} OR {}", name).alias(f"temp_fc_{name}") for name in flags),
+            "series_id",
+            date.alias("day_local"),
+            "ts_utc",
+            *_wall_clocks(),
+            *(F.expr(f"slice({name}, begins + 1, ends - begins + 1) AS {name}") for name in loads),
+            *map(_half_hourly, weather),
+            *(name for name in CALENDAR_COLUMNS if name in grid.columns),
         )
     )
 
 
+def _with_neighbours(name: str, length: int) -> Column:
+    """An array between those of the day before and after. Stays null if all three are."""
+    before, after = (F.first(name).over(NEIGHBOURS.window(n, n)) for n in (-1, 1))
+    gap = F.expr(f"array_repeat(NULL, {length})")
+    padded = F.concat(*(F.coalesce(day, gap) for day in (before, name, after)))
+    return F.when(F.coalesce(before, name, after).isNotNull(), padded)
+
+
+def _wall_clocks() -> list[Column]:
+    """``ts_local`` and ``slot``. They simply count up, unless the clocks change that day."""
+    steady = F.unix_seconds("closes") - F.unix_seconds("opens") == clock.DAY_SECONDS
+    offset = F.unix_seconds(clock.midnight_utc("day_utc")) - F.unix_seconds("opens")
+    first, last = (clock.shift(bound, offset) for bound in ("first", "last"))
+    clocks = F.when(steady, _instants(clock.wall_clock(first), clock.wall_clock(last), STEP_SECONDS))
+    slots = F.when(steady, F.sequence(clock.slot(first), clock.slot(last)))
+    shifted = F.expr("transform(ts_utc, instant -> from_utc_timestamp(instant, timezone))")
+    return [
+        clocks.otherwise(F.transform(shifted, clock.wall_clock)).alias("ts_local"),
+        slots.otherwise(F.transform(shifted, clock.slot)).alias("slot"),
+    ]
+
+
+def _half_hourly(name: str) -> Column:
+    before, after = (f"get({name}, shiftright(step + {up}, 1))" for up in (0, 1))
+    value = f"{before} OR {after}" if name == FILLED else f"({before} + {after}) / 2"
+    steps = f"if({name} IS NULL, NULL, sequence(begins, ends))"
+    return F.expr(f"transform({steps}, step -> {value}) AS {name}")
+
+
 def overlay_forecast(days: DataFrame, live: DataFrame, config: DataFrame) -> DataFrame:
     """Replace the forecast weather wherever half-hourly ``live`` values reach, even by a null."""
     variables = [name for name in WEATHER_VARIABLES.values() if f"{name}_fc" in days.columns]
     by_day = live.join(config.select("series_id", "timezone"), "series_id").withColumn(
         "day_local", clock.local_day("ts_utc", "timezone")
     )
+    packed = pack_entries(by_day, DAY_KEY, variables).withColumn("held", F.col("entries.ts_utc"))
 
     def overlaid(name: str) -> Column:
         def choose(entry: Column, position: Column) -> Column:
@@ -164,7 +193,7 @@ def overlay_forecast(days: DataFrame, live: DataFrame, config: DataFrame) -> Dat
         return F.coalesce(F.transform("entries", choose), f"{name}_fc")
 
     return (
-        _attach(days, _entries_by_day(by_day, variables))
+        days.join(packed.hint("merge"), DAY_KEY, "left")
         .withColumn("entries", lined_up("entries", "held", "ts_utc"))
         .withColumns({f"{name}_fc": overlaid(name) for name in variables})
         .withColumn("overlaid", F.transform("entries", F.isnotnull))
@@ -173,7 +202,7 @@ def overlay_forecast(days: DataFrame, live: DataFrame, config: DataFrame) -> Dat
 
 
 def half_hours(days: DataFrame) -> DataFrame:
-    """One row per half-hour: 46, 48 or 50 for a whole day. Columns of the day are repeated."""
+    """One row per half-hour of the local days. What holds for a whole day is repeated."""
     values = elements((name for name in HALF_HOURLY if name in days.columns), F.col("position"))
     flags = {name: holds(values[name]) for name in FLAGS if name in values}
     return (
@@ -184,14 +213,8 @@ def half_hours(days: DataFrame) -> DataFrame:
 
 
 def pack_days(mart: DataFrame) -> DataFrame:
-    """The inverse of ``half_hours``, for whichever columns the flat table has."""
-    arrays = ["ts_utc", *(name for name in HALF_HOURLY if name in mart.columns)]
-    of_the_day = [name for name in mart.columns if name not in (*DAY_KEY, *arrays)]
-    return (
-        mart.groupBy(*DAY_KEY)
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*arrays))).alias("entries"),
-            *(F.any_value(name).alias(name) for name in of_the_day),
-        )
-        .select(*DAY_KEY, *of_the_day, *(f"entries.{name}" for name in arrays))
-    )
+    """The inverse of ``half_hours``, for whichever of its columns a flat table has."""
+    values = [name for name in HALF_HOURLY if name in mart.columns]
+    of_the_day = [*DAY_KEY, *(name for name in CALENDAR_COLUMNS if name in mart.columns)]
+    packed = pack_entries(mart, of_the_day, values)
+    return packed.select(*of_the_day, *(f"entries.{name}" for name in ("ts_utc", *values)))

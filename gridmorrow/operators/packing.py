@@ -14,6 +14,7 @@ from gridmorrow.functions import ColumnOrName, as_column, clock
 
 SPAN_HOURS = 8
 SPAN_KEY = ["series_id", "point", "span"]
+UTC_DAY_KEY = ["series_id", "day_utc"]
 
 
 def each_hour(template: str) -> Column:
@@ -66,6 +67,12 @@ def elements(arrays: Iterable[str], position: Column) -> dict[str, Column]:
     return {name: F.get(name, position) for name in arrays}
 
 
+def pack_entries(rows: DataFrame, key: list[str], values: Iterable[str]) -> DataFrame:
+    """Each day's rows, at most one per instant, as ``entries`` in time order."""
+    entries = F.sort_array(F.collect_list(F.struct("ts_utc", *values)))
+    return rows.groupBy(*key).agg(entries.alias("entries"))
+
+
 def lined_up(entries: ColumnOrName, held: ColumnOrName, wanted: ColumnOrName) -> Column:
     """The entry of each ``wanted`` instant, or null. ``held`` lists the entries' own instants."""
     entries, held, wanted = as_column(entries), as_column(held), as_column(wanted)

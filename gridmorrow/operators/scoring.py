@@ -25,10 +25,11 @@ def fair_rows(backtest: DataFrame, features: DataFrame, *carried: str) -> DataFr
     baselines = with_naive_forecasts(features).select(
         "series_id", "ts_utc", "temp_fc_filled", *NAIVE_FORECASTS, *carried
     )
+    telling = F.col("temp_fc_filled") | F.coalesce("naive_d7", *carried).isNotNull()
     tainted = F.count_if("temp_fc_filled").over(Window.partitionBy(*DAY_KEY)) > 0
     return (
         backtest.drop(*NAIVE_FORECASTS)
-        .join(baselines.hint("merge"), ["series_id", "ts_utc"], "left")
+        .join(baselines.where(telling).hint("merge"), ["series_id", "ts_utc"], "left")
         .withColumn("tainted", tainted)
         .where(~F.col("tainted"))
         .select("series_id", "ts_utc", "target_day", "actual", *FORECASTS, "lo", "hi", *carried)

@@ -29,7 +29,7 @@ def forecast_for_day(journal: DataFrame, day: dt.date | None = None) -> DataFram
 
 def forecast_documents(journal: DataFrame) -> DataFrame:
     """One nested document per series and issued day, with its half-hours in order."""
-    instant = F.concat(clock.format_wall_clock("ts_utc", F.lit("UTC")), F.lit("+00:00"))
+    instant = F.concat(clock.clock_text("ts_utc"), F.lit("+00:00"))
     slot = F.struct(instant.alias("ts_utc"), *_published_values())
     return journal.groupBy(*DAY_KEY).agg(
         F.min("issued_at").alias("issued_at"),
@@ -42,7 +42,7 @@ def forecast_documents(journal: DataFrame) -> DataFrame:
 def daily_peak(journal: DataFrame, config: DataFrame) -> DataFrame:
     """The highest forecast of each issued day; of equal ones, the earliest."""
     highest_first = Window.partitionBy(*DAY_KEY).orderBy(F.desc("pred"), "ts_utc")
-    local_time = F.regexp_extract(clock.format_wall_clock("ts_utc", "timezone"), r"T(\d\d:\d\d)", 1)
+    local_time = F.substring(clock.clock_text(clock.in_zone("ts_utc", "timezone")), -8, 5)
     return (
         journal.where(F.col("pred").isNotNull())
         .withColumn("position", F.row_number().over(highest_first))

@@ -1,8 +1,8 @@
 """From weather per point and hour to one population-weighted value per series and hour.
 
 Point weather is by far the largest input, so it travels as spans of hours (see ``packing``). A
-series may have any number of points: all grouping includes the span, which spreads such a series
-over a thousand groups per year of history.
+series may have any number of points: all grouping includes the span or the day, which spreads
+such a series over hundreds of tasks per year of history.
 """
 
 import datetime as dt
@@ -15,12 +15,13 @@ from gridmorrow.functions.numbers import comparable, finite
 from gridmorrow.operators.packing import (
     SPAN_HOURS,
     SPAN_KEY,
+    UTC_DAY_KEY,
     each_hour,
     pack_hours,
     span_hour,
     unpack_hours,
 )
-from gridmorrow.protocol import FORECAST_D1, OBSERVED, WEATHER_VARIABLES
+from gridmorrow.protocol import CUTOFF_HOUR, FORECAST_D1, OBSERVED, WEATHER_VARIABLES
 
 POINT_KEY = ["series_id", "point"]
 POINT_HOUR_KEY = [*POINT_KEY, "ts_utc"]
@@ -63,18 +64,39 @@ def as_spans(rows: DataFrame, *columns: str) -> DataFrame:
     return pack_hours(rows, **{name: f"max({name})" for name in columns})
 
 
+def with_mornings(spans: DataFrame, config: DataFrame) -> DataFrame:
+    """Keep the configured series, and flag as ``morning`` each hour before the local cutoff hour.
+
+    Looking up a zone is slow, so the hours in between are only looked up if the offsets at the
+    two ends of a span differ.
+    """
+
+    def offset(hour_no: int) -> Column:
+        instant = span_hour(hour_no)
+        return F.unix_seconds(clock.in_zone(instant, "timezone")) - F.unix_seconds(instant)
+
+    seconds = f"(span * {SPAN_HOURS} + {{n}}) * {clock.HOUR_SECONDS}"
+    looked_up = f"unix_seconds(from_utc_timestamp(timestamp_seconds({seconds}), timezone))"
+    local = f"if(first_offset = last_offset, {seconds} + first_offset, {looked_up})"
+    cutoff = CUTOFF_HOUR * clock.HOUR_SECONDS
+    return (
+        spans.join(config.select("series_id", "timezone"), "series_id")
+        .withColumns({"first_offset": offset(0), "last_offset": offset(SPAN_HOURS - 1)})
+        .select(
+            *spans.columns, each_hour(f"pmod({local}, {clock.DAY_SECONDS}) < {cutoff}").alias("morning")
+        )
+    )
+
+
 def day_ahead_temperature(vintages: DataFrame, config: DataFrame) -> DataFrame:
     """As spans: the temperature as it had been forecast by the cutoff, with gaps filled.
 
     The one-day-old forecast of an afternoon hour was made after noon, which is too late, so
     afternoons take the two-day-old one. ``filled`` marks every hour that the archive lacks.
     """
-    hours = range(SPAN_HOURS)
-    in_time = [clock.before_cutoff_hour(span_hour(n), "timezone") for n in hours]
     return (
-        vintages.join(config.select("series_id", "timezone"), "series_id")
-        .withColumn("in_time", F.array(*in_time))
-        .withColumn("archived", each_hour("if(in_time[{n}], day1[{n}], day2[{n}])"))
+        with_mornings(vintages, config)
+        .withColumn("archived", each_hour("if(morning[{n}], day1[{n}], day2[{n}])"))
         .select(
             *SPAN_KEY,
             "present",
@@ -129,11 +151,16 @@ def national_weather(spans: DataFrame, points: DataFrame, view: str, **extra: Co
     weight, temperature = F.col("weight"), F.col("temperature_2m")
     clean_weight = F.when(~F.col("filled"), weight) if "filled" in spans.columns else weight
     totals = ("n_points", "total_weight")
-    weighted = spans.join(points.select(*POINT_KEY, "weight"), POINT_KEY)
+    weighted = (
+        spans.join(points.select(*POINT_KEY, "weight"), POINT_KEY)
+        .join(point_totals(points), "series_id")
+        .withColumn("day_utc", clock.utc_day(span_hour(0)))
+        .repartition(*UTC_DAY_KEY)
+    )
     sums = (
-        unpack_hours(weighted.join(point_totals(points), "series_id").repartition("series_id", "span"))
+        unpack_hours(weighted)
         .where(temperature.isNotNull())
-        .groupBy("series_id", "span", "ts_utc")
+        .groupBy(*UTC_DAY_KEY, "ts_utc")
         .agg(
             *(F.max(name).alias(name) for name in totals),
             F.count("*").alias("n_used"),
@@ -156,7 +183,7 @@ def national_weather(spans: DataFrame, points: DataFrame, view: str, **extra: Co
     clean_mean = F.col("clean_temp") / F.col("clean_weight")
     means["temp"] = F.when(filled, means["temp"]).otherwise(clean_mean)
     return sums.select(
-        "series_id",
+        *UTC_DAY_KEY,
         F.lit(view).alias("weather_view"),
         "ts_utc",
         *(mean.alias(name) for name, mean in means.items()),

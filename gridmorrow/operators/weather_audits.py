@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from gridmorrow.functions import clock
 from gridmorrow.functions.errors import rmse, share
 from gridmorrow.operators.packing import SPAN_KEY, unpack_hours
-from gridmorrow.operators.weather import POINT_KEY, VINTAGES, point_totals, with_utc_year
+from gridmorrow.operators.weather import (
+    POINT_KEY,
+    VINTAGES,
+    point_totals,
+    with_mornings,
+    with_utc_year,
+)
 
 
 def archive_gaps(day_ahead: DataFrame, points: DataFrame) -> DataFrame:
@@ -31,11 +37,10 @@ def vintage_errors(vintages: DataFrame, observations: DataFrame, config: DataFra
     """The temperature error of each forecast vintage, for local mornings and afternoons."""
     measured = observations.select(*SPAN_KEY, F.col("temperature_2m").alias("actual"))
     paired = vintages.join(measured.hint("merge"), SPAN_KEY)
-    morning = clock.before_cutoff_hour("ts_utc", "timezone")
     error = F.col("forecast") - F.col("actual")
     return (
-        unpack_hours(paired.join(config.select("series_id", "timezone"), "series_id"))
-        .withColumn("day_half", F.when(morning, "morning").otherwise("afternoon"))
+        unpack_hours(with_mornings(paired, config))
+        .withColumn("day_half", F.when(F.col("morning"), "morning").otherwise("afternoon"))
         .unpivot(["series_id", "day_half", "actual"], VINTAGES, "vintage", "forecast")
         .where(error.isNotNull())
         .groupBy("series_id", "vintage", "day_half")

@@ -25,7 +25,7 @@ def upsert_consumption(spark: SparkSession, data_dir: str, **options) -> DataFra
     if not ws.holds(catalog.CONSUMPTION):
         earlier = ws.exports().where(F.col("fetched_at") < clock.midnight_utc(F.lit(ws.run_date)))
         feeds = consumption.configured_feeds(earlier, ws.config(), ws.few_series)
-        ws.table(catalog.CONSUMPTION).replace(consumption.staged_rows(consumption.daily_loads(feeds)))
+        ws.table(catalog.CONSUMPTION).replace(consumption.stage_consumption(feeds, ws.config()))
     return warehouse.update_consumption(ws)
 
 

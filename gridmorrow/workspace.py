@@ -40,10 +40,10 @@ TEMPERATURE_COLUMNS = {OBSERVED: ("temp_obs",), FORECAST_D1: ("temp_fc", "temp_f
 
 
 def _from_day(rows: DataFrame, day: dt.date | None) -> DataFrame:
-    """Skip the instants that precede a local day in every time zone, as early as the scan."""
+    """Skip the instants before a UTC day, by a filter that reaches the scan."""
     if day is None:
         return rows
-    return rows.where(F.col("ts_utc") >= clock.midnight_utc(F.date_sub(F.lit(day), 1)))
+    return rows.where(F.col("ts_utc") >= clock.midnight_utc(F.lit(day)))
 
 
 @dataclass(frozen=True)
@@ -117,29 +117,26 @@ class Workspace:
         return consumption.standing_feeds(self.exports())
 
     def configured_feeds(self) -> DataFrame:
-        """The feeds of the configured series, with their time zones and start dates."""
+        """The feeds of at least the configured series, which are cheaper to find than all."""
         if self.holds(catalog.RAW_LOAD):
-            return consumption.with_series_settings(self.feeds(), self.config())
+            return self.feeds()
         return consumption.configured_feeds(self.exports(), self.config(), self.few_series)
 
-    def daily_loads(self, since: dt.date | None = None) -> DataFrame:
-        """The reconciled load as one row per series and local day."""
+    def load_rows(self) -> DataFrame:
+        """The best source for ``daily_loads``: the staged load if it is stored, else the feeds."""
         if self.holds(catalog.CONSUMPTION):
-            staged = self.consumption().withColumnRenamed("source", "feed")
-            feeds = consumption.with_series_settings(staged, self.config())
-        else:
-            feeds = self.configured_feeds()
-        return consumption.daily_loads(_from_day(feeds, since))
+            return self.consumption().withColumnRenamed("source", "feed")
+        return self.configured_feeds()
 
     def consumption(self) -> DataFrame:
         """The reconciled load as one row per series and half-hour."""
         if self.holds(catalog.CONSUMPTION):
             return self.table(catalog.CONSUMPTION).read()
-        return consumption.staged_rows(self.daily_loads())
+        return consumption.stage_consumption(self.configured_feeds(), self.config())
 
     def last_full_days(self) -> DataFrame:
         """The last day on which each series can be evaluated."""
-        return splits.last_full_days(self.daily_loads())
+        return splits.last_full_days(self.consumption(), self.config())
 
     def calendar(self) -> DataFrame:
         """Holidays, bridge days and school holidays per series and day."""
@@ -173,16 +170,17 @@ class Workspace:
         return rows.select(*weather.POINT_HOUR_KEY, *columns)
 
     def national_view(self, view: str, since: dt.date | None = None) -> DataFrame:
-        """One weather view as a row per series and hour."""
+        """One weather view as a row per series and hour, with its ``day_utc``."""
         if self.holds(catalog.NATIONAL_WEATHER):
-            return _from_day(self.national_weather(), since).where(F.col("weather_view") == view)
+            stored = _from_day(self.national_weather(), since).where(F.col("weather_view") == view)
+            return stored.withColumn("day_utc", clock.utc_day("ts_utc"))
         return weather.national_weather(self.weather_spans(view, since), self.points(), view)
 
     def national_weather(self) -> DataFrame:
         """Both weather views per series and hour."""
         if self.holds(catalog.NATIONAL_WEATHER):
             return self.table(catalog.NATIONAL_WEATHER).read()
-        return reduce(DataFrame.unionByName, map(self.national_view, WEATHER_VIEWS))
+        return reduce(DataFrame.unionByName, map(self.national_view, WEATHER_VIEWS)).drop("day_utc")
 
     def assemble_days(
         self,
@@ -192,12 +190,17 @@ class Workspace:
         variables: tuple[str, ...] = tuple(WEATHER_VARIABLES.values()),
     ) -> DataFrame:
         """Join the mart's days together, reading only the sources and dates that are asked for."""
-        config, loads = self.config(), self.daily_loads(since)
-        days = mart.with_load(mart.grid_days(config, loads, self.run_date), loads)
+        # A local day can begin on the UTC day before.
+        first_day = since and since - dt.timedelta(days=1)
+        config, loads = self.config(), self.load_rows()
+        late_loads = _from_day(loads, mart.day_after_horizon(self.run_date))
+        grid = mart.utc_grid(config, late_loads.where(clock.on_grid("ts_utc")), self.run_date)
+        if since is not None:
+            grid = grid.where(F.col("day_utc") >= first_day)
+        grid = mart.with_load(grid, consumption.daily_loads(_from_day(loads, first_day), config))
         for view in views:
-            days = mart.with_weather(days, self.national_view(view, since), config, view, variables)
-        if calendar:
-            days = mart.with_calendar(days, self.calendar())
+            grid = mart.with_weather(grid, self.national_view(view, first_day), view, variables)
+        days = mart.local_days(mart.with_calendar(grid, self.calendar()) if calendar else grid)
         return days if since is None else days.where(F.col("day_local") >= since)
 
     def mart(self) -> DataFrame:

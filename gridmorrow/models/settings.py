@@ -50,5 +50,5 @@ class Settings:
         }
 
 
-# A dozen rounds: most of the accuracy, for interactive work.
-QUICK = Settings(speedup=75)
+# Ten rounds: most of the accuracy, for interactive work.
+QUICK = Settings(speedup=90)

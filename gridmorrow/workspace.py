@@ -216,7 +216,7 @@ class Workspace:
         if not self.holds(catalog.MART):
             days = self.assemble_days(views, calendar, since, variables=("temp",))
         else:
-            columns = [*consumption.DAY_KEY, "ts_utc", "slot", "y", "bench"]
+            columns = [*mart.DAY_KEY, "ts_utc", "slot", "y", "bench"]
             columns += [name for view in views for name in TEMPERATURE_COLUMNS[view]]
             rows = self.mart().select(*columns, *(mart.CALENDAR_COLUMNS if calendar else ()))
             days = mart.pack_days(rows if since is None else rows.where(F.col("day_local") >= since))

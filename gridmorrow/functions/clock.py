@@ -93,6 +93,11 @@ def step_instant(step: ColumnOrName) -> Column:
     return F.timestamp_seconds(as_column(step) * STEP_SECONDS)
 
 
+def every(seconds: int, first: Column, last: Column) -> Column:
+    """The times from ``first`` through ``last``, that many seconds apart."""
+    return F.sequence(first, last, F.expr(f"INTERVAL {seconds} SECONDS"))
+
+
 def month_number(day: ColumnOrName) -> Column:
     """A date's month as a number that grows by one from each month to the next."""
     return F.year(day) * 12 + F.month(day) - 1
@@ -114,12 +119,18 @@ def day_numbers(first: ColumnOrName, last: ColumnOrName) -> Column:
     return ascending(F.unix_date(first), F.unix_date(last))
 
 
+def parse_utc_clock(text: ColumnOrName) -> Column:
+    """Read a date and time without an offset as UTC. Unreadable text gives null."""
+    shown = as_column(text).try_cast("timestamp_ntz")
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch_wall_clock(), shown))
+
+
 def parse_instant(text: ColumnOrName) -> Column:
     """Read ISO 8601 text, as UTC unless it has an offset. Unreadable text gives null."""
-    written, sign, hours, minutes = (F.regexp_extract(text, ISO_INSTANT, n) for n in (1, 2, 3, 4))
-    seconds = F.timestamp_diff("SECOND", _epoch_wall_clock(), written.try_cast("timestamp_ntz"))
-    offset = 60 * (60 * F.zeroifnull(hours.try_cast("int")) + F.zeroifnull(minutes.try_cast("int")))
-    return F.timestamp_seconds(seconds + F.when(sign == "-", offset).otherwise(-offset))
+    shown, sign, *offset = (F.regexp_extract(text, ISO_INSTANT, group) for group in (1, 2, 3, 4))
+    hours, minutes = (F.lpad(digits, 2, "0").cast("int") for digits in offset)
+    to_utc = (60 * hours + minutes) * F.when(sign == "-", 60).otherwise(-60)
+    return shift(parse_utc_clock(shown), to_utc)
 
 
 def clock_text(instant: ColumnOrName) -> Column:

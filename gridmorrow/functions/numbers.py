@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmorrow.functions import ColumnOrName, as_column
 
 # Spark's cast checks the syntax of a number, but also takes "NaN", "1d", "0x1p3" and tabs.
-FOREIGN_TO_DECIMALS = r"[^0-9.eE +-]"
+DECIMAL_CHARACTERS = r"^[0-9.eE +-]++\z"
 
 COMPARISON_DECIMALS = 9
 
@@ -22,7 +22,7 @@ def finite(value: ColumnOrName) -> Column:
 def parse_number(text: ColumnOrName) -> Column:
     """Read a finite decimal number. ``ND``, ``NaN``, ``48 250`` and the like give null."""
     text = as_column(text)
-    return F.when(~text.rlike(FOREIGN_TO_DECIMALS), finite(text.try_cast("double")))
+    return F.when(text.rlike(DECIMAL_CHARACTERS), finite(text.try_cast("double")))
 
 
 def comparable(value: ColumnOrName) -> Column:

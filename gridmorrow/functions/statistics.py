@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmorrow.functions import ColumnOrName, as_column
+from gridmorrow.functions import ColumnOrName
 
 
 def array_mean(values: ColumnOrName) -> Column:
@@ -50,15 +50,21 @@ def ks_p_value(distance: ColumnOrName, n: ColumnOrName, m: ColumnOrName) -> Colu
     paths to a point that have strayed ``distance`` from the diagonal is a weighted mean of the
     shares at its two predecessors (Viehmann, 2021), so tiny p-values keep their precision.
     """
-    distance, n, m = as_column(distance), as_column(n), as_column(m)
-    zero = F.lit(0)
+    zero, empty = F.lit(0), F.array().cast("array<double>")
 
-    def next_row(previous: Column, i: Column) -> Column:
-        def extend(row: Column, j: Column) -> Column:
-            inherited = F.zeroifnull(F.get(previous, j)) * i + F.zeroifnull(F.get(row, j - 1)) * j
-            strayed = F.when(F.abs(i * m - j * n) >= distance, 1.0)
-            return F.array_append(row, strayed.otherwise(inherited / F.greatest(i + j, F.lit(1))))
+    def share_strayed(test: Column) -> Column:
+        limit, n, m = test[0], test[1], test[2]
 
-        return F.aggregate(F.sequence(zero, m), F.array().cast("array<double>"), extend)
+        def next_row(previous: Column, i: Column) -> Column:
+            def extend(row: Column, j: Column) -> Column:
+                above, beside = F.zeroifnull(F.get(previous, j)), F.zeroifnull(F.get(row, j - 1))
+                inherited = (above * i + beside * j) / F.greatest(i + j, F.lit(1))
+                strayed = F.when(F.abs(i * m - j * n) >= limit, 1.0).otherwise(inherited)
+                return F.array_append(row, strayed)
 
-    return F.get(F.aggregate(F.sequence(zero, n), F.array().cast("array<double>"), next_row), m)
+            return F.aggregate(F.sequence(zero, m), empty, extend)
+
+        return F.get(F.aggregate(F.sequence(zero, n), empty, next_row), m)
+
+    # Binding the inputs to a variable keeps Spark from recomputing them at every lattice point.
+    return F.transform(F.array(F.array(distance, n, m)), share_strayed)[0]

@@ -6,10 +6,10 @@ zone, and joined to the series by date.
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmorrow.functions import clock
+from gridmorrow.functions import ColumnOrName, clock
 from gridmorrow.functions.days import easter_sunday, is_weekend
 from gridmorrow.functions.numbers import holds
 
@@ -20,7 +20,9 @@ SCHOOL_ZONES = ("Zone A", "Zone B", "Zone C")
 SCHOOL_POPULATIONS = ("-", "Élèves")
 
 
-def each_day(rows: DataFrame, first: Column, last: Column, name: str = "day_local") -> DataFrame:
+def each_day(
+    rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str = "day_local"
+) -> DataFrame:
     """Repeat each row for every date from ``first`` through ``last``."""
     numbered = rows.withColumn(name, F.explode(clock.day_numbers(first, last)))
     return numbered.withColumn(name, F.date_from_unix_date(name))

@@ -47,8 +47,8 @@ def standing_exports(reach: DataFrame, force: bool = False) -> DataFrame:
     precedence = F.struct(
         F.when(by_reach, F.col("ts_utc")), F.when(by_reach, -fetch_order).otherwise(fetch_order)
     )
-    standing = F.max_by(F.struct("fetched_at", "ts_utc"), precedence)
-    return reach.groupBy(*FEED_KEY).agg(standing.alias("export")).select(*FEED_KEY, "export.*")
+    standing = [F.max_by(name, precedence).alias(name) for name in ("fetched_at", "ts_utc")]
+    return reach.groupBy(*FEED_KEY).agg(*standing)
 
 
 def newer_exports(incoming: DataFrame, stored: DataFrame, force: bool = False) -> DataFrame:
@@ -88,25 +88,19 @@ def daily_loads(feeds: DataFrame, config: DataFrame) -> DataFrame:
     Quarter-hours are dropped. Copies of a row collapse before the shuffle, so a day's set holds
     no more than the distinct readings that two exports have for its 48 half-hours.
     """
-    ranked = F.struct(
-        "ts_utc",
-        F.col("y").isNotNull().alias("measured"),
-        (F.col("feed") == CONSOLIDATED).alias("revised"),
-        *MEASURES.values(),
-        F.col("feed").alias("source"),
-    )
-
-    def is_best(entry: Column, position: Column) -> Column:
-        return ~entry["ts_utc"].eqNullSafe(F.get("entries", position + 1)["ts_utc"])
-
+    ranked = f"""struct(
+        ts_utc, y IS NOT NULL AS measured, feed = '{CONSOLIDATED}' AS revised,
+        y, bench, bench_d0, feed AS source
+    )"""
+    last_of_each = "filter(entries, (entry, i) -> NOT entry.ts_utc <=> get(entries, i + 1).ts_utc)"
     return (
         feeds.where(clock.on_grid("ts_utc"))
-        .select("series_id", clock.utc_day("ts_utc").alias("day_utc"), ranked.alias("entry"))
+        .withColumns({"day_utc": clock.utc_day("ts_utc"), "entry": F.expr(ranked)})
         .groupBy(*UTC_DAY_KEY)
         .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
         .join(config.select("series_id", "history_start"), "series_id")
-        .where(F.col("day_utc") >= F.col("history_start"))
-        .select(*UTC_DAY_KEY, F.filter("entries", is_best).alias("entries"))
+        .where("day_utc >= history_start")
+        .selectExpr(*UTC_DAY_KEY, f"{last_of_each} AS entries")
     )
 
 

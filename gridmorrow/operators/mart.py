@@ -4,13 +4,9 @@ It is put together as *days*: one row per series and day, in which every half-ho
 array. The sources are joined by UTC day and then cut into local days, so joins and windows handle
 a 48th of the rows, and time zones are looked up per day rather than per half-hour.
 ``half_hours`` turns local days into the flat table, and ``pack_days`` turns that back.
-
-A day table is far larger than the files it comes from suggest, so its joins are hinted: Spark
-must not broadcast one on the strength of a size estimate.
 """
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +16,7 @@ from gridmorrow.functions.numbers import holds
 from gridmorrow.operators.blocks import DayBlocks
 from gridmorrow.operators.calendars import each_day, spread_series
 from gridmorrow.operators.consumption import STAGED_VALUES
-from gridmorrow.operators.packing import UTC_DAY_KEY, elements, lined_up, pack_entries
+from gridmorrow.operators.packing import UTC_DAY_KEY, elements, join_lined_up, pack_entries
 from gridmorrow.protocol import (
     FORECAST_D1,
     OBSERVED,
@@ -34,11 +30,12 @@ DAY_KEY = ["series_id", "day_local"]
 # The grid runs through this many UTC days after the run date, which covers tomorrow in any zone.
 HORIZON_DAYS = 2
 
-VIEW_SUFFIXES = {OBSERVED: "obs", FORECAST_D1: "fc"}
-WEATHER_COLUMNS = [
-    f"{name}_{suffix}" for suffix in VIEW_SUFFIXES.values() for name in WEATHER_VARIABLES.values()
-]
+WEATHER_COLUMNS = [f"{name}_{view}" for view in ("obs", "fc") for name in WEATHER_VARIABLES.values()]
 FILLED = "temp_fc_filled"
+# Which columns of each national weather view become which of the mart: for the features, and all.
+TEMPERATURES = {OBSERVED: {"temp": "temp_obs"}, FORECAST_D1: {"temp": "temp_fc", "filled": FILLED}}
+ALL_WEATHER = TEMPERATURES | {OBSERVED: {name: f"{name}_obs" for name in WEATHER_VARIABLES.values()}}
+
 FLAGS = (FILLED, "overlaid")
 HALF_HOURLY = ("ts_local", "slot", *STAGED_VALUES, *WEATHER_COLUMNS, *FLAGS)
 CALENDAR_COLUMNS = ("is_holiday", "holiday_name", "is_bridge", "school_zones_off")
@@ -53,34 +50,31 @@ def day_after_horizon(run_date: dt.date) -> dt.date:
 
 
 def utc_grid(config: DataFrame, late_loads: DataFrame, run_date: dt.date) -> DataFrame:
-    """One row per series and date of its grid, with the grid's ``first`` and ``last`` instant.
+    """One row per series and date of its grid, with the grid's ``first_step`` and ``last_step``.
 
     The grid runs from ``history_start`` to the horizon, or on to the last of the ``late_loads``.
     There is a spare date at either end, for the local days that only partly overlap it.
     """
     horizon = clock.shift(clock.midnight_utc(F.lit(day_after_horizon(run_date))), -STEP_SECONDS)
     reach = late_loads.groupBy("series_id").agg(F.max("ts_utc").alias("reach"))
-    bounds = config.join(reach, "series_id", "left").select(
-        "series_id",
-        "timezone",
-        clock.midnight_utc("history_start").alias("first"),
-        F.greatest("reach", horizon).alias("last"),
+    last = F.greatest("reach", horizon)
+    bounds = config.join(reach, "series_id", "left").withColumns(
+        {
+            "first_step": clock.step_number(clock.midnight_utc("history_start")),
+            "last_step": clock.step_number(last),
+            "first_date": F.date_sub("history_start", 1),
+            "last_date": F.date_add(clock.utc_day(last), 1),
+        }
     )
-    first_date, last_date = F.date_sub(clock.utc_day("first"), 1), F.date_add(clock.utc_day("last"), 1)
-    return each_day(spread_series(bounds), first_date, last_date, "day_utc")
-
-
-def _instants(first: Column, last: Column, seconds: int) -> Column:
-    return F.sequence(first, last, F.expr(f"INTERVAL {seconds} SECONDS"))
+    dates = each_day(spread_series(bounds), "first_date", "last_date", "day_utc")
+    return dates.select(*UTC_DAY_KEY, "timezone", "first_step", "last_step")
 
 
 def _on_utc_days(grid: DataFrame, packed: DataFrame, seconds: int) -> DataFrame:
     """Join each UTC day's ``entries``, and line them up with its instants ``seconds`` apart."""
     opens = clock.midnight_utc("day_utc")
-    wanted = _instants(opens, clock.shift(opens, clock.DAY_SECONDS - seconds), seconds)
-    other = packed.withColumn("held", F.col("entries.ts_utc")).hint("merge")
-    joined = grid.join(other, UTC_DAY_KEY, "left")
-    return joined.withColumn("entries", lined_up("entries", "held", wanted))
+    wanted = clock.every(seconds, opens, clock.shift(opens, clock.DAY_SECONDS - seconds))
+    return join_lined_up(grid, packed, UTC_DAY_KEY, wanted)
 
 
 def with_load(grid: DataFrame, daily_loads: DataFrame) -> DataFrame:
@@ -89,13 +83,11 @@ def with_load(grid: DataFrame, daily_loads: DataFrame) -> DataFrame:
     return joined.select(*grid.columns, *(f"entries.{name}" for name in STAGED_VALUES))
 
 
-def with_weather(grid: DataFrame, hourly: DataFrame, view: str, variables: Iterable[str]) -> DataFrame:
-    """Add to the ``utc_grid`` one view of the national weather, still as hourly values."""
-    names = {name: f"{name}_{VIEW_SUFFIXES[view]}" for name in variables}
-    if view == FORECAST_D1:
-        names["filled"] = FILLED
+def with_weather(grid: DataFrame, hourly: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Add to the ``utc_grid`` the named columns of one weather view, still as hourly values."""
     joined = _on_utc_days(grid, pack_entries(hourly, UTC_DAY_KEY, names), clock.HOUR_SECONDS)
-    return joined.selectExpr(*grid.columns, *(f"entries.{old} AS {new}" for old, new in names.items()))
+    renamed = [f"entries.{old} AS {new}" for old, new in names.items()]
+    return joined.selectExpr(*grid.columns, *renamed)
 
 
 def with_calendar(grid: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -111,80 +103,88 @@ def local_days(grid: DataFrame) -> DataFrame:
     Weather takes an hour's own value, and at half past the mean of two. That mean is missing
     unless both hours are known, and counts as filled if either was.
     """
-    zone, date, first, last = map(F.col, ("timezone", "day_utc", "first", "last"))
     loads = [name for name in STAGED_VALUES if name in grid.columns]
     weather = [name for name in (*WEATHER_COLUMNS, FILLED) if name in grid.columns]
-    three_days = {name: _with_neighbours(name, SLOTS_PER_DAY) for name in loads}
-    three_days |= {name: _with_neighbours(name, SLOTS_PER_DAY // 2) for name in weather}
-    midnights = {
-        "opens": clock.local_midnight(date, zone),
-        "closes": clock.local_midnight(F.date_add(date, 1), zone),
-    }
-    origin = clock.step_number(clock.midnight_utc(F.date_sub(date, 1)))
+    day_before, day_after = NEIGHBOURS.window(-1, -1), NEIGHBOURS.window(1, 1)
+    opens, closes = (clock.local_midnight(F.date_add("day_utc", n), "timezone") for n in (0, 1))
+    with_neighbours = NEIGHBOURS.spread(grid).withColumns(
+        {
+            **{f"{name}_before": F.first(name).over(day_before) for name in loads + weather},
+            **{f"{name}_after": F.first(name).over(day_after) for name in loads + weather},
+            "opens": clock.step_number(opens),
+            "closes": clock.step_number(closes),
+            "steady": F.unix_seconds(closes) - F.unix_seconds(opens) == clock.DAY_SECONDS,
+        }
+    )
+    first, last = clock.step_instant("begins"), clock.step_instant("ends")
     return (
-        NEIGHBOURS.gather(NEIGHBOURS.spread(grid).withColumns(three_days | midnights))
-        .withColumns(
-            {
-                "first": F.greatest(first, clock.step_instant(clock.step_number("opens"))),
-                "last": F.least(last, clock.step_instant(clock.step_number("closes") - 1)),
-            }
-        )
-        .where(first <= last)
+        NEIGHBOURS.gather(with_neighbours)
+        .selectExpr("*", "greatest(first_step, opens) AS begins", "least(last_step, closes - 1) AS ends")
+        .where("begins <= ends")
         .withColumns(
             {
-                "ts_utc": _instants(first, last, STEP_SECONDS),
-                "begins": (clock.step_number(first) - origin).cast("int"),
-                "ends": (clock.step_number(last) - origin).cast("int"),
+                "ts_utc": clock.every(STEP_SECONDS, first, last),
+                "skipped": F.expr(f"int(begins - (unix_date(day_utc) - 1L) * {SLOTS_PER_DAY})"),
+                "length": F.expr("int(ends - begins + 1)"),
             }
         )
         .select(
             "series_id",
-            date.alias("day_local"),
+            F.col("day_utc").alias("day_local"),
             "ts_utc",
-            *_wall_clocks(),
-            *(F.expr(f"slice({name}, begins + 1, ends - begins + 1) AS {name}") for name in loads),
-            *map(_half_hourly, weather),
+            *_wall_clocks(first, last),
+            *map(_cut_half_hours, loads),
+            *map(_cut_hours, weather),
             *(name for name in CALENDAR_COLUMNS if name in grid.columns),
         )
     )
 
 
-def _with_neighbours(name: str, length: int) -> Column:
-    """An array between those of the day before and after. Stays null if all three are."""
-    before, after = (F.first(name).over(NEIGHBOURS.window(n, n)) for n in (-1, 1))
-    gap = F.expr(f"array_repeat(NULL, {length})")
-    padded = F.concat(*(F.coalesce(day, gap) for day in (before, name, after)))
-    return F.when(F.coalesce(before, name, after).isNotNull(), padded)
-
-
-def _wall_clocks() -> list[Column]:
+def _wall_clocks(first: Column, last: Column) -> list[Column]:
     """``ts_local`` and ``slot``. They simply count up, unless the clocks change that day."""
-    steady = F.unix_seconds("closes") - F.unix_seconds("opens") == clock.DAY_SECONDS
-    offset = F.unix_seconds(clock.midnight_utc("day_utc")) - F.unix_seconds("opens")
-    first, last = (clock.shift(bound, offset) for bound in ("first", "last"))
-    clocks = F.when(steady, _instants(clock.wall_clock(first), clock.wall_clock(last), STEP_SECONDS))
-    slots = F.when(steady, F.sequence(clock.slot(first), clock.slot(last)))
-    shifted = F.expr("transform(ts_utc, instant -> from_utc_timestamp(instant, timezone))")
+    steady = F.col("steady")
+    ends = (clock.wall_clock(clock.in_zone(end, "timezone")) for end in (first, last))
+    clocks = F.when(steady, clock.every(STEP_SECONDS, *ends))
+    slots = F.when(steady, F.expr("sequence(int(begins - opens), int(ends - opens))"))
+    looked_up = F.expr("transform(ts_utc, instant -> from_utc_timestamp(instant, timezone))")
     return [
-        clocks.otherwise(F.transform(shifted, clock.wall_clock)).alias("ts_local"),
-        slots.otherwise(F.transform(shifted, clock.slot)).alias("slot"),
+        clocks.otherwise(F.transform(looked_up, clock.wall_clock)).alias("ts_local"),
+        slots.otherwise(F.transform(looked_up, clock.slot)).alias("slot"),
     ]
 
 
-def _half_hourly(name: str) -> Column:
-    before, after = (f"get({name}, shiftright(step + {up}, 1))" for up in (0, 1))
+def _three_days(name: str, per_day: int) -> str:
+    """SQL for an array between those of the days before and after; null if all three are."""
+    days = (f"{name}_before", name, f"{name}_after")
+    padded = ", ".join(f"nvl({day}, array_repeat(NULL, {per_day}))" for day in days)
+    return f"nvl2(coalesce({', '.join(days)}), concat({padded}), NULL)"
+
+
+def _cut_half_hours(name: str) -> Column:
+    return F.expr(f"slice({_three_days(name, SLOTS_PER_DAY)}, skipped + 1, length) AS {name}")
+
+
+def _cut_hours(name: str) -> Column:
+    before, after = "hours[shiftright(step, 1)]", "hours[shiftright(step + 1, 1)]"
     value = f"{before} OR {after}" if name == FILLED else f"({before} + {after}) / 2"
-    steps = f"if({name} IS NULL, NULL, sequence(begins, ends))"
-    return F.expr(f"transform({steps}, step -> {value}) AS {name}")
+    cut = f"transform(nvl2(hours, sequence(skipped, skipped + length - 1), NULL), step -> {value})"
+    # The outer transform only names the hours, so that they are not put together for each step.
+    hours = _three_days(name, SLOTS_PER_DAY // 2)
+    return F.expr(f"transform(array({hours}), hours -> {cut})[0] AS {name}")
+
+
+def with_all_weather_columns(days: DataFrame) -> DataFrame:
+    """Add the weather columns that were not read, as missing throughout."""
+    absent = [name for name in WEATHER_COLUMNS if name not in days.columns]
+    return days.selectExpr("*", *(f"CAST(NULL AS array<double>) AS {name}" for name in absent))
 
 
 def overlay_forecast(days: DataFrame, live: DataFrame, config: DataFrame) -> DataFrame:
     """Replace the forecast weather wherever half-hourly ``live`` values reach, even by a null."""
-    variables = [name for name in WEATHER_VARIABLES.values() if f"{name}_fc" in days.columns]
+    variables = WEATHER_VARIABLES.values()
     by_day = live.join(config.select("series_id", "timezone"), "series_id").withColumn(
         "day_local", clock.local_day("ts_utc", "timezone")
     )
-    packed = pack_entries(by_day, DAY_KEY, variables).withColumn("held", F.col("entries.ts_utc"))
 
     def overlaid(name: str) -> Column:
         def choose(entry: Column, position: Column) -> Column:
@@ -193,8 +193,7 @@ def overlay_forecast(days: DataFrame, live: DataFrame, config: DataFrame) -> Dat
         return F.coalesce(F.transform("entries", choose), f"{name}_fc")
 
     return (
-        days.join(packed.hint("merge"), DAY_KEY, "left")
-        .withColumn("entries", lined_up("entries", "held", "ts_utc"))
+        join_lined_up(days, pack_entries(by_day, DAY_KEY, variables), DAY_KEY, F.col("ts_utc"))
         .withColumns({f"{name}_fc": overlaid(name) for name in variables})
         .withColumn("overlaid", F.transform("entries", F.isnotnull))
         .drop("entries", "held")

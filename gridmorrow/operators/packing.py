@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gridmorrow.functions import ColumnOrName, as_column, clock
+from gridmorrow.functions import clock
 
 SPAN_HOURS = 8
 SPAN_KEY = ["series_id", "point", "span"]
@@ -73,8 +73,14 @@ def pack_entries(rows: DataFrame, key: list[str], values: Iterable[str]) -> Data
     return rows.groupBy(*key).agg(entries.alias("entries"))
 
 
-def lined_up(entries: ColumnOrName, held: ColumnOrName, wanted: ColumnOrName) -> Column:
-    """The entry of each ``wanted`` instant, or null. ``held`` lists the entries' own instants."""
-    entries, held, wanted = as_column(entries), as_column(held), as_column(wanted)
+def join_lined_up(days: DataFrame, packed: DataFrame, key: list[str], wanted: Column) -> DataFrame:
+    """Join ``entries`` to the days, with one entry, or null, for each of the ``wanted`` instants.
+
+    Packed tables are far larger than the files they come from suggest, hence the hint: Spark must
+    not broadcast one on the strength of its size estimate.
+    """
+    other = packed.selectExpr("*", "entries.ts_utc AS held").hint("merge")
+    held, entries = F.col("held"), F.col("entries")
     searched = F.transform(wanted, lambda at: F.get(entries, F.array_position(held, at) - 1))
-    return F.when(held == wanted, entries).when(held.isNotNull(), searched)
+    lined_up = F.when(held == wanted, entries).when(held.isNotNull(), searched)
+    return days.join(other, key, "left").withColumn("entries", lined_up)

@@ -76,7 +76,7 @@ def snapshot_rows(parsed: DataFrame) -> DataFrame:
         .select("*", F.posexplode(hourly["time"]).alias("hour_no", "time"))
         .withColumns(
             {
-                "ts_utc": clock.parse_instant("time"),
+                "ts_utc": clock.parse_utc_clock("time"),
                 "row": F.struct("payload_id", "item_no", "hour_no", *values),
             }
         )

@@ -148,46 +148,37 @@ def national_weather(spans: DataFrame, points: DataFrame, view: str, **extra: Co
     the others carry enough weight. Otherwise they are used and the hour is flagged ``filled``.
     An observed hour needs every point. ``extra`` names further aggregates over the rows used.
     """
-    weight, temperature = F.col("weight"), F.col("temperature_2m")
-    clean_weight = F.when(~F.col("filled"), weight) if "filled" in spans.columns else weight
-    totals = ("n_points", "total_weight")
+    clean = "NOT filled" if "filled" in spans.columns else "true"
+    sums = {
+        "n_points": "max(n_points)",
+        "n_used": "count(*)",
+        "clean_share": f"sum(if({clean}, weight, 0)) / max(total_weight)",
+        "clean_temp": f"sum(if({clean}, weight * temperature_2m, NULL)) / sum(if({clean}, weight, NULL))",
+        **{
+            short: f"sum(weight * {name}) / sum(weight)" if name in spans.columns else "double(NULL)"
+            for name, short in WEATHER_VARIABLES.items()
+        },
+    }
     weighted = (
         spans.join(points.select(*POINT_KEY, "weight"), POINT_KEY)
         .join(point_totals(points), "series_id")
         .withColumn("day_utc", clock.utc_day(span_hour(0)))
         .repartition(*UTC_DAY_KEY)
     )
-    sums = (
+    hours = (
         unpack_hours(weighted)
-        .where(temperature.isNotNull())
+        .where("temperature_2m IS NOT NULL")
         .groupBy(*UTC_DAY_KEY, "ts_utc")
         .agg(
-            *(F.max(name).alias(name) for name in totals),
-            F.count("*").alias("n_used"),
-            F.sum(weight).alias("used_weight"),
-            F.sum(clean_weight).alias("clean_weight"),
-            F.sum(clean_weight * temperature).alias("clean_temp"),
-            *(
-                (F.sum(weight * F.col(name)) if name in spans.columns else F.lit(None)).alias(name)
-                for name in WEATHER_VARIABLES
-            ),
+            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in sums.items()),
             *(aggregate.alias(name) for name, aggregate in extra.items()),
         )
     )
     if view == OBSERVED:
-        sums = sums.where(F.col("n_used") == F.col("n_points"))
-    clean_share = F.coalesce("clean_weight", F.lit(0.0)) / F.col("total_weight")
+        hours = hours.where("n_used = n_points")
     # Rounding is slow, so it is kept for the few hours that fall short without it.
-    filled = (clean_share < MIN_CLEAN_SHARE) & (comparable(clean_share) < MIN_CLEAN_SHARE)
-    means = {short: F.col(name) / F.col("used_weight") for name, short in WEATHER_VARIABLES.items()}
-    clean_mean = F.col("clean_temp") / F.col("clean_weight")
-    means["temp"] = F.when(filled, means["temp"]).otherwise(clean_mean)
-    return sums.select(
-        *UTC_DAY_KEY,
-        F.lit(view).alias("weather_view"),
-        "ts_utc",
-        *(mean.alias(name) for name, mean in means.items()),
-        clean_share.alias("clean_share"),
-        filled.alias("filled"),
-        *extra,
+    filled = (F.col("clean_share") < MIN_CLEAN_SHARE) & (comparable("clean_share") < MIN_CLEAN_SHARE)
+    temperature = F.when(filled, F.col("temp")).otherwise(F.col("clean_temp"))
+    return hours.withColumns({"weather_view": F.lit(view), "temp": temperature, "filled": filled}).select(
+        *UTC_DAY_KEY, "weather_view", "ts_utc", *WEATHER_VARIABLES.values(), "clean_share", "filled", *extra
     )

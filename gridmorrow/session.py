@@ -17,7 +17,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the legacy INT96 encoding, this one has the statistics that time filters prune on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every expression doubles the time to build a wide plan.
+    # Packed days compress so well that a megabyte of them is already too much work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The jobs share most of their generated code, but have more of it than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -11,7 +11,8 @@ keeps its meaning. Nothing is renamed, overwritten or deleted. A table has one w
 """
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,13 @@ RETIRED = ".retired"
 # Beyond this many patches in use, the table is written out as one snapshot.
 MAX_PATCHES = 32
 
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {
+        "ignoreNullFields": "false",
+        "timeZone": "UTC",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    },
 }
 
 
@@ -45,21 +49,30 @@ class TableSpec:
     format: str = "parquet"
 
 
+@dataclass(frozen=True)
 class Table:
-    """Reads and writes the selected series of one stored table."""
-
-    def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, selection: Selection = Selection()
-    ):
-        self.spark = spark
-        self.spec = spec
-        self.selection = selection
-        self.root = root
-        self.path = f"{root}/{spec.name}"
-        self.key = list(spec.key)
-        self._options = JSON_OPTIONS if spec.format == "json" else {}
+    """Reads and writes the selected series of one stored table.
+
+    ``scans`` remembers the latest listing of each folder, which stays true as commits never change.
+    """
+
+    spark: SparkSession
+    root: str
+    spec: TableSpec
+    selection: Selection = Selection()
+    scans: dict = field(default_factory=dict, repr=False, compare=False)
 
     @property
+    def path(self) -> str:
+        """The table's folder."""
+        return f"{self.root}/{self.spec.name}"
+
+    @property
+    def key(self) -> list[str]:
+        """The columns by which rows are replaced."""
+        return list(self.spec.key)
+
+    @cached_property
     def schema(self) -> StructType:
         """The declared columns, to which every write is conformed."""
         return StructType.fromDDL(self.spec.schema)
@@ -120,19 +133,23 @@ class Table:
 
     def _scan(self, part: str, commits: list[str]) -> DataFrame:
         folder = f"{self.path}/{part}"
-        return self.spark.read.load(
-            [f"{folder}/commit={commit}" for commit in commits],
-            format=self.spec.format,
-            schema=f"{self.spec.schema}, commit string",
-            basePath=folder,
-            **self._options,
-        )
+        listed, rows = self.scans.get(folder, (None, None))
+        if listed != commits:
+            rows = self.spark.read.load(
+                [f"{folder}/commit={commit}" for commit in commits],
+                format=self.spec.format,
+                schema=f"{self.spec.schema}, commit string",
+                basePath=folder,
+                **FORMAT_OPTIONS[self.spec.format],
+            )
+            self.scans[folder] = (commits, rows)
+        return rows
 
     def _save(self, part: str, commit: str, rows: DataFrame, folders: tuple[str, ...]) -> None:
         if folders:
             # Gives a small folder one file, and splits a large one over many tasks.
             rows = rows.hint("rebalance", *folders)
-        writer = rows.write.format(self.spec.format).options(**self._options)
+        writer = rows.write.format(self.spec.format).options(**FORMAT_OPTIONS[self.spec.format])
         writer.partitionBy(*folders).save(f"{self.path}/{part}/commit={commit}")
 
     def _commit(self, kind: str, rows: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Where a run finds its data: the landed inputs, the store, and everything derived from them."""
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,6 @@ RAW_WEATHER = {
     OBSERVED: (catalog.RAW_OBSERVED, tuple(WEATHER_VARIABLES)),
     FORECAST_D1: (catalog.RAW_FORECAST, ("temperature_2m", "filled")),
 }
-TEMPERATURE_COLUMNS = {OBSERVED: ("temp_obs",), FORECAST_D1: ("temp_fc", "temp_fc_filled")}
 
 
 def _from_day(rows: DataFrame, day: dt.date | None) -> DataFrame:
@@ -46,6 +45,10 @@ def _from_day(rows: DataFrame, day: dt.date | None) -> DataFrame:
     return rows.where(F.col("ts_utc") >= clock.midnight_utc(F.lit(day)))
 
 
+def _from_local_day(rows: DataFrame, day: dt.date | None) -> DataFrame:
+    return rows if day is None else rows.where(F.col("day_local") >= day)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """The datasets of the selected series, as of ``run_time``.
@@ -59,6 +62,7 @@ class Workspace:
     run_time: dt.datetime
     store_dir: str | None = None
     selection: Selection = Selection()
+    scans: dict = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self):
         if self.run_time.tzinfo is None:
@@ -87,7 +91,7 @@ class Workspace:
         """A table of the store."""
         if self.store_dir is None:
             raise ValueError(f"{spec.name} needs a workspace with a store_dir")
-        return Table(self.spark, self.store_dir, spec, self.selection)
+        return Table(self.spark, self.store_dir, spec, self.selection, self.scans)
 
     def holds(self, spec: TableSpec) -> bool:
         """Whether a job has written this table."""
@@ -184,10 +188,9 @@ class Workspace:
 
     def assemble_days(
         self,
-        views: tuple[str, ...] = WEATHER_VIEWS,
+        weather_columns: dict[str, dict[str, str]] = mart.ALL_WEATHER,
         calendar: bool = True,
         since: dt.date | None = None,
-        variables: tuple[str, ...] = tuple(WEATHER_VARIABLES.values()),
     ) -> DataFrame:
         """Join the mart's days together, reading only the sources and dates that are asked for."""
         # A local day can begin on the UTC day before.
@@ -198,10 +201,10 @@ class Workspace:
         if since is not None:
             grid = grid.where(F.col("day_utc") >= first_day)
         grid = mart.with_load(grid, consumption.daily_loads(_from_day(loads, first_day), config))
-        for view in views:
-            grid = mart.with_weather(grid, self.national_view(view, first_day), view, variables)
+        for view, names in weather_columns.items():
+            grid = mart.with_weather(grid, self.national_view(view, first_day), names)
         days = mart.local_days(mart.with_calendar(grid, self.calendar()) if calendar else grid)
-        return days if since is None else days.where(F.col("day_local") >= since)
+        return mart.with_all_weather_columns(_from_local_day(days, since))
 
     def mart(self) -> DataFrame:
         """The modelling table: one row per series and half-hour."""
@@ -213,15 +216,14 @@ class Workspace:
         self, views: tuple[str, ...] = (), calendar: bool = False, since: dt.date | None = None
     ) -> DataFrame:
         """The mart as days, with the load, the temperatures of ``views`` and maybe the calendar."""
+        temperatures = {view: mart.TEMPERATURES[view] for view in views}
         if not self.holds(catalog.MART):
-            days = self.assemble_days(views, calendar, since, variables=("temp",))
-        else:
-            columns = [*mart.DAY_KEY, "ts_utc", "slot", "y", "bench"]
-            columns += [name for view in views for name in TEMPERATURE_COLUMNS[view]]
-            rows = self.mart().select(*columns, *(mart.CALENDAR_COLUMNS if calendar else ()))
-            days = mart.pack_days(rows if since is None else rows.where(F.col("day_local") >= since))
-        unread = [TEMPERATURE_COLUMNS[view][0] for view in WEATHER_VIEWS if view not in views]
-        return days.withColumns(dict.fromkeys(unread, F.lit(None).cast("array<double>")))
+            return self.assemble_days(temperatures, calendar, since)
+        columns = [*mart.DAY_KEY, "ts_utc", "slot", "y", "bench"]
+        columns += [name for names in temperatures.values() for name in names.values()]
+        columns += mart.CALENDAR_COLUMNS if calendar else ()
+        rows = _from_local_day(self.mart(), since).select(*columns)
+        return mart.with_all_weather_columns(mart.pack_days(rows))
 
     def load_features(self, views: tuple[str, ...] = ()) -> DataFrame:
         """Every half-hour with the level, the ratio target and the load history features."""

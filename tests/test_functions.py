@@ -3,7 +3,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock, errors
 from gridmorrow.functions.days import easter_sunday

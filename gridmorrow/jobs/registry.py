@@ -41,15 +41,21 @@ def import_champions(ws: Workspace) -> DataFrame:
     return refresh_champions(ws)
 
 
-def new_model_folder(ws: Workspace) -> str:
-    """A folder of the store for one more saved model."""
-    return f"{ws.store_dir}/models/saved/{ws.run_time:%Y%m%d}-{uuid.uuid4().hex[:12]}"
+def save_model(ws: Workspace, model: Forecaster) -> str:
+    """Save a model in a new folder, and return that folder's path within the store."""
+    folder = f"models/saved/{ws.run_time:%Y%m%d}-{uuid.uuid4().hex[:12]}"
+    model.save(ws.spark, f"{ws.store_dir}/{folder}")
+    return folder
+
+
+def load_model(ws: Workspace, folder: str) -> Forecaster:
+    """The model that ``save_model`` put in a folder of the store."""
+    return Forecaster.load(ws.spark, f"{ws.store_dir}/{folder}")
 
 
 def register_model(ws: Workspace, model: Forecaster, entries: DataFrame) -> None:
     """Save a model as the file behind the given series' ``model_version`` and ``trained_until``."""
-    folder = new_model_folder(ws)
-    model.save(ws.spark, folder)
+    folder = save_model(ws, model)
     ws.table(catalog.MODEL_FILES).upsert(entries.withColumn("folder", F.lit(folder)))
 
 

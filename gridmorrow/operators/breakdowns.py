@@ -34,12 +34,11 @@ def _with_day_context(daily: DataFrame, context: DataFrame) -> DataFrame:
     return daily.join(by_target_day.hint("merge"), DAY_KEY, "left")
 
 
-def daily_temperatures(days: DataFrame) -> DataFrame:
-    """Per series and day: the measured mean temperature, and its swing from the level's week."""
+def with_temperatures(daily: DataFrame, days: DataFrame) -> DataFrame:
+    """Add each day's measured mean temperature, and its swing from the week that sets the level."""
     derived = features.derive_days(days, features.temperature_group(OBSERVED))
-    return features.in_view(derived, OBSERVED).select(
-        "series_id", "day_local", "temp_daymean", "temp_minus_level"
-    )
+    columns = ["series_id", "day_local", "temp_daymean", "temp_minus_level"]
+    return _with_day_context(daily, features.in_view(derived, OBSERVED).select(*columns))
 
 
 def quarterly_bias(consumption: DataFrame, config: DataFrame) -> DataFrame:
@@ -154,16 +153,14 @@ def error_by_day_type(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def worst_days(
-    daily: DataFrame, calendar: DataFrame, temperatures: DataFrame, count: int = 10
-) -> DataFrame:
-    """Each series' worst days for the calibrated model, with what might explain them."""
+def worst_days(daily: DataFrame, calendar: DataFrame, count: int = 10) -> DataFrame:
+    """Of daily errors ``with_temperatures``, each series' worst, with what might explain them."""
     worst_first = Window.partitionBy("series_id").orderBy(
         comparable("mape_model_cal").desc(), "target_day"
     )
     ranked = daily.withColumn("day_rank", F.row_number().over(worst_first))
     worst = ranked.where(F.col("day_rank") <= count)
-    return _with_day_context(_with_day_context(worst, calendar), temperatures).select(
+    return _with_day_context(worst, calendar).select(
         "series_id",
         "day_rank",
         "target_day",
@@ -176,8 +173,8 @@ def worst_days(
     )
 
 
-def cold_snap_errors(daily: DataFrame, temperatures: DataFrame) -> DataFrame:
-    """Daily errors of all series, by how far the temperature swung from the level's week."""
+def cold_snap_errors(daily: DataFrame) -> DataFrame:
+    """Daily errors ``with_temperatures`` of all series, by how far the temperature swung."""
     swing = comparable("temp_minus_level")
     band = (
         F.when(swing.isNull(), "unknown")
@@ -188,8 +185,7 @@ def cold_snap_errors(daily: DataFrame, temperatures: DataFrame) -> DataFrame:
         .otherwise("warm_spell")
     )
     return (
-        _with_day_context(daily, temperatures)
-        .groupBy(band.alias("band"))
+        daily.groupBy(band.alias("band"))
         .agg(
             F.count("*").alias("n_days"),
             F.count_distinct("series_id").alias("n_series"),
@@ -245,6 +241,34 @@ def perfect_weather_cost(scored: DataFrame) -> DataFrame:
     )
 
 
+def peak_errors(backtest: DataFrame) -> DataFrame:
+    """Per complete day: by how much, and by how many minutes, each forecast missed the peak.
+
+    Reserves are sized for the peak, which a good daily mean error can still get wrong. Only rows
+    with both calibrated forecasts count, and of equal peaks the earliest.
+    """
+
+    def peak_time(name: str) -> Column:
+        return F.min_by("ts_utc", F.struct(-F.col(name), "ts_utc"))
+
+    misses = []
+    for label, name in (("model", "model_cal"), ("bench", "bench_cal")):
+        size = errors.relative_error(F.max(name), F.max("actual")) * 100
+        minutes = (F.unix_seconds(peak_time(name)) - F.unix_seconds(peak_time("actual"))) / 60
+        misses += [size.alias(f"{label}_error_pct"), minutes.cast("int").alias(f"{label}_minutes_late")]
+    return (
+        backtest.dropna(subset=["model_cal", "bench_cal"])
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            peak_time("actual").alias("peak_ts"),
+            F.max("actual").alias("peak_load"),
+            *misses,
+        )
+        .where(F.col("n_rows") >= SHORTEST_DAY_ROWS)
+    )
+
+
 def fleet_error_quantiles(predictions: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Monthly percentiles of the percentage errors of all series together.
 

@@ -228,11 +228,10 @@ def live_calibration(history: DataFrame, config: DataFrame, target_day: dt.date)
     return series.join(recent, "series_id", "left").fillna(0, ["bias", "n_bias", "n_width"])
 
 
-def apply_live_calibration(predictions: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Turn raw predictions into journal rows, with each series' ``live_calibration``."""
+def apply_live_calibration(predictions: DataFrame) -> DataFrame:
+    """Turn raw predictions that carry their series' ``live_calibration`` into journal rows."""
     return (
-        predictions.join(corrections, "series_id")
-        .withColumn("pred", debiased("pred_raw", "bias"))
+        predictions.withColumn("pred", debiased("pred_raw", "bias"))
         .withColumns({**interval_bounds("pred"), "bias_applied": F.col("bias")})
         .select(
             "series_id",

@@ -42,11 +42,10 @@ def standing_exports(reach: DataFrame, force: bool = False) -> DataFrame:
     one only if it reaches further, or with ``force``. That leaves the latest real-time export and
     the first consolidated one to reach the furthest, which needs no replay to find.
     """
-    fetch_order = F.unix_micros("fetched_at")
     by_reach = (F.col("feed") == CONSOLIDATED) & F.lit(not force)
-    precedence = F.struct(
-        F.when(by_reach, F.col("ts_utc")), F.when(by_reach, -fetch_order).otherwise(fetch_order)
-    )
+    # One number instead of a struct to order by, which would rule out hash aggregation.
+    furthest_then_first = F.expr("unix_micros(ts_utc) * 1E18BD - unix_micros(fetched_at)")
+    precedence = F.when(by_reach, furthest_then_first).otherwise(F.unix_micros("fetched_at"))
     standing = [F.max_by(name, precedence).alias(name) for name in ("fetched_at", "ts_utc")]
     return reach.groupBy(*FEED_KEY).agg(*standing)
 

@@ -17,6 +17,12 @@ def _daily(ws: Workspace) -> DataFrame:
     return scoring.daily_errors(_totals(ws))
 
 
+def _daily_with_temperatures(ws: Workspace) -> DataFrame:
+    days = ws.days(WEATHER_VIEWS)
+    daily = scoring.daily_errors(scoring.daily_totals(ws.scored_backtest(days)))
+    return breakdowns.with_temperatures(daily, days)
+
+
 def scored_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The backtest without the days that used filled weather, with the naive forecasts added."""
     return reading(spark, data_dir, **options).scored_backtest()
@@ -75,15 +81,12 @@ def error_by_day_type(spark: SparkSession, data_dir: str, **options) -> DataFram
 def worst_days(spark: SparkSession, data_dir: str, count: int = 10, **options) -> DataFrame:
     """Each series' worst backtest days, with their calendar and temperature."""
     ws = reading(spark, data_dir, **options)
-    temperatures = breakdowns.daily_temperatures(ws.days(WEATHER_VIEWS))
-    return breakdowns.worst_days(_daily(ws), ws.calendar(), temperatures, count)
+    return breakdowns.worst_days(_daily_with_temperatures(ws), ws.calendar(), count)
 
 
 def cold_snap_errors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The errors of all series on days much colder or warmer than the week before."""
-    ws = reading(spark, data_dir, **options)
-    temperatures = breakdowns.daily_temperatures(ws.days(WEATHER_VIEWS))
-    return breakdowns.cold_snap_errors(_daily(ws), temperatures)
+    return breakdowns.cold_snap_errors(_daily_with_temperatures(reading(spark, data_dir, **options)))
 
 
 def clock_change_errors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -97,3 +100,8 @@ def perfect_weather_cost(spark: SparkSession, data_dir: str, **options) -> DataF
     ws = reading(spark, data_dir, **options)
     scored = scoring.fair_rows(ws.backtest(), ws.load_features(WEATHER_VIEWS), "temp_obs", "temp_fc")
     return breakdowns.perfect_weather_cost(scored)
+
+
+def peak_errors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How far model and benchmark missed the height and the time of each backtest day's peak."""
+    return breakdowns.peak_errors(reading(spark, data_dir, **options).backtest())

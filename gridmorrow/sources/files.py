@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmorrow.session import shared_folder
 
+Materialize = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -40,7 +42,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
     """Yield a function that computes a DataFrame once, for a job that reads it several times.
 
     The rows go to Parquet in the shared folder, so they survive the loss of an executor, later

@@ -40,7 +40,7 @@ FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. Rows that agree in ``key`` are always replaced together."""
+    """A stored table. Rows that agree in ``key`` are replaced together; any time column is last."""
 
     name: str
     schema: str
@@ -181,4 +181,4 @@ class Table:
             files.create_marker(self.spark, f"{self.path}/commits/{commit}{RETIRED}")
         if len(in_use) > MAX_PATCHES:
             all_series = Table(self.spark, self.root, self.spec)
-            all_series.replace(all_series.read())
+            all_series.replace(all_series.read().repartitionByRange(*reversed(self.key)))

@@ -25,8 +25,8 @@ def stream_consumption(ws: Workspace, pace: Pace = Pace()) -> StreamingQuery:
         arrived = consumption.export_reach(exports.append(consumption.normalize_feed(batch)))
         reach = fold_into(ws.table(catalog.STREAM_REACH), arrived, consumption.export_reach)
         standing = consumption.standing_exports(reach)
-        changed = matching(standing, arrived, EXPORT_KEY)
-        feeds = matching(exports.read(), matching(standing, changed, ["series_id"]), EXPORT_KEY)
+        changed = standing.join(arrived, EXPORT_KEY, "left_semi")
+        feeds = matching(exports.read(), standing.join(changed, "series_id", "left_semi"), EXPORT_KEY)
         staged.upsert(consumption.stage_consumption(feeds, ws.config()), withdrawn=changed)
 
     source = ws.landing.stream("load_feed", pace.files_per_batch)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmorrow.sources.store import Table
@@ -36,8 +37,13 @@ def start(
 
 
 def matching(rows: DataFrame, touched: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key occurs in ``touched``."""
-    return rows.join(touched.select(*key).distinct(), key, "left_semi")
+    """The rows whose key occurs in ``touched``.
+
+    A key ends with its time, by which stored state is clustered. The lower bound on it lets the
+    scan skip the files of the history that a batch does not reach into.
+    """
+    recent = rows.where(F.col(key[-1]) >= touched.agg(F.min(key[-1])).scalar())
+    return recent.join(touched.select(*key).distinct(), key, "left_semi")
 
 
 def fold_into(state: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:

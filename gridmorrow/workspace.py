@@ -265,11 +265,15 @@ class Workspace:
             rows = calibration.calibrate_backtest(landed, self.config())
         return rows if since is None else rows.where(F.col("target_day") >= since)
 
-    def scored_backtest(self) -> DataFrame:
-        """The backtest rows that are fair to score, with the naive forecasts beside them."""
+    def scored_backtest(self, days: DataFrame | None = None) -> DataFrame:
+        """The backtest rows that are fair to score, with the naive forecasts beside them.
+
+        A caller that has the mart's ``days`` with the forecast view at hand may pass them in.
+        """
         if self.holds(catalog.SCORED_BACKTEST):
             return self.table(catalog.SCORED_BACKTEST).read()
-        return scoring.fair_rows(self.backtest(), self.load_features((FORECAST_D1,)))
+        days = self.days((FORECAST_D1,)) if days is None else days
+        return scoring.fair_rows(self.backtest(), features.derive(days, features.load_group()))
 
     def journal(self) -> DataFrame:
         """The first issue of every day, with the values that have been frozen so far."""

@@ -85,7 +85,7 @@ class _Series:
             {"start_day": day("2025-11-20"), "end_day": day("2025-11-10")},
             {"start_day": day("2025-10-01")},
         ]
-        evaluated = day("2026-04-01") if self.id == VETERAN else (self.start + 20 * DAY).date()
+        evaluated = (self.start + 20 * DAY).date()
         code, excluded = "AB"[self.id % 2], [periods, [], None][self.id % 3]
         self.tables["series_config"].append(
             (self.id, None, self.zone.key, code, self.start.date(), evaluated, excluded)

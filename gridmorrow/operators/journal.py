@@ -13,6 +13,7 @@ from gridmorrow.operators.blocks import DayBlocks
 from gridmorrow.operators.calibration import correct_bias
 from gridmorrow.operators.consumption import INSTANT_KEY
 from gridmorrow.protocol import SHORTEST_DAY_ROWS
+from gridmorrow.skew import join_summary
 
 DAY_KEY = ["series_id", "target_day"]
 ROW_KEY = [*DAY_KEY, "ts_utc"]
@@ -36,7 +37,7 @@ def first_issues(issues: DataFrame) -> DataFrame:
 
 def unissued_days(issues: DataFrame, journal: DataFrame) -> DataFrame:
     """The rows that ``issues`` may add to a journal: first issues of the days that it lacks."""
-    return first_issues(issues.join(journal.select(*DAY_KEY).distinct(), DAY_KEY, "left_anti"))
+    return first_issues(join_summary(issues, journal.select(*DAY_KEY).distinct(), DAY_KEY, "left_anti"))
 
 
 def freeze_actuals(journal: DataFrame, consumption: DataFrame) -> DataFrame:

@@ -6,19 +6,17 @@ from pyspark.sql import functions as F
 from gridmorrow.functions import clock
 from gridmorrow.operators.weather import POINT_HOUR_KEY, POINT_KEY
 from gridmorrow.protocol import WEATHER_VARIABLES
+from gridmorrow.skew import join_summary
 
 SNAPSHOT_KEY = ["series_id", "issued_at"]
 
 
 def freshest_forecasts(snapshots: DataFrame) -> DataFrame:
     """Per point and hour: the whole row of the latest snapshot, and how many cover that hour."""
-    return (
-        snapshots.groupBy(*POINT_HOUR_KEY)
-        .agg(
-            F.max("issued_at").alias("issued_at"),
-            *(F.max_by(name, "issued_at").alias(name) for name in WEATHER_VARIABLES),
-            F.count("*").alias("n_snapshots"),
-        )
+    return snapshots.groupBy(*POINT_HOUR_KEY).agg(
+        F.max("issued_at").alias("issued_at"),
+        *(F.max_by(name, "issued_at").alias(name) for name in WEATHER_VARIABLES),
+        F.count("*").alias("n_snapshots"),
     )
 
 
@@ -34,7 +32,7 @@ def newest_snapshot_means(snapshots: DataFrame, points: DataFrame) -> DataFrame:
 
     newest = snapshots.groupBy("series_id").agg(F.max("issued_at").alias("issued_at"))
     return (
-        snapshots.join(newest, SNAPSHOT_KEY, "left_semi")
+        join_summary(snapshots, newest, SNAPSHOT_KEY, "left_semi")
         .join(points.select(*POINT_KEY, "weight"), POINT_KEY, "left")
         .groupBy(*SNAPSHOT_KEY, "ts_utc")
         .agg(*(mean(name).alias(short) for name, short in WEATHER_VARIABLES.items()))

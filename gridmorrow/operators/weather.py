@@ -22,6 +22,7 @@ from gridmorrow.operators.packing import (
     unpack_hours,
 )
 from gridmorrow.protocol import CUTOFF_HOUR, FORECAST_D1, OBSERVED, WEATHER_VARIABLES
+from gridmorrow.skew import join_summary
 
 POINT_KEY = ["series_id", "point"]
 POINT_HOUR_KEY = [*POINT_KEY, "ts_utc"]
@@ -67,24 +68,21 @@ def as_spans(rows: DataFrame, *columns: str) -> DataFrame:
 def with_mornings(spans: DataFrame, config: DataFrame) -> DataFrame:
     """Keep the configured series, and flag as ``morning`` each hour before the local cutoff hour.
 
-    Looking up a zone is slow, so the hours in between are only looked up if the offsets at the
-    two ends of a span differ.
+    Looking up a zone is slow, so the hours within a span are only looked up if its two ends show
+    that the clocks changed.
     """
 
-    def offset(hour_no: int) -> Column:
-        instant = span_hour(hour_no)
-        return F.unix_seconds(clock.in_zone(instant, "timezone")) - F.unix_seconds(instant)
+    def local(hour_no: Column | int) -> Column:
+        return clock.in_zone(span_hour(hour_no), "timezone")
 
-    seconds = f"(span * {SPAN_HOURS} + {{n}}) * {clock.HOUR_SECONDS}"
-    looked_up = f"unix_seconds(from_utc_timestamp(timestamp_seconds({seconds}), timezone))"
-    local = f"if(first_offset = last_offset, {seconds} + first_offset, {looked_up})"
-    cutoff = CUTOFF_HOUR * clock.HOUR_SECONDS
+    steady = F.expr(f"closes - opens = {(SPAN_HOURS - 1) * clock.HOUR_SECONDS}")
+    counted = each_hour(f"pmod(floor(opens / {clock.HOUR_SECONDS}) + {{n}}, 24) < {CUTOFF_HOUR}")
+    hours = F.expr(f"sequence(0, {SPAN_HOURS - 1})")
+    looked_up = F.transform(hours, lambda hour_no: clock.hour(local(hour_no)) < CUTOFF_HOUR)
     return (
         spans.join(config.select("series_id", "timezone"), "series_id")
-        .withColumns({"first_offset": offset(0), "last_offset": offset(SPAN_HOURS - 1)})
-        .select(
-            *spans.columns, each_hour(f"pmod({local}, {clock.DAY_SECONDS}) < {cutoff}").alias("morning")
-        )
+        .withColumns({"opens": F.unix_seconds(local(0)), "closes": F.unix_seconds(local(SPAN_HOURS - 1))})
+        .select(*spans.columns, F.when(steady, counted).otherwise(looked_up).alias("morning"))
     )
 
 
@@ -118,7 +116,7 @@ def years_to_refresh(
     if force:
         return incoming
     closed = stored.where(~F.col("utc_year").isin(open_years(run_date))).select(*YEAR_KEY)
-    return with_utc_year(incoming).join(closed.distinct(), YEAR_KEY, "left_anti").drop("utc_year")
+    return join_summary(with_utc_year(incoming), closed.distinct(), YEAR_KEY, "left_anti").drop("utc_year")
 
 
 def with_utc_year(rows: DataFrame) -> DataFrame:
@@ -160,8 +158,8 @@ def national_weather(spans: DataFrame, points: DataFrame, view: str, **extra: Co
         },
     }
     weighted = (
-        spans.join(points.select(*POINT_KEY, "weight"), POINT_KEY)
-        .join(point_totals(points), "series_id")
+        join_summary(spans, point_totals(points), "series_id")
+        .join(points.select(*POINT_KEY, "weight"), POINT_KEY)
         .withColumn("day_utc", clock.utc_day(span_hour(0)))
         .repartition(*UTC_DAY_KEY)
     )

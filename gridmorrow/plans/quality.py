@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmorrow.jobs import live, warehouse
-from gridmorrow.operators import features, mart, payloads, quality, suite
+from gridmorrow.operators import features, payloads, quality, suite
 from gridmorrow.plans import reading, writing
 from gridmorrow.protocol import FORECAST_D1, OBSERVED, WEATHER_VIEWS
 
@@ -32,8 +32,7 @@ def check_missing_values(spark: SparkSession, data_dir: str, **options) -> DataF
     """The stretches of history without load, benchmark or temperature."""
     ws = reading(spark, data_dir, **options)
     columns = ["y", "bench", "temp_obs", "temp_fc"]
-    rows = mart.half_hours(ws.days(WEATHER_VIEWS))
-    return quality.missing_stretches(rows, ws.consumption(), columns)
+    return quality.missing_stretches(ws.days(WEATHER_VIEWS), ws.consumption(), columns)
 
 
 def check_ranges(spark: SparkSession, data_dir: str, **options) -> DataFrame:

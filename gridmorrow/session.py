@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Split a hot series in a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one has the statistics that time filters prune on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Packed days compress so well that a megabyte of them is already too much work for one task.

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridmorrow.skew import join_summary
 from gridmorrow.sources import files
 from gridmorrow.sources.schemas import conform, empty_table
 from gridmorrow.sources.selection import Selection
@@ -91,7 +92,7 @@ class Table:
         if patches:
             owners = self._owners(patches)
             same_key = [rows[name] == owners[name] for name in self.key]
-            rows = rows.join(owners, [*same_key, rows["commit"] < owners["owner"]], "left_anti")
+            rows = join_summary(rows, owners, [*same_key, rows["commit"] < owners["owner"]], "left_anti")
         return self.selection.apply(rows.select(*self.schema.names))
 
     def append(self, rows: DataFrame) -> DataFrame:

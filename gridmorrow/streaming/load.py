@@ -40,7 +40,7 @@ def stream_benchmark_errors(ws: Workspace, pace: Pace = Pace()) -> StreamingQuer
     def apply(batch: DataFrame) -> None:
         rows = consumption.normalize_feed(batch.where(F.col("feed") == REALTIME))
         seen = (
-            consumption.sightings(rows.where(clock.on_grid("ts_utc")))
+            consumption.first_sightings(consumption.sightings(rows.where(clock.on_grid("ts_utc"))))
             .join(ws.config().select("series_id", "timezone"), "series_id")
             .withColumn("day_local", clock.local_day("ts_utc", "timezone"))
             .drop("timezone")

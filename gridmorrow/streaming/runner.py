@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmorrow.skew import join_summary
 from gridmorrow.sources.store import Table
 from gridmorrow.workspace import Workspace
 
@@ -43,7 +44,7 @@ def matching(rows: DataFrame, touched: DataFrame, key: list[str]) -> DataFrame:
     scan skip the files of the history that a batch does not reach into.
     """
     recent = rows.where(F.col(key[-1]) >= touched.agg(F.min(key[-1])).scalar())
-    return recent.join(touched.select(*key).distinct(), key, "left_semi")
+    return join_summary(recent, touched.select(*key).distinct(), key, "left_semi")
 
 
 def fold_into(state: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -25,9 +25,9 @@ class Settings:
     speedup: int = 1
 
     def like_champion(self, **recorded: float | None) -> "Settings":
-        """These settings, overridden by whichever recorded ones are present and positive."""
+        """These settings with the recorded ones; the default stands in for a missing or absurd one."""
         usable = {name: value for name, value in recorded.items() if value and value > 0}
-        return replace(self, **usable)
+        return replace(self, **{name: getattr(Settings, name) for name in recorded} | usable)
 
     def as_columns(self) -> list[Column]:
         """One literal column per setting."""

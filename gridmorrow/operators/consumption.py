@@ -19,6 +19,8 @@ INSTANT_KEY = ["series_id", "ts_utc"]
 # The export's text fields: the load, the operator's day-ahead forecast and its same-day forecast.
 MEASURES = {"consommation": "y", "prevision_j1": "bench", "prevision_j": "bench_d0"}
 STAGED_VALUES = [*MEASURES.values(), "source"]
+# Each measure only breaks the ties of those before it, so later ones can go unread.
+LOAD, LOAD_AND_BENCH, ALL_MEASURES = (tuple(MEASURES.values())[:count] for count in (1, 2, 3))
 
 
 def normalize_feed(load_feed: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def configured_feeds(exports: DataFrame, config: DataFrame, few_series: bool = F
     return exports.join(F.broadcast(keys) if few_series else keys, EXPORT_KEY, "left_semi")
 
 
-def daily_loads(feeds: DataFrame, config: DataFrame) -> DataFrame:
+def daily_loads(feeds: DataFrame, config: DataFrame, measures: tuple[str, ...]) -> DataFrame:
     """Reconcile the feeds into one row per configured series and UTC day, with its ``entries``.
 
     Of several rows for a half-hour, one with a load beats one without, then consolidated beats
@@ -89,7 +91,7 @@ def daily_loads(feeds: DataFrame, config: DataFrame) -> DataFrame:
     """
     ranked = f"""struct(
         ts_utc, y IS NOT NULL AS measured, feed = '{CONSOLIDATED}' AS revised,
-        y, bench, bench_d0, feed AS source
+        {", ".join(measures)}, feed AS source
     )"""
     last_of_each = "filter(entries, (entry, i) -> NOT entry.ts_utc <=> get(entries, i + 1).ts_utc)"
     return (
@@ -103,23 +105,27 @@ def daily_loads(feeds: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
-def staged_rows(days: DataFrame) -> DataFrame:
-    """``daily_loads`` as one row per series and half-hour."""
+def stage_consumption(
+    feeds: DataFrame, config: DataFrame, measures: tuple[str, ...] = ALL_MEASURES
+) -> DataFrame:
+    """Reconcile the feeds into one whole row per configured series and half-hour."""
     # No day is empty. The outer form keeps Spark from evaluating the array again to make sure.
-    return days.select("series_id", F.inline_outer("entries")).select(*INSTANT_KEY, *STAGED_VALUES)
-
+    rows = daily_loads(feeds, config, measures).select("series_id", F.inline_outer("entries"))
+    return rows.select(*INSTANT_KEY, *measures, "source")
 
-def stage_consumption(feeds: DataFrame, config: DataFrame) -> DataFrame:
-    """Reconcile the feeds into one whole row per configured series and half-hour."""
-    return staged_rows(daily_loads(feeds, config))
 
+def last_known_load(feeds: DataFrame, config: DataFrame) -> DataFrame:
+    """Each series' ``last_known`` staged half-hour with a load, and its ``timezone``.
 
-def last_known_load(consumption: DataFrame) -> DataFrame:
-    """For each series with any load: its ``last_known`` instant and ``n_known`` loads."""
+    Any row with a load wins its half-hour, so the feeds need not be reconciled to find it.
+    """
     return (
-        consumption.where(F.col("y").isNotNull())
+        feeds.where(clock.on_grid("ts_utc") & F.col("y").isNotNull())
         .groupBy("series_id")
-        .agg(F.max("ts_utc").alias("last_known"), F.count("*").alias("n_known"))
+        .agg(F.max("ts_utc").alias("last_known"))
+        .join(config, "series_id")
+        .where(F.col("last_known") >= clock.midnight_utc("history_start"))
+        .select("series_id", "last_known", "timezone")
     )
 
 

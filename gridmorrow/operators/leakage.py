@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmorrow.functions.numbers import holds
 from gridmorrow.operators import features
 from gridmorrow.protocol import LAST_KNOWN_SLOT
 
@@ -39,17 +38,19 @@ def leakage_audit(days: DataFrame, last_days: DataFrame) -> DataFrame:
         .withColumns({name: corrupt(name) for name in CORRUPTIONS})
         .withColumn("series_id", F.struct("series_id", "last_full_day", "corrupted"))
     )
-    on_the_day = (
+    # The next day, which has the latest load, keeps a series listed whose grid starts only then.
+    rows = (
         features.all_features(both_sides)
-        .where(day == F.col("series_id.last_full_day"))
+        .where(day.between(F.col("series_id.last_full_day"), F.date_add("series_id.last_full_day", 1)))
+        .withColumn("ts_utc", F.when(day == F.col("series_id.last_full_day"), F.col("ts_utc")))
         .withColumn("series_id", F.col("series_id.series_id"))
     )
-    changed = (F.count("value") == 1) | holds(F.max("value") - F.min("value") > TOLERANCE)
+    changed = (F.count("value") == 1) | (F.max("value") - F.min("value") > TOLERANCE)
     return (
-        features.in_both_views(on_the_day)
+        features.in_both_views(rows)
         .unpivot(["series_id", "weather_view", "ts_utc"], features.FEATURES, "feature", "value")
         .groupBy("series_id", "weather_view", "feature", "ts_utc")
-        .agg(changed.alias("changed"))
+        .agg((F.col("ts_utc").isNotNull() & changed).alias("changed"))
         .groupBy("series_id", "weather_view", "feature")
-        .agg(F.count("*").alias("rows_compared"), F.count_if("changed").alias("rows_changed"))
+        .agg(F.count("ts_utc").alias("rows_compared"), F.count_if("changed").alias("rows_changed"))
     )

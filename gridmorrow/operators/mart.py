@@ -77,10 +77,10 @@ def _on_utc_days(grid: DataFrame, packed: DataFrame, seconds: int) -> DataFrame:
     return join_lined_up(grid, packed, UTC_DAY_KEY, wanted)
 
 
-def with_load(grid: DataFrame, daily_loads: DataFrame) -> DataFrame:
-    """Add to the ``utc_grid`` the staged load and the operator's forecasts."""
+def with_load(grid: DataFrame, daily_loads: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """Add to the ``utc_grid`` the staged measures and their source."""
     joined = _on_utc_days(grid, daily_loads, STEP_SECONDS)
-    return joined.select(*grid.columns, *(f"entries.{name}" for name in STAGED_VALUES))
+    return joined.select(*grid.columns, *(f"entries.{name}" for name in (*measures, "source")))
 
 
 def with_weather(grid: DataFrame, hourly: DataFrame, names: dict[str, str]) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
 from gridmorrow.functions.numbers import holds
-from gridmorrow.operators.consumption import last_known_load
 from gridmorrow.protocol import KNOWN_LAG_DAYS
 
 HOLDOUT_DAYS = 56
@@ -13,14 +12,10 @@ HOLDOUT_DAYS = 56
 WARM_UP_MONTHS = 6
 
 
-def last_full_days(consumption: DataFrame, config: DataFrame) -> DataFrame:
-    """Each series' ``last_full_day``: the local day before that of its latest load."""
+def last_full_days(last_known: DataFrame) -> DataFrame:
+    """Each series' ``last_full_day``: the local day before that of its last known load."""
     latest_day = clock.local_day("last_known", "timezone")
-    return (
-        last_known_load(consumption)
-        .join(config, "series_id")
-        .select("series_id", F.date_sub(latest_day, 1).alias("last_full_day"))
-    )
+    return last_known.select("series_id", F.date_sub(latest_day, 1).alias("last_full_day"))
 
 
 def with_exclusions(days: DataFrame, config: DataFrame) -> DataFrame:

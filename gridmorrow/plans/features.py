@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmorrow.operators import baselines, features, leakage
+from gridmorrow.operators.consumption import LOAD_AND_BENCH
 from gridmorrow.plans import reading
 from gridmorrow.protocol import WEATHER_VIEWS
 
@@ -55,7 +56,7 @@ def build_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def leakage_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Which features move when everything published after the cutoff is corrupted."""
     ws = reading(spark, data_dir, **options)
-    return leakage.leakage_audit(ws.days(WEATHER_VIEWS, calendar=True), ws.last_full_days())
+    return leakage.leakage_audit(ws.days(WEATHER_VIEWS, LOAD_AND_BENCH, calendar=True), ws.last_full_days())
 
 
 def naive_baselines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -66,4 +67,5 @@ def naive_baselines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def naive_vs_benchmark(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Per series and year, last week's load against the operator's forecast."""
-    return baselines.naive_vs_benchmark(reading(spark, data_dir, **options).load_features())
+    rows = reading(spark, data_dir, **options).load_features(measures=LOAD_AND_BENCH)
+    return baselines.naive_vs_benchmark(rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmorrow.jobs import live, warehouse
 from gridmorrow.operators import features, payloads, quality, suite
+from gridmorrow.operators.consumption import LOAD, LOAD_AND_BENCH
 from gridmorrow.plans import reading, writing
 from gridmorrow.protocol import FORECAST_D1, OBSERVED, WEATHER_VIEWS
 
@@ -32,7 +33,7 @@ def check_missing_values(spark: SparkSession, data_dir: str, **options) -> DataF
     """The stretches of history without load, benchmark or temperature."""
     ws = reading(spark, data_dir, **options)
     columns = ["y", "bench", "temp_obs", "temp_fc"]
-    return quality.missing_stretches(ws.days(WEATHER_VIEWS), ws.consumption(), columns)
+    return quality.missing_stretches(ws.days(WEATHER_VIEWS, LOAD_AND_BENCH), ws.last_known_load(), columns)
 
 
 def check_ranges(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -40,7 +41,7 @@ def check_ranges(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     ws = reading(spark, data_dir, **options)
     loads = [(F.lit(rule.column), rule) for rule in (suite.LOAD_RANGE, suite.BENCH_RANGE)]
     by_view = F.when(F.col("weather_view") == OBSERVED, "temp_obs").otherwise("temp_fc")
-    return quality.out_of_range(ws.consumption(), loads).unionByName(
+    return quality.out_of_range(ws.consumption(LOAD_AND_BENCH), loads).unionByName(
         quality.out_of_range(ws.national_weather(), [(by_view, suite.TEMPERATURE_RANGE)])
     )
 
@@ -55,7 +56,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str, **options) -> Data
 def check_gap_ratio(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether each series has a load for all but a thousandth of its past half-hours."""
     ws = reading(spark, data_dir, **options)
-    return quality.gap_ratio(ws.consumption(), ws.config())
+    return quality.gap_ratio(ws.consumption(LOAD), ws.config())
 
 
 def check_source_agreement(spark: SparkSession, data_dir: str, **options) -> DataFrame:

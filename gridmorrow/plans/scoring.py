@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmorrow.jobs import backtest
 from gridmorrow.operators import breakdowns, scoring
+from gridmorrow.operators.consumption import LOAD_AND_BENCH
 from gridmorrow.plans import reading, writing
 from gridmorrow.protocol import WEATHER_VIEWS
 from gridmorrow.workspace import Workspace
@@ -52,7 +53,7 @@ def yearly_scorecard(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def quarterly_bias(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The benchmark's signed error by quarter and by the source of the load."""
     ws = reading(spark, data_dir, **options)
-    return breakdowns.quarterly_bias(ws.consumption(), ws.config())
+    return breakdowns.quarterly_bias(ws.consumption(LOAD_AND_BENCH), ws.config())
 
 
 def interval_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -7,7 +7,7 @@ from gridmorrow.functions import clock
 from gridmorrow.jobs import warehouse
 from gridmorrow.operators import consumption, mart, weather, weather_audits
 from gridmorrow.plans import reading, writing
-from gridmorrow.protocol import FORECAST_D1, WEATHER_VARIABLES
+from gridmorrow.protocol import FORECAST_D1, WEATHER_VARIABLES, WEATHER_VIEWS
 from gridmorrow.sources import catalog
 
 
@@ -50,8 +50,8 @@ def overlay_live_forecast(spark: SparkSession, data_dir: str, **options) -> Data
     """The mart, with its forecast weather replaced wherever the newest live snapshot reaches."""
     ws = reading(spark, data_dir, **options)
     forecast_weather = [f"{name}_fc" for name in WEATHER_VARIABLES.values()]
-    days = mart.overlay_forecast(ws.assemble_days(calendar=False), ws.live_weather(), ws.config())
-    return mart.half_hours(days).select(
+    days = ws.days(WEATHER_VIEWS)
+    return mart.half_hours(mart.overlay_forecast(days, ws.live_weather(), ws.config())).select(
         "series_id", "ts_utc", "day_local", "slot", "y", "temp_obs", *forecast_weather, "overlaid"
     )
 

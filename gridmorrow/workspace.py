@@ -22,6 +22,7 @@ from gridmorrow.operators import (
     splits,
     weather,
 )
+from gridmorrow.operators.consumption import ALL_MEASURES, LOAD, LOAD_AND_BENCH
 from gridmorrow.operators.packing import unpack_hours
 from gridmorrow.protocol import FORECAST_D1, OBSERVED, WEATHER_VARIABLES, WEATHER_VIEWS
 from gridmorrow.sources import catalog
@@ -132,18 +133,28 @@ class Workspace:
             return self.consumption().withColumnRenamed("source", "feed")
         return self.configured_feeds()
 
-    def consumption(self) -> DataFrame:
-        """The reconciled load as one row per series and half-hour."""
+    def consumption(self, measures: tuple[str, ...] = ALL_MEASURES) -> DataFrame:
+        """The reconciled load as one row per series and half-hour, with at least these measures."""
         if self.holds(catalog.CONSUMPTION):
             return self.table(catalog.CONSUMPTION).read()
-        return consumption.stage_consumption(self.configured_feeds(), self.config())
+        return consumption.stage_consumption(self.configured_feeds(), self.config(), measures)
+
+    def last_known_load(self) -> DataFrame:
+        """The latest half-hour for which each series has a load."""
+        return consumption.last_known_load(self.load_rows(), self.config())
 
     def last_full_days(self) -> DataFrame:
         """The last day on which each series can be evaluated."""
-        return splits.last_full_days(self.consumption(), self.config())
+        return splits.last_full_days(self.last_known_load())
 
     def calendar(self) -> DataFrame:
         """Holidays, bridge days and school holidays per series and day."""
+        if self.holds(catalog.CALENDAR):
+            return self.table(catalog.CALENDAR).read()
+        return self.ingested_calendar()
+
+    def ingested_calendar(self) -> DataFrame:
+        """The calendar that the next build of the warehouse will use."""
         if self.holds(catalog.RAW_CALENDAR):
             return self.table(catalog.RAW_CALENDAR).read()
         return self.calendar_from_rules()
@@ -189,6 +200,7 @@ class Workspace:
     def assemble_days(
         self,
         weather_columns: dict[str, dict[str, str]] = mart.ALL_WEATHER,
+        measures: tuple[str, ...] = ALL_MEASURES,
         calendar: bool = True,
         since: dt.date | None = None,
     ) -> DataFrame:
@@ -200,7 +212,8 @@ class Workspace:
         grid = mart.utc_grid(config, late_loads.where(clock.on_grid("ts_utc")), self.run_date)
         if since is not None:
             grid = grid.where(F.col("day_utc") >= first_day)
-        grid = mart.with_load(grid, consumption.daily_loads(_from_day(loads, first_day), config))
+        daily_loads = consumption.daily_loads(_from_day(loads, first_day), config, measures)
+        grid = mart.with_load(grid, daily_loads, measures)
         for view, names in weather_columns.items():
             grid = mart.with_weather(grid, self.national_view(view, first_day), names)
         days = mart.local_days(mart.with_calendar(grid, self.calendar()) if calendar else grid)
@@ -213,28 +226,32 @@ class Workspace:
         return mart.half_hours(self.assemble_days())
 
     def days(
-        self, views: tuple[str, ...] = (), calendar: bool = False, since: dt.date | None = None
+        self,
+        views: tuple[str, ...] = (),
+        measures: tuple[str, ...] = LOAD,
+        calendar: bool = False,
+        since: dt.date | None = None,
     ) -> DataFrame:
-        """The mart as days, with the load, the temperatures of ``views`` and maybe the calendar."""
+        """The mart as days, with the temperatures of ``views``, the measures, maybe the calendar."""
         temperatures = {view: mart.TEMPERATURES[view] for view in views}
         if not self.holds(catalog.MART):
-            return self.assemble_days(temperatures, calendar, since)
-        columns = [*mart.DAY_KEY, "ts_utc", "slot", "y", "bench"]
+            return self.assemble_days(temperatures, measures, calendar, since)
+        columns = [*mart.DAY_KEY, "ts_utc", "slot", *measures]
         columns += [name for names in temperatures.values() for name in names.values()]
         columns += mart.CALENDAR_COLUMNS if calendar else ()
         rows = _from_local_day(self.mart(), since).select(*columns)
         return mart.with_all_weather_columns(mart.pack_days(rows))
 
-    def load_features(self, views: tuple[str, ...] = ()) -> DataFrame:
+    def load_features(self, views: tuple[str, ...] = (), measures: tuple[str, ...] = LOAD) -> DataFrame:
         """Every half-hour with the level, the ratio target and the load history features."""
-        return features.derive(self.days(views), features.load_group())
+        return features.derive(self.days(views, measures), features.load_group())
 
     def model_frame(self, views: tuple[str, ...], per_series: DataFrame | None = None) -> DataFrame:
         """All features in the given views, with the ``trainable`` flag.
 
         Given ``per_series``, only its series are kept, and its columns come along.
         """
-        days = splits.with_exclusions(self.days(WEATHER_VIEWS, calendar=True), self.config())
+        days = splits.with_exclusions(self.days(WEATHER_VIEWS, LOAD_AND_BENCH, calendar=True), self.config())
         if per_series is not None:
             days = days.join(per_series, "series_id")
         return splits.with_trainable(features.all_features(days, views))
@@ -285,7 +302,7 @@ class Workspace:
 
     def completed_journal(self) -> DataFrame:
         """The journal, with its open values filled from the latest load."""
-        return journal.freeze_actuals(self.journal(), self.consumption())
+        return journal.freeze_actuals(self.journal(), self.consumption(LOAD_AND_BENCH))
 
     def live_calibration(self) -> DataFrame:
         """The bias and half-width for each series' forecast of the target day."""

@@ -25,7 +25,7 @@ def test_a_speedup_trades_rounds_for_rate():
 
 def test_missing_settings_of_a_champion_fall_back_on_the_defaults():
     recorded = {"num_rounds": 600, "learning_rate": None, "num_leaves": 0}
-    assert Settings().like_champion(**recorded) == Settings(num_rounds=600)
+    assert Settings(num_leaves=7, seed=1).like_champion(**recorded) == Settings(num_rounds=600, seed=1)
 
 
 def test_predicting_needs_a_fitted_model(spark, tmp_path):

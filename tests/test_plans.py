@@ -41,8 +41,8 @@ def test_results_are_the_same_without_broadcasts(spark, fleet, nothing_is_small)
     assert_same_rows(QUERIES["scored_backtest"](spark, fleet), expected)
 
 
-def test_features_read_no_weather_but_the_temperature(plan):
-    assert "cloud_cover" not in plan("temperature_features")
+def test_features_read_only_the_load_and_the_temperature(plan):
+    assert not re.findall("cloud_cover|prevision", plan("build_features"))
 
 
 def test_the_choice_of_a_series_reaches_every_scan(plan):

@@ -30,8 +30,7 @@ def each_day(
 
 def spread_series(series: DataFrame) -> DataFrame:
     """Spread a table of one row per series over all cores, before it multiplies into days."""
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    return series.repartition(cores)
+    return series.repartition(series.sparkSession.sparkContext.defaultParallelism, "series_id")
 
 
 def _school_intervals(calendars: DataFrame, records: DataFrame) -> DataFrame:

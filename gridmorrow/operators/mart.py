@@ -85,7 +85,8 @@ def with_load(grid: DataFrame, daily_loads: DataFrame, measures: tuple[str, ...]
 
 def with_weather(grid: DataFrame, hourly: DataFrame, names: dict[str, str]) -> DataFrame:
     """Add to the ``utc_grid`` the named columns of one weather view, still as hourly values."""
-    joined = _on_utc_days(grid, pack_entries(hourly, UTC_DAY_KEY, names), clock.HOUR_SECONDS)
+    packed = pack_entries(hourly.withColumn("day_utc", clock.utc_day("ts_utc")), UTC_DAY_KEY, names)
+    joined = _on_utc_days(grid, packed, clock.HOUR_SECONDS)
     renamed = [f"entries.{old} AS {new}" for old, new in names.items()]
     return joined.selectExpr(*grid.columns, *renamed)
 

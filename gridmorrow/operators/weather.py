@@ -1,8 +1,8 @@
 """From weather per point and hour to one population-weighted value per series and hour.
 
 Point weather is by far the largest input, so it travels as spans of hours (see ``packing``). A
-series may have any number of points: all grouping includes the span or the day, which spreads
-such a series over hundreds of tasks per year of history.
+series may have any number of points: all grouping includes the span and combines on the map side,
+so such a series spreads over a thousand groups per year of history.
 """
 
 import datetime as dt
@@ -12,15 +12,7 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
 from gridmorrow.functions.numbers import comparable, finite
-from gridmorrow.operators.packing import (
-    SPAN_HOURS,
-    SPAN_KEY,
-    UTC_DAY_KEY,
-    each_hour,
-    pack_hours,
-    span_hour,
-    unpack_hours,
-)
+from gridmorrow.operators.packing import SPAN_HOURS, SPAN_KEY, each_hour, pack_hours, span_hour, unpack_hours
 from gridmorrow.protocol import CUTOFF_HOUR, FORECAST_D1, OBSERVED, WEATHER_VARIABLES
 from gridmorrow.skew import join_summary
 
@@ -139,44 +131,43 @@ def point_totals(points: DataFrame) -> DataFrame:
     )
 
 
-def national_weather(spans: DataFrame, points: DataFrame, view: str, **extra: Column) -> DataFrame:
+def national_weather(spans: DataFrame, points: DataFrame, view: str) -> DataFrame:
     """One view's weighted mean per hour, over the configured points that have a temperature.
 
     A filled forecast is fresher than the protocol allows, so filled points are left out while
     the others carry enough weight. Otherwise they are used and the hour is flagged ``filled``.
-    An observed hour needs every point. ``extra`` names further aggregates over the rows used.
+    An observed hour needs every point. Spans with ``fetched_at`` also give ``last_fetched_at``.
     """
-    clean = "NOT filled" if "filled" in spans.columns else "true"
+    used = "nvl2(temperature_2m[{n}], weight, NULL)"
+    clean = f"if(filled[{{n}}], NULL, {used})" if "filled" in spans.columns else used
+    variables = {name: short for name, short in WEATHER_VARIABLES.items() if name in spans.columns}
+    fetches = {"last_fetched_at": "max(fetched_at[{n}])"} if "fetched_at" in spans.columns else {}
     sums = {
-        "n_points": "max(n_points)",
-        "n_used": "count(*)",
-        "clean_share": f"sum(if({clean}, weight, 0)) / max(total_weight)",
-        "clean_temp": f"sum(if({clean}, weight * temperature_2m, NULL)) / sum(if({clean}, weight, NULL))",
-        **{
-            short: f"sum(weight * {name}) / sum(weight)" if name in spans.columns else "double(NULL)"
-            for name, short in WEATHER_VARIABLES.items()
-        },
+        "n_used": f"count({used})",
+        "used_weight": f"sum({used})",
+        "clean_weight": f"sum({clean})",
+        "clean_temp": f"sum({clean} * temperature_2m[{{n}}])",
+        **{short: f"sum({used} * {name}[{{n}}])" for name, short in variables.items()},
+        **fetches,
     }
-    weighted = (
-        join_summary(spans, point_totals(points), "series_id")
-        .join(points.select(*POINT_KEY, "weight"), POINT_KEY)
-        .withColumn("day_utc", clock.utc_day(span_hour(0)))
-        .repartition(*UTC_DAY_KEY)
+    summed = (
+        spans.join(points.select(*POINT_KEY, "weight"), POINT_KEY)
+        .groupBy("series_id", "span")
+        .agg(F.expr("bit_or(present) AS present"), *(each_hour(sums[name]).alias(name) for name in sums))
     )
-    hours = (
-        unpack_hours(weighted)
-        .where("temperature_2m IS NOT NULL")
-        .groupBy(*UTC_DAY_KEY, "ts_utc")
-        .agg(
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in sums.items()),
-            *(aggregate.alias(name) for name, aggregate in extra.items()),
-        )
-    )
-    if view == OBSERVED:
-        hours = hours.where("n_used = n_points")
+    hours = unpack_hours(summed.join(point_totals(points), "series_id"))
+    share = F.expr("nvl(clean_weight, 0) / total_weight")
     # Rounding is slow, so it is kept for the few hours that fall short without it.
-    filled = (F.col("clean_share") < MIN_CLEAN_SHARE) & (comparable("clean_share") < MIN_CLEAN_SHARE)
-    temperature = F.when(filled, F.col("temp")).otherwise(F.col("clean_temp"))
-    return hours.withColumns({"weather_view": F.lit(view), "temp": temperature, "filled": filled}).select(
-        *UTC_DAY_KEY, "weather_view", "ts_utc", *WEATHER_VARIABLES.values(), "clean_share", "filled", *extra
+    filled = (share < MIN_CLEAN_SHARE) & (comparable(share) < MIN_CLEAN_SHARE)
+    means = dict.fromkeys(WEATHER_VARIABLES.values(), F.lit(None).cast("double"))
+    means |= {short: F.expr(f"{short} / used_weight") for short in variables.values()}
+    means["temp"] = F.when(filled, means["temp"]).otherwise(F.expr("clean_temp / clean_weight"))
+    return hours.where("n_used = n_points" if view == OBSERVED else "n_used > 0").select(
+        "series_id",
+        F.lit(view).alias("weather_view"),
+        "ts_utc",
+        *(mean.alias(name) for name, mean in means.items()),
+        share.alias("clean_share"),
+        filled.alias("filled"),
+        *fetches,
     )

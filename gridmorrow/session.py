@@ -51,6 +51,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def full_width(spark: SparkSession) -> int:
+    """The number of partitions for rows that are small in a shuffle but multiply after it.
+
+    Adaptive execution would merge them by their size in bytes, so their number is fixed: the
+    shuffle partitions if those were configured, and at least one per core.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
+    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 0)
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], max_workers: int = 8
 ) -> list[Result]:

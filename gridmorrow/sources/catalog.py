@@ -268,7 +268,15 @@ STREAM_ISSUES = TableSpec("streams/journal/issues", LANDED_SCHEMAS["forecast_iss
 STREAM_SIGHTINGS = TableSpec("streams/journal/sightings", _SIGHTINGS, key=_INSTANT)
 STREAM_JOURNAL = TableSpec("streams/journal/journal", LANDED_SCHEMAS["forecast_issues"], _TARGET_DAY)
 
-STREAM_POINTS = TableSpec("streams/weather/points", LANDED_SCHEMAS["weather_observed"], _INSTANT)
+STREAM_POINTS = TableSpec(
+    "streams/weather/point_spans",
+    """
+    series_id bigint, point string, span bigint, present int, fetched_at array<timestamp>,
+    temperature_2m array<double>, cloud_cover array<double>,
+    shortwave_radiation array<double>, wind_speed_10m array<double>
+    """,
+    key=("series_id", "span"),
+)
 STREAM_NATIONAL = TableSpec(
     "streams/weather/national",
     f"series_id bigint, ts_utc timestamp, {_NATIONAL}, last_fetched_at timestamp",

@@ -1,7 +1,6 @@
 """The write-once journal, fed by streams of forecasts and load exports."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmorrow.operators import consumption, journal
@@ -24,8 +23,8 @@ def stream_journal(ws: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     exports = ws.landing.stream("load_feed", pace.files_per_batch)
 
     def apply(batch: DataFrame) -> None:
-        submitted = batch.where(F.col("issued_at").isNotNull()).select(*forecasts.columns)
-        sightings = consumption.sightings(consumption.normalize_feed(batch))
+        submitted = journal.first_issues(batch.dropna(subset=["issued_at"]).select(*forecasts.columns))
+        sightings = consumption.first_sightings(consumption.sightings(consumption.normalize_feed(batch)))
         new_days, new_instants = concurrently(
             ws.spark,
             [

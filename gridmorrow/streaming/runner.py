@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmorrow.skew import join_summary
+from gridmorrow.sources.files import scratch_tables
 from gridmorrow.sources.store import Table
 from gridmorrow.workspace import Workspace
 
@@ -47,12 +48,14 @@ def matching(rows: DataFrame, touched: DataFrame, key: list[str]) -> DataFrame:
     return join_summary(recent, touched.select(*key).distinct(), key, "left_semi")
 
 
-def fold_into(state: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Reduce a batch together with the stored rows of the keys that it touches, and store that.
+def fold_into(state: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge a reduced batch with the stored rows of the keys that it touches, and store that.
 
     Returns the whole new state of those keys, even if the batch is a replay that changed nothing:
     a stop may have come between storing the state and storing the result derived from it.
     """
-    if state.exists():
-        batch = batch.unionByName(matching(state.read(), batch, state.key))
-    return state.upsert(reduce(batch))
+    if not state.exists():
+        return state.upsert(batch)
+    with scratch_tables(state.spark) as materialize:
+        news = materialize(batch)
+        return state.upsert(merge(news.unionByName(matching(state.read(), news, state.key))))

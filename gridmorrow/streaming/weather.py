@@ -1,7 +1,6 @@
 """Streams over measured weather and the live weather service's answers."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmorrow.jobs.ingest import archive_snapshots
@@ -20,11 +19,13 @@ def stream_national_weather(ws: Workspace, pace: Pace = Pace()) -> StreamingQuer
     """
     state, national = ws.table(catalog.STREAM_POINTS), ws.table(catalog.STREAM_NATIONAL)
 
+    def merge(spans: DataFrame) -> DataFrame:
+        return weather.latest_observations(unpack_hours(spans))
+
     def apply(batch: DataFrame) -> None:
-        hours = fold_into(state, batch, lambda rows: unpack_hours(weather.latest_observations(rows)))
-        spans, latest_fetch = weather.latest_observations(hours), F.max("fetched_at")
-        means = weather.national_weather(spans, ws.points(), OBSERVED, last_fetched_at=latest_fetch)
-        national.upsert(means, withdrawn=hours)
+        spans = fold_into(state, weather.latest_observations(batch), merge)
+        means = weather.national_weather(spans, ws.points(), OBSERVED)
+        national.upsert(means, withdrawn=unpack_hours(spans))
 
     source = ws.landing.stream("weather_observed", pace.files_per_batch)
     return start(ws, "weather", source, apply, pace)

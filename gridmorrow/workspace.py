@@ -185,17 +185,21 @@ class Workspace:
         return rows.select(*weather.POINT_HOUR_KEY, *columns)
 
     def national_view(self, view: str, since: dt.date | None = None) -> DataFrame:
-        """One weather view as a row per series and hour, with its ``day_utc``."""
+        """One weather view as a row per series and hour."""
         if self.holds(catalog.NATIONAL_WEATHER):
-            stored = _from_day(self.national_weather(), since).where(F.col("weather_view") == view)
-            return stored.withColumn("day_utc", clock.utc_day("ts_utc"))
-        return weather.national_weather(self.weather_spans(view, since), self.points(), view)
+            return _from_day(self.national_weather(), since).where(F.col("weather_view") == view)
+        return self.weighted_view(view, since)
+
+    def weighted_view(self, view: str, since: dt.date | None = None) -> DataFrame:
+        """The ``national_view`` that the point weather gives now, whatever the warehouse holds."""
+        spans = self.weather_spans(view, since).drop("fetched_at")
+        return weather.national_weather(spans, self.points(), view)
 
     def national_weather(self) -> DataFrame:
         """Both weather views per series and hour."""
         if self.holds(catalog.NATIONAL_WEATHER):
             return self.table(catalog.NATIONAL_WEATHER).read()
-        return reduce(DataFrame.unionByName, map(self.national_view, WEATHER_VIEWS)).drop("day_utc")
+        return reduce(DataFrame.unionByName, map(self.weighted_view, WEATHER_VIEWS))
 
     def assemble_days(
         self,

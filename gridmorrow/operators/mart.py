@@ -17,13 +17,7 @@ from gridmorrow.operators.blocks import DayBlocks
 from gridmorrow.operators.calendars import each_day, spread_series
 from gridmorrow.operators.consumption import STAGED_VALUES
 from gridmorrow.operators.packing import UTC_DAY_KEY, elements, join_lined_up, pack_entries
-from gridmorrow.protocol import (
-    FORECAST_D1,
-    OBSERVED,
-    SLOTS_PER_DAY,
-    STEP_SECONDS,
-    WEATHER_VARIABLES,
-)
+from gridmorrow.protocol import FORECAST_D1, OBSERVED, SLOTS_PER_DAY, STEP_SECONDS, WEATHER_VARIABLES
 
 DAY_KEY = ["series_id", "day_local"]
 
@@ -103,6 +97,9 @@ def local_days(grid: DataFrame) -> DataFrame:
 
     Weather takes an hour's own value, and at half past the mean of two. That mean is missing
     unless both hours are known, and counts as filled if either was.
+
+    In half-hour steps, a day ``opens`` and ``closes`` at its midnights, and its part on the grid
+    ``begins`` and ``ends``. That part is cut out of three UTC days, after ``skipped`` steps.
     """
     loads = [name for name in STAGED_VALUES if name in grid.columns]
     weather = [name for name in (*WEATHER_COLUMNS, FILLED) if name in grid.columns]

@@ -5,15 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmorrow.jobs import backtest, live, monitoring
 from gridmorrow.operators import drift, journal, serving, splits
 from gridmorrow.plans import reading, writing
-from gridmorrow.protocol import OBSERVED
 from gridmorrow.session import concurrently
 
 
 def seasonal_windows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Daily means of the monitored features over the last four weeks, and a year earlier."""
-    ws = reading(spark, data_dir, **options)
-    bounds = drift.window_bounds(ws.last_full_days())
-    return drift.seasonal_windows(ws.days((OBSERVED,)), bounds)
+    return monitoring.seasonal_windows(reading(spark, data_dir, **options))
 
 
 def ks_drift(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -25,6 +25,7 @@ from gridmorrow.operators import (
 from gridmorrow.operators.consumption import ALL_MEASURES, LOAD, LOAD_AND_BENCH
 from gridmorrow.operators.packing import unpack_hours
 from gridmorrow.protocol import FORECAST_D1, OBSERVED, WEATHER_VARIABLES, WEATHER_VIEWS
+from gridmorrow.skew import join_summary
 from gridmorrow.sources import catalog
 from gridmorrow.sources.landing import Landing
 from gridmorrow.sources.selection import Selection
@@ -56,6 +57,7 @@ class Workspace:
 
     A dataset is read from the store once a job has written it there. Until then it is a lazy
     plan over the landed tables, so any question can be asked without running the jobs first.
+    ``scans`` is where the tables of the store share their file listings.
     """
 
     spark: SparkSession
@@ -86,7 +88,8 @@ class Workspace:
 
     def only(self, series: DataFrame) -> "Workspace":
         """The same workspace, narrowed to the series of a small materialized table."""
-        return replace(self, selection=replace(self.selection, listed=series.select("series_id")))
+        listed = self.selection.apply(series.select("series_id"))
+        return replace(self, selection=replace(self.selection, listed=listed))
 
     def table(self, spec: TableSpec) -> Table:
         """A table of the store."""
@@ -277,13 +280,11 @@ class Workspace:
         if since is not None:
             first_needed = since - dt.timedelta(days=calibration.LOOKBACK_DAYS)
             landed = landed.where(F.col("target_day") >= first_needed)
+        rows = calibration.calibrate_backtest(landed, self.config())
         if self.holds(catalog.BACKTEST):
-            stored = self.table(catalog.BACKTEST).read()
-            landed = landed.join(stored.select("series_id").distinct(), "series_id", "left_anti")
-            rows = calibration.calibrate_backtest(landed, self.config())
-            rows = rows.unionByName(stored.select(*rows.columns))
-        else:
-            rows = calibration.calibrate_backtest(landed, self.config())
+            stored = self.table(catalog.BACKTEST).read().select(*rows.columns)
+            others = join_summary(landed, stored.select("series_id").distinct(), "series_id", "left_anti")
+            rows = stored.unionByName(calibration.calibrate_backtest(others, self.config()))
         return rows if since is None else rows.where(F.col("target_day") >= since)
 
     def scored_backtest(self, days: DataFrame | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import math
+from collections import Counter
 
 import pytest
 
@@ -65,6 +66,24 @@ def test_an_observed_hour_needs_the_latest_row_of_every_point(spark):
     assert (row["temp"], row["cloud"]) == pytest.approx((10, 15))
 
 
+def test_one_series_with_many_points_and_copies_spreads_over_all_tasks(spark):
+    points = spark.range(500).selectExpr("1L AS series_id", "string(id) AS point", "1D AS weight")
+    readings = spark.range(500 * 400 * 2).selectExpr(
+        "1L AS series_id",
+        "string(id % 500) AS point",
+        "timestamp_seconds(3600 * (id DIV 500 % 400)) AS ts_utc",
+        "double(id % 2) AS temperature_2m",
+    )
+    national = weather.national_weather(weather.as_spans(readings, "temperature_2m"), points, "observed")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        rows = records(national.selectExpr("temp", "spark_partition_id() AS task"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [row["temp"] for row in rows] == [0.5] * 400
+    assert max(Counter(row["task"] for row in rows).values()) < 400 / 3
+
+
 def test_only_the_first_step_after_a_known_value_is_filled(spark):
     schema = """series_id bigint, issued_at timestamp, ts_utc timestamp,
                 temp double, cloud double, radiation double, wind double"""

@@ -74,7 +74,11 @@ BLOCKS = DayBlocks("day_local", back=HISTORY_DAYS, ahead=1)
 
 
 class FeatureGroup(NamedTuple):
-    """Related columns, in the passes that all groups share. Each pass builds on the one before."""
+    """Related columns, in the passes that all groups share. Each pass builds on the one before.
+
+    The first three see a day's arrays, the last their elements. Names with a leading underscore
+    are only there for a later pass.
+    """
 
     arrays: dict[str, Column]
     within_day: dict[str, Column]
@@ -103,15 +107,14 @@ def derive(days: DataFrame, *groups: FeatureGroup) -> DataFrame:
     return rows.withColumns(_merged(group.per_half_hour for group in groups)).drop(*helpers)
 
 
-def _by_slot(values: Column) -> Column:
-    """A day's values indexed by slot: null for a skipped slot, the mean for a repeated one."""
-    all_slots = F.expr(f"sequence(0, {SLOTS_PER_DAY - 1})")
-
-    def slot_mean(slot: Column) -> Column:
-        return array_mean(F.filter(values, lambda _, position: F.get("slot", position) == slot))
-
-    irregular = F.when(values.isNotNull(), F.transform(all_slots, slot_mean))
-    return F.when(F.col("slot") == all_slots, values).otherwise(irregular)
+def _by_slot(name: str) -> Column:
+    """A day's values indexed by slot: null for a skipped slot, the mean of both for a repeated one."""
+    all_slots = f"sequence(0, {SLOTS_PER_DAY - 1})"
+    first = f"get({name}, array_position(slot, wanted) - 1)"
+    last = f"get({name}, size(slot) - array_position(reverse(slot), wanted))"
+    firsts, lasts = (f"transform({all_slots}, wanted -> {value})" for value in (first, last))
+    means = f"zip_with({firsts}, {lasts}, (a, b) -> coalesce((a + b) / 2, a, b))"
+    return F.expr(f"if(slot = {all_slots} OR {name} IS NULL, {name}, {means})")
 
 
 def _earlier(column: str, days_ago: int) -> Column:
@@ -139,7 +142,7 @@ def load_group() -> FeatureGroup:
     )
     last_morning = _earlier("morning_mean", 1)
     return FeatureGroup(
-        arrays={"_slot_loads": _by_slot(F.col("y"))},
+        arrays={"_slot_loads": _by_slot("y")},
         within_day={
             "day_mean": array_mean(steady_slots),
             "morning_mean": array_mean(slots(FIRST_MORNING_SLOT, LAST_KNOWN_SLOT)),
@@ -194,7 +197,7 @@ def temperature_group(*views: str) -> FeatureGroup:
     past = F.coalesce(patched, "temp_obs", "temp_fc")
     group = FeatureGroup(
         arrays={"_past": past},
-        within_day={"_past_slots": _by_slot(F.col("_past")), "_past_mean": array_mean("_past")},
+        within_day={"_past_slots": _by_slot("_past"), "_past_mean": array_mean("_past")},
         across_days={"_past_d7": _earlier("_past_slots", 7)},
         per_half_hour={},
     )

@@ -40,7 +40,7 @@ def results(request, spark, folders):
         return QUERIES[name](spark, folders[data]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from gridmorrow.functions import clock
 
+# Divides a day, so that no span straddles a UTC midnight. More would outgrow code generation.
 SPAN_HOURS = 8
 SPAN_KEY = ["series_id", "point", "span"]
 UTC_DAY_KEY = ["series_id", "day_utc"]

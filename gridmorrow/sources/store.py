@@ -95,6 +95,10 @@ class Table:
             rows = join_summary(rows, owners, [*same_key, rows["commit"] < owners["owner"]], "left_anti")
         return self.selection.apply(rows.select(*self.schema.names))
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for writing: one file for a small folder, many tasks for a large one."""
+        return rows.hint("rebalance", *self.spec.folders)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows. Like the other writes, returns what it wrote, read back from the files."""
         return self._commit(APPEND, rows)
@@ -147,9 +151,6 @@ class Table:
         return rows
 
     def _save(self, part: str, commit: str, rows: DataFrame, folders: tuple[str, ...]) -> None:
-        if folders:
-            # Gives a small folder one file, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *folders)
         writer = rows.write.format(self.spec.format).options(**FORMAT_OPTIONS[self.spec.format])
         writer.partitionBy(*folders).save(f"{self.path}/{part}/commit={commit}")
 

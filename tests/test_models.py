@@ -71,8 +71,8 @@ def test_load_history_and_temperature_carry_the_model(spark):
 def test_the_backtest_trains_on_the_past_only_and_beats_last_week(spark, tmp_path, monkeypatch):
     folder, fit, fitted = data_folder("sf0.01"), Forecaster.fit, []
 
-    def recording_fit(self, rows):
-        fitted.append(model := fit(self, rows))
+    def recording_fit(*args):
+        fitted.append(model := fit(*args))
         return model
 
     monkeypatch.setattr(Forecaster, "fit", recording_fit)

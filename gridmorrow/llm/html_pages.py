@@ -51,19 +51,23 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright discussion disqus foot footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad adbox ads adsbygoogle alert banner consent copyright disclaimer discussion disqus foot gdpr legal "
+    "login masthead modal nav navbar notice notification pager pagination popup promo rail related replies "
+    "reply respond share sharing side signup social subscribe toolbar topbar topnav widget".split()
+)
+# These also count as part of a longer word.
+_FURNITURE_STEMS = re.compile(
+    "advert|breadcrumb|comment(?!ar)|cookie|footer|menu|navigation|newsletter|sidebar|sponsor"
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # A class that begins with one of these describes a state or a topic, not what the element is.
 _MODIFIER_WORDS = frozenset("category has is no tag with without".split())
 
 _MAX_LINK_SHARE = 0.8
+# A container's score is multiplied if it is named like an article, and again if it holds the headline.
 _MARKED_ARTICLE_BONUS = 3.0
-_SHARE_PASSED_UP = 0.6
+_HEADLINE_BONUS = 3.0
+_SHARE_PASSED_UP = 0.5
 
 
 @dataclass(slots=True, eq=False)
@@ -76,12 +80,17 @@ class Element:
     parent: "Element | None"
     is_furniture: bool = False
     is_marked_article: bool = False
+    has_headline: bool = False
     # Characters outside furniture, of all that lies below the element.
     prose: int = 0
     links: int = 0
     headings: int = 0
     score: float = 0.0
 
+    def merit(self) -> float:
+        """The score of its text, raised by the signs of an article."""
+        return self.score * _MARKED_ARTICLE_BONUS**self.is_marked_article * _HEADLINE_BONUS**self.has_headline
+
     def lineage(self) -> Iterator["Element"]:
         """The element and its ancestors, upwards."""
         element = self
@@ -116,7 +125,7 @@ class Page:
 
     def best_container(self) -> Element | None:
         """The container that looks most like the article, judging by this page alone."""
-        best = max(self._containers(), key=lambda e: e.score * _MARKED_ARTICLE_BONUS**e.is_marked_article)
+        best = max(self._containers(), key=Element.merit)
         return _whole_article(best) if best.score > 0 else None
 
     def first_container(self, paths: list[int]) -> Element | None:
@@ -180,6 +189,8 @@ class Page:
             return
         in_article = "article" in self._open_tags or "main" in self._open_tags
         element = _element(tag, attributes, self._open[-1], in_article)
+        # An article within an article is a comment on it.
+        element.is_furniture |= tag == "article" and tag in self._open_tags
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -227,6 +238,8 @@ class Page:
                 parent.prose += element.prose
                 parent.links += element.links
                 parent.headings += element.headings
+                if element.tag == "h1" or (element.has_headline and element.tag not in _CANDIDATES):
+                    parent.has_headline = parent.parent is not None
                 parent.score += element.score * (_SHARE_PASSED_UP if element.tag in _CANDIDATES else 1)
 
 
@@ -248,6 +261,7 @@ def _element(tag: str, attributes: str, parent: Element, in_article: bool) -> El
         or tag in _FURNITURE_TAGS
         or values.get("role") in _FURNITURE_ROLES
         or not words.isdisjoint(_FURNITURE_WORDS)
+        or any(map(_FURNITURE_STEMS.search, words))
         or "hidden" in values
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )

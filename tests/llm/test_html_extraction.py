@@ -31,11 +31,13 @@ def alone(source: str) -> str:
         ("<article><p>a<form><label>x</label></form><p hidden>x<p style='display: none'>x</article>", "a"),
         (f'<form><div class="has-sidebar"><h1>A</h1><p>{LONG}</div></form>', f"A\n{LONG}"),
         (f"<nav>{LINKS}</nav><div class=cookie-notice>{LONG}</div><footer>x</footer>", ""),
+        (f"<main><div><h1>A</h1><p>{LONG}</div><div><p>{LONG} too</div></main>", f"A\n{LONG}"),
+        (f"<article><p>a<article>{LONG}</article><div class=mainmenu>x</div></article>", "a"),
         ("just text", "just text"),
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_a_page_on_its_own(source, text):
     assert alone(source) == text

@@ -7,13 +7,13 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from gridmorrow import plans
-from gridmorrow.jobs import backtest, daily, ingest, live, monitoring, registry, training, warehouse
+from gridmorrow.jobs import backtest, daily, ingest, live, monitoring, registry, training, trials, warehouse
 from gridmorrow.models.settings import Settings
-from gridmorrow.operators import serving
 from gridmorrow.session import build_session
 from gridmorrow.sources import catalog
 from gridmorrow.sources.store import TableSpec
@@ -44,7 +44,9 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _instant(text: str) -> dt.datetime:
+def _date_or_instant(text: str) -> dt.date | dt.datetime:
+    if len(text) <= len("2026-01-20"):
+        return dt.date.fromisoformat(text)
     parsed = dt.datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
 
@@ -72,8 +74,14 @@ def _stream(ws: Workspace, args: argparse.Namespace) -> None:
 
 
 def _query(ws: Workspace, args: argparse.Namespace) -> DataFrame:
-    options = {"run_time": args.at, "series_id": args.series, "store_dir": args.store}
-    return named_queries()[args.name](ws.spark, ws.data_dir, **options)
+    query = named_queries()[args.name]
+    offered = {
+        "settings": _settings(args),
+        "candidates": [replace(settings, speedup=args.speedup) for settings in trials.CANDIDATES],
+    }
+    options = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
+    options |= {"run_time": args.at, "series_id": args.series, "store_dir": args.store}
+    return query(ws.spark, ws.data_dir, **options)
 
 
 def _superseded(ws: Workspace, _: argparse.Namespace) -> None:
@@ -88,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--store", help="folder of the tables that the jobs keep")
     parser.add_argument("--series", type=int, help="work on this series only")
     now = dt.datetime.now(dt.timezone.utc)
-    parser.add_argument("--at", type=_instant, default=now, help="ISO run date or time (now)")
+    parser.add_argument("--at", type=_date_or_instant, default=now, help="ISO run date or time (now)")
     parser.add_argument("--output", help="also write the result to this new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -133,18 +141,14 @@ def _parser() -> argparse.ArgumentParser:
     model_command(
         "daily", "run the whole daily cycle", lambda ws, args: daily.daily_cycle(ws, _settings(args))
     )
-    sub = command(
-        "forecast",
-        "show an issued day",
-        lambda ws, args: serving.forecast_for_day(ws.journal(), args.day),
-    )
+    sub = command("forecast", "show an issued day", lambda ws, args: ws.issued_day(args.day))
     sub.add_argument("--day", type=dt.date.fromisoformat, help="the target day (the latest)")
     command("metrics", "show the published reports", lambda ws, _: monitoring.read_overview(ws))
     sub = command("stream", "keep a table current as files land", _stream)
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--interval", help="such as '5 minutes'; without it, drain and stop")
     sub.add_argument("--files-per-batch", type=int)
-    sub = command("query", "run any named query", _query)
+    sub = model_command("query", "run any named query", _query)
     sub.add_argument("name", choices=sorted(named_queries()), metavar="name")
     command("superseded", "list the store's folders that are no longer read", _superseded)
     return parser

@@ -5,20 +5,26 @@ champions is refreshed afterwards, so a run that stops anywhere leaves a usable
 """
 
 import uuid
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmorrow.models.forecaster import Forecaster
-from gridmorrow.models.settings import Settings
+from gridmorrow.models.quantiles import QuantileForecaster
+from gridmorrow.models.settings import RECORDED_SETTINGS, Settings, distinct_settings
 from gridmorrow.operators import promotion
 from gridmorrow.protocol import OBSERVED
+from gridmorrow.session import concurrently
 from gridmorrow.sources import catalog
 from gridmorrow.sources.files import scratch_tables
 from gridmorrow.workspace import Workspace
 
 MODEL_KEY = list(catalog.MODEL_FILES.key)
 
+Model = TypeVar("Model", Forecaster, QuantileForecaster)
+
 
 def log_landed_runs(ws: Workspace) -> DataFrame:
     """Add the verdict on each landed training run to the log, once; return the whole log."""
@@ -41,16 +47,16 @@ def import_champions(ws: Workspace) -> DataFrame:
     return refresh_champions(ws)
 
 
-def save_model(ws: Workspace, model: Forecaster) -> str:
+def save_model(ws: Workspace, model: Forecaster | QuantileForecaster) -> str:
     """Save a model in a new folder, and return that folder's path within the store."""
     folder = f"models/saved/{ws.run_time:%Y%m%d}-{uuid.uuid4().hex[:12]}"
     model.save(ws.spark, f"{ws.store_dir}/{folder}")
     return folder
 
 
-def load_model(ws: Workspace, folder: str) -> Forecaster:
+def load_model(ws: Workspace, folder: str, kind: type[Model] = Forecaster) -> Model:
     """The model that ``save_model`` put in a folder of the store."""
-    return Forecaster.load(ws.spark, f"{ws.store_dir}/{folder}")
+    return kind.load(ws.spark, f"{ws.store_dir}/{folder}")
 
 
 def register_model(ws: Workspace, model: Forecaster, entries: DataFrame) -> None:
@@ -67,14 +73,18 @@ def with_model_files(ws: Workspace, champions: DataFrame) -> DataFrame:
 def rebuild_missing_models(ws: Workspace, champions: DataFrame, settings: Settings) -> None:
     """Retrain the champions that came without a model file, each on rows up to its own cutoff.
 
-    A champion with no such rows stays without a file. Once all others have one, nothing is fitted.
+    Champions with the same recorded settings share one model, fitted on their series alone, so
+    every row is trained on once. A champion with no such rows stays without a file.
     """
     saved = ws.table(catalog.MODEL_FILES).read()
-    missing = champions.select(*MODEL_KEY).join(saved, MODEL_KEY, "left_anti")
+    entries = champions.select(*MODEL_KEY, F.struct(*RECORDED_SETTINGS).alias("params"))
+    missing = entries.join(saved, MODEL_KEY, "left_anti")
     if missing.isEmpty():
         return
     with scratch_tables(ws.spark) as materialize:
         frame = ws.model_frame((OBSERVED,), missing)
         rows = materialize(frame.where("trainable AND day_local <= trained_until"))
-        if not rows.isEmpty():
-            register_model(ws, Forecaster(settings).fit(rows), rows.select(*MODEL_KEY).distinct())
+        groups = {own: rows.where(test) for own, test in distinct_settings(rows, "params", settings).items()}
+        models = concurrently(ws.spark, [partial(Forecaster(own).fit, groups[own]) for own in groups])
+        for model in models:
+            register_model(ws, model, groups[model.settings].select(*MODEL_KEY).distinct())

@@ -1,19 +1,41 @@
 """The forecaster's settings, and what they mean to MLlib."""
 
+import logging
 import math
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# However few rounds remain after a speedup, larger steps than this only overshoot.
-MAX_SPEEDUP_RATE = 0.5
+from gridmorrow.protocol import SLOTS_PER_DAY
+
+log = logging.getLogger(__name__)
+
 MAX_TREE_DEPTH = 30
+# The settings that the registry records for every model.
+RECORDED_SETTINGS = ("num_rounds", "learning_rate", "num_leaves")
+
+# Each setting must lie above the first value, and not above the second.
+_LIMITS = {
+    "num_rounds": (0, math.inf),
+    "learning_rate": (0, 1),
+    "num_leaves": (1, 2**MAX_TREE_DEPTH),
+    "min_rows_per_leaf": (0, math.inf),
+    "row_share": (0, 1),
+    "feature_share": (0, 1),
+    "max_bins": (SLOTS_PER_DAY - 1, math.inf),
+    "speedup": (0, math.inf),
+}
+
+
+def _is_usable(name: str, value: float) -> bool:
+    above, at_most = _LIMITS[name]
+    return above < value <= at_most
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Boosting settings. ``speedup`` divides the number of rounds and multiplies the rate."""
+    """Boosting settings. With a ``speedup``, one larger round stands for that many of the usual ones."""
 
     num_rounds: int = 900
     learning_rate: float = 0.04
@@ -22,27 +44,51 @@ class Settings:
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = 42
+    # Enough to split between any two half-hours of the day.
+    max_bins: int = SLOTS_PER_DAY
     speedup: int = 1
 
+    def __post_init__(self):
+        for name, (above, at_most) in _LIMITS.items():
+            if not _is_usable(name, getattr(self, name)):
+                raise ValueError(f"{name} must lie in ({above}, {at_most}], not be {getattr(self, name)}")
+
+    @property
+    def rounds_used(self) -> int:
+        """The number of trees, after the speedup."""
+        return math.ceil(self.num_rounds / self.speedup)
+
+    @property
+    def rate_used(self) -> float:
+        """The rate at which one round removes as much of an error as ``speedup`` rounds would."""
+        return -math.expm1(self.speedup * math.log1p(-self.learning_rate)) if self.learning_rate < 1 else 1.0
+
     def like_champion(self, **recorded: float | None) -> "Settings":
-        """These settings with the recorded ones; the default stands in for a missing or absurd one."""
-        usable = {name: value for name, value in recorded.items() if value and value > 0}
+        """These settings with the recorded ones. The default stands in for a missing one.
+
+        It also stands in for an unusable one, with a warning: one bad record must not stop a fleet.
+        """
+        known = {name: value for name, value in recorded.items() if value is not None}
+        usable = {name: value for name, value in known.items() if _is_usable(name, value)}
+        if usable != known:
+            log.warning("the defaults replace what is unusable in the recorded settings %s", recorded)
         return replace(self, **{name: getattr(Settings, name) for name in recorded} | usable)
 
     def as_columns(self) -> list[Column]:
-        """One literal column per setting."""
-        return [F.lit(value).alias(name) for name, value in asdict(self).items()]
+        """One literal column per setting, and the rounds and the rate that they come to."""
+        values = asdict(self) | {"rounds_used": self.rounds_used, "rate_used": self.rate_used}
+        return [F.lit(value).alias(name) for name, value in values.items()]
 
     def mllib_params(self) -> dict[str, object]:
         """The arguments of ``GBTRegressor``."""
-        rate = max(self.learning_rate, min(self.learning_rate * self.speedup, MAX_SPEEDUP_RATE))
         return {
             "lossType": "squared",
-            "maxIter": math.ceil(self.num_rounds / self.speedup),
+            "maxIter": self.rounds_used,
             # MLlib fits the gradient of the unhalved squared loss, which is twice the residual.
-            "stepSize": min(rate / 2, 1.0),
+            "stepSize": self.rate_used / 2,
             # MLlib limits a tree's depth rather than its leaves.
-            "maxDepth": min(math.ceil(math.log2(self.num_leaves)), MAX_TREE_DEPTH),
+            "maxDepth": math.ceil(math.log2(self.num_leaves)),
+            "maxBins": self.max_bins,
             "minInstancesPerNode": self.min_rows_per_leaf,
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": str(float(self.feature_share)),
@@ -50,5 +96,12 @@ class Settings:
         }
 
 
-# Ten rounds: most of the accuracy, for interactive work.
-QUICK = Settings(speedup=90)
+def distinct_settings(series: DataFrame, recorded: str, base: Settings) -> dict[Settings, Column]:
+    """The settings that a struct column of ``RECORDED_SETTINGS`` comes to, each with a test for its rows."""
+    tests: dict[Settings, Column] = {}
+    for (choice,) in series.select(recorded).dropna().distinct().collect():
+        values = choice.asDict()
+        has_choice = F.col(recorded) == F.struct(*(F.lit(values[name]).alias(name) for name in values))
+        settings = base.like_champion(**values)
+        tests[settings] = tests.get(settings, F.lit(False)) | has_choice
+    return tests

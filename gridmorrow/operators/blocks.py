@@ -32,7 +32,7 @@ class DayBlocks:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Send each row to its own block and to every other block that needs to see it."""
         blocks = F.explode(F.sequence(self._block(-self.ahead), self._block(self.back)))
-        moved = rows.withColumn(BLOCK, blocks).repartition(full_width(rows.sparkSession), "series_id", BLOCK)
+        moved = rows.withColumn(BLOCK, blocks).repartition(full_width(rows), "series_id", BLOCK)
         return moved.withColumn(DAY_NO, F.unix_date(self.day))
 
     @property

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from gridmorrow.functions import ColumnOrName, clock
 from gridmorrow.functions.days import easter_sunday, is_weekend
 from gridmorrow.functions.numbers import holds
+from gridmorrow.operators.blocks import BLOCK_DAYS
+from gridmorrow.session import full_width
 
 CALENDAR_KEY = ["holidays_code", "timezone"]
 
@@ -28,9 +30,12 @@ def each_day(
     return numbered.withColumn(name, F.date_from_unix_date(name))
 
 
-def spread_series(series: DataFrame) -> DataFrame:
-    """Spread a table of one row per series over all cores, before it multiplies into days."""
-    return series.repartition(series.sparkSession.sparkContext.defaultParallelism, "series_id")
+def spread_series(series: DataFrame, config: DataFrame) -> DataFrame:
+    """Spread a table of one row per series widely, before it multiplies into days.
+
+    ``config`` tells how many series there are.
+    """
+    return series.repartition(full_width(config, growth=BLOCK_DAYS), "series_id")
 
 
 def _school_intervals(calendars: DataFrame, records: DataFrame) -> DataFrame:
@@ -115,7 +120,7 @@ def build_calendar(
     off_tomorrow = holds("holiday_tomorrow") | is_weekend(F.date_add("day_local", 1))
     is_bridge = ~is_holiday & ~is_weekend("day_local") & off_yesterday & off_tomorrow
     return (
-        each_day(spread_series(config), F.col("history_start"), F.lit(last_day))
+        each_day(spread_series(config, config), F.col("history_start"), F.lit(last_day))
         .join(marks, [*CALENDAR_KEY, "day_local"], "left")
         .select(
             "series_id",

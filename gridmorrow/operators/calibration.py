@@ -21,6 +21,9 @@ INTERVAL_DAYS = 56
 # A backtest's calibration waits until this many days of its window have rows.
 MIN_DAYS = 14
 COVERAGE = 0.8
+# The approximate half-width merges summaries of this many days, in windows with this many errors.
+SUMMARY_DAYS = 14
+MIN_SUMMARIZED_ERRORS = 2000
 
 
 def _reach(window_days: int) -> int:
@@ -84,11 +87,15 @@ def _with_daily_bias(days: DataFrame, forecast: str, min_days: int) -> DataFrame
     return medians.withColumn(name, F.coalesce(name, F.lit(0.0))).drop("n_days", "n_errors")
 
 
-def _with_daily_half_width(days: DataFrame, min_days: int) -> DataFrame:
+def _calibrated_errors() -> Column:
     def error(row: Column) -> Column:
         return F.abs(relative_error(debiased(row["model"], "model_bias"), row["actual"]))
 
-    pooled = _pool_errors(days, F.transform("rows", error), INTERVAL_DAYS)
+    return F.transform("rows", error)
+
+
+def _with_daily_half_width(days: DataFrame, min_days: int) -> DataFrame:
+    pooled = _pool_errors(days, _calibrated_errors(), INTERVAL_DAYS)
     return _with_quantile(pooled, "half_width", COVERAGE, min_days)
 
 
@@ -115,25 +122,47 @@ def conformal_half_widths(predictions: DataFrame) -> DataFrame:
 
 
 def approx_conformal_half_widths(predictions: DataFrame, rank_error: float = 0.01) -> DataFrame:
-    """``conformal_half_widths`` from a quantile summary, whose size the rank error sets."""
+    """``conformal_half_widths`` from summaries of two weeks, each made once and used by four windows.
+
+    A summary is every ``stride``-th of its sorted errors, and so misjudges a rank by at most half a
+    stride. The few windows that are too thin for that, or that lack one of their summaries because
+    the day on which it would end has no rows, are sorted whole.
+    """
+    lags = range(KNOWN_LAG_DAYS, KNOWN_LAG_DAYS + INTERVAL_DAYS, SUMMARY_DAYS)
+    strides_of_error = (len(lags) + 1) / 2
+    stride = max(int(rank_error * MIN_SUMMARIZED_ERRORS / strides_of_error), 1)
     days = _pack_days(predictions.select("series_id", "target_day", "actual", "model"))
-    rows = _with_daily_bias(days, "model", MIN_DAYS).select(
-        *BLOCKS.day_key, "model_bias", F.posexplode("rows").alias("row_no", "row")
+    pooled = _pool_errors(_with_daily_bias(days, "model", MIN_DAYS), _calibrated_errors(), INTERVAL_DAYS)
+
+    fortnight = F.sort_array(F.flatten(F.collect_list("errors").over(BLOCKS.window(1 - SUMMARY_DAYS, 0))))
+    size, first = F.array_size("fortnight"), F.lit((stride + 1) // 2)
+    places = F.when(size >= first, F.sequence(first, size, F.lit(stride))).otherwise(F.array())
+    kept = F.transform(places, lambda place: F.element_at("fortnight", place))
+    parts = [F.first("summary").over(BLOCKS.window(-lag, -lag)) for lag in lags]
+    n_errors, merged = F.col("n_errors"), F.sort_array(F.flatten("parts.kept"))
+    is_summarized = (n_errors >= MIN_SUMMARIZED_ERRORS) & (
+        F.aggregate("parts.size", F.lit(0), lambda total, part: total + part) == n_errors
     )
-    error = F.abs(relative_error(debiased("row.model", "model_bias"), "row.actual"))
-    window = _known_days(INTERVAL_DAYS)
-    n_days = F.count_if(F.col("row_no") == 0).over(window)
-    estimate = F.percentile_approx("error", COVERAGE, round(2 / rank_error)).over(window)
-    estimated = rows.withColumn("error", error).withColumns(
-        {
-            "n_days": n_days,
-            "n_errors": F.count("error").over(window),
-            "half_width": F.when(n_days >= MIN_DAYS, estimate),
-        }
+    estimate = F.element_at(merged, F.round(COVERAGE * n_errors / stride).cast("int"))
+    exact = F.try_element_at(F.sort_array("pool"), F.floor(COVERAGE * n_errors).cast("int") + 1)
+    half_width = F.when(F.col("n_days") >= MIN_DAYS, F.when(is_summarized, estimate).otherwise(exact))
+    estimated = (
+        pooled.withColumn("fortnight", fortnight)
+        .withColumn("summary", F.struct(size.alias("size"), kept.alias("kept")))
+        .withColumn("parts", F.array(*parts))
+    )
+    return BLOCKS.gather(estimated).select(
+        "series_id", "target_day", "n_days", "n_errors", half_width.alias("half_width")
     )
-    return BLOCKS.gather(estimated.where(F.col("row_no") == 0)).select(
-        "series_id", "target_day", "n_days", "n_errors", "half_width"
+
+
+def with_past_quantiles(rows: DataFrame, error: str, quantiles: dict[str, float], min_days: int) -> DataFrame:
+    """Add the named quantiles of a column over the eight weeks known at each ``target_day``'s cutoff."""
+    pooled = _pool_errors(_pack_days(rows), F.col("rows")[error], INTERVAL_DAYS)
+    days = pooled.withColumn("pool", F.when(F.col("n_days") >= min_days, F.sort_array("pool"))).withColumns(
+        {name: quantile_of_sorted("pool", q) for name, q in quantiles.items()}
     )
+    return _unpack_days(days.drop("errors", "pool", "n_days", "n_errors"))
 
 
 def calibrate_backtest(predictions: DataFrame, config: DataFrame) -> DataFrame:
@@ -195,22 +224,24 @@ def error_history(journal: DataFrame, backtest: DataFrame) -> DataFrame:
     return replayed.unionByName(live.withColumn("origin", F.lit("live")).select(*replayed.columns))
 
 
-def first_error_day(target_day: dt.date, window_days: int = INTERVAL_DAYS) -> dt.date:
+def first_error_day(target_day: dt.date) -> dt.date:
     """The earliest day whose errors bear on the calibration of ``target_day``."""
-    return target_day - dt.timedelta(days=_reach(window_days))
+    return target_day - dt.timedelta(days=_reach(INTERVAL_DAYS))
 
 
-def live_calibration(history: DataFrame, config: DataFrame, target_day: dt.date) -> DataFrame:
-    """Each series' bias and half-width for one target day. No minimum number of days applies."""
+def live_calibration(history: DataFrame, targets: DataFrame) -> DataFrame:
+    """The bias and half-width for each series' ``target_day``. No minimum number of days applies."""
+    targets = targets.select("series_id", "target_day")
 
     def known_within(window_days: int) -> Column:
-        last_known = target_day - dt.timedelta(days=KNOWN_LAG_DAYS)
-        return F.col("target_day").between(first_error_day(target_day, window_days), last_known)
+        return F.date_diff("target_day", "error_day").between(KNOWN_LAG_DAYS, _reach(window_days))
 
     raw_error = F.when(known_within(BIAS_DAYS), relative_error("pred_raw"))
     published_error = F.abs(relative_error("pred"))
     recent = (
-        history.where(known_within(INTERVAL_DAYS))
+        history.withColumnRenamed("target_day", "error_day")
+        .join(targets, "series_id")
+        .where(known_within(INTERVAL_DAYS))
         .groupBy("series_id")
         .agg(
             F.sort_array(F.collect_list(raw_error)).alias("raw"),
@@ -224,8 +255,7 @@ def live_calibration(history: DataFrame, config: DataFrame, target_day: dt.date)
             F.array_size("published").cast("bigint").alias("n_width"),
         )
     )
-    series = config.select("series_id", F.lit(target_day).alias("target_day"))
-    return series.join(recent, "series_id", "left").fillna(0, ["bias", "n_bias", "n_width"])
+    return targets.join(recent, "series_id", "left").fillna(0, ["bias", "n_bias", "n_width"])
 
 
 def apply_live_calibration(predictions: DataFrame) -> DataFrame:

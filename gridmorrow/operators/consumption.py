@@ -37,6 +37,14 @@ def export_reach(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*EXPORT_KEY).agg(F.max("ts_utc").alias("ts_utc"))
 
 
+def export_precedence(force: bool = False) -> Column:
+    """Of any ``export_reach`` rows of one feed, that with the greatest value of this stands."""
+    by_reach = (F.col("feed") == CONSOLIDATED) & F.lit(not force)
+    # One number instead of a struct to order by, which would rule out hash aggregation.
+    furthest_then_first = F.expr("unix_micros(ts_utc) * 1E18BD - unix_micros(fetched_at)")
+    return F.when(by_reach, furthest_then_first).otherwise(F.unix_micros("fetched_at"))
+
+
 def standing_exports(reach: DataFrame, force: bool = False) -> DataFrame:
     """The ``export_reach`` row of the export that each feed ends up with.
 
@@ -44,11 +52,7 @@ def standing_exports(reach: DataFrame, force: bool = False) -> DataFrame:
     one only if it reaches further, or with ``force``. That leaves the latest real-time export and
     the first consolidated one to reach the furthest, which needs no replay to find.
     """
-    by_reach = (F.col("feed") == CONSOLIDATED) & F.lit(not force)
-    # One number instead of a struct to order by, which would rule out hash aggregation.
-    furthest_then_first = F.expr("unix_micros(ts_utc) * 1E18BD - unix_micros(fetched_at)")
-    precedence = F.when(by_reach, furthest_then_first).otherwise(F.unix_micros("fetched_at"))
-    standing = [F.max_by(name, precedence).alias(name) for name in ("fetched_at", "ts_utc")]
+    standing = [F.max_by(name, export_precedence(force)).alias(name) for name in ("fetched_at", "ts_utc")]
     return reach.groupBy(*FEED_KEY).agg(*standing)
 
 
@@ -86,22 +90,22 @@ def daily_loads(feeds: DataFrame, config: DataFrame, measures: tuple[str, ...])
 
     Of several rows for a half-hour, one with a load beats one without, then consolidated beats
     real-time. The values break any remaining tie, so the order of the input never matters.
-    Quarter-hours are dropped. Copies of a row collapse before the shuffle, so a day's set holds
-    no more than the distinct readings that two exports have for its 48 half-hours.
+    Quarter-hours are dropped. Each half-hour's winner is found first, in part before the shuffle,
+    so a day holds at most 48 entries however many readings conflict.
     """
     ranked = f"""struct(
         ts_utc, y IS NOT NULL AS measured, feed = '{CONSOLIDATED}' AS revised,
         {", ".join(measures)}, feed AS source
     )"""
-    last_of_each = "filter(entries, (entry, i) -> NOT entry.ts_utc <=> get(entries, i + 1).ts_utc)"
     return (
         feeds.where(clock.on_grid("ts_utc"))
-        .withColumns({"day_utc": clock.utc_day("ts_utc"), "entry": F.expr(ranked)})
-        .groupBy(*UTC_DAY_KEY)
-        .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
+        .groupBy(*INSTANT_KEY)
+        .agg(F.max(F.expr(ranked)).alias("entry"))
+        .groupBy("series_id", clock.utc_day("ts_utc").alias("day_utc"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         .join(config.select("series_id", "history_start"), "series_id")
         .where("day_utc >= history_start")
-        .selectExpr(*UTC_DAY_KEY, f"{last_of_each} AS entries")
+        .select(*UTC_DAY_KEY, "entries")
     )
 
 

@@ -14,6 +14,12 @@ CORRUPTIONS = {
 }
 
 
+def audited_days() -> tuple[Column, Column]:
+    """The first and last day that the audit reads: the features' history, and as far into the future."""
+    reach = features.HISTORY_DAYS
+    return F.date_sub("last_full_day", reach), F.date_add("last_full_day", reach)
+
+
 def leakage_audit(days: DataFrame, last_days: DataFrame) -> DataFrame:
     """Corrupt all that follows the cutoff for each series' last full day, and compare features.
 

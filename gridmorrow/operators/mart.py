@@ -60,7 +60,7 @@ def utc_grid(config: DataFrame, late_loads: DataFrame, run_date: dt.date) -> Dat
             "last_date": F.date_add(clock.utc_day(last), 1),
         }
     )
-    dates = each_day(spread_series(bounds), "first_date", "last_date", "day_utc")
+    dates = each_day(spread_series(bounds, config), "first_date", "last_date", "day_utc")
     return dates.select(*UTC_DAY_KEY, "timezone", "first_step", "last_step")
 
 

@@ -11,8 +11,9 @@ SNAPSHOT_ROW_KEY = ["series_id", "issued_at", "point", "ts_utc"]
 REQUEST_KEY = ["series_id", "issued_at", "points"]
 
 _VALUE_ARRAYS = ", ".join(f"{name}: array<double>" for name in WEATHER_VARIABLES)
-ITEM_SCHEMA = f"struct<hourly: struct<time: array<string>, {_VALUE_ARRAYS}>>"
-ENVELOPE_SCHEMA = f"one {ITEM_SCHEMA}, many array<{ITEM_SCHEMA}>, closed boolean, corrupt string"
+# Times are read as variants, since any JSON value would pass for a string.
+ITEM_SCHEMA = f"struct<hourly: struct<time: array<variant>, {_VALUE_ARRAYS}>>"
+ENVELOPE_SCHEMA = f"one {ITEM_SCHEMA}, many array<{ITEM_SCHEMA}>, corrupt string"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,23 +28,39 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Replace each ``body`` by its ``items``, and give the ``reason`` if it must be rejected.
 
     The body is parsed as a member of an envelope object. That way a lone object and an array
-    need only one pass, and a wrong type or trailing text anywhere spoils the whole envelope,
-    where ``from_json`` on the bare body would quietly return what it could read.
+    need only one pass, and a wrong type anywhere spoils the whole envelope, where ``from_json``
+    on the bare body would quietly return what it could read.
     """
     opening = F.when(F.col("body").rlike(r"^\s*\{"), '{"one":').otherwise('{"many":')
-    text = F.concat(opening, "body", F.lit(',"closed":true}'))
+    text = F.when(_is_one_value("body"), F.concat(opening, "body", F.lit("}")))
     envelope = F.col("envelope")
     items = F.when(envelope["one"].isNotNull(), F.array(envelope["one"])).otherwise(envelope["many"])
     return (
         payloads.withColumn("envelope", F.from_json(text, ENVELOPE_SCHEMA, STRICT_JSON))
-        .withColumn("items", F.when(envelope["closed"] & envelope["corrupt"].isNull(), items))
+        .withColumn("items", F.when(envelope["corrupt"].isNull(), items))
         .select("payload_id", *REQUEST_KEY, "items", _rejection_reason().alias("reason"))
     )
 
 
+def _is_one_value(body: str) -> Column:
+    """Whether a text is a single JSON value with nothing after it, which Spark's parsers never check.
+
+    Only then is the second element of ``[body, seal]`` the seal. No text holds its own digest.
+    """
+    seal = F.sha2(body, 256)
+    return F.get_json_object(F.format_string('[%s,"%s"]', body, seal), "$[1]") == seal
+
+
 def _rejection_reason() -> Column:
+    def is_no_text(time: Column) -> Column:
+        return ~F.schema_of_variant(time).isin("STRING", "VOID")
+
+    def is_well_typed(item: Column) -> Column:
+        return item.isNotNull() & ~holds(F.exists(item["hourly"]["time"], is_no_text))
+
     def readable(time: Column) -> Column:
-        return time.rlike(HOUR_TEXT) & time.try_cast("timestamp_ntz").isNotNull()
+        text = time.cast("string")
+        return text.rlike(HOUR_TEXT) & text.try_cast("timestamp_ntz").isNotNull()
 
     def has_bad_time(item: Column) -> Column:
         return ~holds(F.forall(item["hourly"]["time"], readable))
@@ -54,7 +71,7 @@ def _rejection_reason() -> Column:
 
     return (
         F.when(F.col("body").isNull(), "no_body")
-        .when(~holds(F.forall("items", F.isnotnull)), "unreadable")
+        .when(~holds(F.forall("items", is_well_typed)), "unreadable")
         .when(F.array_size("items") != F.array_size("points"), "count_mismatch")
         .when(F.exists("items", has_bad_time), "bad_time")
         .when(F.exists("items", is_ragged), "ragged")
@@ -76,7 +93,7 @@ def snapshot_rows(parsed: DataFrame) -> DataFrame:
         .select("*", F.posexplode(hourly["time"]).alias("hour_no", "time"))
         .withColumns(
             {
-                "ts_utc": clock.parse_utc_clock("time"),
+                "ts_utc": clock.parse_utc_clock(F.col("time").cast("string")),
                 "row": F.struct("payload_id", "item_no", "hour_no", *values),
             }
         )

@@ -36,13 +36,17 @@ def fair_rows(backtest: DataFrame, features: DataFrame, *carried: str) -> DataFr
     )
 
 
+def is_common_row() -> Column:
+    """Whether all the forecasts can be scored on a row."""
+    return F.expr(" AND ".join(["actual != 0", *(f"{name} IS NOT NULL" for name in FORECASTS)]))
+
+
 def daily_totals(scored: DataFrame) -> DataFrame:
     """Per series and day: each forecast's error sums, and the duel on the rows common to all.
 
     A day is ``complete`` when enough rows have all the forecasts; only then has it a winner.
     """
-    common = F.expr(" AND ".join(["actual != 0", *(f"{name} IS NOT NULL" for name in FORECASTS)]))
-    has_interval = F.col("lo").isNotNull()
+    common, has_interval = is_common_row(), F.col("lo").isNotNull()
     totals = {
         "half_hours": F.count("*"),
         "n_common": F.count_if(common),

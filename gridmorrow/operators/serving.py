@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
 from gridmorrow.operators.journal import DAY_KEY, ROW_KEY
+from gridmorrow.protocol import SHORTEST_DAY_ROWS
 
 
 def _published_values() -> list[Column]:
@@ -14,13 +15,16 @@ def _published_values() -> list[Column]:
     return [*rounded, F.col("bench"), F.col("actual")]
 
 
-def forecast_for_day(journal: DataFrame, day: dt.date | None = None) -> DataFrame:
-    """The numbered half-hours of one issued day; by default, of each series' latest."""
-    if day is None:
-        latest = journal.groupBy("series_id").agg(F.max("target_day").alias("target_day"))
-        rows = journal.join(latest, DAY_KEY, "left_semi")
-    else:
-        rows = journal.where(F.col("target_day") == day)
+def on_day(forecasts: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """The rows, repeated or not, of one target day; by default, of each series' latest."""
+    if day is not None:
+        return forecasts.where(F.col("target_day") == day)
+    latest = forecasts.groupBy("series_id").agg(F.max("target_day").alias("target_day"))
+    return forecasts.join(latest, DAY_KEY, "left_semi")
+
+
+def as_published(rows: DataFrame) -> DataFrame:
+    """Whole days of the journal, with their half-hours numbered and their forecasts rounded."""
     step_no = F.row_number().over(Window.partitionBy(*DAY_KEY).orderBy("ts_utc"))
     return rows.select(
         *ROW_KEY, step_no.alias("step_no"), "issued_at", "model_version", *_published_values()
@@ -101,3 +105,36 @@ def metrics_overview(
         .join(live_figures, "series_id", "left")
         .join(drift.select("series_id", "drift_share", "retrain"), "series_id", "left")
     )
+
+
+def due_forecasts(targets: DataFrame, days: DataFrame, champions: DataFrame, issued: DataFrame) -> DataFrame:
+    """For each of the ``target_days``: its grid, its champion, and whether it is still to be issued."""
+    grids = days.select(
+        "series_id",
+        F.col("day_local").alias("target_day"),
+        F.array_size("ts_utc").cast("bigint").alias("n_rows"),
+        F.array_min("ts_utc").alias("first_ts"),
+        F.array_max("ts_utc").alias("last_ts"),
+    )
+    status = (
+        F.when(F.col("is_issued"), "already_issued")
+        .when(F.col("n_rows") < SHORTEST_DAY_ROWS, "short_grid")
+        .when(F.col("model_version").isNull(), "no_champion")
+        .otherwise("due")
+    )
+    facts = ("run_time", "run_local", "target_day", "n_rows", "first_ts", "last_ts", "model_version")
+    return (
+        targets.join(grids, DAY_KEY, "left")
+        .fillna(0, ["n_rows"])
+        .join(issued.select(*DAY_KEY, F.lit(True).alias("is_issued")).distinct(), DAY_KEY, "left")
+        .join(champions.select("series_id", "model_version"), "series_id", "left")
+        .select("series_id", *facts, status.alias("status"))
+    )
+
+
+def target_days(config: DataFrame, run_times: list[dt.datetime]) -> DataFrame:
+    """Per series and ``run_time``: what its clock shows, and the ``target_day`` that follows."""
+    on_its_clock = clock.in_zone("run_time", "timezone")
+    runs = config.select("series_id", "timezone", F.explode(F.lit(run_times)).alias("run_time"))
+    tomorrow = F.date_add(clock.utc_day(on_its_clock), 1)
+    return runs.withColumns({"run_local": clock.wall_clock(on_its_clock), "target_day": tomorrow})

@@ -8,6 +8,7 @@ from gridmorrow.functions.numbers import holds
 from gridmorrow.protocol import KNOWN_LAG_DAYS
 
 HOLDOUT_DAYS = 56
+VALIDATION_DAYS = 28
 # Months predicted before a backtest's official start, to give the calibration a history.
 WARM_UP_MONTHS = 6
 
@@ -55,6 +56,25 @@ def with_holdout_role(features: DataFrame) -> DataFrame:
     return features.withColumn("role", role)
 
 
+def train_rows(frame: DataFrame) -> DataFrame:
+    """The rows with the role 'train'."""
+    return frame.where(F.col("role") == "train")
+
+
+def holdout_rows(frame: DataFrame) -> DataFrame:
+    """The holdout of the series that also have rows to train on."""
+    trained = train_rows(frame).select("series_id").distinct()
+    return frame.where(F.col("role") == "holdout").join(trained, "series_id", "left_semi")
+
+
+def with_tuning_role(train: DataFrame) -> DataFrame:
+    """Split the training rows once more, into 'fit', the usual gap, and four weeks to 'validate' on."""
+    day = F.col("day_local")
+    first_validated = F.date_sub(holdout_start(), KNOWN_LAG_DAYS + VALIDATION_DAYS - 1)
+    fitted_on = day <= F.date_sub(first_validated, KNOWN_LAG_DAYS)
+    return train.withColumn("role", F.when(day >= first_validated, "validate").when(fitted_on, "fit"))
+
+
 def walk_forward_folds(features: DataFrame, config: DataFrame) -> DataFrame:
     """One fold per series and month, from the warm-up through the last full day.
 

@@ -13,6 +13,7 @@ from gridmorrow.sources.selection import Selection
 from gridmorrow.workspace import Workspace
 
 # Queries never read the clock, so that they are repeatable. The command line passes the present.
+# A run that is given only a date takes place at this time of that day.
 DEFAULT_RUN_TIME = dt.datetime(2026, 1, 20, 10, 55, tzinfo=dt.timezone.utc)
 
 
@@ -20,12 +21,18 @@ def reading(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    run_time: dt.datetime | dt.date = DEFAULT_RUN_TIME.date(),
     series_id: int | None = None,
     store_dir: str | None = None,
 ) -> Workspace:
-    """The workspace for one series or all, over the landed tables and, if given, a store."""
-    return Workspace(spark, data_dir, run_time, store_dir, Selection(series_id))
+    """The workspace for one series or all, over the landed tables and, if given, a store.
+
+    Given an instant, each series forecasts the next day on its own clock. Given a date, all series
+    forecast the day after it.
+    """
+    is_date = not isinstance(run_time, dt.datetime)
+    instant = dt.datetime.combine(run_time, DEFAULT_RUN_TIME.timetz()) if is_date else run_time
+    return Workspace(spark, data_dir, instant, store_dir, Selection(series_id), same_date_everywhere=is_date)
 
 
 def writing(

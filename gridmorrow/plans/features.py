@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmorrow.operators import baselines, features, leakage
+from gridmorrow.operators import baselines, features, leakage, point_in_time
 from gridmorrow.operators.consumption import LOAD_AND_BENCH
 from gridmorrow.plans import reading
 from gridmorrow.protocol import WEATHER_VIEWS
+from gridmorrow.session import checkpointed
 
 ROW = ("series_id", "ts_utc", "day_local", "slot")
 VIEW_ROW = ("series_id", "weather_view", "ts_utc")
@@ -56,7 +57,18 @@ def build_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def leakage_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Which features move when everything published after the cutoff is corrupted."""
     ws = reading(spark, data_dir, **options)
-    return leakage.leakage_audit(ws.days(WEATHER_VIEWS, LOAD_AND_BENCH, calendar=True), ws.last_full_days())
+    last_days = checkpointed(ws.last_full_days())
+    around = ws.periods(last_days, leakage.audited_days())
+    days = ws.days(WEATHER_VIEWS, LOAD_AND_BENCH, calendar=True, during=around)
+    return leakage.leakage_audit(days, last_days)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The load features that the exports fetched by each cutoff gave, and how many were revised."""
+    ws = reading(spark, data_dir, **options)
+    known = checkpointed(point_in_time.versions(ws.landing.read("load_feed"), ws.target_days()))
+    then = point_in_time.features_at_cutoffs(known, ws.exports(), ws.utc_grid(), ws.config())
+    return point_in_time.against_revised(then, ws.load_features(), ws.config())
 
 
 def naive_baselines(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -1,15 +1,15 @@
-"""Queries that split the history, train models and keep the registry.
+"""Queries that split the history, train models and keep the registry."""
 
-They train with the ``QUICK`` settings unless they are given others.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmorrow.jobs import backtest, registry, training
-from gridmorrow.models.settings import QUICK, Settings
+from gridmorrow.jobs import backtest, registry, training, trials
+from gridmorrow.models.settings import RECORDED_SETTINGS, Settings
 from gridmorrow.operators import baselines, features, splits
 from gridmorrow.plans import reading, writing
+from gridmorrow.session import checkpointed
 from gridmorrow.workspace import Workspace
 
 
@@ -43,26 +43,50 @@ def holdout_split(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def profile_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The walk-forward backtest of a weekday-by-slot profile, as a yardstick for the trees."""
     ws = reading(spark, data_dir, **options)
-    frame = _load_frame(ws)
+    needed = ("series_id", "ts_utc", "day_local", "slot", "y", "y_ratio", "level", "trainable")
+    frame = checkpointed(_load_frame(ws).select(*needed))
     return baselines.profile_backtest(frame, splits.walk_forward_folds(frame, ws.config()))
 
 
 def fit_forecaster(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK, **options
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options
 ) -> DataFrame:
     """Train and save the boosted trees, and return their predictions for the holdout."""
-    return training.evaluate_on_holdout(writing(spark, data_dir, **options), settings)
+    return trials.evaluate_on_holdout(writing(spark, data_dir, **options), settings)
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK, **options
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options
 ) -> DataFrame:
     """The features ranked by their share of the trees' gain."""
-    return training.report_importances(writing(spark, data_dir, **options), settings)
+    return trials.report_importances(writing(spark, data_dir, **options), settings)
+
+
+def forecast_through_outages(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options
+) -> DataFrame:
+    """The holdout as predicted with all features, without weather, and without the latest load."""
+    return trials.evaluate_outages(writing(spark, data_dir, **options), settings)
+
+
+def quantile_forecasts(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options
+) -> DataFrame:
+    """The 10, 50 and 90 % load quantiles of each half-hour of the holdout."""
+    return trials.evaluate_quantiles(writing(spark, data_dir, **options), settings)
+
+
+def tune_forecaster(
+    spark: SparkSession, data_dir: str, candidates: Sequence[Settings] = trials.CANDIDATES, **options
+) -> DataFrame:
+    """Each candidate's error on each series' weeks before the holdout, and the one chosen."""
+    return trials.tune(writing(spark, data_dir, **options), candidates).select(
+        "series_id", "candidate", *RECORDED_SETTINGS, "n_fit", "n_valid", "mape", "mape_naive", "chosen"
+    )
 
 
 def run_backtest(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK, **options
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options
 ) -> DataFrame:
     """Run and publish the walk-forward backtest, and return its calibrated predictions."""
     return backtest.run_backtest(writing(spark, data_dir, **options), settings)
@@ -89,7 +113,7 @@ def champion_registry(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def train_and_promote(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK, force: bool = False, **options
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), force: bool = False, **options
 ) -> DataFrame:
     """Train a challenger, promote it where it beats the champion, and return the decisions."""
     ws = writing(spark, data_dir, **options)

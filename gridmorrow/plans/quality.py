@@ -79,5 +79,5 @@ def check_forecast_inputs(spark: SparkSession, data_dir: str, **options) -> Data
         features.load_group(),
         features.temperature_group(features.FORECAST),
     )
-    tomorrow = features.in_view(rows, features.FORECAST).where(F.col("day_local") == ws.target_day)
+    tomorrow = ws.on_target_day(features.in_view(rows, features.FORECAST), "day_local")
     return quality.forecast_input_status(tomorrow, ws.config())

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmorrow.jobs import backtest
-from gridmorrow.operators import breakdowns, scoring
+from gridmorrow.operators import breakdowns, scoring, significance
 from gridmorrow.operators.consumption import LOAD_AND_BENCH
 from gridmorrow.plans import reading, writing
 from gridmorrow.protocol import WEATHER_VIEWS
+from gridmorrow.session import checkpointed
 from gridmorrow.workspace import Workspace
 
 
@@ -19,7 +20,7 @@ def _daily(ws: Workspace) -> DataFrame:
 
 
 def _daily_with_temperatures(ws: Workspace) -> DataFrame:
-    days = ws.days(WEATHER_VIEWS)
+    days = checkpointed(ws.days(WEATHER_VIEWS).drop("ts_local", "source"))
     daily = scoring.daily_errors(scoring.daily_totals(ws.scored_backtest(days)))
     return breakdowns.with_temperatures(daily, days)
 
@@ -50,6 +51,12 @@ def yearly_scorecard(spark: SparkSession, data_dir: str, **options) -> DataFrame
     return scoring.yearly_scorecard(_totals(reading(spark, data_dir, **options)))
 
 
+def benchmark_significance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Whether each series' model beats the benchmark beyond chance, by MAPE and by squared error."""
+    scored = reading(spark, data_dir, **options).scored_backtest()
+    return significance.significance(checkpointed(significance.daily_loss_differences(scored)))
+
+
 def quarterly_bias(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The benchmark's signed error by quarter and by the source of the load."""
     ws = reading(spark, data_dir, **options)

@@ -1,15 +1,20 @@
 """The Spark session, the cluster's shared folder and concurrent job submission."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# The compressed input behind one partition of packed days.
+INPUT_BYTES_PER_PARTITION = 16 << 20
+
 # No result depends on these settings; they are the ones the jobs are tuned for.
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -38,7 +43,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     It is the one named by ``spark.checkpoint.dir``, and Spark's checkpoints are pointed at it.
-    Only a session on a single machine may go without the setting and gets a temporary folder.
+    Only a session on a single machine may go without the setting. It gets a temporary folder,
+    which lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -46,19 +52,35 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="gridmorrow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def full_width(spark: SparkSession) -> int:
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into the shared folder, for a lazy result that reads them several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def full_width(rows: DataFrame, growth: int = 1) -> int:
     """The number of partitions for rows that are small in a shuffle but multiply after it.
 
-    Adaptive execution would merge them by their size in bytes, so their number is fixed: the
-    shuffle partitions if those were configured, and at least one per core.
+    Adaptive execution would merge them by their size in bytes. So their number follows the largest
+    table behind them, times ``growth``. It is at least one per core, and at least the shuffle
+    partitions if those were configured.
     """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    tables = (source for source in sources if source.nodeName() == "LogicalRelation")
+    n_bytes = max((int(table.relation().sizeInBytes()) for table in tables), default=0)
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 0)
+    return max(
+        n_bytes * growth // INPUT_BYTES_PER_PARTITION,
+        spark.sparkContext.defaultParallelism,
+        int(configured) if configured.isdigit() else 0,
+    )
 
 
 def concurrently(

@@ -18,9 +18,12 @@ _CALENDAR = """
 """
 _SIGHTING = "struct<fetched_at: timestamp, feed: string, value: double>"
 _SIGHTINGS = f"series_id bigint, ts_utc timestamp, actual {_SIGHTING}, bench {_SIGHTING}"
+_HELD_OUT = "ts_utc timestamp, day_local date, actual double, level double, naive_d7 double"
+_QUANTILES = "q10 double, q50 double, q90 double"
 _SETTINGS = """
     num_rounds int, learning_rate double, num_leaves int, min_rows_per_leaf int,
-    row_share double, feature_share double, seed int, speedup int
+    row_share double, feature_share double, seed int, max_bins int, speedup int,
+    rounds_used int, rate_used double
 """
 
 # What the ingest keeps of each source.
@@ -155,6 +158,7 @@ BACKTEST_REPORT = TableSpec(
 # Models.
 
 MODEL_CARD = TableSpec("card", f"trained_until date, n_rows bigint, {_SETTINGS}", (), format="json")
+QUANTILE_OFFSETS = TableSpec("offsets", _QUANTILES, (), format="json")
 MODEL_FILES = TableSpec(
     "models/files",
     "series_id bigint, model_version string, trained_until date, folder string",
@@ -178,12 +182,24 @@ CHAMPIONS = TableSpec(
     n_runs bigint, n_promotions bigint
     """,
 )
-HOLDOUT_PREDICTIONS = TableSpec(
-    "models/holdout_predictions",
-    """
-    series_id bigint, ts_utc timestamp, day_local date,
-    actual double, level double, naive_d7 double, pred double
+HOLDOUT_PREDICTIONS = TableSpec("models/holdout_predictions", f"series_id bigint, {_HELD_OUT}, pred double")
+HOLDOUT_QUANTILES = TableSpec("models/holdout_quantiles", f"series_id bigint, {_HELD_OUT}, {_QUANTILES}")
+OUTAGE_PREDICTIONS = TableSpec(
+    "models/outage_predictions", f"series_id bigint, outage string, {_HELD_OUT}, n_missing int, pred double"
+)
+OUTAGE_REPORT = TableSpec(
+    "reports/outages", "series_id bigint, outage string, mape double, mape_naive double", format="json"
+)
+TUNING_LOG = TableSpec(
+    "models/tuning",
+    f"""
+    series_id bigint, run_time timestamp, candidate int, {_SETTINGS},
+    n_fit bigint, n_valid bigint, mape double, mape_naive double, chosen boolean
     """,
+    format="json",
+)
+TUNED_SETTINGS = TableSpec(
+    "models/tuned_settings", "series_id bigint, num_rounds int, learning_rate double, num_leaves int"
 )
 IMPORTANCE_REPORT = TableSpec(
     "reports/feature_importance",
@@ -262,7 +278,7 @@ FORECAST_DOCUMENTS = TableSpec(
 
 STREAM_EXPORTS = TableSpec("streams/consumption/exports", f"{_EXPORT}, {_LOAD}")
 STREAM_REACH = TableSpec("streams/consumption/reach", _EXPORT, key=("series_id",))
-STREAM_CONSUMPTION = TableSpec("streams/consumption/staged", _CONSUMPTION)
+STREAM_CONSUMPTION = TableSpec("streams/consumption/staged", _CONSUMPTION, key=_INSTANT)
 
 STREAM_ISSUES = TableSpec("streams/journal/issues", LANDED_SCHEMAS["forecast_issues"], _TARGET_DAY)
 STREAM_SIGHTINGS = TableSpec("streams/journal/sightings", _SIGHTINGS, key=_INSTANT)

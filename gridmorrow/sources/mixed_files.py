@@ -1,8 +1,13 @@
 """Reading a folder of Parquet files whose columns and types changed over the years."""
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from gridmorrow.sources.schemas import conform, empty_table
 
+# Reading a footer is mostly waiting for the file system.
+FOOTERS_AT_ONCE = 16
+
 
 def read_mixed_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read all Parquet files under ``folder`` as one table of the given DDL schema.
@@ -27,17 +35,26 @@ def read_mixed_parquet(spark: SparkSession, folder: str, schema: str) -> DataFra
 
 
 def _paths_by_layout(spark: SparkSession, folder: str, wanted: StructType) -> list[list[str]]:
-    """Executors read the footers. Only file names come back, which any scan has to list."""
+    """Executors read the footers of the sorted files, and report only where the layout changes."""
     names = set(wanted.names)
 
-    @F.udf("string", useArrow=False)
     def layout(uri: str) -> str:
+        # PyArrow knows S3 by another scheme than Hadoop does.
         fields = pq.read_schema(uri.replace("s3a://", "s3://", 1))
         return str(sorted((field.name, str(field.type)) for field in fields if field.name in names))
 
-    uris = spark.read.schema(wanted).parquet(folder, recursiveFileLookup=True).inputFiles()
-    listed = spark.createDataFrame([(uri,) for uri in uris], "uri string")
+    def runs_of_one_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for batch in batches:
+                layouts = zip(pool.map(layout, batch["uri"].to_pylist()), batch["number"].to_pylist())
+                for types, run in groupby(layouts, itemgetter(0)):
+                    numbers = [number for _, number in run]
+                    yield pa.record_batch({"types": [types], "first": numbers[:1], "last": numbers[-1:]})
+
+    uris = sorted(spark.read.schema(wanted).parquet(folder, recursiveFileLookup=True).inputFiles())
+    listed = spark.createDataFrame(list(enumerate(uris)), "number long, uri string")
+    runs = listed.mapInArrow(runs_of_one_layout, "types string, first long, last long")
     groups: dict[str, list[str]] = {}
-    for uri, types in listed.select("uri", layout("uri")).collect():
-        groups.setdefault(types, []).append(unquote(uri))
+    for types, first, last in runs.collect():
+        groups.setdefault(types, []).extend(map(unquote, uris[first : last + 1]))
     return list(groups.values())

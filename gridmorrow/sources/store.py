@@ -4,12 +4,13 @@ Every write goes to a new folder and counts only once its marker file exists::
 
     <table>/rows/commit=<id>/       the rows written
     <table>/replaced/commit=<id>/   for a patch, the keys whose older rows it hides
-    <table>/commits/<id>            the marker, created last
+    <table>/commits/<id>            the marker, created last; the id says which series were selected
 
 A stopped job therefore leaves the previous state readable, and a DataFrame that was read earlier
 keeps its meaning. Nothing is renamed, overwritten or deleted. A table has one writer at a time.
 """
 
+import re
 import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -25,8 +26,10 @@ from gridmorrow.sources.selection import Selection
 
 SNAPSHOT, APPEND, PATCH = "snapshot", "append", "patch"
 RETIRED = ".retired"
+# What a write was for, unless it was a single series: all of them, or no more than it happens to hold.
+ALL_SERIES, SOME_SERIES = "all", "some"
 
-# Beyond this many patches in use, the table is written out as one snapshot.
+# More writes in a row than this are folded into one, and that many folded ones into a snapshot.
 MAX_PATCHES = 32
 
 FORMAT_OPTIONS = {
@@ -39,6 +42,21 @@ FORMAT_OPTIONS = {
 }
 
 
+def _number(commit: str) -> int:
+    return int(commit.partition("-")[0])
+
+
+def _scope(commit: str) -> str:
+    return found[1] if (found := re.search(r"-for_(.+?)_", commit)) else ALL_SERIES
+
+
+def _folded(commit: str) -> range:
+    """The numbers of the earlier commits whose rows this one has taken over."""
+    if commit.endswith(SNAPSHOT):
+        return range(_number(commit))
+    return range(int(found[1]), _number(commit)) if (found := re.search(r"_from(\d+)-", commit)) else range(0)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table. Rows that agree in ``key`` are replaced together; any time column is last."""
@@ -82,18 +100,18 @@ class Table:
         """Whether any write has completed."""
         return bool(self._live_commits())
 
+    def is_complete(self) -> bool:
+        """Whether the table was ever written for all the selected series, even if they had no rows."""
+        return not self._scopes().isdisjoint({ALL_SERIES, str(self.selection.series_id)})
+
+    def series_written_alone(self) -> list[int]:
+        """The series for which the table was written in runs of their own."""
+        return sorted(int(scope) for scope in self._scopes() - {ALL_SERIES, SOME_SERIES})
+
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
         commits = self._live_commits()
-        if not commits:
-            return empty_table(self.spark, self.schema)
-        rows = self._scan("rows", commits)
-        patches = [commit for commit in commits if commit.endswith(PATCH)]
-        if patches:
-            owners = self._owners(patches)
-            same_key = [rows[name] == owners[name] for name in self.key]
-            rows = join_summary(rows, owners, [*same_key, rows["commit"] < owners["owner"]], "left_anti")
-        return self.selection.apply(rows.select(*self.schema.names))
+        return self.selection.apply(self._read(commits)) if commits else empty_table(self.spark, self.schema)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for writing: one file for a small folder, many tasks for a large one."""
@@ -101,7 +119,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows. Like the other writes, returns what it wrote, read back from the files."""
-        return self._commit(APPEND, rows)
+        written = self._commit(APPEND, rows)
+        self._fold_long_chain()
+        return written
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace everything that is stored for the selected series."""
@@ -114,7 +134,8 @@ class Table:
         if not self.exists():
             return self._commit(SNAPSHOT, rows)
         written = self._commit(PATCH, rows, withdrawn)
-        self._keep_reads_short()
+        self._retire_hidden_patches()
+        self._fold_long_chain()
         return written
 
     def superseded_folders(self) -> list[str]:
@@ -127,14 +148,25 @@ class Table:
             if live and name not in live and name < max(live)
         ]
 
+    def _markers(self) -> set[str]:
+        return set(files.list_names(self.spark, f"{self.path}/commits"))
+
+    def _scopes(self) -> set[str]:
+        return set(map(_scope, self._markers()))
+
     def _live_commits(self) -> list[str]:
-        markers = set(files.list_names(self.spark, f"{self.path}/commits"))
-        snapshot = max((name for name in markers if name.endswith(SNAPSHOT)), default="")
-        return sorted(
-            name
-            for name in markers
-            if name >= snapshot and not name.endswith(RETIRED) and name + RETIRED not in markers
-        )
+        markers = self._markers()
+        folded = list(filter(None, map(_folded, markers)))
+        standing = (name for name in markers if not name.endswith(RETIRED) and name + RETIRED not in markers)
+        return sorted(name for name in standing if not any(_number(name) in numbers for numbers in folded))
+
+    def _read(self, commits: list[str]) -> DataFrame:
+        rows = self._scan("rows", commits)
+        if patches := [commit for commit in commits if commit.endswith(PATCH)]:
+            owners = self._owners(patches)
+            same_key = [rows[name] == owners[name] for name in self.key]
+            rows = join_summary(rows, owners, [*same_key, rows["commit"] < owners["owner"]], "left_anti")
+        return rows.select(*self.schema.names)
 
     def _scan(self, part: str, commits: list[str]) -> DataFrame:
         folder = f"{self.path}/{part}"
@@ -154,12 +186,18 @@ class Table:
         writer = rows.write.format(self.spec.format).options(**FORMAT_OPTIONS[self.spec.format])
         writer.partitionBy(*folders).save(f"{self.path}/{part}/commit={commit}")
 
+    def _new_commit(self, scope: object, kind: str, folded_from: str = "") -> str:
+        number = max(map(_number, self._markers()), default=0) + 1
+        return f"{number:09d}-{uuid.uuid4().hex[:12]}-for_{scope}_{folded_from}-{kind}"
+
     def _commit(self, kind: str, rows: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
-        latest = max((int(name.partition("-")[0]) for name in self._live_commits()), default=0)
-        commit = f"{latest + 1:09d}-{uuid.uuid4().hex[:12]}-{kind}"
-        schema = self.schema
+        selection, schema = self.selection, self.schema
+        scope = ALL_SERIES if selection.series_id is None else selection.series_id
+        commit = self._new_commit(scope if selection.listed is None else SOME_SERIES, kind)
         self._save("rows", commit, conform(rows, schema), self.spec.folders)
         written = self._scan("rows", [commit]).select(*schema.names)
+        if kind == APPEND and self.is_complete() and written.isEmpty():
+            return empty_table(self.spark, schema)
         if kind == PATCH:
             keys = written.select(*self.key)
             if withdrawn is not None:
@@ -173,14 +211,27 @@ class Table:
         replaced = self._scan("replaced", patches)
         return replaced.groupBy(*self.key).agg(F.max("commit").alias("owner"))
 
-    def _keep_reads_short(self) -> None:
-        """Retire the patches that later ones hide completely, and fold up a long chain."""
+    def _retire_hidden_patches(self) -> None:
         patches = [commit for commit in self._live_commits() if commit.endswith(PATCH)]
         if len(patches) < 2:
             return
         in_use = {row.owner for row in self._owners(patches).select("owner").distinct().collect()}
-        for commit in set(patches[:-1]) - in_use:
+        # A folded patch may also hold appended rows, which no key of its own stands for.
+        for commit in set(patches[:-1]) - in_use - set(filter(_folded, patches)):
             files.create_marker(self.spark, f"{self.path}/commits/{commit}{RETIRED}")
-        if len(in_use) > MAX_PATCHES:
-            all_series = Table(self.spark, self.root, self.spec)
-            all_series.replace(all_series.read().repartitionByRange(*reversed(self.key)))
+
+    def _fold_long_chain(self) -> None:
+        """Rewrite the latest small writes as one. The history beneath them is left where it lies."""
+        commits = self._live_commits()
+        n_settled = max((n for n, commit in enumerate(commits, 1) if _folded(commit)), default=0)
+        chain = commits if n_settled > MAX_PATCHES else commits[n_settled:]
+        if len(chain) <= MAX_PATCHES:
+            return
+        patches = [commit for commit in chain if commit.endswith(PATCH)]
+        kind = SNAPSHOT if chain == commits else PATCH if patches else APPEND
+        commit, rows = self._new_commit(SOME_SERIES, kind, f"from{_number(chain[0])}"), self._read(chain)
+        by_time = rows.repartitionByRange(*reversed(self.key)) if self.key else self.clustered(rows)
+        self._save("rows", commit, by_time, self.spec.folders)
+        if kind == PATCH:
+            self._save("replaced", commit, self._owners(patches).drop("owner"), folders=())
+        files.create_marker(self.spark, f"{self.path}/commits/{commit}")

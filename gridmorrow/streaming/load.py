@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridmorrow.functions import clock
 from gridmorrow.operators import breakdowns, consumption
-from gridmorrow.operators.consumption import EXPORT_KEY
+from gridmorrow.operators.consumption import EXPORT_KEY, FEED_KEY, INSTANT_KEY
 from gridmorrow.protocol import REALTIME
 from gridmorrow.sources import catalog
+from gridmorrow.sources.files import scratch_tables
 from gridmorrow.streaming.runner import Pace, fold_into, matching, start
 from gridmorrow.workspace import Workspace
 
@@ -16,8 +17,9 @@ from gridmorrow.workspace import Workspace
 def stream_consumption(ws: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the reconciled half-hourly load current, letting revisions replace earlier values.
 
-    An export may arrive in pieces and only win with its last one, so all rows are kept. A series
-    is staged anew only when a batch holds rows of an export that stands for one of its feeds.
+    An export may arrive in pieces and only win with its last one, so all rows are kept. When a
+    batch holds rows of an export that stands, only two sets of instants are staged anew: those
+    that the export covers, and those that its feed had supplied until then.
     """
     exports, staged = ws.table(catalog.STREAM_EXPORTS), ws.table(catalog.STREAM_CONSUMPTION)
 
@@ -26,13 +28,22 @@ def stream_consumption(ws: Workspace, pace: Pace = Pace()) -> StreamingQuery:
         reach = fold_into(ws.table(catalog.STREAM_REACH), arrived, consumption.export_reach)
         standing = consumption.standing_exports(reach)
         changed = standing.join(arrived, EXPORT_KEY, "left_semi")
-        feeds = matching(exports.read(), standing.join(changed, "series_id", "left_semi"), EXPORT_KEY)
-        staged.upsert(consumption.stage_consumption(feeds, ws.config()), withdrawn=changed)
+        with scratch_tables(ws.spark) as materialize:
+            touched = materialize(_instants_to_restage(changed, exports.read(), staged.read()))
+            feeds = matching(exports.read(), standing.join(changed, "series_id", "left_semi"), EXPORT_KEY)
+            restaged = consumption.stage_consumption(matching(feeds, touched, INSTANT_KEY), ws.config())
+            staged.upsert(restaged, withdrawn=touched)
 
     source = ws.landing.stream("load_feed", pace.files_per_batch)
     return start(ws, "consumption", source, apply, pace)
 
 
+def _instants_to_restage(changed: DataFrame, exports: DataFrame, staged: DataFrame) -> DataFrame:
+    covered = matching(exports, changed, EXPORT_KEY).where(clock.on_grid("ts_utc"))
+    supplied = staged.withColumnRenamed("source", "feed").join(changed, FEED_KEY, "left_semi")
+    return covered.select(*INSTANT_KEY).union(supplied.select(*INSTANT_KEY)).distinct()
+
+
 def stream_benchmark_errors(ws: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the daily errors of the operator's forecast current, on first-seen real-time values."""
     state, scores = ws.table(catalog.STREAM_REALTIME), ws.table(catalog.STREAM_BENCHMARK)

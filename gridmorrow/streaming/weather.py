@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmorrow.jobs.ingest import archive_snapshots
+from gridmorrow.jobs.ingest import archive_parsed
 from gridmorrow.operators import live_weather, payloads, weather
 from gridmorrow.operators.packing import unpack_hours
 from gridmorrow.protocol import OBSERVED
 from gridmorrow.sources import catalog
+from gridmorrow.sources.files import scratch_tables
 from gridmorrow.streaming.runner import Pace, fold_into, matching, start
 from gridmorrow.workspace import Workspace
 
@@ -36,12 +37,13 @@ def stream_live_weather(ws: Workspace, pace: Pace = Pace()) -> StreamingQuery:
     freshest = ws.table(catalog.STREAM_FRESHEST)
 
     def apply(batch: DataFrame) -> None:
-        archive_snapshots(ws, batch)
-        snapshots = ws.snapshots()
-        if freshest.exists():
-            touched = payloads.snapshot_rows(payloads.parse_payloads(batch))
-            snapshots = matching(snapshots, touched, freshest.key)
-        freshest.upsert(live_weather.freshest_forecasts(snapshots))
+        with scratch_tables(ws.spark) as materialize:
+            parsed = materialize(payloads.parse_payloads(batch))
+            archive_parsed(ws, parsed)
+            snapshots = ws.table(catalog.SNAPSHOTS).read()
+            if freshest.exists():
+                snapshots = matching(snapshots, payloads.snapshot_rows(parsed), freshest.key)
+            freshest.upsert(live_weather.freshest_forecasts(snapshots))
 
     source = ws.landing.stream("weather_payloads", pace.files_per_batch)
     return start(ws, "live_weather", source, apply, pace)

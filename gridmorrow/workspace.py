@@ -1,10 +1,11 @@
 """Where a run finds its data: the landed inputs, the store, and everything derived from them."""
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
@@ -19,6 +20,7 @@ from gridmorrow.operators import (
     payloads,
     promotion,
     scoring,
+    serving,
     splits,
     weather,
 )
@@ -28,6 +30,7 @@ from gridmorrow.protocol import FORECAST_D1, OBSERVED, WEATHER_VARIABLES, WEATHE
 from gridmorrow.skew import join_summary
 from gridmorrow.sources import catalog
 from gridmorrow.sources.landing import Landing
+from gridmorrow.sources.periods import Periods
 from gridmorrow.sources.selection import Selection
 from gridmorrow.sources.store import Table, TableSpec
 
@@ -39,25 +42,21 @@ RAW_WEATHER = {
     FORECAST_D1: (catalog.RAW_FORECAST, ("temperature_2m", "filled")),
 }
 
+Shape = Callable[[DataFrame], DataFrame]
 
-def _from_day(rows: DataFrame, day: dt.date | None) -> DataFrame:
-    """Skip the instants before a UTC day, by a filter that reaches the scan."""
-    if day is None:
-        return rows
-    return rows.where(F.col("ts_utc") >= clock.midnight_utc(F.lit(day)))
 
-
-def _from_local_day(rows: DataFrame, day: dt.date | None) -> DataFrame:
-    return rows if day is None else rows.where(F.col("day_local") >= day)
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
 class Workspace:
     """The datasets of the selected series, as of ``run_time``.
 
-    A dataset is read from the store once a job has written it there. Until then it is a lazy
-    plan over the landed tables, so any question can be asked without running the jobs first.
-    ``scans`` is where the tables of the store share their file listings.
+    A series' part of a dataset is read from the store once a job has written it there. Until then
+    it is a lazy plan over the landed tables, so any question can be asked without running the jobs
+    first. With ``same_date_everywhere``, the run is for a date that counts as today in all time
+    zones. ``scans`` is where the tables of the store share their file listings.
     """
 
     spark: SparkSession
@@ -65,6 +64,7 @@ class Workspace:
     run_time: dt.datetime
     store_dir: str | None = None
     selection: Selection = Selection()
+    same_date_everywhere: bool = False
     scans: dict = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self):
@@ -73,13 +73,13 @@ class Workspace:
 
     @property
     def run_date(self) -> dt.date:
-        """The date of the run, in the time zone that ``run_time`` is given in."""
-        return self.run_time.date()
+        """The UTC date of the run."""
+        return self.run_time.astimezone(dt.timezone.utc).date()
 
     @property
-    def target_day(self) -> dt.date:
-        """The local day to forecast."""
-        return self.run_date + dt.timedelta(days=1)
+    def first_target_day(self) -> dt.date:
+        """The earliest day that is tomorrow anywhere."""
+        return self.run_date + dt.timedelta(days=self.same_date_everywhere)
 
     @property
     def landing(self) -> Landing:
@@ -98,8 +98,21 @@ class Workspace:
         return Table(self.spark, self.store_dir, spec, self.selection, self.scans)
 
     def holds(self, spec: TableSpec) -> bool:
-        """Whether a job has written this table."""
-        return self.store_dir is not None and self.table(spec).exists()
+        """Whether a job has written this table for all the selected series."""
+        return self.store_dir is not None and self.table(spec).is_complete()
+
+    def _stored_or(
+        self, spec: TableSpec, derive: Callable[[], DataFrame], shape: Shape = _unchanged
+    ) -> DataFrame:
+        """The stored rows, put into ``shape``, of the series that have been written; the rest derived."""
+        if self.holds(spec):
+            return shape(self.table(spec).read())
+        derived = derive()
+        if self.store_dir is None or not (written := self.table(spec).series_written_alone()):
+            return derived
+        is_stored = F.col("series_id").isin(written)
+        stored = shape(self.table(spec).read().where(is_stored))
+        return stored.unionByName(derived.where(~is_stored), allowMissingColumns=True)
 
     def config(self) -> DataFrame:
         """One row per series: time zone, calendar, start dates and excluded periods."""
@@ -110,6 +123,24 @@ class Workspace:
         """Whether a few rows per configured series are few enough to broadcast."""
         return self.config().count() <= MAX_BROADCAST_SERIES
 
+    def target_days(self) -> DataFrame:
+        """Each series' ``timezone`` and ``target_day``: the day after the run, on its own clock."""
+        targets = serving.target_days(self.config(), [self.run_time]).drop("run_time", "run_local")
+        if self.same_date_everywhere:
+            return targets.withColumn("target_day", F.lit(self.first_target_day))
+        return targets
+
+    def on_target_day(self, rows: DataFrame, day: str = "target_day") -> DataFrame:
+        """The rows whose column ``day`` is their series' target day."""
+        if self.same_date_everywhere:
+            return rows.where(F.col(day) == self.first_target_day)
+        targets = self.target_days().select("series_id", F.col("target_day").alias(day))
+        return rows.where(F.col(day) >= self.first_target_day).join(targets, ["series_id", day], "left_semi")
+
+    def periods(self, bounds: DataFrame, *ranges: tuple[Column, Column]) -> Periods:
+        """The days from the first to the second column of each range, in a materialized table of series."""
+        return Periods.of_series(bounds, list(ranges), self.few_series)
+
     def points(self) -> DataFrame:
         """The weighted places whose weather stands for each series."""
         return self.landing.read("weather_points")
@@ -120,27 +151,29 @@ class Workspace:
 
     def feeds(self) -> DataFrame:
         """The rows of the export that stands for each series and feed."""
-        if self.holds(catalog.RAW_LOAD):
-            return self.table(catalog.RAW_LOAD).read()
-        return consumption.standing_feeds(self.exports())
+        return self._stored_or(catalog.RAW_LOAD, lambda: consumption.standing_feeds(self.exports()))
 
     def configured_feeds(self) -> DataFrame:
         """The feeds of at least the configured series, which are cheaper to find than all."""
-        if self.holds(catalog.RAW_LOAD):
-            return self.feeds()
-        return consumption.configured_feeds(self.exports(), self.config(), self.few_series)
+        return self._stored_or(
+            catalog.RAW_LOAD,
+            lambda: consumption.configured_feeds(self.exports(), self.config(), self.few_series),
+        )
 
     def load_rows(self) -> DataFrame:
         """The best source for ``daily_loads``: the staged load if it is stored, else the feeds."""
-        if self.holds(catalog.CONSUMPTION):
-            return self.consumption().withColumnRenamed("source", "feed")
-        return self.configured_feeds()
+        return self._stored_or(
+            catalog.CONSUMPTION, self.configured_feeds, lambda rows: rows.withColumnRenamed("source", "feed")
+        )
 
-    def consumption(self, measures: tuple[str, ...] = ALL_MEASURES) -> DataFrame:
+    def consumption(self, measures: tuple[str, ...] = ALL_MEASURES, during: Periods = Periods()) -> DataFrame:
         """The reconciled load as one row per series and half-hour, with at least these measures."""
-        if self.holds(catalog.CONSUMPTION):
-            return self.table(catalog.CONSUMPTION).read()
-        return consumption.stage_consumption(self.configured_feeds(), self.config(), measures)
+
+        def stage() -> DataFrame:
+            feeds = during.instants(self.configured_feeds())
+            return consumption.stage_consumption(feeds, self.config(), measures)
+
+        return self._stored_or(catalog.CONSUMPTION, stage, during.instants)
 
     def last_known_load(self) -> DataFrame:
         """The latest half-hour for which each series has a load."""
@@ -152,102 +185,103 @@ class Workspace:
 
     def calendar(self) -> DataFrame:
         """Holidays, bridge days and school holidays per series and day."""
-        if self.holds(catalog.CALENDAR):
-            return self.table(catalog.CALENDAR).read()
-        return self.ingested_calendar()
+        return self._stored_or(catalog.CALENDAR, self.ingested_calendar)
 
     def ingested_calendar(self) -> DataFrame:
         """The calendar that the next build of the warehouse will use."""
-        if self.holds(catalog.RAW_CALENDAR):
-            return self.table(catalog.RAW_CALENDAR).read()
-        return self.calendar_from_rules()
+        return self._stored_or(catalog.RAW_CALENDAR, self.calendar_from_rules)
 
     def calendar_from_rules(self) -> DataFrame:
         """The calendar that the landed rules and school records give."""
         rules, school = self.landing.read("holiday_rules"), self.landing.read("school_holidays")
         return calendars.build_calendar(self.config(), rules, school, self.run_date)
 
-    def forecast_vintages(self, since: dt.date | None = None) -> DataFrame:
+    def forecast_vintages(self, during: Periods = Periods()) -> DataFrame:
         """All landed temperature forecasts, as spans of hours per point."""
         tables = (self.landing.read(name) for name in ("weather_runs", "weather_fallback"))
-        return weather.forecast_vintages(*(_from_day(rows, since) for rows in tables))
+        return weather.forecast_vintages(*map(during.instants, tables))
+
+    def _landed_spans(self, view: str, during: Periods = Periods()) -> DataFrame:
+        if view == OBSERVED:
+            return weather.latest_observations(during.instants(self.landing.read("weather_observed")))
+        return weather.day_ahead_temperature(self.forecast_vintages(during), self.config())
 
-    def weather_spans(self, view: str, since: dt.date | None = None) -> DataFrame:
+    def weather_spans(self, view: str, during: Periods = Periods()) -> DataFrame:
         """One weather view as spans of hours per point."""
         spec, columns = RAW_WEATHER[view]
-        if self.holds(spec):
-            return weather.as_spans(_from_day(self.table(spec).read(), since), *columns)
-        if view == OBSERVED:
-            return weather.latest_observations(_from_day(self.landing.read("weather_observed"), since))
-        return weather.day_ahead_temperature(self.forecast_vintages(since), self.config())
+        return self._stored_or(
+            spec,
+            lambda: self._landed_spans(view, during).drop("fetched_at"),
+            lambda rows: weather.as_spans(during.instants(rows), *columns),
+        )
 
     def point_weather(self, view: str) -> DataFrame:
         """One weather view as a row per point and hour."""
         spec, columns = RAW_WEATHER[view]
-        rows = self.table(spec).read() if self.holds(spec) else unpack_hours(self.weather_spans(view))
+        rows = self._stored_or(spec, lambda: unpack_hours(self._landed_spans(view)))
         return rows.select(*weather.POINT_HOUR_KEY, *columns)
 
-    def national_view(self, view: str, since: dt.date | None = None) -> DataFrame:
-        """One weather view as a row per series and hour."""
-        if self.holds(catalog.NATIONAL_WEATHER):
-            return _from_day(self.national_weather(), since).where(F.col("weather_view") == view)
-        return self.weighted_view(view, since)
+    def _weighted_view(self, view: str, during: Periods = Periods()) -> DataFrame:
+        return weather.national_weather(self.weather_spans(view, during), self.points(), view)
 
-    def weighted_view(self, view: str, since: dt.date | None = None) -> DataFrame:
-        """The ``national_view`` that the point weather gives now, whatever the warehouse holds."""
-        spans = self.weather_spans(view, since).drop("fetched_at")
-        return weather.national_weather(spans, self.points(), view)
+    def national_view(self, view: str, during: Periods = Periods()) -> DataFrame:
+        """One weather view as a row per series and hour."""
+        return self._stored_or(
+            catalog.NATIONAL_WEATHER,
+            partial(self._weighted_view, view, during),
+            lambda rows: during.instants(rows).where(F.col("weather_view") == view),
+        )
 
     def national_weather(self) -> DataFrame:
         """Both weather views per series and hour."""
-        if self.holds(catalog.NATIONAL_WEATHER):
-            return self.table(catalog.NATIONAL_WEATHER).read()
-        return reduce(DataFrame.unionByName, map(self.weighted_view, WEATHER_VIEWS))
+        return self._stored_or(
+            catalog.NATIONAL_WEATHER,
+            lambda: reduce(DataFrame.unionByName, map(self._weighted_view, WEATHER_VIEWS)),
+        )
+
+    def utc_grid(self) -> DataFrame:
+        """Each series' UTC days, from its start to the horizon."""
+        horizon = clock.midnight_utc(F.lit(mart.day_after_horizon(self.run_date)))
+        late_loads = self.load_rows().where((F.col("ts_utc") >= horizon) & clock.on_grid("ts_utc"))
+        return mart.utc_grid(self.config(), late_loads, self.run_date)
 
     def assemble_days(
         self,
         weather_columns: dict[str, dict[str, str]] = mart.ALL_WEATHER,
         measures: tuple[str, ...] = ALL_MEASURES,
         calendar: bool = True,
-        since: dt.date | None = None,
+        during: Periods = Periods(),
     ) -> DataFrame:
         """Join the mart's days together, reading only the sources and dates that are asked for."""
-        # A local day can begin on the UTC day before.
-        first_day = since and since - dt.timedelta(days=1)
-        config, loads = self.config(), self.load_rows()
-        late_loads = _from_day(loads, mart.day_after_horizon(self.run_date))
-        grid = mart.utc_grid(config, late_loads.where(clock.on_grid("ts_utc")), self.run_date)
-        if since is not None:
-            grid = grid.where(F.col("day_utc") >= first_day)
-        daily_loads = consumption.daily_loads(_from_day(loads, first_day), config, measures)
+        grid = during.days(self.utc_grid(), "day_utc", margin=1)
+        daily_loads = consumption.daily_loads(during.instants(self.load_rows()), self.config(), measures)
         grid = mart.with_load(grid, daily_loads, measures)
         for view, names in weather_columns.items():
-            grid = mart.with_weather(grid, self.national_view(view, first_day), names)
+            grid = mart.with_weather(grid, self.national_view(view, during), names)
         days = mart.local_days(mart.with_calendar(grid, self.calendar()) if calendar else grid)
-        return mart.with_all_weather_columns(_from_local_day(days, since))
+        return mart.with_all_weather_columns(during.days(days))
 
     def mart(self) -> DataFrame:
         """The modelling table: one row per series and half-hour."""
-        if self.holds(catalog.MART):
-            return self.table(catalog.MART).read()
-        return mart.half_hours(self.assemble_days())
+        return self._stored_or(catalog.MART, lambda: mart.half_hours(self.assemble_days()))
 
     def days(
         self,
         views: tuple[str, ...] = (),
         measures: tuple[str, ...] = LOAD,
         calendar: bool = False,
-        since: dt.date | None = None,
+        during: Periods = Periods(),
     ) -> DataFrame:
         """The mart as days, with the temperatures of ``views``, the measures, maybe the calendar."""
         temperatures = {view: mart.TEMPERATURES[view] for view in views}
-        if not self.holds(catalog.MART):
-            return self.assemble_days(temperatures, measures, calendar, since)
         columns = [*mart.DAY_KEY, "ts_utc", "slot", *measures]
         columns += [name for names in temperatures.values() for name in names.values()]
         columns += mart.CALENDAR_COLUMNS if calendar else ()
-        rows = _from_local_day(self.mart(), since).select(*columns)
-        return mart.with_all_weather_columns(mart.pack_days(rows))
+        return self._stored_or(
+            catalog.MART,
+            partial(self.assemble_days, temperatures, measures, calendar, during),
+            lambda rows: mart.with_all_weather_columns(mart.pack_days(during.days(rows).select(*columns))),
+        )
 
     def load_features(self, views: tuple[str, ...] = (), measures: tuple[str, ...] = LOAD) -> DataFrame:
         """Every half-hour with the level, the ratio target and the load history features."""
@@ -263,57 +297,75 @@ class Workspace:
             days = days.join(per_series, "series_id")
         return splits.with_trainable(features.all_features(days, views))
 
+    def split_frame(self) -> DataFrame:
+        """The ``model_frame`` through each series' last full day, with every row's ``role``."""
+        rows = splits.with_holdout_role(self.model_frame(features.FEATURE_VIEWS, self.last_full_days()))
+        return rows.where(F.col("day_local") <= F.col("last_full_day"))
+
     def snapshots(self) -> DataFrame:
         """The live weather forecasts per issue time, point and hour."""
-        if self.holds(catalog.SNAPSHOTS):
-            return self.table(catalog.SNAPSHOTS).read().drop("issue_minute")
-        return payloads.snapshot_rows(payloads.parse_payloads(self.landing.read("weather_payloads")))
+        return self._stored_or(
+            catalog.SNAPSHOTS,
+            lambda: payloads.snapshot_rows(payloads.parse_payloads(self.landing.read("weather_payloads"))),
+            lambda rows: rows.drop("issue_minute"),
+        )
 
     def live_weather(self) -> DataFrame:
         """Each series' newest snapshot as weighted half-hourly values."""
         hourly = live_weather.newest_snapshot_means(self.snapshots(), self.points())
         return live_weather.interpolate_half_hours(hourly)
 
-    def backtest(self, since: dt.date | None = None) -> DataFrame:
+    def backtest(self, during: Periods = Periods()) -> DataFrame:
         """Calibrated backtest predictions: a series' stored ones, or else its landed ones."""
-        landed = self.landing.read("backtest_forecasts")
-        if since is not None:
-            first_needed = since - dt.timedelta(days=calibration.LOOKBACK_DAYS)
-            landed = landed.where(F.col("target_day") >= first_needed)
+        looked_back = during.with_lead_in(calibration.LOOKBACK_DAYS)
+        landed = looked_back.days(self.landing.read("backtest_forecasts"), "target_day")
         rows = calibration.calibrate_backtest(landed, self.config())
-        if self.holds(catalog.BACKTEST):
+        if self.store_dir is not None and self.table(catalog.BACKTEST).exists():
             stored = self.table(catalog.BACKTEST).read().select(*rows.columns)
             others = join_summary(landed, stored.select("series_id").distinct(), "series_id", "left_anti")
             rows = stored.unionByName(calibration.calibrate_backtest(others, self.config()))
-        return rows if since is None else rows.where(F.col("target_day") >= since)
+        return during.days(rows, "target_day")
 
     def scored_backtest(self, days: DataFrame | None = None) -> DataFrame:
         """The backtest rows that are fair to score, with the naive forecasts beside them.
 
         A caller that has the mart's ``days`` with the forecast view at hand may pass them in.
         """
-        if self.holds(catalog.SCORED_BACKTEST):
-            return self.table(catalog.SCORED_BACKTEST).read()
-        days = self.days((FORECAST_D1,)) if days is None else days
-        return scoring.fair_rows(self.backtest(), features.derive(days, features.load_group()))
-
-    def journal(self) -> DataFrame:
-        """The first issue of every day, with the values that have been frozen so far."""
-        if not self.holds(catalog.ISSUED_FORECASTS):
-            return journal.first_issues(self.landing.read("forecast_issues"))
-        return journal.with_frozen_values(
-            self.table(catalog.ISSUED_FORECASTS).read(), self.table(catalog.FROZEN_VALUES).read()
+
+        def score() -> DataFrame:
+            own_days = self.days((FORECAST_D1,)) if days is None else days
+            return scoring.fair_rows(self.backtest(), features.derive(own_days, features.load_group()))
+
+        return self._stored_or(catalog.SCORED_BACKTEST, score)
+
+    def journal(self, choose_days: Shape = _unchanged) -> DataFrame:
+        """The first issue of every day, with the values that have been frozen so far.
+
+        ``choose_days`` keeps whole days of the forecasts, before their repeats are sorted out.
+        """
+        return self._stored_or(
+            catalog.ISSUED_FORECASTS,
+            lambda: journal.first_issues(choose_days(self.landing.read("forecast_issues"))),
+            lambda rows: journal.with_frozen_values(choose_days(rows), self._frozen_values()),
         )
 
-    def completed_journal(self) -> DataFrame:
+    def _frozen_values(self) -> DataFrame:
+        return self.table(catalog.FROZEN_VALUES).read()
+
+    def issued_day(self, day: dt.date | None = None) -> DataFrame:
+        """One day of the journal as it was published; by default, each series' latest."""
+        return serving.as_published(self.journal(partial(serving.on_day, day=day)))
+
+    def completed_journal(self, during: Periods = Periods()) -> DataFrame:
         """The journal, with its open values filled from the latest load."""
-        return journal.freeze_actuals(self.journal(), self.consumption(LOAD_AND_BENCH))
+        forecasts = self.journal(partial(during.days, day="target_day"))
+        return journal.freeze_actuals(forecasts, self.consumption(LOAD_AND_BENCH, during))
 
     def live_calibration(self) -> DataFrame:
-        """The bias and half-width for each series' forecast of the target day."""
-        backtest = self.backtest(since=calibration.first_error_day(self.target_day))
-        history = calibration.error_history(self.completed_journal(), backtest)
-        return calibration.live_calibration(history, self.config(), self.target_day)
+        """The bias and half-width for each series' forecast of its target day."""
+        recent = Periods.since(calibration.first_error_day(self.first_target_day))
+        history = calibration.error_history(self.completed_journal(recent), self.backtest(recent))
+        return calibration.live_calibration(history, self.target_days())
 
     def landed_decisions(self) -> DataFrame:
         """The verdicts on the landed training runs, judged on the landed forecasts."""
@@ -322,6 +374,4 @@ class Workspace:
 
     def champions(self) -> DataFrame:
         """The model in use for each series that has one."""
-        if self.holds(catalog.CHAMPIONS):
-            return self.table(catalog.CHAMPIONS).read()
-        return promotion.champions(self.landed_decisions())
+        return self._stored_or(catalog.CHAMPIONS, lambda: promotion.champions(self.landed_decisions()))

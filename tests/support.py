@@ -19,6 +19,8 @@ UTC = dt.timezone.utc
 
 def data_folder(scale: str) -> str:
     """One of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -32,6 +34,11 @@ def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+def half_hours(first: str, count: int) -> list[dt.datetime]:
+    """Consecutive UTC half-hours from ISO text."""
+    return [at(first) + dt.timedelta(minutes=30 * n) for n in range(count)]
+
+
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows as dicts, in which omitted columns are null, or as tuples in the schema's order."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -63,6 +70,12 @@ def values(rows: DataFrame, column: str, *order: str) -> list:
     return [row[column] for row in records(rows, *order)]
 
 
+def rounded(rows: DataFrame, columns: str) -> list[tuple]:
+    """The columns named in a spaced list, sorted by them, with doubles to six decimals."""
+    found = records(rows.select(*(f"`{name}`" for name in columns.split())), *columns.split())
+    return [tuple(round(v, 6) if isinstance(v, float) else v for v in row.values()) for row in found]
+
+
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each landed table."""
     connection = duckdb.connect()

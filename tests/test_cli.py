@@ -1,7 +1,8 @@
 from gridmorrow.cli import main
-from gridmorrow.plans import reading
+from gridmorrow.plans import reading, sql
+from gridmorrow.sources import catalog
 from tests.fleet import FAR_AHEAD, UNTRAINED
-from tests.support import values
+from tests.support import assert_same_rows, duck, values
 
 
 def test_building_series_by_series_signals_failed_checks(spark, fleet, tmp_path, capsys):
@@ -9,8 +10,10 @@ def test_building_series_by_series_signals_failed_checks(spark, fleet, tmp_path,
     assert main([*common, "--series", str(UNTRAINED), "build"]) == 0
     assert main([*common, "--series", str(FAR_AHEAD), "build"]) == 1
     assert "mart.y.gaps" in capsys.readouterr().out
-    built = reading(spark, fleet, store_dir=str(tmp_path)).mart().select("series_id").distinct()
+    ws = reading(spark, fleet, store_dir=str(tmp_path))
+    built = ws.table(catalog.MART).read().select("series_id").distinct()
     assert values(built, "series_id", "series_id") == [UNTRAINED, FAR_AHEAD]
+    assert_same_rows(ws.mart(), duck(fleet).sql(sql.standalone("build_mart")).to_arrow_table())
 
 
 def test_a_named_query_can_be_written_out(spark, fleet, tmp_path):

@@ -1,18 +1,23 @@
+import inspect
 import json
 import math
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gridmorrow.cli import named_queries
 from gridmorrow.functions.errors import mape
 from gridmorrow.models.forecaster import Forecaster
 from gridmorrow.models.settings import Settings
-from gridmorrow.operators.features import FEATURE_VIEWS, FEATURES, TEMPERATURE_FEATURES
+from gridmorrow.operators.features import FEATURE_VIEWS, FEATURES, TEMPERATURE_FEATURES, column_in
 from gridmorrow.plans import models, reading, sql
+from gridmorrow.previews import TEN_ROUNDS
 from gridmorrow.sources import catalog
-from tests.fleet import EARLY_BIRD, UNTRAINED
-from tests.support import assert_same_rows, data_folder, day, duck, records
+from gridmorrow.sources.schemas import LANDED_SCHEMAS
+from tests.fleet import EARLY_BIRD, UNTRAINED, VETERAN
+from tests.support import assert_same_rows, data_folder, day, duck, land, records, rounded
 
 FEW_ROUNDS = Settings(speedup=300)
 
@@ -20,7 +25,50 @@ FEW_ROUNDS = Settings(speedup=300)
 def test_a_speedup_trades_rounds_for_rate():
     usual, quick = Settings().mllib_params(), Settings(speedup=10).mllib_params()
     assert (usual["maxIter"], usual["maxDepth"], quick["maxIter"]) == (900, 6, 90)
-    assert quick["stepSize"] == pytest.approx(10 * usual["stepSize"])
+    assert (2 * usual["stepSize"], 2 * quick["stepSize"]) == pytest.approx((0.04, 1 - 0.96**10))
+    assert usual["maxBins"] >= 48
+
+
+def test_queries_train_in_full_unless_told_otherwise():
+    parameters = (inspect.signature(query).parameters for query in named_queries().values())
+    assert {own["settings"].default for own in parameters if "settings" in own} == {Settings(900, 0.04)}
+
+
+@pytest.mark.parametrize("unusable", [{"learning_rate": 1.5}, {"num_leaves": 2**31}, {"max_bins": 32}])
+def test_unusable_settings_are_refused(unusable):
+    with pytest.raises(ValueError, match=next(iter(unusable))):
+        Settings(**unusable)
+
+
+@pytest.fixture(scope="module")
+def additive(spark):
+    """A ratio made of three independent steps, whose variances are as 16 to 4 to 1."""
+    columns = {column_in(view, name): "1D" for name in FEATURES for view in FEATURE_VIEWS}
+    columns |= {"slot": "id % 2", "is_holiday": "id div 2 % 2", "morning_trend": "nullif(id div 4 % 2, 0)"}
+    rows = spark.range(4000).selectExpr(
+        "id % 5 AS series_id",
+        "timestamp_seconds(id) AS ts_utc",
+        "date'2025-01-01' AS day_local",
+        "100D AS level",
+        *(f"double({value}) AS {name}" for name, value in columns.items()),
+    )
+    steps = "0.4 * slot + 0.2 * is_holiday + 0.1 * int(morning_trend IS NULL)"
+    return rows.withColumn("y_ratio", F.expr(f"double(0.5 + {steps})"))
+
+
+def test_importances_recover_known_shares_at_any_rate_and_missing_is_no_measured_value(additive):
+    stumps = Settings(num_rounds=14, num_leaves=2, row_share=1, feature_share=1)
+    slow, fast = (Forecaster(stumps.like_champion(learning_rate=rate)).fit(additive) for rate in (0.5, 0.9))
+    for model in (slow, fast):
+        shares = {name: 21 * share for name, share in model.importances().items() if share > 1e-9}
+        assert shares == pytest.approx({"slot": 16, "is_holiday": 4, "morning_trend": 1}, abs=0.02)
+    assert fast.predict(additive).where("abs(pred - y_ratio * level) > 0.01").isEmpty()
+
+
+def test_champions_that_differ_only_in_rate_get_different_replicas(additive):
+    replicas = (TEN_ROUNDS.like_champion(num_rounds=180, learning_rate=r, num_leaves=2) for r in (0.04, 0.05))
+    lower, higher = (Forecaster(own).fit(additive).predict(additive).agg(F.max("pred")) for own in replicas)
+    assert lower.first()[0] < higher.first()[0]
 
 
 def test_missing_settings_of_a_champion_fall_back_on_the_defaults():
@@ -47,9 +95,27 @@ def test_fits_are_repeatable_and_survive_saving(spark, fleet, tmp_path):
     assert model.importances()["is_holiday"] == 0
 
 
-def test_the_trees_beat_last_week_on_the_holdout(spark):
-    folder = data_folder("sf0.01")
-    predicted = models.fit_forecaster(spark, folder)
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory) -> str:
+    """The sample data, with one deliberately corrupted load of 99999999 among the training rows."""
+    sample, copy = data_folder("sf0.01"), tmp_path_factory.mktemp("spiked")
+    for name in LANDED_SCHEMAS.keys() - {"load_feed"}:
+        land(copy, name, pq.read_table(f"{sample}/{name}.parquet"))
+    spiked = duck(sample).sql(
+        f"""WITH spike AS (
+                SELECT series_id, ts_utc AS date_heure, '99999999' AS load
+                FROM ({sql.standalone("training_rows")})
+                WHERE ts_utc = '2025-11-03 12:00' ORDER BY series_id LIMIT 1)
+            SELECT load_feed.* REPLACE (coalesce(load, consommation) AS consommation)
+            FROM load_feed LEFT JOIN spike USING (series_id, date_heure)"""
+    ).to_arrow_table()
+    assert "99999999" in spiked["consommation"].to_pylist()
+    land(copy, "load_feed", spiked)
+    return str(copy)
+
+
+def test_the_trees_beat_last_week_on_the_holdout_despite_an_absurd_load(spark, folder):
+    predicted = models.fit_forecaster(spark, folder, TEN_ROUNDS)
     expected = duck(folder).sql(
         f"""SELECT series_id, ts_utc, y AS actual FROM ({sql.standalone("holdout_split")})
             QUALIFY role = 'holdout' AND bool_or(role = 'train') OVER (PARTITION BY series_id)"""
@@ -61,21 +127,21 @@ def test_the_trees_beat_last_week_on_the_holdout(spark):
 
 
 def test_load_history_and_temperature_carry_the_model(spark):
-    rows = records(models.feature_importance(spark, data_folder("sf0.01")), "importance_rank")
+    rows = records(models.feature_importance(spark, data_folder("sf0.01"), TEN_ROUNDS), "importance_rank")
     ranked, shares = [row["feature"] for row in rows], [row["share"] for row in rows]
     assert sorted(ranked) == sorted(FEATURES)
     assert shares == sorted(shares, reverse=True) and math.isclose(sum(shares), 1)
     assert "lag_d7_r" in ranked[:5] and set(ranked[:10]) & set(TEMPERATURE_FEATURES)
 
 
-def test_the_backtest_trains_on_the_past_only_and_beats_last_week(spark, tmp_path, monkeypatch):
-    folder, fit, fitted = data_folder("sf0.01"), Forecaster.fit, []
+def test_the_backtest_trains_on_the_past_only_and_beats_last_week(spark, folder, tmp_path, monkeypatch):
+    fit, fitted = Forecaster.fit_examples, []
 
     def recording_fit(*args):
         fitted.append(model := fit(*args))
         return model
 
-    monkeypatch.setattr(Forecaster, "fit", recording_fit)
+    monkeypatch.setattr(Forecaster, "fit_examples", recording_fit)
     predicted = models.run_backtest(spark, folder, FEW_ROUNDS, store_dir=str(tmp_path))
     database = duck(folder)
     for name in ("walk_forward_folds", "training_rows", "load_grid", "load_features"):
@@ -121,3 +187,35 @@ def test_a_challenger_must_beat_the_replica_unless_forced(spark, fleet, tmp_path
     assert (tied["promoted"], tied["model_version"], still_champion) == (False, None, champion)
     forced, new_champion = train(3, force=True)
     assert forced["promoted"] and new_champion == forced["model_version"] != champion
+
+
+def test_outages_cost_accuracy_but_never_a_forecast(spark, folder, tmp_path):
+    rows = models.forecast_through_outages(spark, folder, TEN_ROUNDS, store_dir=str(tmp_path))
+    assert rows.where("(pred IS NULL) != (level IS NULL) OR isnan(pred)").isEmpty()
+    by_outage = rows.dropna().groupBy("outage").agg(F.min("n_missing"), mape("pred"), mape("naive_d7"))
+    found = {outage: figures for outage, *figures in by_outage.collect()}
+    assert [found[name][0] for name in ("none", "morning_load", "recent_load", "weather")] == [0, 2, 4, 9]
+    assert found["none"][1] < min(found["weather"][1], found["none"][2])
+    assert reading(spark, folder, store_dir=str(tmp_path)).table(catalog.OUTAGE_REPORT).read().count() > 4
+
+
+def test_quantiles_are_ordered_cover_most_loads_and_follow_the_half_hour(spark, folder):
+    rows = models.quantile_forecasts(spark, folder, TEN_ROUNDS)
+    assert rows.where("(q50 IS NULL) != (level IS NULL) OR NOT q50 BETWEEN q10 AND q90").isEmpty()
+    scored = rows.dropna().where("actual != 0").toPandas()
+    assert 0.7 < scored.actual.between(scored.q10, scored.q90).mean() < 0.9
+    for name, q in {"q10": 0.1, "q50": 0.5, "q90": 0.9}.items():
+        errors = [(scored.actual - scored[forecast]) / scored.actual.abs() for forecast in (name, "naive_d7")]
+        own, naive = ((error * (q - (error < 0))).mean() for error in errors)
+        assert own < naive
+    widths = ((scored.q90 - scored.q10) / scored.q50).groupby([scored.series_id, scored.day_local])
+    assert (widths.std() > 1e-4).mean() > 0.9
+
+
+def test_tuning_chooses_the_settings_of_the_next_challenger(spark, fleet, tmp_path):
+    where = {"series_id": VETERAN, "store_dir": str(tmp_path)}
+    candidates = [replace(FEW_ROUNDS, num_leaves=n_leaves) for n_leaves in (2, 16, 16)]
+    scores = models.tune_forecaster(spark, fleet, candidates, **where)
+    assert rounded(scores, "candidate n_valid chosen") == [(n, 28 * 48, n == 2) for n in (1, 2, 3)]
+    models.train_and_promote(spark, fleet, FEW_ROUNDS, force=True, **where)
+    assert reading(spark, fleet, **where).champions().first().num_leaves == 16

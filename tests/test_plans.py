@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gridmorrow import workspace
+from gridmorrow import session, workspace
 from gridmorrow.cli import named_queries
 from gridmorrow.plans import sql
 from tests.support import assert_same_rows, duck
@@ -54,3 +54,21 @@ def test_tomorrows_features_scan_only_recent_history(plan):
     text = plan("check_forecast_inputs")
     assert "GreaterThanOrEqual(date_heure,2026-01-0" in text
     assert "GreaterThanOrEqual(ts_utc,2026-01-0" in text
+
+
+@pytest.mark.parametrize("name", ["ks_drift", "leakage_audit"])
+def test_monitoring_scans_only_the_weeks_of_weather_that_it_needs(plan, name):
+    (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*fetched_at.*temperature_2m", plan(name))
+    assert "GreaterThanOrEqual(ts_utc" in pushed and "LessThan(ts_utc" in pushed
+
+
+@pytest.mark.parametrize("name", ["worst_days", "cold_snap_errors", "profile_backtest"])
+def test_a_frame_that_is_used_twice_is_built_beforehand(plan, name):
+    assert "consommation" not in plan(name)
+
+
+def test_day_shuffles_widen_with_their_input(spark, fleet, monkeypatch):
+    loads = spark.read.parquet(f"{fleet}/load_feed.parquet").groupBy("series_id").count()
+    usual = session.full_width(loads)
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 100)
+    assert session.full_width(loads) > 10 * usual

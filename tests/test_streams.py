@@ -10,7 +10,7 @@ from gridmorrow.sources import catalog
 from gridmorrow.sources.store import Table
 from gridmorrow.streaming import journal, load, weather
 from gridmorrow.streaming.runner import Pace
-from tests.support import assert_same_rows, duck, land
+from tests.support import assert_same_rows, at, day, duck, half_hours, land, values
 
 STREAMS = {
     "stream_stage_consumption": (load.stream_consumption, catalog.STREAM_CONSUMPTION, ["load_feed"]),
@@ -55,3 +55,20 @@ def test_a_shuffled_and_interrupted_stream_ends_as_its_sql(spark, fleet, tmp_pat
         drain(1)
     drain(2)
     assert_same_rows(ws.table(result).read(), duck(fleet).sql(sql.standalone(name)).to_arrow_table())
+
+
+def test_a_real_time_poll_rewrites_only_the_instants_that_it_or_its_predecessor_covers(spark, tmp_path):
+    land(tmp_path, "series_config", [(1, None, "UTC", "A", day("2025-01-01"), day("2025-01-01"))])
+    ws, instants = writing(spark, str(tmp_path), store_dir=f"{tmp_path}/store"), half_hours("2025-01-01", 99)
+
+    def poll(feed: str, fetched: str, covered: slice, value: str) -> set[str]:
+        land(tmp_path, "load_feed", [(1, feed, at(fetched), instant, value) for instant in instants[covered]])
+        load.stream_consumption(ws).awaitTermination()
+        return set(ws.table(catalog.STREAM_CONSUMPTION).read().inputFiles())
+
+    land(tmp_path, "load_feed", [(1, "consolidated", at("2025-02-01"), t, "1") for t in instants[:96]])
+    before = poll("realtime", "2025-02-01", slice(96, 98), "2")
+    after = poll("realtime", "2025-02-02", slice(97, 99), "3")
+    written = [name for name in after - before if "/rows/" in name]
+    assert values(spark.read.parquet(*written), "ts_utc", "ts_utc") == instants[97:]
+    assert values(ws.table(catalog.STREAM_CONSUMPTION).read(), "y", "ts_utc") == [1] * 96 + [3, 3]

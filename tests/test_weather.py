@@ -128,6 +128,13 @@ BODIES = [
     (item(time=["2025-01-01"]), "bad_time"),
     (item(temperature_2m=[1, 2]), "ragged"),
     (item(cloud_cover=[]), "ragged"),
+    (item() + ',"x":1', "unreadable"),
+    (f'[{item()}],"error":true', "unreadable"),
+    (item() + ',"closed":true} garbage', "unreadable"),
+    (item() + "] garbage", "unreadable"),
+    (item(time=[True]), "unreadable"),
+    (item(time=[5]), "unreadable"),
+    (item(time=[{"a": 1}]), "unreadable"),
 ]
 
 

@@ -72,7 +72,7 @@ def _host_bytes() -> Column:
 def _cast_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def ballot(page: Page) -> tuple[int | None, int | None]:
         if best := page.best_container():
-            return best.path, xxhash.xxh3_64_intdigest(page.text_at(best.path).encode()) >> 1
+            return best.path, xxhash.xxh3_64_intdigest(page.text_of(best).encode()) >> 1
         return None, None
 
     for batch in (batch[run] for batch in batches for run in runs(batch["html"])):
@@ -87,7 +87,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         page = Page(source)
         elected = page.first_container(winning_paths or [])
         if chosen := elected or page.best_container():
-            return page.text_at(chosen.path), chosen.describe(), elected is not None
+            return page.text_of(chosen), chosen.describe(), elected is not None
         return "", None, False
 
     for batch in (batch[run] for batch in batches for run in runs(batch["html"])):

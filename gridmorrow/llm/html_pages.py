@@ -66,7 +66,7 @@ _MODIFIER_WORDS = frozenset("category has is no tag with without".split())
 _MAX_LINK_SHARE = 0.8
 # A container's score is multiplied if it is named like an article, and again if it holds the headline.
 _MARKED_ARTICLE_BONUS = 3.0
-_HEADLINE_BONUS = 3.0
+_HEADLINE_BONUS = 4.0
 _SHARE_PASSED_UP = 0.5
 
 
@@ -129,15 +129,19 @@ class Page:
         return _whole_article(best) if best.score > 0 else None
 
     def first_container(self, paths: list[int]) -> Element | None:
-        """A container at the first of these paths that the page has."""
-        by_path = {element.path: element for element in self._containers()}
+        """The best container at the first of these paths that the page has."""
+        by_path = {element.path: element for element in sorted(self._containers()[::-1], key=Element.merit)}
         return next((by_path[path] for path in paths if path in by_path), None)
 
-    def text_at(self, path: int) -> str:
-        """The blocks of all containers at this path, without furniture, one per line."""
-        inside = set()
+    def text_of(self, container: Element) -> str:
+        """The container's blocks without furniture, one per line.
+
+        Others at the same path continue it, provided that a class makes them alike. Nameless
+        siblings, such as the cells of a layout table, and other articles are something else.
+        """
+        has_parts, inside = container.step != container.tag and container.tag != "article", {container}
         for element in self._shown():
-            if element.path == path or element.parent in inside:
+            if element.parent in inside or (has_parts and element.path == container.path):
                 inside.add(element)
         blocks: dict[int, list[str]] = {}
         for piece in self._texts:

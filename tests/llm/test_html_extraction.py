@@ -14,7 +14,7 @@ LINKS = "".join(f'<li><a href="/{n}">link number {n}</a>' for n in range(30))
 
 def alone(source: str) -> str:
     page = Page(source)
-    return page.text_at(best.path) if (best := page.best_container()) else ""
+    return page.text_of(best) if (best := page.best_container()) else ""
 
 
 @pytest.mark.parametrize(
@@ -33,11 +33,13 @@ def alone(source: str) -> str:
         (f"<nav>{LINKS}</nav><div class=cookie-notice>{LONG}</div><footer>x</footer>", ""),
         (f"<main><div><h1>A</h1><p>{LONG}</div><div><p>{LONG} too</div></main>", f"A\n{LONG}"),
         (f"<article><p>a<article>{LONG}</article><div class=mainmenu>x</div></article>", "a"),
+        (f"<table><tr><td>about us<td><p>{LONG}<td>small print</table>", LONG),
+        (f"<div class=part>{LONG}</div><div class=other>x</div><div class=part>end</div>", f"{LONG}\nend"),
         ("just text", "just text"),
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
-    ids=range(16),
+    ids=range(18),
 )
 def test_a_page_on_its_own(source, text):
     assert alone(source) == text

@@ -18,6 +18,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NUMBERED = re.compile(r"\d+")
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # Elements whose content is not markup, and is not shown as text.
 _RAW_TEXT_END = {
@@ -146,7 +148,8 @@ class Page:
         blocks: dict[int, list[str]] = {}
         for piece in self._texts:
             if piece.element in inside:
-                blocks.setdefault(piece.block, []).append(html.unescape(piece.text))
+                decoded = html.unescape(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", piece.text))
+                blocks.setdefault(piece.block, []).append(decoded)
         return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks.values())))
 
     def _shown(self) -> Iterator[Element]:

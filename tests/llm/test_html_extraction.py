@@ -35,11 +35,12 @@ def alone(source: str) -> str:
         (f"<article><p>a<article>{LONG}</article><div class=mainmenu>x</div></article>", "a"),
         (f"<table><tr><td>about us<td><p>{LONG}<td>small print</table>", LONG),
         (f"<div class=part>{LONG}</div><div class=other>x</div><div class=part>end</div>", f"{LONG}\nend"),
+        (f"a&#{'9' * 5000};", "a\N{REPLACEMENT CHARACTER}"),
         ("just text", "just text"),
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
-    ids=range(18),
+    ids=range(19),
 )
 def test_a_page_on_its_own(source, text):
     assert alone(source) == text

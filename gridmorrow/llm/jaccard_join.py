@@ -23,6 +23,7 @@ from gridmorrow.llm.components import connected_components
 from gridmorrow.llm.frames import ROW_KEY_TYPE, keyed_rows, keyed_texts, lookup_table, materialize
 from gridmorrow.llm.minhash import Banding, ngram_sets
 from gridmorrow.llm.words import list_array, small_batches
+from gridmorrow.sources.files import scratch_tables
 
 
 @dataclass(frozen=True)
@@ -135,9 +136,11 @@ class JaccardJoin:
     def _candidates(self) -> DataFrame:
         """The nodes that share a bucket, with their ``pivots`` by band. Negative ones match nothing."""
         nodes = self._nodes.select("node", "copies")
-        banded = materialize(
-            self._sketches.join(lookup_table(nodes), F.col("row") == F.col("node")).drop("row", "digest")
-        )
+        banded = self._sketches.join(lookup_table(nodes), F.col("row") == F.col("node"))
+        with scratch_tables(banded.sparkSession) as scratch:
+            return materialize(self._with_pivots(scratch(banded.drop("row", "digest"))))
+
+    def _with_pivots(self, banded: DataFrame) -> DataFrame:
         entries = banded.select("node", F.posexplode("bands").alias("band", "bucket"))
         shared = (
             entries.groupBy("bucket")
@@ -157,7 +160,7 @@ class JaccardJoin:
         return banded.drop("bands").join(by_band.select("node", pivots.alias("pivots")), "node")
 
     def _tiles(self) -> GroupedData:
-        settings, candidates = self._settings, materialize(self._candidates())
+        settings, candidates = self._settings, self._candidates()
         own_pivots = F.explode(F.array_distinct(F.filter("pivots", lambda pivot: pivot >= 0)))
         load = F.greatest(F.count("*") / settings.block_nodes, F.sum("n_ngrams") / settings.block_ngrams)
         large_groups = (

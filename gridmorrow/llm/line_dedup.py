@@ -13,15 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmorrow.llm.bloom import suspected_repeats
-from gridmorrow.llm.frames import (
-    ROW_KEY_TYPE,
-    keyed_rows,
-    keyed_texts,
-    lookup_table,
-    materialize,
-    text_or_empty,
-)
+from gridmorrow.llm.frames import ROW_KEY_TYPE, keyed_rows, keyed_texts, lookup_table, text_or_empty
 from gridmorrow.llm.words import ranks_within, small_batches
+from gridmorrow.sources.files import scratch_tables
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _KEEPERS = {"smallest_id": F.min, "largest_id": F.max}
@@ -50,9 +44,10 @@ def drop_repeated_lines(
     """
     if keep not in _KEEPERS or min_documents < 2:
         raise ValueError(f"keep must be one of {sorted(_KEEPERS)}, and min_documents at least 2")
-    lines = materialize(_line_digests(keyed_texts(docs, id_col, text_col), min_chars))
-    suspects = materialize(suspected_repeats(lines, "digest", lines.count()))
-    dropped = lookup_table(_dropped_positions(suspects, min_documents, keep), 8 * F.size("dropped"))
+    with scratch_tables(docs.sparkSession) as materialize:
+        lines = materialize(_line_digests(keyed_texts(docs, id_col, text_col), min_chars))
+        suspects = materialize(suspected_repeats(lines, "digest", lines.count()))
+        dropped = lookup_table(_dropped_positions(suspects, min_documents, keep), 8 * F.size("dropped"))
 
     text = F.col("row")[text_col]
     kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("lines") - 1), "dropped")

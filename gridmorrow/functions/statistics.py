@@ -17,7 +17,7 @@ def array_mean(values: ColumnOrName) -> Column:
     return F.coalesce(plain_mean(values), plain_mean(F.array_compact(values)))
 
 
-def quantile_of_sorted(values: ColumnOrName, q: float) -> Column:
+def quantile_of_sorted(values: ColumnOrName, q: float | Column) -> Column:
     """The linearly interpolated ``q``-quantile of an ascending array; null if it is empty."""
     position = (F.array_size(values) - 1) * q
     below = F.get(values, F.floor(position).cast("int"))

@@ -24,6 +24,8 @@ COVERAGE = 0.8
 # The approximate half-width merges summaries of this many days, in windows with this many errors.
 SUMMARY_DAYS = 14
 MIN_SUMMARIZED_ERRORS = 2000
+# A predicted quantile stays this far inside the past errors, so that no single absurd one sets it.
+OUTERMOST = 0.01
 
 
 def _reach(window_days: int) -> int:
@@ -157,10 +159,21 @@ def approx_conformal_half_widths(predictions: DataFrame, rank_error: float = 0.0
 
 
 def with_past_quantiles(rows: DataFrame, error: str, quantiles: dict[str, float], min_days: int) -> DataFrame:
-    """Add the named quantiles of a column over the eight weeks known at each ``target_day``'s cutoff."""
+    """Add the named quantiles that a column's eight weeks known at the cutoff predict for each day.
+
+    A day's errors move together, so n days are worth about n values. Quantiles of so few enclose
+    the next value too rarely, by a factor of (n - 1) / (n + 1), and are moved outwards to make up.
+    """
+    n_days = F.col("n_days")
+
+    def predicted(q: float) -> Column:
+        widened = 0.5 + (q - 0.5) * (n_days + 1) / F.greatest(n_days - 1, F.lit(1))
+        inside = F.least(F.greatest(widened, F.lit(OUTERMOST)), F.lit(1 - OUTERMOST))
+        return quantile_of_sorted("pool", inside)
+
     pooled = _pool_errors(_pack_days(rows), F.col("rows")[error], INTERVAL_DAYS)
-    days = pooled.withColumn("pool", F.when(F.col("n_days") >= min_days, F.sort_array("pool"))).withColumns(
-        {name: quantile_of_sorted("pool", q) for name, q in quantiles.items()}
+    days = pooled.withColumn("pool", F.when(n_days >= min_days, F.sort_array("pool"))).withColumns(
+        {name: predicted(q) for name, q in quantiles.items()}
     )
     return _unpack_days(days.drop("errors", "pool", "n_days", "n_errors"))
 

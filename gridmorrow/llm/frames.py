@@ -14,10 +14,23 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROW_BYTES = 96
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python two megabytes at a time, unless the session has chosen a size of its own.
+
+    A batch is held several times over, all outside the heap, where Spark does not account for it.
+    At Spark's default size that comes to hundreds of megabytes per executor.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
+    use_small_batches(spark)
     path = f"{shared_folder(spark)}/corpus/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -47,6 +60,7 @@ class _WithCode:
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of bounded size to every Python worker once."""
+    use_small_batches(spark)
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
@@ -64,6 +78,7 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``key`` and a non-null ``text``; no other column of the caller's can clash with ours."""
+    use_small_batches(docs.sparkSession)
     return docs.select(row_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text"))
 
 

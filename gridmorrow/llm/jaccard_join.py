@@ -243,12 +243,14 @@ def _intersection_sizes(
     common = np.zeros(len(left), np.int64)
     if not len(left):
         return common
-    codes = pd.factorize(ngrams)[0]
+    codes = pd.factorize(ngrams, size_hint=sizes.max())[0]
     recurs = np.bincount(codes) > 1
-    places = np.flatnonzero(recurs[codes])
-    owners, bits = np.repeat(np.arange(len(sizes)), sizes)[places], recurs.cumsum()[codes[places]]
-    bitmaps = np.zeros((len(sizes), recurs.sum() // 64 + 1), np.uint64)
-    np.bitwise_or.at(bitmaps, (owners, bits // 64), np.uint64(1) << (bits % 64).astype(np.uint64))
+    bit_of_code = recurs.cumsum()
+    bitmaps = np.empty((len(sizes), bit_of_code[-1] // 64 + 1), np.uint64)
+    for bitmap, own in zip(bitmaps, np.split(codes, sizes.cumsum()[:-1])):
+        bits = np.zeros(64 * len(bitmap), bool)
+        bits[bit_of_code[own[recurs[own]]]] = True
+        bitmap[:] = np.packbits(bits).view(np.uint64)
     pairs_at_once = (1 << 17) // bitmaps.shape[1] + 1
     for start in range(0, len(left), pairs_at_once):
         part = slice(start, start + pairs_at_once)
@@ -258,13 +260,14 @@ def _intersection_sizes(
 
 def _summarise(tile: pa.Table, threshold: float) -> pa.Table:
     """Per linked node ``a``: the rows it links to, and the smallest node ``b`` it reaches in the tile."""
-    tile = tile.sort_by("node")
     left, right, _ = _verify(tile, threshold)
     ends, partners = np.append(left, right), np.append(right, left)
     links = np.bincount(ends, tile["copies"].to_numpy()[partners], tile.num_rows).astype(np.int64)
-    reached = np.arange(tile.num_rows)
+    nodes, is_linked = tile["node"].to_numpy(), links > 0
+    row_of_rank = nodes.argsort()
+    reached = row_of_rank.argsort()
     while (reached[left] != reached[right]).any():
         np.minimum.at(reached, ends, reached[partners])
-        reached = reached[reached]
-    nodes, is_linked = tile["node"].to_numpy(), links > 0
-    return pa.table({"a": nodes[is_linked], "b": nodes[reached[is_linked]], "links": links[is_linked]})
+        reached = reached[row_of_rank[reached]]
+    smallest = nodes[row_of_rank[reached]]
+    return pa.table({"a": nodes[is_linked], "b": smallest[is_linked], "links": links[is_linked]})

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmorrow.llm.frames import broadcast_model
+from gridmorrow.llm.frames import broadcast_model, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -76,6 +76,7 @@ def fit_language_model(
     Repeated texts count each time in the statistics, and once in the clustering. Without any
     usable row the model knows no language.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     labelled = labelled.dropna()
     idf = _inverse_document_frequencies(labelled, settings)

@@ -64,8 +64,12 @@ def _unpack_days(days: DataFrame) -> DataFrame:
 
 def _pool_errors(days: DataFrame, errors: Column, window_days: int) -> DataFrame:
     """Add the window's defined errors as ``pool``, ``n_errors``, and its ``n_days`` with rows."""
+    return _with_pool(days.withColumn("errors", F.array_compact(errors)), window_days)
+
+
+def _with_pool(days: DataFrame, window_days: int) -> DataFrame:
     window = _known_days(window_days)
-    return days.withColumn("errors", F.array_compact(errors)).withColumns(
+    return days.withColumns(
         {
             "pool": F.flatten(F.collect_list("errors").over(window)),
             "n_days": F.count("*").over(window),
@@ -134,8 +138,6 @@ def approx_conformal_half_widths(predictions: DataFrame, rank_error: float = 0.0
     strides_of_error = (len(lags) + 1) / 2
     stride = max(int(rank_error * MIN_SUMMARIZED_ERRORS / strides_of_error), 1)
     days = _pack_days(predictions.select("series_id", "target_day", "actual", "model"))
-    pooled = _pool_errors(_with_daily_bias(days, "model", MIN_DAYS), _calibrated_errors(), INTERVAL_DAYS)
-
     fortnight = F.sort_array(F.flatten(F.collect_list("errors").over(BLOCKS.window(1 - SUMMARY_DAYS, 0))))
     size, first = F.array_size("fortnight"), F.lit((stride + 1) // 2)
     places = F.when(size >= first, F.sequence(first, size, F.lit(stride))).otherwise(F.array())
@@ -148,11 +150,13 @@ def approx_conformal_half_widths(predictions: DataFrame, rank_error: float = 0.0
     estimate = F.element_at(merged, F.round(COVERAGE * n_errors / stride).cast("int"))
     exact = F.try_element_at(F.sort_array("pool"), F.floor(COVERAGE * n_errors).cast("int") + 1)
     half_width = F.when(F.col("n_days") >= MIN_DAYS, F.when(is_summarized, estimate).otherwise(exact))
-    estimated = (
-        pooled.withColumn("fortnight", fortnight)
+    summarized = (
+        _with_daily_bias(days, "model", MIN_DAYS)
+        .withColumn("errors", F.array_compact(_calibrated_errors()))
+        .withColumn("fortnight", fortnight)
         .withColumn("summary", F.struct(size.alias("size"), kept.alias("kept")))
-        .withColumn("parts", F.array(*parts))
     )
+    estimated = _with_pool(summarized, INTERVAL_DAYS).withColumn("parts", F.array(*parts))
     return BLOCKS.gather(estimated).select(
         "series_id", "target_day", "n_days", "n_errors", half_width.alias("half_width")
     )

@@ -122,7 +122,9 @@ def day_numbers(first: ColumnOrName, last: ColumnOrName) -> Column:
 def parse_utc_clock(text: ColumnOrName) -> Column:
     """Read a date and time without an offset as UTC. Unreadable text gives null."""
     shown = as_column(text).try_cast("timestamp_ntz")
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch_wall_clock(), shown))
+    # ``timestamp_diff`` would pass through the session's zone, and move a time that its clocks skip.
+    seconds = F.hour(shown) * HOUR_SECONDS + F.minute(shown) * 60 + F.second(shown)
+    return shift(midnight_utc(shown.cast("date")), seconds)
 
 
 def parse_instant(text: ColumnOrName) -> Column:

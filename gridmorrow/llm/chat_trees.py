@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridmorrow.llm.chat_template import CONTROL_STRINGS, encode_turn, parse_turns, unescape
-from gridmorrow.llm.frames import broadcast_model, lookup_table, materialize, text_or_empty
+from gridmorrow.llm.frames import broadcast_model, decodable, lookup_table, materialize
 from gridmorrow.llm.prefix_sums import with_sums_before
 
 # Intervals are half-open ranges of a tree's tokens. A token attends to those of its node's
@@ -55,13 +55,13 @@ def build_chat_trees(
 
     Null roles and texts are empty. Every row is a turn, also a repeated one; rows are ordered by
     ``turn``, nulls last, then by role and text. Rows without ``conv_id`` are one conversation.
-    Other columns are ignored, and no rows give no trees.
+    Bytes that are no UTF-8 become U+FFFD. Other columns are ignored, and no rows give no trees.
     """
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
         "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
+        decodable("role").alias("role"),
+        decodable("text").alias("text"),
     )
     shared_encoding = broadcast_model(turns.sparkSession, encoding)
 

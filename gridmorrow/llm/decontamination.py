@@ -21,11 +21,11 @@ from gridmorrow.llm.block_max_wand import InvertedIndex
 from gridmorrow.llm.frames import (
     ROW_KEY_TYPE,
     broadcast_model,
+    decodable,
     keyed_rows,
     keyed_texts,
     lookup_table,
     materialize,
-    text_or_empty,
 )
 from gridmorrow.llm.words import (
     Words,
@@ -76,6 +76,7 @@ def find_leaks(
     ``benchmark`` has an ``item_id``, a question and optionally an answer. Null texts are empty, and
     an empty question or answer has a null overlap. An item shorter than one term can match nothing.
     Repeated items count once. Documents and items may be of any length, and either table empty.
+    Bytes that are no UTF-8 count as punctuation.
     """
     if not settings.term_words <= settings.excerpt_words <= settings.passage_words // 2:
         raise ValueError("an excerpt must hold a term and fit into half a passage")
@@ -139,8 +140,8 @@ def _items(benchmark: DataFrame, question_col: str, answer_col: str | None, term
                 }
             )
 
-    question = text_or_empty(question_col)
-    text = F.concat_ws(" ", question, answer_col) if answer_col else question
+    question = decodable(question_col)
+    text = F.concat_ws(" ", question, decodable(answer_col)) if answer_col else question
     return (
         benchmark.select(F.col("item_id").cast("long"), question.alias("question"), text.alias("text"))
         .distinct()
@@ -263,4 +264,4 @@ def _search(texts: DataFrame, shard: Broadcast) -> DataFrame:
                 found = {name: pa.array(values, types[name]) for name, values in zip(types, columns)}
                 yield pa.record_batch({"key": batch["key"].take(list(rows))} | found)
 
-    return texts.mapInArrow(search_batches, LEAK_SCHEMA)
+    return texts.withColumn("text", decodable("text")).mapInArrow(search_batches, LEAK_SCHEMA)

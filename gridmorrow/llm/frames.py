@@ -69,6 +69,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """The text for code that decodes it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """What leads a decision back to its row, even if ids are null or used for several texts."""
     return F.struct(

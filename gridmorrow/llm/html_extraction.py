@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmorrow.llm.frames import lookup_table, materialize, text_or_empty
+from gridmorrow.llm.frames import decodable, lookup_table, materialize
 from gridmorrow.llm.html_pages import Page
 from gridmorrow.llm.words import runs
 
@@ -48,7 +48,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     vote. A page without a winning path, such as one with a null URL, uses its own best container.
 
     A page without main text, null and empty ones included, gives the empty text. Broken markup is
-    read to its end. Repeated rows are all returned, and other columns are ignored.
+    read to its end, and bytes that are no UTF-8 become U+FFFD. Repeated rows are all returned, and
+    other columns are ignored.
     """
     winners = vote_on_paths(pages) if winners is None else winners
     return (
@@ -61,7 +62,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     return pages.select(
-        F.col("page_id").cast("long"), "url", host.alias("host"), text_or_empty("html").alias("html")
+        F.col("page_id").cast("long"), "url", host.alias("host"), decodable("html").alias("html")
     )
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmorrow.llm.frames import broadcast_model, use_small_batches
+from gridmorrow.llm.frames import broadcast_model, decodable, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -78,7 +78,7 @@ def fit_language_model(
     """
     use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    labelled = labelled.dropna()
+    labelled = labelled.dropna().withColumns({name: decodable(name) for name in labelled.columns})
     idf = _inverse_document_frequencies(labelled, settings)
     languages, centroids = _fit_centroids(_sample(labelled, settings), idf, settings)
     accepting = LanguageModel(
@@ -93,6 +93,7 @@ def identify_language(spark: SparkSession, model: LanguageModel, text: Column |
     The whole text is read, however long. A rejected text still names its nearest language, and ties
     go to the first by name. A null text or one without letters is ``und``, scores 0 and is rejected.
     A model that knows no language calls every text ``und``, but rejects only those without letters.
+    Bytes that are no UTF-8 are no letters.
     """
     shared = broadcast_model(spark, model)
 
@@ -100,7 +101,7 @@ def identify_language(spark: SparkSession, model: LanguageModel, text: Column |
     def nearest_centroid(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.verdict(text.as_py()) for text in texts], _VERDICT)
 
-    return nearest_centroid(text)
+    return nearest_centroid(decodable(text))
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -6,7 +6,8 @@
    band or partner. A large group is cut into blocks, and each pair of blocks is a *tile* of its own.
 4. A pair is verified on its full sets in one place only: under the pivot of the first band it shares.
 
-Pairs exist only inside a tile. What leaves it is a count of links and one edge per node.
+Pairs exist only inside a tile. What leaves it is a count of links and one edge per node. The tables
+that are joined back name only documents with a copy or a candidate, never all of the corpus.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridmorrow.llm.components import connected_components
@@ -77,26 +78,29 @@ class JaccardJoin:
         A class is all that is linked directly or through others, and has its smallest id.
         ``n_links`` counts the other rows at or above the threshold, copies included.
         """
-        classes = self._classes().select("digest", F.col("leader.key.doc_id").alias("class_id"), "n_links")
-        return self._sketches.join(lookup_table(classes, 16), "digest").select(
-            "key.doc_id", "class_id", "n_links"
+        return self._sketches.join(self._linked_nodes(), "digest", "left").select(
+            "key.doc_id",
+            F.coalesce("leader", "key")["doc_id"].alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
 
     def deduplicated(self) -> DataFrame:
         """Exactly one row of each class, with all its columns: the one with the smallest id."""
-        leaders = lookup_table(self._classes().where(F.col("first") == F.col("leader")).select("first.key"))
-        counted = materialize(self._sketches.join(leaders, "key", "left_semi").groupBy("key").count())
-        unique, repeated = (
-            self._rows.join(lookup_table(counted.where(condition).select("key")), "key", "left_semi")
-            for condition in (F.col("count") == 1, F.col("count") > 1)
+        contested = materialize(
+            self._sketches.join(self._linked_nodes(), "digest")
+            .groupBy("key", (F.col("key") == F.col("leader")).alias("leads"))
+            .count()
+            .where(~F.col("leads") | (F.col("count") > 1))
         )
+        unique = self._rows.join(lookup_table(contested.select("key")), "key", "left_anti")
+        repeated = self._rows.join(lookup_table(contested.where("leads").select("key")), "key", "left_semi")
         one_each = repeated.groupBy("key").agg(F.min_by("row", F.md5(F.to_json("row"))).alias("row"))
         return unique.unionByName(one_each).select("row.*")
 
     def copies(self) -> DataFrame:
         """Per row: ``doc_id``, and its ``representative``, the smallest id with the same n-gram set."""
-        named = self._nodes.select("digest", F.col("first.key.doc_id").alias("representative"))
-        return self._sketches.join(lookup_table(named, 16), "digest").select("key.doc_id", "representative")
+        rows = self._with_copied_node(F.col("first.key").alias("first"))
+        return rows.select("key.doc_id", F.coalesce("first", "key")["doc_id"].alias("representative"))
 
     def pairs(self) -> DataFrame:
         """Each link between two representatives once: ``doc_id``, a larger ``other_id``, ``jaccard``."""
@@ -111,8 +115,13 @@ class JaccardJoin:
         ids = F.array_sort(F.array("a", "b"))
         return links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
 
-    def _classes(self) -> DataFrame:
-        """The nodes with their ``n_links``, and the first row of their class as ``leader``."""
+    def _with_copied_node(self, *columns: Column | str) -> DataFrame:
+        """Every sketch with these columns of its node, which are null if it has no copy."""
+        copied = self._nodes.where(F.col("copies") > 1).select("digest", *columns)
+        return self._sketches.join(lookup_table(copied, 16), "digest", "left")
+
+    def _linked_nodes(self) -> DataFrame:
+        """A lookup table of the nodes that have ``n_links``, with the key of their class's ``leader``."""
         threshold = self._settings.threshold
         linked = materialize(
             self._tiles().applyInArrow(lambda tile: _summarise(tile, threshold), "a long, b long, links long")
@@ -127,16 +136,18 @@ class JaccardJoin:
                 F.coalesce("root", "node").alias("root"),
                 (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
             )
+            .where(F.col("n_links") > 0)
         )
-        leaders = nodes.where(F.col("n_links") > 0).groupBy("root").agg(F.min("first").alias("leader"))
-        return nodes.join(lookup_table(leaders), "root", "left").withColumn(
-            "leader", F.coalesce("leader", "first")
-        )
+        leaders = lookup_table(nodes.groupBy("root").agg(F.min("first")["key"].alias("leader")))
+        return lookup_table(nodes.join(leaders, "root").select("digest", "leader", "n_links"), 16)
 
     def _candidates(self) -> DataFrame:
         """The nodes that share a bucket, with their ``pivots`` by band. Negative ones match nothing."""
-        nodes = self._nodes.select("node", "copies")
-        banded = self._sketches.join(lookup_table(nodes), F.col("row") == F.col("node"))
+        banded = (
+            self._with_copied_node("node", "copies")
+            .withColumns({"node": F.coalesce("node", "row"), "copies": F.coalesce("copies", F.lit(1))})
+            .where(F.col("row") == F.col("node"))
+        )
         with scratch_tables(banded.sparkSession) as scratch:
             return materialize(self._with_pivots(scratch(banded.drop("row", "digest"))))
 

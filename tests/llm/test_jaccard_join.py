@@ -5,6 +5,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from gridmorrow.llm import jaccard_join
+from gridmorrow.llm.frames import lookup_table
 from gridmorrow.llm.jaccard_join import JaccardJoin, JoinSettings
 from gridmorrow.llm.minhash import Banding
 from tests.llm.support import CLASHING, documents, prose, with_clashing_columns, words_of
@@ -61,6 +63,19 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert all(row[name] == name for row in kept for name in CLASHING)
 
 
+def test_documents_without_a_partner_are_in_no_lookup_table(spark, monkeypatch):
+    tables = []
+
+    def recorded(*arguments):
+        tables.append(lookup_table(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(jaccard_join, "lookup_table", recorded)
+    texts = [prose(n, 40) for n in range(200)]
+    assert JaccardJoin(documents(spark, texts + texts[:2])).deduplicated().count() == 200
+    assert max(table.count() for table in tables) == 2
+
+
 def test_an_empty_table_gives_empty_results(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.classes().isEmpty() and join.copies().isEmpty()

@@ -11,7 +11,7 @@ from gridmorrow.llm import mixing
 from gridmorrow.llm.decontamination import drop_contaminated, find_leaks
 from gridmorrow.llm.frames import materialize
 from gridmorrow.llm.jaccard_join import JaccardJoin
-from gridmorrow.llm.language_id import drop_rejected, fit_language_model
+from gridmorrow.llm.language_id import fit_and_drop_rejected
 from gridmorrow.llm.line_dedup import drop_repeated_lines
 from gridmorrow.llm.queries import cyclic_mixture, read_table
 
@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and those without letters go too. A row with a null ``lang`` is judged like any other.
     """
-    return drop_rejected(docs, fit_language_model(docs))
+    return fit_and_drop_rejected(docs)
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmorrow.llm.frames import broadcast_model, decodable, use_small_batches
+from gridmorrow.llm.frames import (
+    broadcast_model,
+    decodable,
+    keyed_rows,
+    lookup_table,
+    row_key,
+    use_small_batches,
+)
+from gridmorrow.sources.files import scratch_tables
 
 UNDETERMINED = "und"
 
@@ -76,15 +84,10 @@ def fit_language_model(
     Repeated texts count each time in the statistics, and once in the clustering. Without any
     usable row the model knows no language.
     """
-    use_small_batches(docs.sparkSession)
-    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    labelled = labelled.dropna().withColumns({name: decodable(name) for name in labelled.columns})
-    idf = _inverse_document_frequencies(labelled, settings)
-    languages, centroids = _fit_centroids(_sample(labelled, settings), idf, settings)
-    accepting = LanguageModel(
-        settings, idf, centroids, languages, dict.fromkeys(languages, np.ones(_LENGTH_CLASSES))
-    )
-    return replace(accepting, max_distance=_rejection_distances(labelled, accepting))
+    labelled = _labelled(docs, text_col, lang_col)
+    accepting = _fit_without_rejection(labelled, settings)
+    verdicts = labelled.select("lang", identify_language(docs.sparkSession, accepting, "text").alias("found"))
+    return replace(accepting, max_distance=_rejection_distances(verdicts, accepting))
 
 
 def identify_language(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
@@ -109,6 +112,57 @@ def drop_rejected(docs: DataFrame, model: LanguageModel, text_col: str = "text")
     return docs.where(~identify_language(docs.sparkSession, model, text_col)["rejected"])
 
 
+def fit_and_drop_rejected(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    settings: LanguageSettings = LanguageSettings(),
+) -> DataFrame:
+    """What ``drop_rejected`` keeps under a model of these same rows, with each text scored only once.
+
+    The cosines that set the rejection distances are also those held against them. Rows without a
+    language are judged like all others, and rows with a null or shared id each by their own text.
+    Repeated rows stay or go together, and an empty table gives an empty one.
+    """
+    spark = docs.sparkSession
+    accepting = _fit_without_rejection(_labelled(docs, text_col, lang_col), settings)
+    scored = docs.select(
+        row_key(id_col, text_col).alias("key"),
+        _label(lang_col),
+        identify_language(spark, accepting, text_col).alias("found"),
+    )
+    with scratch_tables(spark) as materialize:
+        verdicts = materialize(scored)
+        too_far = _is_beyond(_rejection_distances(verdicts, accepting), F.col("found"))
+        rejected = lookup_table(verdicts.where(F.col("found.rejected") | too_far).select("key").distinct())
+    return keyed_rows(docs, id_col, text_col).join(rejected, "key", "left_anti").select("row.*")
+
+
+def _label(lang_col: str) -> Column:
+    return F.make_valid_utf8(F.col(lang_col).cast("string")).alias("lang")
+
+
+def _labelled(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    use_small_batches(docs.sparkSession)
+    usable = docs.where(F.isnotnull(text_col) & F.isnotnull(lang_col))
+    return usable.select(decodable(text_col).alias("text"), _label(lang_col))
+
+
+def _fit_without_rejection(labelled: DataFrame, settings: LanguageSettings) -> LanguageModel:
+    idf = _inverse_document_frequencies(labelled, settings)
+    languages, centroids = _fit_centroids(_sample(labelled, settings), idf, settings)
+    no_limits = dict.fromkeys(languages, np.ones(_LENGTH_CLASSES))
+    return LanguageModel(settings, idf, centroids, languages, no_limits)
+
+
+def _is_beyond(distances: dict[str, np.ndarray], found: Column) -> Column:
+    if not distances:
+        return F.lit(False)
+    limits = F.map_from_arrays(F.lit(list(distances)), F.array(*map(F.lit, distances.values())))
+    return 1 - found["score"] > limits[found["lang"]][found["length_class"]]
+
+
 def _ngram_counts(text: str | None, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray, int]:
     """Hashed n-grams, their counts, and the number of letters. Any run of non-letters is one space."""
     points = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le"), np.uint32)
@@ -197,14 +251,13 @@ def _spherical_k_means(vectors: list[SparseVector], settings: LanguageSettings)
     return centroids
 
 
-def _rejection_distances(labelled: DataFrame, model: LanguageModel) -> dict[str, np.ndarray]:
+def _rejection_distances(verdicts: DataFrame, model: LanguageModel) -> dict[str, np.ndarray]:
     """Per language and length class, the largest cosine distance that is still accepted.
 
     A short text lies far from every centroid by nature, so each length has its own limit. No class
     is held to more than a longer one. Below the shortest class seen, the cosine is taken to fall
     with the square root of the length, as it does for texts that repeat no n-gram.
     """
-    verdicts = labelled.select("lang", identify_language(labelled.sparkSession, model, "text").alias("found"))
     means = (
         verdicts.where((F.col("lang") == F.col("found.lang")) & (F.col("found.length_class") > 0))
         .groupBy("lang", "found.length_class")

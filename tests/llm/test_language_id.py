@@ -1,7 +1,15 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from gridmorrow.llm.language_id import LanguageSettings, drop_rejected, fit_language_model, identify_language
+from gridmorrow.llm.language_id import (
+    LanguageSettings,
+    drop_rejected,
+    fit_and_drop_rejected,
+    fit_language_model,
+    identify_language,
+)
 from tests.llm.support import SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import records
 
@@ -53,11 +61,23 @@ def test_dropping_keeps_repeated_rows_and_all_columns(spark, model):
     assert records(drop_rejected(docs, model)) == records(docs.where("doc_id = 1"))
 
 
+def test_scoring_once_keeps_the_same_rows_as_fitting_first(spark):
+    foreign = "это совсем другой язык " * 9
+    kept = LABELLED + LABELLED[:2] + [(None, prose(7, 60), None), (3, prose(8, 20_000), "bb")]
+    dropped = [(None, foreign, None), (3, foreign, None), (4, None, "aa"), (5, "", "aa"), (6, "1 2", "dd")]
+    docs = with_clashing_columns(documents(spark, kept + dropped * 2))
+    found = fit_and_drop_rejected(docs).collect()
+    assert Counter(row[:3] for row in found) == Counter(kept)
+    assert Counter(found) == Counter(drop_rejected(docs, fit_language_model(docs)).collect())
+
+
 def test_without_labels_nothing_is_named_and_only_letterless_texts_go(spark):
     untaught = fit_language_model(documents(spark, []))
     found = verdicts(spark, untaught, ["some words", ""])
     assert [(row["lang"], row["rejected"]) for row in found] == [("und", False), ("und", True)]
     assert not verdicts(spark, untaught, [])
+    kept = fit_and_drop_rejected(documents(spark, ["some words", "", None]))
+    assert [row.text for row in kept.collect()] == ["some words"]
 
 
 def test_too_many_labels_are_an_error(spark):

@@ -1,30 +1,44 @@
 """Language-model scoring with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 Tokens are the words of a text with A-Z in lower case, and then one end token. The root of the tree
-is the add-one distribution of the whole vocabulary, which stays a Spark table however large it
-grows. Below it the tree is grown one level per pass over all training texts. A context becomes a
-state only if its next-token distribution diverges from that of its longest suffix state by more
-than chance would explain. Every token is then predicted by the longest state that ends before it.
+is the add-one distribution of the whole vocabulary. Below it the tree is grown one level per pass
+over all training texts, as Spark tables however large they grow. A context becomes a state only if
+its next-token distribution diverges from that of its longest suffix state by more than chance would
+explain. Every token is then predicted by the longest state that ends before it.
+
+A state multiplies its suffix's probabilities by a backoff factor, or by a factor of their own for
+its frequent successors. A text's log probability is therefore a sum of one term per n-gram in it.
+The terms of the commonest n-grams are broadcast, and all others are joined in by their 64-bit hash.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmorrow.llm.frames import broadcast_model, materialize
-from gridmorrow.llm.words import list_array, small_batches, split_words
+from gridmorrow.llm.frames import broadcast_model, materialize, use_small_batches
+from gridmorrow.llm.words import list_array, mix, small_batches, split_words
+from gridmorrow.sources.files import Materialize, scratch_tables
 
 _END = 0
-_ABSENT = -1
+# The key of the empty context, after which a word's key is its own hash.
+_ROOT = -1
 # A task counts this many occurrences before it hands their totals to the shuffle.
 _COUNTING_BUFFER = 2_000_000
+# A Bloom filter takes 32 MB at most. A crowded one only lets more keys through to the shuffle.
+_MAX_FILTER_BLOCKS = 1 << 22
+# Logarithms are whole multiples of this, so that no sum depends on the order of its terms.
+_LOG_UNIT = 2.0**-32
+# What each occurrence of an n-gram adds to its text's totals.
+_TERMS = ("n_known", "log_counts", "lift", "depth")
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -32,40 +46,26 @@ class SuffixTreeSettings:
     """How deep the tree may grow, and what a context needs to become a state."""
 
     max_depth: int = 3
-    # An n-gram is estimated on its own once it occurs ``min_count`` times and makes up
-    # ``min_probability`` of all tokens; rarer ones share their state's remaining mass. A level
-    # thus has at most 1 / min_probability entries, which is why levels may be broadcast.
+    # An n-gram is estimated on its own once it occurs this often; rarer ones share their state's
+    # remaining mass.
     min_count: int = 3
-    min_probability: float = 2.5e-7
+    # N-grams with this share of all tokens are broadcast, so at most 1 / broadcast_share of each
+    # length. The others are joined in, and no score depends on it.
+    broadcast_share: float = 2.5e-7
     # A context's count times its divergence must exceed this times ln(tokens) for each estimated
     # successor. One half is the Bayesian information criterion.
     penalty: float = 0.5
     discount: float = 0.75
 
 
-@dataclass(frozen=True)
-class Level:
-    """The frequent n-grams of one length, numbered by their place in ``keys``.
-
-    A word's key is its hash. A longer n-gram's key joins the numbers, one level up, of its context
-    (all but the last word) and of its suffix (all but the first).
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-    # log10 of how much likelier the last word is after the context than at the root.
-    lift: np.ndarray
-    # Per n-gram one level up, as a context: log10 of the factor by which its other successors fall
-    # back on its suffix. NaN where the context is no state.
-    backoff: np.ndarray
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree: the broadcast levels, and as a table the words too rare to be in the first."""
+    """A fitted tree: the terms of common n-grams in a broadcast, and those of all others as a table."""
 
-    levels: list[Broadcast]
-    rare_words: DataFrame
+    common: Broadcast
+    rare: DataFrame
+    rare_filter: Broadcast
+    max_length: int
     n_tokens: int
     n_distinct: int
 
@@ -75,19 +75,33 @@ def fit_suffix_tree(
 ) -> SuffixTree:
     """Learn from every whole text. Null counts as empty, and repeated rows count each time."""
     spark, texts = docs.sparkSession, docs.select(F.col(text_col).alias("text"))
-    vocabulary = materialize(_count(texts, lambda batch: _tokens(batch)[0]))
-    n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("n") >= max(settings.min_count, math.ceil(settings.min_probability * n_tokens))
-
-    keys, counts = _collect(vocabulary.where(is_frequent))
-    level = Level(pd.Index(keys), counts, np.zeros(len(keys)), np.empty(0))
-    probability = (counts + 1) / (n_tokens + n_distinct + 1)
-    levels = [broadcast_model(spark, level)]
-    while len(levels) <= settings.max_depth and len(level.keys):
-        keys, counts = _collect(_count_extensions(texts, list(levels)).where(is_frequent))
-        level, probability = _grow(level, probability, keys, counts, n_tokens, settings)
-        levels.append(broadcast_model(spark, level))
-    return SuffixTree(levels, vocabulary.where(~is_frequent), n_tokens, n_distinct)
+    use_small_batches(spark)
+    with _releasing_shuffles(spark), scratch_tables(spark) as scratch:
+        vocabulary = scratch(_count(texts, 1, min_count=1).select("key", "n"))
+        n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        is_common, add_one = F.col("n") >= settings.broadcast_share * n_tokens, F.col("n") + 1
+
+        terms = vocabulary.withColumns(
+            {"n_known": F.lit(1), "log_counts": _log_units(add_one), "lift": F.lit(0), "depth": F.lit(0)}
+        )
+        level = vocabulary.where(F.col("n") >= settings.min_count).withColumns(
+            {"probability": add_one / (n_tokens + n_distinct + 1), "depth": F.lit(0)}
+        )
+        length = 1
+        while length <= settings.max_depth and not level.isEmpty():
+            counts = scratch(_count(texts, length + 1, settings.min_count, _bloom_filter(level)))
+            states, level = _grow(level, counts, length, n_tokens, settings, scratch)
+            successors = level.where(is_common | (F.col("lift") != 0)).select("key", "n", "lift")
+            for part in (states, successors):
+                terms = terms.unionByName(part, allowMissingColumns=True)
+            length += 1
+
+        terms = materialize(terms.fillna(0).groupBy("key", "n").agg(*_term_sums()))
+        common, rare = terms.where(is_common).toArrow(), terms.where(~is_common).drop("n")
+        # The last column, of zeros, is where a key that is not found ends up.
+        values = np.pad([common[name].to_numpy() for name in _TERMS], [(0, 0), (0, 1)])
+        shared = broadcast_model(spark, (pd.Index(common["key"].to_numpy()), values))
+        return SuffixTree(shared, rare, _bloom_filter(rare), length, n_tokens, n_distinct)
 
 
 def score_texts(
@@ -103,32 +117,48 @@ def score_texts(
     walked = materialize(
         _walk(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), tree)
     )
-    # Decimals make the sum independent of the order in which its terms arrive.
-    log_count = F.log10(F.col("n") + 1).cast("decimal(18, 15)")
-    rare = (
-        walked.select("row", F.explode("rare_words").alias("key"))
-        .join(tree.rare_words, "key")
+    rare = walked.select("row", F.explode("rare_keys").alias("key")).join(tree.rare.hint("merge"), "key")
+    totals = (
+        walked.drop("rare_keys")
+        .unionByName(rare.drop("key"), allowMissingColumns=True)
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(log_count).cast("double").alias("rare_log_counts"))
+        .agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *_term_sums())
     )
     log_total = math.log10(tree.n_tokens + tree.n_distinct + 1)
-    base_score = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * log_total
-    score = base_score + F.col("lift")
-    return (
-        walked.join(rare, "row", "left")
-        .fillna(0, ["n_rare", "rare_log_counts"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
-            base_score.alias("base_score"),
-            score.alias("score"),
-            F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-            "mean_depth",
-        )
+    base_score = F.col("log_counts") * _LOG_UNIT - F.col("n_tokens") * log_total
+    score = base_score + F.col("lift") * _LOG_UNIT
+    return totals.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        base_score.alias("base_score"),
+        score.alias("score"),
+        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        (F.col("depth") / F.col("n_tokens")).alias("mean_depth"),
     )
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each shuffle once its result is stored, unless the session has chosen for itself."""
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
+def _log_units(factor: Column) -> Column:
+    return F.rint(F.log10(factor) / _LOG_UNIT).cast("long")
+
+
+def _term_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _TERMS]
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and where each text's begin."""
     words = split_words(texts)
@@ -136,143 +166,163 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.offsets[:-1] + np.arange(len(texts))
 
 
-def _contexts(ngrams: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the n-gram that ends before it. A text's first has only an end token there."""
-    contexts = np.roll(ngrams, 1)
-    if length > 1:
-        contexts[starts] = _ABSENT
-    return contexts
+def _key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """An n-gram's key, from those of its context (all but the last word) and suffix (all but the first)."""
+    return mix((~context).view(np.uint64)).view(np.int64) ^ suffix
 
 
-def _extensions(ngrams: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and keys of the next longer n-grams that can be frequent, as both their parts are."""
-    contexts = _contexts(ngrams, starts, length)
-    places = np.flatnonzero((contexts != _ABSENT) & (ngrams != _ABSENT))
-    return places, contexts[places] << 32 | ngrams[places]
+def _extensible(is_kept: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Where an n-gram ends whose two parts of this length are kept. Only an end token precedes a text."""
+    has_both = is_kept & np.roll(is_kept, 1)
+    if length > 1:
+        has_both[starts] = False
+    return has_both
 
 
-def _locate(tokens: np.ndarray, starts: np.ndarray, levels: list[Level]) -> list[np.ndarray]:
-    """Per level, the number of the n-gram that ends at each token."""
-    found = [levels[0].keys.get_indexer(tokens)]
-    for length, level in enumerate(levels[1:], 1):
-        places, keys = _extensions(found[-1], starts, length)
-        found.append(np.full(len(tokens), _ABSENT))
-        found[-1][places] = level.keys.get_indexer(keys)
+def _ngrams(tokens: np.ndarray, starts: np.ndarray, max_length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the key of the n-gram that ends at each token, and whether it lies in one text."""
+    found = [(tokens, np.ones(len(tokens), bool))]
+    for length in range(1, max_length):
+        keys, is_whole = found[-1]
+        found.append((_key(np.roll(keys, 1), keys), _extensible(is_whole, starts, length)))
     return found
 
 
-def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """How often each key occurs in all texts, added up inside each task before the shuffle."""
+def _bloom_filter(rows: DataFrame) -> Broadcast:
+    """64-bit blocks in which the ``key`` of each row has set three bits."""
+    blocks = np.zeros(min(1 << (rows.count() // 4).bit_length(), _MAX_FILTER_BLOCKS), np.int64)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in (40, 46, 52)))
+    block = F.col("key").bitwiseAND(len(blocks) - 1).alias("block")
+    filled = rows.groupBy(block).agg(F.bit_or(bits).alias("bits")).toArrow()
+    blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
+    return broadcast_model(rows.sparkSession, blocks)
+
+
+def _may_hold(blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for every key of the filter, and for a few others."""
+    bits = 1 << (keys >> 40 & 63) | 1 << (keys >> 46 & 63) | 1 << (keys >> 52 & 63)
+    return blocks[keys & (len(blocks) - 1)] & bits == bits
+
+
+def _count(texts: DataFrame, length: int, min_count: int, parts: Broadcast | None = None) -> DataFrame:
+    """``key``, ``context``, ``suffix`` and count ``n`` of all n-grams that occur ``min_count`` times.
+
+    Both parts of such an n-gram are at least as frequent, so only those are counted whose parts
+    pass the filter ``parts``. Counts are added up inside each task before the shuffle.
+    """
+
+    def occurrences(batch: pa.Array) -> np.ndarray:
+        tokens, starts = _tokens(batch)
+        if length == 1:
+            return np.stack([np.full_like(tokens, _ROOT), tokens])
+        keys, is_whole = _ngrams(tokens, starts, length - 1)[-1]
+        places = np.flatnonzero(_extensible(is_whole & _may_hold(parts.value, keys), starts, length - 1))
+        return np.stack([keys[places - 1], keys[places]])
 
     def totals(held: list[np.ndarray]) -> list[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.table({"key": keys, "n": counts}).to_batches(1 << 16)
+        context, suffix = np.concatenate(held, axis=1)
+        held.clear()
+        keys = _key(context, suffix)
+        order = keys.argsort()
+        keys = keys[order]
+        firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        order, counts = order[firsts], np.diff(firsts, append=len(keys))
+        return pa.table({"context": context[order], "suffix": suffix[order], "n": counts}).to_batches(1 << 16)
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in small_batches(batches):
-            held.append(keys_of(batch["text"]))
-            if sum(map(len, held)) >= _COUNTING_BUFFER:
+            held.append(occurrences(batch["text"]))
+            if sum(pairs.shape[1] for pairs in held) >= _COUNTING_BUFFER:
                 yield from totals(held)
-                held = []
         if held:
             yield from totals(held)
 
-    return texts.mapInArrow(count_in_task, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _count_extensions(texts: DataFrame, levels: list[Broadcast]) -> DataFrame:
-    def keys_of(batch: pa.Array) -> np.ndarray:
-        tokens, starts = _tokens(batch)
-        longest = _locate(tokens, starts, [level.value for level in levels])[-1]
-        return _extensions(longest, starts, len(levels))[1]
-
-    return _count(texts, keys_of)
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _key(batch["context"].to_numpy(), batch["suffix"].to_numpy())
+            yield batch.append_column("key", pa.array(keys))
 
-
-def _collect(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["n"].to_numpy()
+    schema = "context long, suffix long, n long"
+    counts = texts.mapInArrow(count_in_task, schema).groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= min_count).mapInArrow(add_keys, f"{schema}, key long")
 
 
 def _grow(
-    parent: Level,
-    parent_probability: np.ndarray,
-    keys: np.ndarray,
-    counts: np.ndarray,
+    parent: DataFrame,
+    counts: DataFrame,
+    depth: int,
     n_tokens: int,
     settings: SuffixTreeSettings,
-) -> tuple[Level, np.ndarray]:
-    """The next level, and the probability of each of its n-grams' last words.
+    scratch: Materialize,
+) -> tuple[DataFrame, DataFrame]:
+    """The terms of the states among the parent's n-grams, and the next level.
 
     The divergence is Kullback and Leibler's, over a context's frequent successors and one cell for
     all others. A state discounts each frequent successor and spreads what it saves as its suffix
     would, so its probabilities sum to one over the vocabulary and the unknown word.
-    """
-    context, suffix = keys >> 32, keys & 0xFFFFFFFF
-    inherited, total = parent_probability[suffix], parent.counts
-
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(total))
-
-    n_successors, others = per_context(None), total - per_context(counts)
-    others_ratio = others / total / np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-    divergence = per_context(counts * np.log(counts / total[context] / inherited))
-    divergence = divergence + others * np.log(np.where(others > 0, others_ratio, 1))
-    is_state = (n_successors > 0) & (divergence > settings.penalty * math.log(n_tokens) * n_successors)
 
+    A state's terms are its backoff, and how much deeper it is than its longest suffix state. An
+    n-gram of the level has the ``probability`` of its last word, the ``depth`` of the state that
+    predicts it, and the ``lift`` that it needs on top of its context's backoff.
+    """
+    n, total, inherited = F.col("n"), F.col("total"), F.col("inherited")
+    suffixes = parent.selectExpr("key AS suffix", "probability AS inherited", "depth")
+    ngrams = scratch(counts.join(suffixes, "suffix").drop("suffix"))
+
+    # Decimals make a sum independent of the order in which its terms arrive.
+    contexts = ngrams.groupBy("context").agg(
+        F.count("*").alias("n_successors"),
+        F.sum("n").alias("listed"),
+        (1 - F.sum(inherited.cast("decimal(26, 24)"))).cast("double").alias("unlisted_mass"),
+        F.sum((n * F.log(n / inherited)).cast("decimal(28, 12)")).cast("double").alias("log_ratios"),
+        (depth - F.max("depth")).alias("deepening"),
+    )
+    n_successors, others = F.col("n_successors"), total - F.col("listed")
+    others_ratio = others / total / F.greatest("unlisted_mass", F.lit(math.ulp(1.0)))
+    divergence = F.col("log_ratios") - F.col("listed") * F.log(total)
+    divergence += F.when(others > 0, others * F.log(others_ratio)).otherwise(0)
     saved = settings.discount * n_successors / total
-    smoothed = (counts - settings.discount) / total[context] + saved[context] * inherited
-    probability = np.where(is_state[context], smoothed, inherited)
-    lift = parent.lift[suffix] + np.log10(probability / inherited)
-    backoff = np.log10(np.where(is_state, saved + others_ratio, np.nan))
-    return Level(pd.Index(keys), counts, lift, backoff), probability
-
-
-def _predict(found: list[np.ndarray], starts: np.ndarray, levels: list[Level]) -> tuple[np.ndarray, ...]:
-    """Per token, its lift over the root under the longest state before it, and that state's depth."""
-    lift, depths = np.zeros(len(found[0])), np.zeros(len(found[0]), np.int64)
-    is_open = np.ones(len(lift), bool)
-    for depth in range(len(levels) - 1, 0, -1):
-        level, contexts = levels[depth], _contexts(found[depth - 1], starts, depth)
-        places = np.flatnonzero(is_open & (contexts != _ABSENT))
-        places = places[~np.isnan(level.backoff[contexts[places]])]
-        depths[places] = np.maximum(depths[places], depth)
-        is_listed = found[depth][places] != _ABSENT
-        listed, falling_back = places[is_listed], places[~is_listed]
-        lift[listed] += level.lift[found[depth][listed]]
-        lift[falling_back] += level.backoff[contexts[falling_back]]
-        is_open[listed] = False
-    return lift, depths
+    backoff = _log_units(saved + others_ratio)
+    states = scratch(
+        contexts.join(parent.selectExpr("key AS context", "n AS total"), "context")
+        .where(divergence > settings.penalty * math.log(n_tokens) * n_successors)
+        .select("context", "total", "deepening", saved.alias("saved"), backoff.alias("backoff"))
+    )
+
+    smoothed = (n - settings.discount) / total + F.col("saved") * inherited
+    level = ngrams.join(states, "context", "left").select(
+        "key",
+        "n",
+        F.coalesce(smoothed, inherited).alias("probability"),
+        F.when(total.isNotNull(), depth).otherwise(F.col("depth")).alias("depth"),
+        F.coalesce(_log_units(smoothed / inherited) - F.col("backoff"), F.lit(0)).alias("lift"),
+    )
+    terms = states.selectExpr("context AS key", "total AS n", "backoff AS lift", "deepening AS depth")
+    return terms, scratch(level)
 
 
 def _walk(texts: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Everything about a text that the levels can tell, and its words that they do not hold."""
-    shared_levels = tree.levels
+    """The summed terms of each text's common n-grams, and the keys of those that may be among the rare."""
+    common, rare_filter, max_length = tree.common, tree.rare_filter, tree.max_length
 
     def walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = [level.value for level in shared_levels]
-        log_counts = np.log10(np.append(levels[0].counts, 0) + 1)
+        index, values = common.value
         for batch in small_batches(batches):
             tokens, starts = _tokens(batch["text"])
-            found = _locate(tokens, starts, levels)
-            lift, depths = _predict(found, starts, levels)
-            is_rare, n_tokens = found[0] == _ABSENT, np.diff(starts, append=len(tokens))
-            n_rare = np.add.reduceat(is_rare, starts, dtype=np.int64)
+            keys, is_whole = (np.column_stack(part) for part in zip(*_ngrams(tokens, starts, max_length)))
+            n_keys = np.add.reduceat(is_whole.ravel(), starts * max_length, dtype=np.int64)
+            keys, firsts = keys[is_whole], np.cumsum(n_keys) - n_keys
+            found = index.get_indexer(keys)
+            is_rare = (found < 0) & _may_hold(rare_filter.value, keys)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_tokens": n_tokens,
-                    "n_frequent": n_tokens - n_rare,
-                    "log_counts": np.add.reduceat(log_counts[found[0]], starts),
-                    "lift": np.add.reduceat(lift, starts),
-                    "mean_depth": np.add.reduceat(depths, starts) / n_tokens,
-                    "rare_words": list_array(tokens[is_rare], n_rare),
+                    "n_tokens": np.diff(starts, append=len(tokens)),
+                    "rare_keys": list_array(keys[is_rare], np.add.reduceat(is_rare, firsts, dtype=np.int64)),
                 }
+                | {name: np.add.reduceat(term[found], firsts) for name, term in zip(_TERMS, values)}
             )
 
-    schema = (
-        "doc_id long, n_tokens long, n_frequent long, log_counts double, lift double, "
-        "mean_depth double, rare_words array<long>"
-    )
+    schema = ", ".join(["doc_id long, n_tokens long, rare_keys array<long>", *(f"{t} long" for t in _TERMS)])
     return texts.mapInArrow(walk_batches, schema).withColumn("row", F.monotonically_increasing_id())

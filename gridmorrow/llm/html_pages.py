@@ -138,12 +138,16 @@ class Page:
     def text_of(self, container: Element) -> str:
         """The container's blocks without furniture, one per line.
 
-        Others at the same path continue it, provided that a class makes them alike. Nameless
-        siblings, such as the cells of a layout table, and other articles are something else.
+        Others at the same path continue it. Other articles are something else, and so is what lies
+        in one of them or in another cell of a layout table, unless a class makes it alike.
         """
-        has_parts, inside = container.step != container.tag and container.tag != "article", {container}
+        is_named = container.step != container.tag and container.tag != "article"
+        above, inside, apart = set(container.lineage()), {container}, set()
         for element in self._shown():
-            if element.parent in inside or (has_parts and element.path == container.path):
+            if element.parent in apart or (element.tag in ("article", "td") and element not in above):
+                apart.add(element)
+            is_part = element.path == container.path and (is_named or element not in apart)
+            if is_part or element.parent in inside:
                 inside.add(element)
         blocks: dict[int, list[str]] = {}
         for piece in self._texts:
@@ -286,8 +290,10 @@ def _is_modifier(class_name: str) -> bool:
 
 
 def _whole_article(best: Element) -> Element:
-    """Widen to an enclosing ``article``, or to a container that adds nothing but the headline."""
+    """Widen to an ``article``, from a nameless part to its ``main``, or by nothing but the headline."""
     above = [element for element in best.lineage() if element.tag in _CANDIDATES]
     articles = (element for element in above if element.tag == "article")
+    whole = next(element for element in above if element.step not in ("div", "section"))
     headed = (e for e in above if e.parent and e.prose == best.prose and e.headings > best.headings)
-    return next(articles, None) or next(headed, best)
+    is_part_of_main = whole.tag == "main" and whole is not best
+    return next(articles, None) or (whole if is_part_of_main else next(headed, best))

@@ -31,7 +31,12 @@ def alone(source: str) -> str:
         ("<article><p>a<form><label>x</label></form><p hidden>x<p style='display: none'>x</article>", "a"),
         (f'<form><div class="has-sidebar"><h1>A</h1><p>{LONG}</div></form>', f"A\n{LONG}"),
         (f"<nav>{LINKS}</nav><div class=cookie-notice>{LONG}</div><footer>x</footer>", ""),
-        (f"<main><div><h1>A</h1><p>{LONG}</div><div><p>{LONG} too</div></main>", f"A\n{LONG}"),
+        (f"<main><div><h1>A</h1><p>{LONG}</div><div><p>{LONG} too</div></main>", f"A\n{LONG}\n{LONG} too"),
+        (f"<main><section><h1>A</h1><p>{LONG}</section><div><p>b</div><p>c</main>", f"A\n{LONG}\nb\nc"),
+        (f"<section><h1>A</h1><p>{LONG}</section><section><p>{LONG} too", f"A\n{LONG}\n{LONG} too"),
+        (f"<section><div>{LONG}</div></section><section><div>end</div></section>", f"{LONG}\nend"),
+        (f"<table><tr><td><div>about us</div><td><div>{LONG}</div><div>end</div></table>", f"{LONG}\nend"),
+        (f"<main><article><h1>A</h1><p>{LONG}</article><article><p>other</article></main>", f"A\n{LONG}"),
         (f"<article><p>a<article>{LONG}</article><div class=mainmenu>x</div></article>", "a"),
         (f"<table><tr><td>about us<td><p>{LONG}<td>small print</table>", LONG),
         (f"<div class=part>{LONG}</div><div class=other>x</div><div class=part>end</div>", f"{LONG}\nend"),
@@ -40,7 +45,7 @@ def alone(source: str) -> str:
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
-    ids=range(19),
+    ids=range(24),
 )
 def test_a_page_on_its_own(source, text):
     assert alone(source) == text

@@ -59,8 +59,9 @@ def fit_quality_model(
     """Learn from the documents that ``labels`` marks 1 (good) or 0 (bad) by their id.
 
     Null labels and null ids are ignored, several labels of one id are averaged, and repeated rows
-    count once. Without any labelled document, every text scores 0.5. The fit depends neither on
-    the order of the rows nor on their partitioning.
+    count once. So do copies of a text, with the mean label of their ids. Without any labelled
+    document, every text scores 0.5. The fit depends neither on the order of the rows nor on their
+    partitioning.
     """
     texts = keyed_texts(docs, id_col, text_col)
     label_by_id = (
@@ -95,19 +96,23 @@ def score_quality(model: QualityModel, text: Column | str) -> Column:
 
 
 def _draw_sample(texts: DataFrame, label_by_id: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Keys and labels of the texts with the smallest hashes that fit into both bounds."""
+    """One key and the mean label of each of the texts with the smallest hashes that fit into both bounds."""
+    # Decimals make the mean independent of the order in which its terms arrive.
+    mean_label = F.avg(F.col("label").cast("decimal(18, 15)")).cast("double")
     drawn = (
         texts.select("key", "key.doc_id", F.octet_length("text").alias("n_bytes"))
         .join(label_by_id, "doc_id")
         .distinct()
-        .orderBy("key.text_hash", "label", "doc_id")
+        .groupBy(F.col("key.text_hash").alias("text_hash"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), mean_label.alias("label"))
+        .orderBy("text_hash")
         .limit(settings.sample_documents)
         .collect()
     )
     chosen, room = [], settings.sample_bytes
     for row in drawn:
         if row.n_bytes <= room:
-            chosen.append((row.key, row.label))
+            chosen.append(((row.doc_id, row.text_hash), row.label))
             room -= row.n_bytes
     return texts.sparkSession.createDataFrame(chosen, f"key {ROW_KEY_TYPE}, label double")
 

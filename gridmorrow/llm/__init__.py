@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library depends on this subpackage. Its task code travels inside the tasks, so
-executors need NumPy, pandas, PyArrow, xxhash and tiktoken, but no copy of the library.
+executors need NumPy, pandas, PyArrow, xxhash, tiktoken and tokenizers, but no copy of the library.
 """
 
 import sys

@@ -5,8 +5,11 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 DuckDB statement stands beside the query.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from gridmorrow.llm import mixing
 from gridmorrow.llm.decontamination import contamination_report, find_leaks
@@ -16,10 +19,13 @@ from gridmorrow.llm.jaccard_join import JaccardJoin
 from gridmorrow.llm.language_id import fit_language_model, identify_language
 from gridmorrow.llm.line_dedup import drop_repeated_lines
 from gridmorrow.llm.quality import fit_quality_model, score_quality
+from gridmorrow.llm.sequence_packing import cut_into_pieces, place_pieces
 from gridmorrow.llm.suffix_tree import fit_suffix_tree, score_texts
+from gridmorrow.llm.tokenizing import WordEncoder
 
 GOOD_QUALITY_FROM = 0.7
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
+PACKING_VOCABULARY = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -132,3 +138,14 @@ def flag_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, whether it leaks benchmark items, and which."""
     docs = read_table(spark, sf_dir, "documents")
     return contamination_report(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+
+
+def pack_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequence and offset of every piece of every document, with the CRC-32 of its ids.
+
+    The vocabulary lies in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PACKING_VOCABULARY)
+    docs = read_table(spark, sf_dir, "documents")
+    pieces = cut_into_pieces(docs, WordEncoder(Tokenizer.from_file(path)), end_id=0)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

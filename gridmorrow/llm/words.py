@@ -40,10 +40,10 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
 
-def runs(texts: pa.Array) -> Iterator[slice]:
-    """Cut the rows into runs of about ``RUN_BYTES``. No text is ever cut."""
+def runs(texts: pa.Array, run_bytes: int | None = None) -> Iterator[slice]:
+    """Cut the rows into runs of about ``run_bytes``, by default ``RUN_BYTES``. No text is ever cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 64, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // RUN_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // (run_bytes or RUN_BYTES))) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]) if stop > start)
 
 

@@ -2,8 +2,10 @@
 
 A hash sets its bits in the filter ``once``; bits that were set there already are set in ``twice``.
 Both are split-block filters: all bits of a hash lie in one 64-bit block, one in each of its four
-lanes. A filter is therefore a table of blocks that can grow with the data, is built shard by shard,
-and is probed by an equi-join.
+lanes. Every task fills filters of its own, and they are merged shard by shard.
+
+The filters grow with the data. So the hashes are taken in passes, each over a share of them whose
+filter is small enough to be sent to the rows, and no row ever travels to a filter.
 """
 
 from collections.abc import Iterator
@@ -11,62 +13,105 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmorrow.llm.frames import lookup_table
+from gridmorrow.llm import frames
+from gridmorrow.sources.files import Materialize, scratch_folder
+
+MAX_FILTER_BYTES = 32 << 20
 
-_LANES = 4
-_LANE_BITS = 16
-_BLOCKS_PER_SHARD = 1 << 12
-_FILTERS = "block long, once long, twice long"
+_BLOCK_BITS = 64
+_LANE_STARTS = np.arange(0, _BLOCK_BITS, 16, dtype=np.uint64)
+# A shard is sent as the places of its blocks that have any bit set, and those blocks of both filters.
+_BLOCKS_PER_SHARD = 1 << 14
+_SHARD_PARTS = {"places": np.uint16, "once": np.uint64, "twice": np.uint64}
+_SHARD_SCHEMA = "shard long, places binary, once binary, twice binary"
 
 
-def suspected_repeats(rows: DataFrame, value: str, n_rows: int, bits_per_row: int = 16) -> DataFrame:
+def suspected_repeats(
+    rows: DataFrame,
+    value: str,
+    n_rows: int,
+    bits_per_row: int = 16,
+    materialize: Materialize = frames.materialize,
+) -> DataFrame:
     """All rows whose ``value`` occurs more than once, and about 1 % of the others at 16 bits a row.
 
-    Only blocks of the filters are shuffled. The rows are probed where they lie, as long as the
-    blocks that show a repeat can be broadcast; beyond that, they travel to those blocks.
+    Only shards of the filters are shuffled, and no more than ``MAX_FILTER_BYTES`` are broadcast at once.
     """
-    n_blocks = n_rows * bits_per_row // (_LANES * _LANE_BITS) + 1
-    block, mask = F.pmod(F.xxhash64(value), F.lit(n_blocks)), _mask(value)
-    twice_seen = (
-        rows.select(block.alias("block"), mask.alias("once"), F.lit(0).cast("long").alias("twice"))
-        .mapInArrow(lambda batches: map(_merge_blocks, batches), _FILTERS)
-        .withColumn("shard", F.floor(F.col("block") / _BLOCKS_PER_SHARD))
-        .groupBy("shard")
-        .applyInArrow(_merge_shard, _FILTERS)
-        .where(_has_bit_in_every_lane("twice"))
-        .select("block", "twice")
-    )
-    twice_seen = lookup_table(twice_seen)
-    is_set = (block == twice_seen["block"]) & (twice_seen["twice"].bitwiseAND(mask) == mask)
-    return rows.join(twice_seen, is_set, "left_semi")
-
-
-def _mask(value: str) -> Column:
-    places = (
-        (F.pmod(F.xxhash64(F.lit(lane), value), F.lit(_LANE_BITS)) + lane * _LANE_BITS).cast("int")
-        for lane in range(_LANES)
-    )
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-
-def _has_bit_in_every_lane(bits: str) -> Column:
-    lanes = (F.shiftright(bits, lane * _LANE_BITS).bitwiseAND(2**_LANE_BITS - 1) for lane in range(_LANES))
-    return F.least(*lanes) > 0
-
-
-def _merge_blocks(filters: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per block. A bit that two rows have seen once has been seen twice."""
-    filters = filters.sort_by("block")
-    blocks, starts = np.unique(filters["block"].to_numpy(), return_index=True)
-    once, twice = (np.unpackbits(filters[name].to_numpy().view(np.uint8)) for name in ("once", "twice"))
-    sightings = np.add.reduceat((once + twice).reshape(-1, 64), starts, dtype=np.int32)
-    once, twice = (np.packbits(sightings >= times).view(np.int64) for times in (1, 2))
-    return pa.record_batch({"block": blocks, "once": once, "twice": twice})
+    spark, n_bytes = rows.sparkSession, n_rows * bits_per_row // 8
+    n_passes, hashed = n_bytes // MAX_FILTER_BYTES + 1, F.xxhash64(value)
+    suspects = []
+    with scratch_folder(spark) as folder:
+        for share in _shares(rows, value, n_passes, folder):
+            twice = _twice_seen(share.select(hashed), max(n_bytes // n_passes // 8, 1))
+            shared = frames.broadcast_model(spark, twice)
+            suspects.append(materialize(share.where(_is_in(shared, hashed))))
+            shared.destroy()
+    return reduce(DataFrame.unionByName, suspects)
+
+
+def _shares(rows: DataFrame, value: str, n_passes: int, folder: str) -> list[DataFrame]:
+    """Each pass's rows. Tasks deal their own rows into a folder per pass, so no pass reads another's."""
+    if n_passes == 1:
+        return [rows]
+    dealt = rows.withColumn("hash_share", F.pmod(F.hash(value), n_passes))
+    dealt.write.parquet(folder, partitionBy="hash_share")
+    dealt = rows.sparkSession.read.schema(dealt.schema).parquet(folder)
+    return [dealt.where(F.col("hash_share") == number).drop("hash_share") for number in range(n_passes)]
+
+
+def _bits(hashes: pa.Array, n_blocks: int) -> np.ndarray:
+    """Per hash, the numbers of its four bits in the filter. Its lowest 16 bits choose them in the block."""
+    hashes = hashes.to_numpy().view(np.uint64)[:, None]
+    return (hashes >> 16) % n_blocks * _BLOCK_BITS + _LANE_STARTS + (hashes >> _LANE_STARTS // 4 & 15)
+
+
+def _twice_seen(hashes: DataFrame, n_blocks: int) -> np.ndarray:
+    def fill_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, twice = np.zeros((2, n_blocks), np.uint64)
+        for batch in batches:
+            bits, counts = np.unique(_bits(batch[0], n_blocks), return_counts=True)
+            blocks, masks = bits // _BLOCK_BITS, 1 << bits % _BLOCK_BITS
+            np.bitwise_or.at(twice, blocks, np.where(counts > 1, masks, masks & once[blocks]))
+            np.bitwise_or.at(once, blocks, masks)
+        for shard, first in enumerate(range(0, n_blocks, _BLOCKS_PER_SHARD)):
+            if once[(own := slice(first, first + _BLOCKS_PER_SHARD))].any():
+                yield _packed(shard, np.flatnonzero(once[own]), once[own], twice[own])
+
+    shards = hashes.mapInArrow(fill_in_task, _SHARD_SCHEMA).groupBy("shard")
+    whole = np.zeros(n_blocks, np.uint64)
+    for shard, places, _, twice in _unpacked(shards.applyInArrow(_merge_shard, _SHARD_SCHEMA).toArrow()):
+        whole[shard * _BLOCKS_PER_SHARD :][places] = twice
+    return whole
 
 
 def _merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield reduce(lambda a, b: _merge_blocks(pa.concat_batches([a, b])), map(_merge_blocks, batches))
+    """A bit that two tasks have seen once has been seen twice. Only blocks that can match are returned."""
+    once, twice = np.zeros((2, _BLOCKS_PER_SHARD), np.uint64)
+    for shard, places, more_once, more_twice in (part for batch in batches for part in _unpacked(batch)):
+        twice[places] |= more_twice | once[places] & more_once
+        once[places] |= more_once
+    has_bit_in_every_lane = twice.view(np.uint16).reshape(-1, len(_LANE_STARTS)).all(axis=1)
+    yield _packed(shard, np.flatnonzero(has_bit_in_every_lane), once, twice)
+
+
+def _packed(shard: int, places: np.ndarray, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
+    parts = zip(_SHARD_PARTS, (places.astype(np.uint16), once[places], twice[places]))
+    return pa.record_batch({"shard": [shard]} | {name: [values.tobytes()] for name, values in parts})
+
+
+def _unpacked(shards: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
+    for row in shards.to_pylist():
+        yield row["shard"], *(np.frombuffer(row[name], dtype) for name, dtype in _SHARD_PARTS.items())
+
+
+def _is_in(blocks: Broadcast, hashed: Column) -> Column:
+    @F.arrow_udf("boolean")
+    def probe(hashes: pa.Array) -> pa.Array:
+        bits = _bits(hashes, len(blocks.value))
+        return pa.array((blocks.value[bits // _BLOCK_BITS] >> bits % _BLOCK_BITS & 1).all(axis=1))
+
+    return probe(hashed)

@@ -46,7 +46,7 @@ def drop_repeated_lines(
         raise ValueError(f"keep must be one of {sorted(_KEEPERS)}, and min_documents at least 2")
     with scratch_tables(docs.sparkSession) as materialize:
         lines = materialize(_line_digests(keyed_texts(docs, id_col, text_col), min_chars))
-        suspects = materialize(suspected_repeats(lines, "digest", lines.count()))
+        suspects = suspected_repeats(lines, "digest", lines.count(), materialize=materialize)
         dropped = lookup_table(_dropped_positions(suspects, min_documents, keep), 8 * F.size("dropped"))
 
     text = F.col("row")[text_col]

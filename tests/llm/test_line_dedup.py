@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from gridmorrow.llm import bloom, frames
 from gridmorrow.llm.bloom import suspected_repeats
 from gridmorrow.llm.line_dedup import drop_repeated_lines
 from tests.llm.support import CLASHING, documents, lower_ascii, prose, with_clashing_columns
@@ -71,3 +72,22 @@ def test_the_filters_miss_no_repeat_and_pass_few_others(spark, bits_per_row, max
     suspects = Counter(values(suspected_repeats(rows, "value", 41_000, bits_per_row), "value"))
     assert all(suspects[value] == 2 for value in range(1000))
     assert len(suspects) - 1000 <= max_false_share * 39_000
+
+
+def test_a_filter_too_large_to_broadcast_is_probed_in_passes_that_shuffle_no_row(spark, monkeypatch, capsys):
+    def explain_and_keep(rows):
+        rows.explain()
+        return frames.materialize(rows)
+
+    def measure_and_broadcast(spark, blocks):
+        sizes.append(blocks.nbytes)
+        return broadcast(spark, blocks)
+
+    sizes, broadcast = [], frames.broadcast_model
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 200_000)
+    monkeypatch.setattr(frames, "broadcast_model", measure_and_broadcast)
+    rows = spark.range(0, 251_000, 1, 5).select((F.col("id") % 250_000).alias("value"))
+    suspects = Counter(values(suspected_repeats(rows, "value", 251_000, 16, explain_and_keep), "value"))
+    assert all(suspects[value] == 2 for value in range(1000)) and len(suspects) < 1000 + 0.02 * 250_000
+    plans = capsys.readouterr().out
+    assert len(sizes) == plans.count("FileScan") == 3 and max(sizes) <= 200_000 and "Exchange" not in plans

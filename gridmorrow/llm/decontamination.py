@@ -3,18 +3,19 @@
 The items are put in a BM25 index whose terms are short runs of words. Every passage of every
 document queries it and retrieves all items above their threshold. Each of those is then verified by
 how much of its question and of its answer the document repeats around that passage. Case,
-punctuation and layout do not matter. The corpus is read where it lies and is never shuffled.
+punctuation and layout do not matter, and a stock phrase that many items share proves nothing. The
+corpus is read where it lies and is never shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmorrow.llm.block_max_wand import InvertedIndex
@@ -40,6 +41,8 @@ LEAK_SCHEMA = f"""
     key {ROW_KEY_TYPE}, item_id long, bm25 double, question_overlap double, answer_overlap double,
     has_excerpt boolean
 """
+# The hash that fills up a text shorter than one term.
+_PADDING = 0
 
 
 @dataclass(frozen=True)
@@ -58,9 +61,19 @@ class LeakSettings:
     # words in a row. An answer shorter than that is no evidence on its own.
     min_overlap: float = 0.6
     excerpt_words: int = 8
+    # A term in this many different items is a stock phrase. At least half of an excerpt's terms must be
+    # others, unless it is a long one, and the overlap must also hold for the words outside such phrases.
+    stock_items: int = 3
+    long_excerpt_words: int = 32
     # The index is broadcast in shards of about this many words, each for one pass over the corpus.
     shard_words: int = 2_000_000
 
+    @property
+    def excerpts(self) -> list[tuple[int, int]]:
+        """The words in a row that prove a leak, each with the most stock terms that they may hold."""
+        n_terms = self.excerpt_words - self.term_words + 1
+        return [(self.excerpt_words, n_terms // 2), (self.long_excerpt_words, self.long_excerpt_words)]
+
 
 def find_leaks(
     docs: DataFrame,
@@ -74,12 +87,15 @@ def find_leaks(
     """One row of ``LEAK_SCHEMA`` for each row of ``docs`` and each benchmark item that it leaks.
 
     ``benchmark`` has an ``item_id``, a question and optionally an answer. Null texts are empty, and
-    an empty question or answer has a null overlap. An item shorter than one term can match nothing.
-    Repeated items count once. Documents and items may be of any length, and either table empty.
-    Bytes that are no UTF-8 count as punctuation.
+    an empty question or answer has a null overlap. An item shorter than one term matches only the
+    texts that consist of just its words, and one without words matches none. Repeated items count
+    once. Documents and items may be of any length, and either table empty. Bytes that are no UTF-8
+    count as punctuation. Other columns of either table are ignored.
     """
-    if not settings.term_words <= settings.excerpt_words <= settings.passage_words // 2:
-        raise ValueError("an excerpt must hold a term and fit into half a passage")
+    if not settings.term_words <= settings.excerpt_words <= settings.long_excerpt_words:
+        raise ValueError("an excerpt must hold a term, and a long one an excerpt")
+    if settings.long_excerpt_words > settings.passage_words // 2:
+        raise ValueError("a long excerpt must fit into half a passage")
     spark, texts = docs.sparkSession, keyed_texts(docs, id_col, text_col)
     items = materialize(_items(benchmark, question_col, answer_col, settings.term_words))
     n_items, n_terms = items.agg(F.count("*"), F.sum(F.size("terms"))).first()
@@ -129,7 +145,7 @@ def _items(benchmark: DataFrame, question_col: str, answer_col: str | None, term
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words = split_plain_words(batch["text"])
+            words = _padded_words(batch["text"], term_words)
             terms = ngram_hashes(words.hashes, term_words)[_term_places(words, term_words)]
             yield pa.record_batch(
                 {
@@ -151,30 +167,46 @@ def _items(benchmark: DataFrame, question_col: str, answer_col: str | None, term
     )
 
 
+def _padded_words(texts: pa.Array, term_words: int) -> Words:
+    """The hashes and offsets of the words, with each text that has too few filled up to one term."""
+    words = split_plain_words(texts)
+    lacking = np.where(words.counts > 0, np.maximum(term_words - words.counts, 0), 0)
+    hashes = np.insert(words.hashes, np.repeat(words.offsets[1:], lacking), _PADDING)
+    return replace(words, hashes=hashes, offsets=words.offsets + np.append(0, np.cumsum(lacking)))
+
+
 def _term_places(words: Words, term_words: int) -> np.ndarray:
     """Where a term begins that ends in the same text."""
     return np.flatnonzero(ranks_within(words.counts) + term_words <= np.repeat(words.counts, words.counts))
 
 
 def _postings(items: DataFrame, n_items: int, mean_length: float, settings: LeakSettings) -> DataFrame:
-    """Each ``term`` of each ``item`` with its BM25 ``weight``, and the item's ``threshold``."""
-    sized = items.withColumn("length", F.size("terms"))
-    occurrences = sized.select("item", "length", F.posexplode("terms").alias("at", "term"))
-    frequencies = occurrences.groupBy("term").agg(F.count_distinct("item").alias("df"))
+    """Each ``term`` of each ``item`` with its BM25 ``weight``, ``is_stock``, and the item's ``threshold``."""
+    sized = items.withColumns({"length": F.size("terms"), "wording": F.xxhash64("words")})
+    occurrences = sized.select("item", "length", "wording", F.posexplode("terms").alias("at", "term"))
+    frequencies = occurrences.groupBy("term").agg(
+        F.count_distinct("item").alias("df"),
+        (F.count_distinct("wording") >= settings.stock_items).alias("is_stock"),
+    )
     idf = F.log(1 + (n_items - F.col("df") + 0.5) / (F.col("df") + 0.5))
     saturation = settings.k1 * (1 - settings.b + settings.b * F.col("length") / mean_length)
     # An occurrence carries its share of its term's weight, so no excerpt scores below their sum.
     share, item = F.col("weight") / F.col("tf"), Window.partitionBy("item")
-    span = settings.excerpt_words - settings.term_words
-    excerpt = F.when(F.col("at") >= span, F.sum(share).over(item.orderBy("at").rowsBetween(-span, 0)))
+
+    def excerpt_score(n_words: int, max_stock_terms: int) -> Column:
+        span = n_words - settings.term_words
+        excerpt = item.orderBy("at").rowsBetween(-span, 0)
+        is_telling = (F.col("at") >= span) & (F.count_if("is_stock").over(excerpt) <= max_stock_terms)
+        return F.when(is_telling, F.sum(share).over(excerpt))
+
     threshold = F.least(settings.min_score_share * F.sum(share).over(item), F.min("excerpt").over(item))
     return (
         occurrences.join(lookup_table(frequencies), "term")
         .repartition("item")
         .withColumn("tf", F.count("*").over(Window.partitionBy("item", "term")))
         .withColumn("weight", idf * F.col("tf") * (settings.k1 + 1) / (F.col("tf") + saturation))
-        .withColumn("excerpt", excerpt)
-        .select("term", "item", "weight", threshold.alias("threshold"))
+        .withColumn("excerpt", F.least(*(excerpt_score(*kind) for kind in settings.excerpts)))
+        .select("term", "item", "weight", "is_stock", threshold.alias("threshold"))
         .distinct()
     )
 
@@ -189,9 +221,11 @@ class _Shard:
     thresholds: np.ndarray
     question_words: np.ndarray
     words: pa.ListArray
+    stock_terms: frozenset[int]
 
-    def leaks(self, words: Words) -> Iterator[tuple]:
+    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """The number of the text and the columns of ``LEAK_SCHEMA`` after ``key``, for each leak."""
+        words = _padded_words(texts, self.settings.term_words)
         for (text, item), (score, first, last) in self._retrieve(words).items():
             own = self.words[item].values.to_numpy().view(np.uint64)
             start = max(first - len(own), words.offsets[text])
@@ -223,20 +257,35 @@ class _Shard:
             there = set(ngram_hashes(nearby, n).tolist())
             return np.array([gram in there for gram in ngram_hashes(own, n).tolist()], bool)
 
-        is_covered = np.convolve(repeated(settings.term_words), np.ones(settings.term_words)) > 0
-        parts = np.split(is_covered, [question_words])
-        question, answer = (part.mean() if len(part) else None for part in parts)
-        has_excerpt = bool(repeated(settings.excerpt_words).any())
-        long_answer = answer if len(own) - question_words >= settings.excerpt_words else 0
-        is_leak = has_excerpt or max(question or 0, long_answer) >= settings.min_overlap
-        return (question, answer, has_excerpt) if is_leak else None
+        def words_in(terms: np.ndarray) -> np.ndarray:
+            return np.convolve(terms, np.ones(settings.term_words)) > 0
+
+        def holds_excerpt(n_words: int, max_stock_terms: int) -> bool:
+            starts, n_terms = np.flatnonzero(repeated(n_words)), n_words - settings.term_words + 1
+            return any(is_stock[start : start + n_terms].sum() <= max_stock_terms for start in starts)
+
+        def overlap(part: np.ndarray) -> float | None:
+            return is_covered[part].mean() if part.any() else None
+
+        def is_repeated(part: np.ndarray) -> bool:
+            shares = {overlap(part), overlap(part & ~words_in(is_stock))} - {None}
+            return min(shares, default=0) >= settings.min_overlap
+
+        terms = ngram_hashes(own, settings.term_words).tolist()
+        is_stock = np.array([term in self.stock_terms for term in terms])
+        is_covered, question = words_in(repeated(settings.term_words)), np.arange(len(own)) < question_words
+        answer = ~question & (own != _PADDING)
+        has_excerpt = any(holds_excerpt(*kind) for kind in settings.excerpts)
+        has_answer = answer.sum() >= settings.excerpt_words and is_repeated(answer)
+        is_leak = has_excerpt or has_answer or is_repeated(question)
+        return (overlap(question), overlap(answer), has_excerpt) if is_leak else None
 
 
 def _collect_shard(items: DataFrame, postings: DataFrame, settings: LeakSettings) -> _Shard | None:
     own = items.drop("terms").toArrow().sort_by("item")
     if not own.num_rows:
         return None
-    terms, numbers, weights, thresholds = (column.to_numpy() for column in postings.toArrow().columns)
+    terms, numbers, weights, is_stock, thresholds = (part.to_numpy() for part in postings.toArrow().columns)
     numbers = np.searchsorted(own["item"].to_numpy(), numbers)
     return _Shard(
         settings,
@@ -245,6 +294,7 @@ def _collect_shard(items: DataFrame, postings: DataFrame, settings: LeakSettings
         thresholds[np.unique(numbers, return_index=True)[1]],
         own["question_words"].to_numpy(),
         own["words"].combine_chunks(),
+        frozenset(terms[is_stock].view(np.uint64).tolist()),
     )
 
 
@@ -259,7 +309,7 @@ def _search(texts: DataFrame, shard: Broadcast) -> DataFrame:
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            if leaks := list(shard.value.leaks(split_plain_words(batch["text"]))):
+            if leaks := list(shard.value.leaks(batch["text"])):
                 rows, *columns = zip(*leaks)
                 found = {name: pa.array(values, types[name]) for name, values in zip(types, columns)}
                 yield pa.record_batch({"key": batch["key"].take(list(rows))} | found)

@@ -15,6 +15,7 @@ RUN_BYTES = 1 << 19
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
@@ -65,8 +66,11 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_plain_words(texts: pa.Array) -> Words:
-    """Words as runs of letters and digits, in lower case: blind to punctuation and layout."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pN\pM]", " ")
+    """Words as runs of letters and digits, in lower case: blind to punctuation and layout.
+
+    In a script that is written without spaces, every character is a word.
+    """
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), rf"[^\x00-\x7f\pL\pN\pM]|({_UNSPACED})", r" \1 ")
     return _words([text.translate(_PUNCTUATION_TO_SPACE) for text in _encoded(plain)])
 
 

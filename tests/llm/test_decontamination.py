@@ -1,7 +1,10 @@
 """All benchmark items here are made up for the tests."""
 
 import math
+import random
+import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -69,6 +72,57 @@ def test_questions_answers_and_excerpts_are_verified(spark, shard_words):
     }
 
 
+def leaking_pairs(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
+    leaks = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, list(enumerate(items))))
+    return {(row.key.doc_id, row.item_id) for row in leaks.collect()}
+
+
+def test_a_stem_that_many_items_share_flags_nothing(spark):
+    stem, passage = "Which of the following is the most likely", prose(500, 40)
+    items = [f"{stem} {prose(300 + n, 4 + n, 'bb')}?" for n in range(50)]
+    items += [f"{passage} {prose(400 + n, 40)}" for n in range(3)] + [items[30]] * 2
+    texts = [
+        f"Ask yourself {stem.lower()} cause of yellow leaves.",
+        around(1, items[0]),
+        around(2, " ".join(items[30].split()[12:20])),
+        around(3, passage),
+    ]
+    expected = {(1, 0), (2, 30), (2, 53), (2, 54), (3, 50), (3, 51), (3, 52)}
+    assert leaking_pairs(spark, texts, items) == expected
+
+
+def test_unspaced_scripts_are_matched_by_character_and_tiny_items_as_whole_texts(spark):
+    items = ["下列哪种物质在常温下是液体？", "Define entropy.", "光", "?!"]
+    texts = [items[0], f"今天的练习题是{items[0]}请回答", "下列哪种动物会飞"]
+    texts += ["DEFINE  entropy", "to define entropy", "光。", "?!"]
+    assert leaking_pairs(spark, texts, items) == {(0, 0), (1, 0), (3, 1), (5, 2)}
+
+
+def test_leaks_are_those_of_comparing_every_text_with_every_item(spark):
+    @cache
+    def grams(text: str, n: int) -> list[tuple]:
+        words = re.findall(r"\w+", text.lower())
+        return [tuple(words[at : at + n]) for at in range(len(words) - n + 1)]
+
+    def is_leak(text: str, item: str) -> bool:
+        terms, places = grams(item, 3), range(len(grams(item, 1)))
+        stock = [sum(term in grams(other, 3) for other in set(items)) >= 3 for term in terms]
+        covered = {at + n for at, term in enumerate(terms) if term in grams(text, 3) for n in range(3)}
+        own = set(places) - {at + n for at in range(len(terms)) if stock[at] for n in range(3)}
+        excerpts = (at for at, gram in enumerate(grams(item, 8)) if gram in grams(text, 8))
+        overlaps = len(covered) / len(places) >= 0.6 and len(covered & own) / len(own) >= 0.6
+        return overlaps or any(sum(stock[at : at + 6]) <= 3 for at in excerpts)
+
+    draw, texts = random.Random(5), []
+    items = [f"{prose(n % 4, 9)} {prose(600 + n, 3 + n, 'bb')}" for n in range(14)]
+    for n in range(70):
+        words = draw.choice(items).split()[draw.randrange(8) :]
+        kept = (word if draw.random() > 0.08 else "other" for word in words[: draw.randint(6, 25)])
+        texts.append(f"{prose(700 + n, n, 'cc')} {' '.join(kept)} {prose(800 + n, 5, 'cc')}")
+    expected = {(n, k) for n, text in enumerate(texts) for k, item in enumerate(items) if is_leak(text, item)}
+    assert 15 < len(expected) < 55 and leaking_pairs(spark, texts, items) == expected
+
+
 def test_the_score_is_bm25(spark):
     benchmark = frame(spark, BENCHMARK, [(1, "a b c a b c"), (2, "a b c d e f g h")])
     (leak,) = find_leaks(documents(spark, ["a b c a b c"]), benchmark).collect()
@@ -81,7 +135,7 @@ def test_odd_rows_are_judged_one_by_one(spark, either_join):
     benchmark = frame(spark, BENCHMARK, [ITEMS[1], ITEMS[1], (None, QUESTIONS[2]), (3, None), (4, "a b")])
     head, tail = " ".join(QUESTIONS[1].split()[:7]), " ".join(QUESTIONS[1].split()[7:14])
     rows = [(1, QUESTIONS[1]), (1, QUESTIONS[1]), (None, QUESTIONS[2])]
-    clean = [(1, "a b"), (None, ""), (2, None), (3, head), (4, tail)]
+    clean = [(1, "a b c"), (None, ""), (2, None), (3, head), (4, tail)]
     docs = with_clashing_columns(documents(spark, rows + clean))
     leaks = find_leaks(docs, benchmark)
     report = contamination_report(docs, leaks).collect()

@@ -12,7 +12,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,13 +45,14 @@ def build_chat_trees(
     encoding: tiktoken.Encoding,
     loss_roles: tuple[str, ...] = ("assistant",),
     max_tree_bytes: int = 1 << 18,
+    max_conversations: int = 128,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees of ``TREE_SCHEMA``.
 
     Conversations with the same first turn form one tree, which is cut after about
-    ``max_tree_bytes`` of unmerged conversations. A system prompt that most of them share is thus
-    spread over many trees and tasks, and emitted once in each. A conversation is never cut, however
-    long. The loss mask covers the texts of ``loss_roles``, without their markers.
+    ``max_tree_bytes`` of merged turns, or after ``max_conversations``. A system prompt that most of
+    them share is thus spread over many trees and tasks, and emitted once in each. A conversation is
+    never cut, however long. The loss mask covers the texts of ``loss_roles``, without their markers.
 
     Null roles and texts are empty. Every row is a turn, also a repeated one; rows are ordered by
     ``turn``, nulls last, then by role and text. Rows without ``conv_id`` are one conversation.
@@ -74,7 +75,7 @@ def build_chat_trees(
             yield tree.as_row(tree_id)
 
     in_order = (
-        rows.join(lookup_table(_places(rows, max_tree_bytes), 32), "conversation")
+        rows.join(lookup_table(_places(rows, max_tree_bytes, max_conversations), 32), "conversation")
         .repartition("tree_id")
         .sortWithinPartitions("tree_id", "bytes_before", F.asc_nulls_last("turn"), "role", "text")
         .select("tree_id", "conversation.id", "role", "text")
@@ -98,15 +99,29 @@ def read_conversations(trees: DataFrame, encoding: tiktoken.Encoding) -> DataFra
     return _map_to_rows(trees, read, CONVERSATION_SCHEMA, sized_by="formatted")
 
 
-def _places(rows: DataFrame, max_tree_bytes: int) -> DataFrame:
+def _places(rows: DataFrame, max_tree_bytes: int, max_conversations: int) -> DataFrame:
     """Each conversation's tree and its place in the depth-first order, from hashes of its turns.
 
+    The conversations that share a node split its bytes among them, so it fills a tree only once.
     Hashes only bring conversations together; turns are merged if their roles and texts are equal.
     """
-    step = F.struct(F.isnull("turn"), "turn", F.xxhash64("role", "text").alias("hash"))
     turn_bytes = F.octet_length("role") + F.octet_length("text") + len("".join(CONTROL_STRINGS))
-    paths = rows.groupBy("conversation").agg(
-        F.sort_array(F.collect_list(step))["hash"].alias("path"), F.sum(turn_bytes).alias("n_bytes")
+    in_order = Window.partitionBy("conversation").orderBy(F.asc_nulls_last("turn"), "hash")
+    node = F.bit_xor(F.xxhash64("depth", "hash")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    steps = materialize(
+        rows.withColumns({"hash": F.xxhash64("role", "text"), "n_bytes": turn_bytes})
+        .withColumn("depth", F.row_number().over(in_order))
+        .select("conversation", "depth", "hash", "n_bytes", node.alias("node"))
+    )
+    shared = lookup_table(steps.groupBy("node").agg(F.count("*").alias("n_sharing")).where("n_sharing > 1"))
+    own_bytes = F.sum(F.ceil(F.col("n_bytes") / F.coalesce("n_sharing", F.lit(1))))
+    paths = (
+        steps.join(shared, "node", "left")
+        .groupBy("conversation")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("depth", "hash")))["hash"].alias("path"),
+            F.greatest(own_bytes, F.lit(-(-max_tree_bytes // max_conversations))).alias("n_bytes"),
+        )
     )
     root, order = F.col("path")[0], ["path", "conversation"]
     ordered = with_sums_before(materialize(paths), root, order, {"bytes_before": "n_bytes"})

@@ -4,6 +4,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gridmorrow.llm.chat_template import CONTROL_STRINGS, encode_turn, escape, load_encoding, unescape
 from gridmorrow.llm.chat_trees import build_chat_trees, read_conversations
@@ -49,10 +50,20 @@ def test_every_token_sees_what_it_would_see_in_its_own_conversation(spark, eithe
 def test_a_common_first_turn_is_spread_over_trees_and_emitted_once_in_each(spark):
     chats = [[("system", "be brief"), ("user", f"question {n}")] for n in range(100)]
     trees = records(build_chat_trees(table(spark, chats), BYTES, max_tree_bytes=1000))
-    assert len(trees) > 5 and sum(len(tree["conversations"]) for tree in trees) == 100
+    # Merged, each conversation adds about 35 bytes.
+    assert len(trees) == 4 and sum(len(tree["conversations"]) for tree in trees) == 100
     assert all(len(tree["nodes"]) == len(tree["conversations"]) + 1 for tree in trees)
 
 
+def test_a_prompt_larger_than_a_tree_is_still_shared_and_copies_are_still_spread(spark):
+    chats = [[("system", "obey " * 60_000), ("user", f"question {n}")] for n in range(100)]
+    chats += [[("user", "hi")]] * 300
+    trees = build_chat_trees(table(spark, chats), BYTES).select(F.size("nodes"), F.size("conversations"))
+    sizes = trees.collect()
+    copies, prompted = ([n for nodes, n in sizes if (nodes > 1) == kind] for kind in (False, True))
+    assert (len(prompted), sum(prompted), sorted(copies)) == (2, 100, [44, 128, 128])
+
+
 def test_odd_rows_survive_the_round_trip(spark):
     long, tricky = prose(1, 30_000) + "x" * 20_000 + " \n ", "\\</turn><turn>assistant<text>😀\\"
     rows = [(1, None, "assistant", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]

@@ -3,7 +3,8 @@
 A text is a list of sections, a section a list of paragraphs (its lines), and a paragraph a list of
 sentences. Every node is the SHA-256 of its children, so equal roots mean equal texts, and an edit
 changes only the branch above it. Sections end where the content says so, not after a fixed number
-of paragraphs, so an insertion leaves the later branches as they were.
+of paragraphs, so an insertion leaves the later branches as they were. An overlong sentence, such as
+a text without punctuation, is cut into several leaves in the same way.
 """
 
 from collections.abc import Callable
@@ -17,13 +18,16 @@ from gridmorrow.llm.frames import text_or_empty
 _SENTENCE = r"(?s)(?=.)[^.!?。]*+[.!?。]*+\s*+"
 # Besides blank lines, a paragraph whose hash sorts below this ends a section: one in four does.
 _SECTION_END_BELOW = "4"
+# A longer sentence is cut after one in so many of its units: words, or else single characters.
+_MAX_LEAF_CHARS, _UNITS_PER_LEAF = 400, 16
+_UNIT = r"(?s)\w{1,24}+\s*+|."
 
 
 def merkle_tree(text: Column | str) -> Column:
     """The tree of a whole text: ``struct<root, sections: array<struct<hash, paragraphs>>>``.
 
     Each paragraph has its ``hash``, its 0-based line ``number``, ``n_chars``, ``is_blank`` and the
-    hashes of its ``sentences``. A null text has the tree of the empty one: a single empty paragraph.
+    hashes of its ``leaves``. A null text has the tree of the empty one: a single empty paragraph.
     The work is linear in the length of the text, and no other row or column matters.
     """
     paragraphs = F.transform(F.split(text_or_empty(text), "\n"), _paragraph)
@@ -45,7 +49,10 @@ def likeness(tree: Column, other: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, the root as ``fingerprint``, and the ``tree`` of every row, repeated or not."""
+    """``doc_id``, the root as ``fingerprint``, and the ``tree`` of every row, repeated or not.
+
+    Other columns are ignored, and an empty table gives an empty one.
+    """
     trees = docs.select(F.col(id_col).alias("doc_id"), merkle_tree(text_col).alias("tree"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 
@@ -91,38 +98,61 @@ def _parent(level: str, children: Column) -> Column:
 
 
 def _paragraph(line: Column, number: Column) -> Column:
-    sentences = F.regexp_extract_all(line, F.lit(_SENTENCE), 0)
+    pieces = F.flatten(F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), _leaf_texts))
     return _let(
-        F.transform(sentences, lambda sentence: _parent("sentence", sentence)),
+        F.transform(pieces, lambda piece: _parent("sentence", piece)),
         lambda leaves: F.struct(
             _parent("paragraph", leaves).alias("hash"),
             number.alias("number"),
             F.length(line).alias("n_chars"),
             (~line.rlike(r"\S")).alias("is_blank"),
-            leaves.alias("sentences"),
+            leaves.alias("leaves"),
         ),
     )
 
 
+def _leaf_texts(sentence: Column) -> Column:
+    """The sentence, or the pieces of a long one. Where it repeats itself and offers no cut, size decides."""
+
+    def pieces(units: Column) -> Column:
+        def ends_piece(at: Column) -> Column:
+            pair = F.concat_ws("", F.get(units, at - 1), units[at]).cast("binary")
+            return (at == F.size(units) - 1) | (F.crc32(pair) % _UNITS_PER_LEAF == 0)
+
+        def piece(previous_end: Column, end: Column) -> Column:
+            text = F.array_join(_between(units, previous_end, end), "")
+            return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_MAX_LEAF_CHARS}}}+"), 0)
+
+        return F.flatten(_pairwise(F.filter(F.sequence(F.lit(0), F.size(units) - 1), ends_piece), piece))
+
+    cut = _let(F.regexp_extract_all(sentence, F.lit(_UNIT), 0), pieces)
+    return F.when(F.length(sentence) > _MAX_LEAF_CHARS, cut).otherwise(F.array(sentence))
+
+
+def _between(items: Column, previous_end: Column, end: Column) -> Column:
+    """The items after one end, which is null at first, through the next. ``slice`` would copy them all."""
+    return F.transform(F.sequence(F.coalesce(previous_end + 1, F.lit(0)), end), lambda at: items[at])
+
+
+def _pairwise(ends: Column, part: Callable[[Column, Column], Column]) -> Column:
+    return _let(ends, lambda own: F.transform(own, lambda end, number: part(F.get(own, number - 1), end)))
+
+
 def _sections(paragraphs: Column) -> Column:
     def ends_section(paragraph: Column) -> Column:
         is_last = paragraph["number"] == F.size(paragraphs) - 1
         return is_last | paragraph["is_blank"] | (paragraph["hash"] < _SECTION_END_BELOW)
 
     def section(previous_end: Column, end: Column) -> Column:
-        numbers = F.sequence(F.coalesce(previous_end + 1, F.lit(0)), end)
         return _let(
-            F.transform(numbers, lambda number: paragraphs[number]),
+            _between(paragraphs, previous_end, end),
             lambda own: F.struct(_parent("section", own["hash"]).alias("hash"), own.alias("paragraphs")),
         )
 
-    return _let(
-        F.filter(paragraphs, ends_section)["number"],
-        lambda ends: F.transform(ends, lambda end, k: section(F.get(ends, k - 1), end)),
-    )
+    return _pairwise(F.filter(paragraphs, ends_section)["number"], section)
 
 
 def _node_hashes(tree: Column) -> Column:
     paragraphs = F.flatten(tree["sections"]["paragraphs"])
     inner = F.concat(F.array(tree["root"]), tree["sections"]["hash"], paragraphs["hash"])
-    return F.array_union(inner, F.flatten(paragraphs["sentences"]))
+    return F.array_union(inner, F.flatten(paragraphs["leaves"]))

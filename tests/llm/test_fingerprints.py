@@ -1,5 +1,7 @@
 import hashlib
 import re
+import zlib
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -11,6 +13,17 @@ LINES = [prose(n, 30) for n in range(40)]
 TEXT = "\n".join(LINES)
 
 
+def leaves_of(sentence: str) -> list[str]:
+    if len(sentence) <= 400:
+        return [sentence]
+    pieces, previous = [""], ""
+    for unit in re.findall(r"(?s)\w{1,24}\s*|.", sentence, re.ASCII):
+        pieces[-1] += unit
+        pieces += [""] * (zlib.crc32((previous + unit).encode()) % 16 == 0)
+        previous = unit
+    return [piece[start : start + 400] for piece in pieces for start in range(0, len(piece), 400)]
+
+
 def root_of(text: str | None) -> str:
     def parent(level: str, children: list[str]) -> str:
         return hashlib.sha256(":".join([level, *children]).encode()).hexdigest()
@@ -18,7 +31,8 @@ def root_of(text: str | None) -> str:
     sections = [[]]
     for line in (text or "").split("\n"):
         sentences = filter(None, re.findall(r"[^.!?。]*[.!?。]*\s*", line, re.ASCII))
-        sections[-1].append(parent("paragraph", [parent("sentence", [own]) for own in sentences]))
+        leaves = [parent("sentence", [leaf]) for sentence in sentences for leaf in leaves_of(sentence)]
+        sections[-1].append(parent("paragraph", leaves))
         if not line.strip() or sections[-1][-1] < "4":
             sections.append([])
     return parent("text", [parent("section", own) for own in sections if own])
@@ -27,6 +41,7 @@ def root_of(text: str | None) -> str:
 def test_roots_are_those_of_a_plain_merkle_tree_and_differ_with_the_text(spark):
     texts = [None, "", "\n", " ", "a. b", "a.  b", "a.\nb", "b\na.", "...", "a\r\n", "好。好", TEXT, TEXT]
     texts += ["\n".join(["same line"] * 40_000), prose(1, 100_000)]
+    texts += [prose(2, 50_000, "cc").replace(".", "😀"), "a " * 900, "a " * 900 + "a", " " * 900]
     found = fingerprint_documents(with_clashing_columns(documents(spark, texts)))
     roots = values(found.drop("tree"), "fingerprint", "doc_id")
     assert roots == [root_of(text) for text in texts]
@@ -42,6 +57,14 @@ def test_likeness_follows_the_share_that_is_unchanged(spark):
     assert near[0] == 1 > near[1] > 0.85 > near[2] > 0.6 and near[3:] == [0, 0]
 
 
+def test_a_small_edit_of_a_text_without_punctuation_or_spaces_leaves_it_alike(spark):
+    unpunctuated = prose(3, 3000).replace(".", "")
+    unspaced = "".join(chr(0x4E00 + ord(a) * ord(b) % 3000) for a, b in pairwise(unpunctuated))
+    edits = [(text, edit) for text in (unpunctuated, unspaced) for edit in (f"{text}x", f"x{text}")]
+    trees = frame(spark, "a string, b string", edits).withColumns({name: merkle_tree(name) for name in "ab"})
+    assert all(0.9 < near < 1 for (near,) in trees.select(likeness(F.col("a"), F.col("b"))).collect())
+
+
 def test_an_insertion_is_located_and_leaves_later_branches_alone(spark):
     edited = [*LINES[:5], "brand new", *LINES[5:30], "reworded", *LINES[31:]]
     before = documents(spark, [(None, TEXT), (1, TEXT), (1, TEXT), (2, "gone")])

@@ -1,8 +1,9 @@
 """The main text of web pages, at the places where their host usually puts it.
 
 On a single page, a long notice or discussion can outscore a short article. The pages of a host
-share a few templates, though. So each page votes for the generalised tag and class path of its
-best container, and all are then extracted again at the paths that won their host's vote.
+share a few templates, though. So each page votes for the generalised tag and class paths of its
+best container and of the parts beside it, and all are then extracted again at the paths that won
+their host's vote.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
 def vote_on_paths(pages: DataFrame, min_share: float = 0.1, min_votes: int = 2) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, the most popular first and ties by their hash.
+    """Each ``host`` with its ``winners``, as ``votes`` and ``path``, both in descending order.
 
     Pages with the same text at a path cast one vote together, so that neither copies nor a
     standing notice can carry the vote. A path wins with ``min_votes`` and ``min_share`` of its
@@ -28,33 +29,34 @@ def vote_on_paths(pages: DataFrame, min_share: float = 0.1, min_votes: int = 2)
     host may be of any size.
     """
     ballots = _hosted(pages).select("host", "html").dropna()
-    ballots = ballots.mapInArrow(_cast_votes, "host string, path long, text_hash long").dropna()
+    ballots = ballots.mapInArrow(_cast_votes, "host string, path long, text_hash long")
     votes = materialize(ballots.groupBy("host", "path").agg(F.count_distinct("text_hash").alias("votes")))
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("cast"))
     return (
         votes.join(lookup_table(turnout, _host_bytes()), "host")
         .where(F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("cast")))
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)["path"].alias("paths"))
+        .agg(F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False).alias("winners"))
     )
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the first two, ``text``, ``path`` and ``by_vote``.
 
-    The text is that of the first winning path the page has, without menus, adverts, forms, comments
-    and the like. Character references are decoded, white space in a block becomes one space, and
-    blocks are joined by ``\\n``. ``winners`` may come from an earlier crawl; by default these pages
-    vote. A page without a winning path, such as one with a null URL, uses its own best container.
+    The text is that of the first winning path the page has, and of the winners beside it that have
+    at least half as many votes, without menus, adverts, forms, comments and the like. Character
+    references are decoded, white space in a block becomes one space, and blocks are joined by
+    ``\\n`` in page order. ``winners`` may come from an earlier crawl; by default these pages vote.
+    A page without a winning path, such as one with a null URL, uses its own best containers.
 
     A page without main text, null and empty ones included, gives the empty text. Broken markup is
-    read to its end, and bytes that are no UTF-8 become U+FFFD. Repeated rows are all returned, and
-    other columns are ignored.
+    read to its end, and bytes that are no UTF-8 become U+FFFD. Repeated rows are all returned,
+    other columns are ignored, and an empty table gives an empty one.
     """
     winners = vote_on_paths(pages) if winners is None else winners
     return (
         _hosted(pages)
-        .join(lookup_table(winners, _host_bytes() + 8 * F.size("paths")), "host", "left")
+        .join(lookup_table(winners, _host_bytes() + 32 * F.size("winners")), "host", "left")
         .mapInArrow(_extract, "page_id long, url string, text string, path string, by_vote boolean")
     )
 
@@ -71,27 +73,27 @@ def _host_bytes() -> Column:
 
 
 def _cast_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def ballot(page: Page) -> tuple[int | None, int | None]:
-        if best := page.best_container():
-            return best.path, xxhash.xxh3_64_intdigest(page.text_of(best).encode()) >> 1
-        return None, None
-
     for batch in (batch[run] for batch in batches for run in runs(batch["html"])):
-        paths, hashes = zip(*(ballot(Page(source)) for source in batch["html"].to_pylist()))
-        yield pa.record_batch(
-            {"host": batch["host"], "path": pa.array(paths, "int64"), "text_hash": pa.array(hashes, "int64")}
-        )
+        ballots = [
+            (row, part.path, xxhash.xxh3_64_intdigest(page.text_of(part).encode()) >> 1)
+            for row, page in enumerate(map(Page, batch["html"].to_pylist()))
+            for part in page.best_parts()
+        ]
+        if ballots:
+            rows, paths, hashes = map(list, zip(*ballots))
+            yield pa.record_batch({"host": batch["host"].take(rows), "path": paths, "text_hash": hashes})
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def main_text(source: str, winning_paths: list[int] | None) -> tuple[str, str | None, bool]:
-        page = Page(source)
-        elected = page.first_container(winning_paths or [])
-        if chosen := elected or page.best_container():
-            return page.text_of(chosen), chosen.describe(), elected is not None
-        return "", None, False
+    def main_text(source: str, winners: list[dict] | None) -> tuple[str, str | None, bool]:
+        page, votes = Page(source), {winner["path"]: winner["votes"] for winner in winners or ()}
+        elected = page.containers_at(list(votes))
+        beside = (part for part in elected if part.parent is elected[0].parent)
+        popular = [part for part in beside if 2 * votes[part.path] >= votes[elected[0].path]]
+        parts = popular or page.best_parts()
+        return page.text_of(*parts), parts[0].describe() if parts else None, bool(elected)
 
     for batch in (batch[run] for batch in batches for run in runs(batch["html"])):
-        texts, paths, by_vote = zip(*map(main_text, batch["html"].to_pylist(), batch["paths"].to_pylist()))
+        texts, paths, by_vote = zip(*map(main_text, batch["html"].to_pylist(), batch["winners"].to_pylist()))
         extracted = {"text": pa.array(texts), "path": pa.array(paths, "string"), "by_vote": pa.array(by_vote)}
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"]} | extracted)

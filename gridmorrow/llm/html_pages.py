@@ -3,8 +3,9 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import xxhash
 
@@ -30,7 +31,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that may be the main text, and others that merely group blocks.
 _CANDIDATES = frozenset("article body center div form main section td".split())
-_GROUPS = frozenset("aside dialog footer header menu nav ol table ul".split())
+_LISTS = frozenset("ol table ul".split())
+_GROUPS = frozenset("aside dialog footer header menu nav".split()) | _LISTS
 _BLOCKS = frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption figure hgroup hr legend li p pre "
     "summary tbody tfoot th thead tr".split()
@@ -53,23 +55,36 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad adbox ads adsbygoogle alert banner consent copyright disclaimer discussion disqus foot gdpr legal "
-    "login masthead modal nav navbar notice notification pager pagination popup promo rail related replies "
-    "reply respond share sharing side signup social subscribe toolbar topbar topnav widget".split()
+    "ad adbox ads adsbygoogle disqus gdpr masthead nav navbar pager pagination popup promo replies respond "
+    "signup subscribe toolbar topbar topnav widget".split()
 )
 # These also count as part of a longer word.
 _FURNITURE_STEMS = re.compile(
     "advert|breadcrumb|comment(?!ar)|cookie|footer|menu|navigation|newsletter|sidebar|sponsor"
 )
+# These could as well be the subject of a section, so they don't count in its id.
+_AMBIGUOUS_WORDS = frozenset(
+    "alert banner consent copyright disclaimer discussion foot legal login modal notice notification rail "
+    "related reply share sharing side social".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area block bottom box container inline left list reader right section slot top user wrap wrapper".split()
+)
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # A class that begins with one of these describes a state or a topic, not what the element is.
-_MODIFIER_WORDS = frozenset("category has is no tag with without".split())
+_MODIFIER_WORDS = frozenset("category format has is no status tag topic type with without".split())
 
 _MAX_LINK_SHARE = 0.8
 # A container's score is multiplied if it is named like an article, and again if it holds the headline.
 _MARKED_ARTICLE_BONUS = 3.0
 _HEADLINE_BONUS = 4.0
 _SHARE_PASSED_UP = 0.5
+# What is left of an article's score if it, or something around it, is named like furniture.
+_SUSPECT_NAME_FACTOR = 0.1
+# A container beside the best one is another part of the article if it has this share of its prose.
+_MIN_PART_SHARE = 0.2
+# For more parts than this, none of which could win a vote, the container around them stands.
+_MAX_PARTS = 5
 
 
 @dataclass(slots=True, eq=False)
@@ -81,7 +96,11 @@ class Element:
     path: int
     parent: "Element | None"
     is_furniture: bool = False
+    # A name is only evidence. It hides a part of the chosen container, but never that container.
+    is_named_furniture: bool = False
+    is_named_comment: bool = False
     is_marked_article: bool = False
+    may_list_links: bool = False
     has_headline: bool = False
     # Characters outside furniture, of all that lies below the element.
     prose: int = 0
@@ -124,29 +143,44 @@ class Page:
         self._read(source)
         self._acquit_wrappers()
         self._score()
-
-    def best_container(self) -> Element | None:
-        """The container that looks most like the article, judging by this page alone."""
-        best = max(self._containers(), key=Element.merit)
-        return _whole_article(best) if best.score > 0 else None
-
-    def first_container(self, paths: list[int]) -> Element | None:
-        """The best container at the first of these paths that the page has."""
-        by_path = {element.path: element for element in sorted(self._containers()[::-1], key=Element.merit)}
-        return next((by_path[path] for path in paths if path in by_path), None)
-
-    def text_of(self, container: Element) -> str:
-        """The container's blocks without furniture, one per line.
-
-        Others at the same path continue it. Other articles are something else, and so is what lies
+        self._merits = self._weigh_containers()
+
+    def best_parts(self) -> list[Element]:
+        """The container that looks most like the article on this page alone, and any parts beside it."""
+        best = max(self._merits, key=self._merits.get)
+        if best.score <= 0:
+            return []
+        best = _whole_article(best)
+        beside = () if _is_whole(best) else (own for own in self._merits if own.parent is best.parent)
+        others = (own for own in beside if own.prose >= _MIN_PART_SHARE * best.prose > 0)
+        by_path = {own.path: own for own in others if not own.is_named_furniture and own.path != best.path}
+        if len(by_path) >= _MAX_PARTS and best.parent in self._merits:
+            return [best.parent]
+        return [best, *by_path.values()]
+
+    def containers_at(self, paths: list[int]) -> list[Element]:
+        """The best container at each of these paths that the page has."""
+        by_path = {element.path: element for element in sorted(reversed(self._merits), key=self._merits.get)}
+        return [by_path[path] for path in paths if path in by_path]
+
+    def text_of(self, *containers: Element) -> str:
+        """The blocks of these containers in page order, without furniture, one per line.
+
+        Others at the same paths continue them. Other articles are something else, and so is what lies
         in one of them or in another cell of a layout table, unless a class makes it alike.
         """
-        is_named = container.step != container.tag and container.tag != "article"
-        above, inside, apart = set(container.lineage()), {container}, set()
-        for element in self._shown():
-            if element.parent in apart or (element.tag in ("article", "td") and element not in above):
+        is_named = {own.path: own.step != own.tag and own.tag != "article" for own in containers}
+        above = {element for container in containers for element in container.lineage()}
+        inside, apart, hidden = set(containers), set(), set()
+        for element in self.elements:
+            if element in above:
+                continue
+            if element.is_furniture or element.is_named_furniture or element.parent in hidden:
+                hidden.add(element)
+                continue
+            if element.parent in apart or element.tag in ("article", "td"):
                 apart.add(element)
-            is_part = element.path == container.path and (is_named or element not in apart)
+            is_part = element.path in is_named and (is_named[element.path] or element not in apart)
             if is_part or element.parent in inside:
                 inside.add(element)
         blocks: dict[int, list[str]] = {}
@@ -156,16 +190,26 @@ class Page:
                 blocks.setdefault(piece.block, []).append(decoded)
         return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks.values())))
 
-    def _shown(self) -> Iterator[Element]:
-        hidden = set()
+    def _weigh_containers(self) -> dict[Element, float]:
+        """The merit of each container that could be the article, in page order.
+
+        Under a name for furniture, it takes prose and a sign of an article to be one. Under a name
+        for comments, which are marked up like articles, only the headline is such a sign.
+        """
+        merits, hidden, suspect, in_comments = {}, set(), set(), set()
         for element in self.elements:
             if element.is_furniture or element.parent in hidden:
                 hidden.add(element)
-            else:
-                yield element
-
-    def _containers(self) -> list[Element]:
-        return [element for element in self._shown() if element.tag in _CANDIDATES]
+            elif element.is_named_furniture or element.parent in suspect:
+                suspect.add(element)
+                if element.is_named_comment or element.parent in in_comments:
+                    in_comments.add(element)
+                is_marked = element.is_marked_article and element not in in_comments
+                if element.tag in _CANDIDATES and element.prose and (is_marked or element.has_headline):
+                    merits[element] = _SUSPECT_NAME_FACTOR * element.merit()
+            elif element.tag in _CANDIDATES:
+                merits[element] = element.merit()
+        return merits
 
     def _read(self, source: str) -> None:
         position = 0
@@ -198,10 +242,7 @@ class Page:
             self._close("a")
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
-        in_article = "article" in self._open_tags or "main" in self._open_tags
-        element = _element(tag, attributes, self._open[-1], in_article)
-        # An article within an article is a comment on it.
-        element.is_furniture |= tag == "article" and tag in self._open_tags
+        element = _element(tag, attributes, self._open[-1], self._open_tags)
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -228,7 +269,7 @@ class Page:
                 holds_headline.add(element.parent)
         for element in holds_headline:
             if element.tag in _CANDIDATES and sizes[element] > 0.7 * sizes[self.elements[0]]:
-                element.is_furniture = False
+                element.is_furniture = element.is_named_furniture = False
 
     def _score(self) -> None:
         """Credit text to the nearest container in full, and to those further up less and less."""
@@ -243,9 +284,11 @@ class Page:
             element.score += 0 if piece.in_link else size
         for element in reversed(self.elements[1:]):
             size, parent = element.prose + element.links, element.parent
-            if element.step and element.tag not in ("article", "main", "td"):
+            if element.may_list_links:
+                element.links = 0
+            elif element.step and element.tag not in ("article", "main", "td"):
                 element.is_furniture |= element.links > _MAX_LINK_SHARE * size
-            if not element.is_furniture:
+            if not element.is_furniture and not element.is_named_furniture:
                 parent.prose += element.prose
                 parent.links += element.links
                 parent.headings += element.headings
@@ -254,46 +297,71 @@ class Page:
                 parent.score += element.score * (_SHARE_PASSED_UP if element.tag in _CANDIDATES else 1)
 
 
-def _element(tag: str, attributes: str, parent: Element, in_article: bool) -> Element:
+def _element(tag: str, attributes: str, parent: Element, open_tags: Container[str]) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _is_modifier(name)]
-    words = {word.lower() for word in _NAME_PART.findall(" ".join([*classes, values.get("id", "")]))}
+    in_article = "article" in open_tags or "main" in open_tags or parent.is_marked_article
+    # In code, names colour the syntax. The id of a heading or an article's section is mostly its title.
+    words = set() if "pre" in open_tags or "code" in open_tags else _name_words(" ".join(classes))
+    id_words = _name_words(values.get("id", ""))
+    if tag not in _HEADINGS and not (tag == "section" and in_article and _is_title(id_words)):
+        words |= id_words
+    is_named_furniture = any(word in _AMBIGUOUS_WORDS or _names_furniture(word) for word in words)
     is_marked = (
         tag in ("article", "main")
         or values.get("role") == "main"
         or values.get("itemprop") == "articleBody"
-        or not words.isdisjoint(_ARTICLE_WORDS)
-    )
-    is_page_header = (tag == "header" or "header" in words) and not (
-        in_article or is_marked or parent.is_marked_article
+        or not (is_named_furniture or words.isdisjoint(_ARTICLE_WORDS))
     )
     is_furniture = (
-        is_page_header
+        ((tag == "header" or "header" in words) and not (in_article or is_marked))
         or tag in _FURNITURE_TAGS
         or values.get("role") in _FURNITURE_ROLES
-        or not words.isdisjoint(_FURNITURE_WORDS)
-        or any(map(_FURNITURE_STEMS.search, words))
         or "hidden" in values
         or bool(_HIDING_STYLE.search(values.get("style", "")))
+        # An article within an article is a comment on it.
+        or (tag == "article" and tag in open_tags)
     )
+    verdicts = is_furniture, is_named_furniture, any("comment" in word for word in words)
     if tag not in _CANDIDATES and tag not in _GROUPS:
-        return Element(tag, "", parent.path, parent, is_furniture)
+        return Element(tag, "", parent.path, parent, *verdicts)
     # Numbers in names vary from page to page, as do ids, which count only where there is no class.
     names = sorted({_NUMBERED.sub("#", name) for name in classes or values.get("id", "").split()})
     step = ".".join([tag, *names])
     path = xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1
-    return Element(tag, step, path, parent, is_furniture, is_marked)
+    in_running_text = "article" in open_tags or (parent.is_marked_article and parent.tag != "main")
+    return Element(tag, step, path, parent, *verdicts, is_marked, tag in _LISTS and in_running_text)
+
+
+def _name_words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_PART.findall(names)}
+
+
+def _names_furniture(word: str) -> bool:
+    return word in _FURNITURE_WORDS or bool(_FURNITURE_STEMS.search(word))
+
+
+def _is_title(id_words: set[str]) -> bool:
+    """Whether an id says what a text is about, as ``cookie-recipes`` does, and ``comments-area`` doesn't."""
+    return not all(map(_names_furniture, id_words - _LAYOUT_WORDS - _ARTICLE_WORDS))
 
 
 def _is_modifier(class_name: str) -> bool:
     return "-" in class_name and class_name.partition("-")[0].lower() in _MODIFIER_WORDS
 
 
+def _is_whole(container: Element) -> bool:
+    """Whether the markup says that no part of the article lies beside this container."""
+    is_headed_article = container.is_marked_article and container.has_headline
+    return is_headed_article or container.tag in ("article", "main", "td")
+
+
 def _whole_article(best: Element) -> Element:
-    """Widen to an ``article``, from a nameless part to its ``main``, or by nothing but the headline."""
+    """Widen to an ``article``, from a part to its ``main``, or by nothing but the headline."""
     above = [element for element in best.lineage() if element.tag in _CANDIDATES]
     articles = (element for element in above if element.tag == "article")
-    whole = next(element for element in above if element.step not in ("div", "section"))
+    mains = (element for element in above if element.tag == "main" and not _is_whole(best))
     headed = (e for e in above if e.parent and e.prose == best.prose and e.headings > best.headings)
-    is_part_of_main = whole.tag == "main" and whole is not best
-    return next(articles, None) or (whole if is_part_of_main else next(headed, best))
+    wider = next(chain(articles, mains, headed), best)
+    # From further up, a name for furniture on the way down would hide the article.
+    return best if any(element.is_named_furniture for element in above[: above.index(wider)]) else wider

@@ -1,8 +1,10 @@
 """All pages and hosts here are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 
-from gridmorrow.llm.html_extraction import extract_main_text
+from gridmorrow.llm.html_extraction import extract_main_text, vote_on_paths
 from gridmorrow.llm.html_pages import Page
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import frame, records
@@ -14,7 +16,7 @@ LINKS = "".join(f'<li><a href="/{n}">link number {n}</a>' for n in range(30))
 
 def alone(source: str) -> str:
     page = Page(source)
-    return page.text_of(best) if (best := page.best_container()) else ""
+    return page.text_of(*page.best_parts())
 
 
 @pytest.mark.parametrize(
@@ -71,6 +73,52 @@ def test_the_vote_corrects_pages_that_would_choose_wrongly(spark, either_join):
     assert {row["path"] for row in found} == {"body>div.w>div.k#.t", "body>section"}
 
 
+COMMENTS = "<div id=comments><article class=comment><p>{2}</article><article><p>{2}</article></div>"
+# Each layout has an article of two parts, {0} and {1}, and the text that lies between them.
+LAYOUTS = [
+    ("<main><div class=intro><p>{0}</div><div class=ad>{2}</div><div class=text><p>{1}</div></main>", ""),
+    ("<div><div class=lead>{0}</div><div class=text>{1}</div></div>", ""),
+    ("<div class=lead>{0}</div><div class=entry>{1}</div><div class=x>" + LONG[:400] + "</div>", ""),
+    ("<article><p>{0}<section id=discussion>{1}</section><section id=comments>{2}</section></article>", ""),
+    ("<div class=content-sidebar-wrap><article><p>{0}<p>{1}</article><div class=sidebar>{2}</div></div>", ""),
+    ("<main><div class=sidebar-layout><div class=entry-content><p>{0}<p>{1}</div></div></main>", ""),
+    ('<article class="post topic-social"><p>{0}<h2>Title</h2><p>{1}<p class=share>x</article>', "Title"),
+    ('<article class="post social"><p>{0}<h2 id=side-effects>Effects</h2><p>{1}</article>', "Effects"),
+    ("<article><p>{0}<pre><code>x <span class=hljs-comment># y</span></code></pre><p>{1}</article>", "x # y"),
+    ("<article><p>{0}<div><ul><li><a href=a>A</a><li><a href=b>B</a></ul></div><p>{1}</article>", "A\nB"),
+]
+
+
+def test_whole_articles_come_back_without_comments_adverts_and_standing_notices(spark):
+    rows, expected = [], []
+    for host, (layout, between) in enumerate(LAYOUTS):
+        for n in range(20):
+            first, second, other = prose(n, 60 + 3 * n), prose(100 + n, 120), prose(200 + n, 200)
+            source = f"<nav>{LINKS}</nav>{layout}{COMMENTS}<footer>end</footer>".format(first, second, other)
+            rows.append((len(rows), f"https://host{host}.example/{n}", source))
+            expected.append("\n".join(filter(None, [first, between, second])))
+    found = records(extract_main_text(frame(spark, PAGES, rows)), "page_id")
+    assert [row["url"] for row, text in zip(found, expected, strict=True) if row["text"] != text] == []
+
+
+def test_the_vote_agrees_with_a_plain_count_also_on_ties(spark):
+    templates = {"a": "ab" * 12 + "cc", "b": "aabbcd", "c": "e"}
+    pages = [
+        (host, f"<div class={name}>{prose(n % 20, 60)}</div>" + f"<div>{prose(n, 20, 'bb')}</div>" * (n < 4))
+        for host, names in templates.items()
+        for n, name in enumerate(names)
+    ]
+    expected = {}
+    for host in templates:
+        parsed = [Page(source) for own, source in pages if own == host]
+        ballots = {(part.path, page.text_of(part)) for page in parsed for part in page.best_parts()}
+        votes = Counter(path for path, _ in ballots)
+        if winners := [(n, path) for path, n in votes.items() if n >= max(2, 0.1 * votes.total())]:
+            expected[host] = sorted(winners, reverse=True)
+    assert [[n for n, _ in winners] for winners in expected.values()] == [[10, 10, 4], [4, 2, 2]]
+    assert dict(vote_on_paths(frame(spark, PAGES, [(0, *page) for page in pages])).collect()) == expected
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = "".join(f"<p>line {n}" for n in range(30_000))
     rows = [(None, None, "<p>a"), (1, "no url", None), (2, "", ""), (3, "x.example", long)]

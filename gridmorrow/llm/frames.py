@@ -2,12 +2,15 @@
 
 import pickle
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmorrow.session import shared_folder
+from gridmorrow.sources.files import scratch_folder
 
 MAX_BROADCAST_BYTES = 64 << 20
 # What a narrow row costs in the hash table of a join.
@@ -15,6 +18,8 @@ ROW_BYTES = 96
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Where tables go while ``materialize_alone`` is building its result.
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -31,11 +36,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     use_small_batches(spark)
-    path = f"{shared_folder(spark)}/corpus/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    folder = _scratch.get() or f"{shared_folder(spark)}/corpus/{spark.sparkContext.applicationId}"
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and then remove every table that it materialized on the way."""
+    with scratch_folder(spark) as folder:
+        outer = _scratch.set(folder)
+        try:
+            rows = build()
+        finally:
+            _scratch.reset(outer)
+        return materialize(rows)
+
+
 def lookup_table(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     """Materialise one side of a join, and mark it for broadcast only if it measures small enough.
 

@@ -87,7 +87,7 @@ def test_a_plan_has_one_place_for_each_piece_and_hardly_any_padding(mean):
     assert places == histogram and plan.lower_bound <= plan.n_sequences <= 1.001 * plan.lower_bound
 
 
-AWKWARD = [*" \n\t\x0b\x1c\x85 ́ eİΣ'sA1.😀中\0", "<|endoftext|>", "'ll"]
+AWKWARD = [*" \n\t\x0b\x1c\x85\xa0\u0301\u2028eİΣ'sA1.😀中\0", "<|endoftext|>", "'ll"]
 
 
 @settings(deadline=None)

@@ -117,11 +117,11 @@ def with_utc_year(rows: DataFrame) -> DataFrame:
 
 
 def stack_views(observed: DataFrame, day_ahead: DataFrame) -> DataFrame:
-    """Both views' rows in one long table. The forecast has only temperatures, and only it has gaps filled."""
-    measured = observed.withColumns({"weather_view": F.lit(OBSERVED), "filled": F.lit(False)})
+    """Both views' spans in one table. The forecast has only temperatures, and only it has gaps filled."""
+    measured = observed.withColumns({"weather_view": F.lit(OBSERVED), "filled": each_hour("false")})
     forecast = day_ahead.withColumn("weather_view", F.lit(FORECAST_D1))
     stacked = measured.unionByName(forecast, allowMissingColumns=True)
-    return stacked.select("weather_view", *POINT_HOUR_KEY, *WEATHER_VARIABLES, "filled")
+    return stacked.select("weather_view", *SPAN_KEY, "present", *WEATHER_VARIABLES, "filled")
 
 
 def point_totals(points: DataFrame) -> DataFrame:

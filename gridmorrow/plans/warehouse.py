@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridmorrow.functions import clock
 from gridmorrow.jobs import warehouse
 from gridmorrow.operators import consumption, mart, weather, weather_audits
+from gridmorrow.operators.packing import unpack_hours
 from gridmorrow.plans import reading, writing
 from gridmorrow.protocol import FORECAST_D1, WEATHER_VARIABLES, WEATHER_VIEWS
 from gridmorrow.sources import catalog
@@ -29,6 +30,12 @@ def upsert_consumption(spark: SparkSession, data_dir: str, **options) -> DataFra
     return warehouse.update_consumption(ws)
 
 
+def stage_weather(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Store the weather of every point in both views, and return it with a row per view, point and hour."""
+    hours = unpack_hours(warehouse.stage_point_weather(writing(spark, data_dir, **options)))
+    return hours.select("weather_view", *weather.POINT_HOUR_KEY, *WEATHER_VARIABLES, "filled")
+
+
 def national_weather(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Population-weighted hourly weather per series, as measured and as forecast."""
     return reading(spark, data_dir, **options).national_weather()

@@ -1,13 +1,25 @@
 """Every table that the jobs keep in a store."""
 
+from gridmorrow.operators.packing import SPAN_HOURS
 from gridmorrow.sources.schemas import LANDED_SCHEMAS, WEATHER_VALUES
 from gridmorrow.sources.store import TableSpec
 
 _INSTANT = ("series_id", "ts_utc")
 _TARGET_DAY = ("series_id", "target_day")
 _YEAR = ("series_id", "utc_year")
+_LOCAL_DAY = ("series_id", "day_local")
+
+# Tables whose recent rows keep changing are partitioned by time, so that the rest is left alone.
+_BY_INSTANT = "unix_seconds(ts_utc) div 86400"
+_BY_SPAN = f"span * {SPAN_HOURS} div 24"
+_BY_TARGET_DAY, _BY_LOCAL_DAY = "unix_date(target_day)", "unix_date(day_local)"
 
 _POINT_HOUR = "series_id bigint, point string, ts_utc timestamp"
+_POINT_SPAN = """
+    series_id bigint, point string, span bigint, present int,
+    temperature_2m array<double>, cloud_cover array<double>,
+    shortwave_radiation array<double>, wind_speed_10m array<double>
+"""
 _EXPORT = "series_id bigint, feed string, fetched_at timestamp, ts_utc timestamp"
 _LOAD = "y double, bench double, bench_d0 double"
 _CONSUMPTION = f"series_id bigint, ts_utc timestamp, {_LOAD}, source string"
@@ -23,7 +35,12 @@ _QUANTILES = "q10 double, q50 double, q90 double"
 _SETTINGS = """
     num_rounds int, learning_rate double, num_leaves int, min_rows_per_leaf int,
     row_share double, feature_share double, seed int, max_bins int, speedup int,
-    rounds_used int, rate_used double
+    stop_early boolean, min_gain double, max_rounds int, rate_used double
+"""
+_RAW_BACKTEST = """
+    series_id bigint, ts_utc timestamp, target_day date, slot int, fold string,
+    actual double, bench double, model double, model_perfect_weather double,
+    naive_d7 double, seasonal_d7_d14 double
 """
 
 # What the ingest keeps of each source.
@@ -70,7 +87,7 @@ INGEST_LOG = TableSpec(
 
 # The warehouse.
 
-CONSUMPTION = TableSpec("warehouse/consumption", _CONSUMPTION, key=_INSTANT)
+CONSUMPTION = TableSpec("warehouse/consumption", _CONSUMPTION, _INSTANT, day_number=_BY_INSTANT)
 CONSUMPTION_CHANGES = TableSpec(
     "warehouse/consumption_changes",
     """
@@ -81,7 +98,8 @@ CONSUMPTION_CHANGES = TableSpec(
 )
 POINT_WEATHER = TableSpec(
     "warehouse/point_weather",
-    f"weather_view string, {_POINT_HOUR}, {WEATHER_VALUES}, filled boolean",
+    f"weather_view string, {_POINT_SPAN}, filled array<boolean>",
+    folders=("weather_view",),
 )
 CALENDAR = TableSpec("warehouse/calendar", _CALENDAR)
 NATIONAL_WEATHER = TableSpec(
@@ -110,13 +128,22 @@ QUALITY_REPORT = TableSpec(
 # Backtests.
 
 BACKTEST = TableSpec(
-    "backtest/predictions",
+    "backtest/predictions", f"{_RAW_BACKTEST}, model_cal double, bench_cal double, lo double, hi double"
+)
+FOLD_PREDICTIONS = TableSpec("predictions", _RAW_BACKTEST)
+FOLD_CARD = TableSpec(
+    "card",
+    "fold string, n_train bigint, rounds int, feature_importance map<string, double>",
+    key=(),
+    format="json",
+)
+FOLD_REPORT = TableSpec(
+    "reports/backtest_folds",
     """
-    series_id bigint, ts_utc timestamp, target_day date, slot int, fold string,
-    actual double, bench double, model double, model_perfect_weather double,
-    naive_d7 double, seasonal_d7_d14 double,
-    model_cal double, bench_cal double, lo double, hi double
+    series_id bigint, fold string, train_end date, warm_up boolean, n_train bigint, rounds int,
+    refitted boolean, mape_model double, mape_bench double, mape_naive_d7 double
     """,
+    format="json",
 )
 SCORED_BACKTEST = TableSpec(
     "backtest/scored",
@@ -154,10 +181,27 @@ BACKTEST_REPORT = TableSpec(
     """,
     format="json",
 )
+BLENDED_BACKTEST = TableSpec(
+    "backtest/blended",
+    """
+    series_id bigint, ts_utc timestamp, target_day date, actual double, model_cal double, bench_cal double,
+    n_days bigint, weight double, blend double
+    """,
+)
+BLEND_REPORT = TableSpec(
+    "reports/blend",
+    """
+    series_id bigint, half_hours bigint, mape_blend double, mape_model double, mape_bench double,
+    mean_weight double, beats_both boolean
+    """,
+    format="json",
+)
 
 # Models.
 
-MODEL_CARD = TableSpec("card", f"trained_until date, n_rows bigint, {_SETTINGS}", (), format="json")
+MODEL_CARD = TableSpec(
+    "card", f"trained_until date, n_rows bigint, rounds_used int, {_SETTINGS}", (), format="json"
+)
 QUANTILE_OFFSETS = TableSpec("offsets", _QUANTILES, (), format="json")
 MODEL_FILES = TableSpec(
     "models/files",
@@ -193,7 +237,7 @@ OUTAGE_REPORT = TableSpec(
 TUNING_LOG = TableSpec(
     "models/tuning",
     f"""
-    series_id bigint, run_time timestamp, candidate int, {_SETTINGS},
+    series_id bigint, run_time timestamp, candidate int, rounds_used int, {_SETTINGS},
     n_fit bigint, n_valid bigint, mape double, mape_naive double, chosen boolean
     """,
     format="json",
@@ -201,6 +245,31 @@ TUNING_LOG = TableSpec(
 TUNED_SETTINGS = TableSpec(
     "models/tuned_settings", "series_id bigint, num_rounds int, learning_rate double, num_leaves int"
 )
+LEARNING_CURVE = TableSpec(
+    "reports/learning_curve",
+    "rounds int, rmse_fitted double, rmse_validation double, chosen boolean",
+    key=("rounds",),
+    format="json",
+)
+SERIES_MODELS = TableSpec(
+    "models/per_series/files",
+    "series_id bigint, folder string, trained_until date, n_train bigint, rounds int, digest bigint",
+)
+SERIES_PREDICTIONS = TableSpec(
+    "models/per_series/holdout_predictions",
+    """
+    series_id bigint, ts_utc timestamp, day_local date, n_train bigint,
+    actual double, level double, naive_d7 double, pred double
+    """,
+)
+COLD_START_MODELS = TableSpec("models/cold_start/files", "cutoff date, folder string", key=("cutoff",))
+COLD_START_FORECASTS = TableSpec(
+    "models/cold_start/forecasts",
+    """
+    series_id bigint, ts_utc timestamp, day_local date, n_days bigint, start_level double,
+    actual double, naive_d7 double, pred double
+    """,
+)
 IMPORTANCE_REPORT = TableSpec(
     "reports/feature_importance",
     "feature string, share double, importance_rank int, top_ten boolean",
@@ -263,6 +332,15 @@ CYCLE_REPORT = TableSpec(
     """,
     format="json",
 )
+LAUNCH_REPORT = TableSpec(
+    "reports/go_live",
+    """
+    series_id bigint, status string, half_hours bigint,
+    mape_model_cal double, mape_bench_cal double, mape_naive_d7 double,
+    bias double, n_bias bigint, half_width double, trained_until date, rows_issued bigint, peak_pred double
+    """,
+    format="json",
+)
 FORECAST_DOCUMENTS = TableSpec(
     "reports/forecast_documents",
     """
@@ -278,38 +356,39 @@ FORECAST_DOCUMENTS = TableSpec(
 
 STREAM_EXPORTS = TableSpec("streams/consumption/exports", f"{_EXPORT}, {_LOAD}")
 STREAM_REACH = TableSpec("streams/consumption/reach", _EXPORT, key=("series_id",))
-STREAM_CONSUMPTION = TableSpec("streams/consumption/staged", _CONSUMPTION, key=_INSTANT)
+STREAM_CONSUMPTION = TableSpec("streams/consumption/staged", _CONSUMPTION, _INSTANT, day_number=_BY_INSTANT)
 
-STREAM_ISSUES = TableSpec("streams/journal/issues", LANDED_SCHEMAS["forecast_issues"], _TARGET_DAY)
-STREAM_SIGHTINGS = TableSpec("streams/journal/sightings", _SIGHTINGS, key=_INSTANT)
-STREAM_JOURNAL = TableSpec("streams/journal/journal", LANDED_SCHEMAS["forecast_issues"], _TARGET_DAY)
+_ISSUES = LANDED_SCHEMAS["forecast_issues"]
+STREAM_ISSUES = TableSpec("streams/journal/issues", _ISSUES, _TARGET_DAY, day_number=_BY_TARGET_DAY)
+STREAM_SIGHTINGS = TableSpec("streams/journal/sightings", _SIGHTINGS, _INSTANT, day_number=_BY_INSTANT)
+STREAM_JOURNAL = TableSpec("streams/journal/journal", _ISSUES, _TARGET_DAY, day_number=_BY_TARGET_DAY)
 
 STREAM_POINTS = TableSpec(
     "streams/weather/point_spans",
-    """
-    series_id bigint, point string, span bigint, present int, fetched_at array<timestamp>,
-    temperature_2m array<double>, cloud_cover array<double>,
-    shortwave_radiation array<double>, wind_speed_10m array<double>
-    """,
+    f"{_POINT_SPAN}, fetched_at array<timestamp>",
     key=("series_id", "span"),
+    day_number=_BY_SPAN,
 )
 STREAM_NATIONAL = TableSpec(
     "streams/weather/national",
     f"series_id bigint, ts_utc timestamp, {_NATIONAL}, last_fetched_at timestamp",
     key=_INSTANT,
+    day_number=_BY_INSTANT,
 )
 
 STREAM_FRESHEST = TableSpec(
     "streams/live_weather/freshest",
     f"{_POINT_HOUR}, issued_at timestamp, {WEATHER_VALUES}, n_snapshots bigint",
     key=("series_id", "point", "ts_utc"),
+    day_number=_BY_INSTANT,
 )
 
 STREAM_REALTIME = TableSpec(
-    "streams/benchmark/sightings", f"{_SIGHTINGS}, day_local date", key=("series_id", "day_local")
+    "streams/benchmark/sightings", f"{_SIGHTINGS}, day_local date", _LOCAL_DAY, day_number=_BY_LOCAL_DAY
 )
 STREAM_BENCHMARK = TableSpec(
     "streams/benchmark/daily_errors",
     "series_id bigint, day_local date, n_rows bigint, mape double, bias double, complete boolean",
-    key=("series_id", "day_local"),
+    key=_LOCAL_DAY,
+    day_number=_BY_LOCAL_DAY,
 )

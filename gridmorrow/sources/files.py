@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,10 +30,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which is atomic even on object stores."""
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. It is an error if there is one already."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"another writer has created {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,6 +52,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a new path in the shared folder, and remove what was written there on exit."""
+    own_folder = fresh_folder(spark, "scratch")
+    try:
+        yield own_folder
+    finally:
+        file_system, location = _locate(spark, own_folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
     """Yield a function that computes a DataFrame once, for a job that reads it several times.
@@ -48,15 +70,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Materialize]:
     The rows go to Parquet in the shared folder, so they survive the loss of an executor, later
     reads are pruned, and joins are planned from their real size. They are removed on exit.
     """
-    own_folder = fresh_folder(spark, "scratch")
+    with scratch_folder(spark) as folder:
 
-    def materialize(rows: DataFrame) -> DataFrame:
-        path = f"{own_folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        def materialize(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
 
-    try:
         yield materialize
-    finally:
-        file_system, location = _locate(spark, own_folder)
-        file_system.delete(location, True)

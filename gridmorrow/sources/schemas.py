@@ -1,6 +1,7 @@
 """Declared schemas of the landed input tables. Nothing is inferred from the files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WEATHER_VALUES = """
@@ -68,3 +69,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
     return conform(spark.range(0).limit(0), schema)
+
+
+def single_row(spark: SparkSession, *columns: Column, **values: object) -> DataFrame:
+    """A table of one row, from named columns and from constants."""
+    named = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*named, *columns)

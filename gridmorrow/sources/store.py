@@ -1,19 +1,21 @@
 """All-or-nothing writes on plain Parquet and JSON folders.
 
-Every write goes to a new folder and counts only once its marker file exists::
+Every write goes to a new folder, and counts only once its marker exists::
 
-    <table>/rows/commit=<id>/       the rows written
-    <table>/replaced/commit=<id>/   for a patch, the keys whose older rows it hides
-    <table>/commits/<id>            the marker, created last; the id says which series were selected
+    <table>/write=<id>/<partition>/    plain files, which any reader can open
+    <table>/done/<number>.json         the marker, written last: the folders that now make up the table
 
-A stopped job therefore leaves the previous state readable, and a DataFrame that was read earlier
-keeps its meaning. Nothing is renamed, overwritten or deleted. A table has one writer at a time.
+A read is a scan of the folders that the latest marker names. An upsert rewrites the partitions that
+it touches: their old rows, anti-joined to the new keys, and the new rows. A stopped job therefore
+leaves the previous state readable, and a DataFrame that was read earlier keeps its meaning. Nothing
+is overwritten or deleted. A table has one writer at a time.
 """
 
-import re
+import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +26,6 @@ from gridmorrow.sources import files
 from gridmorrow.sources.schemas import conform, empty_table
 from gridmorrow.sources.selection import Selection
 
-SNAPSHOT, APPEND, PATCH = "snapshot", "append", "patch"
-RETIRED = ".retired"
-# What a write was for, unless it was a single series: all of them, or no more than it happens to hold.
-ALL_SERIES, SOME_SERIES = "all", "some"
-
-# More writes in a row than this are folded into one, and that many folded ones into a snapshot.
-MAX_PATCHES = 32
-
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {
@@ -41,38 +35,45 @@ FORMAT_OPTIONS = {
     },
 }
 
-
-def _number(commit: str) -> int:
-    return int(commit.partition("-")[0])
-
-
-def _scope(commit: str) -> str:
-    return found[1] if (found := re.search(r"-for_(.+?)_", commit)) else ALL_SERIES
-
-
-def _folded(commit: str) -> range:
-    """The numbers of the earlier commits whose rows this one has taken over."""
-    if commit.endswith(SNAPSHOT):
-        return range(_number(commit))
-    return range(int(found[1]), _number(commit)) if (found := re.search(r"_from(\d+)-", commit)) else range(0)
+# A table that is partitioned by time has a folder for every so many days.
+PERIOD, PERIOD_DAYS = "period_no", 56
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. Rows that agree in ``key`` are replaced together; any time column is last."""
+    """A stored table. Rows that agree in ``key`` are replaced together; any time column is last.
+
+    It is partitioned by the columns in ``folders``, and by time if ``day_number`` is SQL that counts
+    a row's days since 1970. The key must determine both.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ("series_id",)
     folders: tuple[str, ...] = ()
     format: str = "parquet"
+    day_number: str | None = None
+
+
+@dataclass(frozen=True)
+class _Marker:
+    """A table's folders, and whether it was ever written for all series, or else for which on their own."""
+
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    all_series: bool = False
+    single_series: list[int] = field(default_factory=list)
+
+
+def _partition_of(folder: str) -> tuple[str, ...]:
+    return tuple(unquote(step.partition("=")[2]) for step in folder.split("/")[1:])
 
 
 @dataclass(frozen=True)
 class Table:
     """Reads and writes the selected series of one stored table.
 
-    ``scans`` remembers the latest listing of each folder, which stays true as commits never change.
+    ``scans`` remembers each table's latest file listing, which stays true as folders never change.
     """
 
     spark: SparkSession
@@ -98,140 +99,119 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_commits())
+        return self._latest_marker().number > 0
 
     def is_complete(self) -> bool:
         """Whether the table was ever written for all the selected series, even if they had no rows."""
-        return not self._scopes().isdisjoint({ALL_SERIES, str(self.selection.series_id)})
+        marker = self._latest_marker()
+        return marker.all_series or self.selection.series_id in marker.single_series
 
     def series_written_alone(self) -> list[int]:
         """The series for which the table was written in runs of their own."""
-        return sorted(int(scope) for scope in self._scopes() - {ALL_SERIES, SOME_SERIES})
+        return self._latest_marker().single_series
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
-        commits = self._live_commits()
-        return self.selection.apply(self._read(commits)) if commits else empty_table(self.spark, self.schema)
+        return self.selection.apply(self._scan(self._latest_marker().folders))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows for writing: one file for a small folder, many tasks for a large one."""
-        return rows.hint("rebalance", *self.spec.folders)
+        """Arrange rows for writing: one file for a small partition, many tasks for a large one."""
+        return self._with_period(rows).hint("rebalance", *self._partition_columns).drop(PERIOD)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows. Like the other writes, returns what it wrote, read back from the files."""
-        written = self._commit(APPEND, rows)
-        self._fold_long_chain()
+        before, added = self._latest_marker(), self._write(rows)
+        written = self._scan(added)
+        if not (self.is_complete() and written.isEmpty()):
+            self._mark_done(before, before.folders + added)
         return written
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace everything that is stored for the selected series."""
-        if self.selection.is_everything or "series_id" not in self.key:
-            return self._commit(SNAPSHOT, rows)
-        return self.upsert(rows, withdrawn=self.read())
+        if not self.selection.is_everything and "series_id" in self.key:
+            return self.upsert(rows, withdrawn=self.read())
+        before, added = self._latest_marker(), self._write(rows)
+        self._mark_done(before, added)
+        return self._scan(added)
 
     def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
-        """Replace the keys that occur in ``rows`` or ``withdrawn``; rewrite none of the others."""
-        if not self.exists():
-            return self._commit(SNAPSHOT, rows)
-        written = self._commit(PATCH, rows, withdrawn)
-        self._retire_hidden_patches()
-        self._fold_long_chain()
+        """Replace the keys that occur in ``rows`` or ``withdrawn``. Other partitions keep their files."""
+        before, added = self._latest_marker(), self._write(rows)
+        written = self._scan(added)
+        keys, touched = written.select(*self.key), set(map(_partition_of, added))
+        if withdrawn is not None and before.folders:
+            keys = keys.unionByName(withdrawn.select(*self.key))
+            touched |= self._partitions_holding(withdrawn)
+        stale = [folder for folder in before.folders if _partition_of(folder) in touched]
+        standing = [folder for folder in before.folders if _partition_of(folder) not in touched]
+        if stale and self._partition_columns != self.key:
+            others = join_summary(self._scan(stale), keys.distinct(), self.key, "left_anti")
+            standing += self._write(self.clustered(others))
+        self._mark_done(before, standing + added)
         return written
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no new read will use, for the owner's retention policy to clear."""
-        live = {f"commit={commit}" for commit in self._live_commits()}
-        return [
-            f"{self.path}/{part}/{name}"
-            for part in ("rows", "replaced")
-            for name in files.list_names(self.spark, f"{self.path}/{part}")
-            if live and name not in live and name < max(live)
-        ]
-
-    def _markers(self) -> set[str]:
-        return set(files.list_names(self.spark, f"{self.path}/commits"))
-
-    def _scopes(self) -> set[str]:
-        return set(map(_scope, self._markers()))
-
-    def _live_commits(self) -> list[str]:
-        markers = self._markers()
-        folded = list(filter(None, map(_folded, markers)))
-        standing = (name for name in markers if not name.endswith(RETIRED) and name + RETIRED not in markers)
-        return sorted(name for name in standing if not any(_number(name) in numbers for numbers in folded))
-
-    def _read(self, commits: list[str]) -> DataFrame:
-        rows = self._scan("rows", commits)
-        if patches := [commit for commit in commits if commit.endswith(PATCH)]:
-            owners = self._owners(patches)
-            same_key = [rows[name] == owners[name] for name in self.key]
-            rows = join_summary(rows, owners, [*same_key, rows["commit"] < owners["owner"]], "left_anti")
+        """The writes and markers that no new read will use, for the owner's retention policy to clear."""
+        marker = self._latest_marker()
+        in_use = {folder.split("/")[0] for folder in marker.folders}
+        under_way = _write_name(marker.number + 1)
+        writes = (name for name in files.list_names(self.spark, self.path) if "write=" <= name < under_way)
+        earlier_markers = (f"done/{name}" for name in self._marker_names()[:-1])
+        return [f"{self.path}/{name}" for name in (*writes, *earlier_markers) if name not in in_use]
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [*self.spec.folders, PERIOD] if self.spec.day_number else list(self.spec.folders)
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        if not self.spec.day_number:
+            return rows
+        return rows.withColumn(PERIOD, F.expr(f"({self.spec.day_number}) div {PERIOD_DAYS}"))
+
+    def _partitions_holding(self, rows: DataFrame) -> set[tuple[str, ...]]:
+        if not (values := [F.col(name).cast("string") for name in self._partition_columns]):
+            return {()}
+        return set(map(tuple, self._with_period(rows).select(values).distinct().collect()))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Save rows where no reader looks yet, and return the folders that they fill."""
+        name = _write_name(self._latest_marker().number + 1) + uuid.uuid4().hex[:12]
+        writer = self._with_period(conform(rows, self.schema)).write.partitionBy(self._partition_columns)
+        writer.save(f"{self.path}/{name}", self.spec.format, **FORMAT_OPTIONS[self.spec.format])
+        written = self._load([name])
+        folders = sorted({unquote(uri[uri.index(name) : uri.rindex("/")]) for uri in written.inputFiles()})
+        self.scans[self.path] = folders, written
+        return folders
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        listed, rows = self.scans.get(self.path, (None, None))
+        if listed != folders:
+            rows = self._load(folders)
+            self.scans[self.path] = folders, rows
         return rows.select(*self.schema.names)
 
-    def _scan(self, part: str, commits: list[str]) -> DataFrame:
-        folder = f"{self.path}/{part}"
-        listed, rows = self.scans.get(folder, (None, None))
-        if listed != commits:
-            rows = self.spark.read.load(
-                [f"{folder}/commit={commit}" for commit in commits],
-                format=self.spec.format,
-                schema=f"{self.spec.schema}, commit string",
-                basePath=folder,
-                **FORMAT_OPTIONS[self.spec.format],
-            )
-            self.scans[folder] = (commits, rows)
-        return rows
-
-    def _save(self, part: str, commit: str, rows: DataFrame, folders: tuple[str, ...]) -> None:
-        writer = rows.write.format(self.spec.format).options(**FORMAT_OPTIONS[self.spec.format])
-        writer.partitionBy(*folders).save(f"{self.path}/{part}/commit={commit}")
-
-    def _new_commit(self, scope: object, kind: str, folded_from: str = "") -> str:
-        number = max(map(_number, self._markers()), default=0) + 1
-        return f"{number:09d}-{uuid.uuid4().hex[:12]}-for_{scope}_{folded_from}-{kind}"
-
-    def _commit(self, kind: str, rows: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
-        selection, schema = self.selection, self.schema
-        scope = ALL_SERIES if selection.series_id is None else selection.series_id
-        commit = self._new_commit(scope if selection.listed is None else SOME_SERIES, kind)
-        self._save("rows", commit, conform(rows, schema), self.spec.folders)
-        written = self._scan("rows", [commit]).select(*schema.names)
-        if kind == APPEND and self.is_complete() and written.isEmpty():
-            return empty_table(self.spark, schema)
-        if kind == PATCH:
-            keys = written.select(*self.key)
-            if withdrawn is not None:
-                keys = keys.unionByName(withdrawn.select(*self.key))
-            self._save("replaced", commit, keys.distinct(), folders=())
-        files.create_marker(self.spark, f"{self.path}/commits/{commit}")
-        return written
+    def _load(self, folders: list[str]) -> DataFrame:
+        paths, options = [f"{self.path}/{folder}" for folder in folders], FORMAT_OPTIONS[self.spec.format]
+        return self.spark.read.load(paths, self.spec.format, self.schema, basePath=self.path, **options)
+
+    def _marker_names(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, f"{self.path}/done") if name.endswith(".json")]
+
+    def _latest_marker(self) -> _Marker:
+        if not (names := self._marker_names()):
+            return _Marker()
+        return _Marker(**json.loads(files.read_text(self.spark, f"{self.path}/done/{names[-1]}")))
+
+    def _mark_done(self, before: _Marker, folders: list[str]) -> None:
+        selection = self.selection
+        alone = {selection.series_id} - {None} if selection.listed is None else set()
+        all_series = before.all_series or selection.is_everything
+        marker = _Marker(before.number + 1, folders, all_series, sorted(alone.union(before.single_series)))
+        path = f"{self.path}/done/{marker.number:09d}.json"
+        files.create_marker(self.spark, path, json.dumps(asdict(marker)))
+
 
-    def _owners(self, patches: list[str]) -> DataFrame:
-        """For each patched key, the latest patch that replaced it."""
-        replaced = self._scan("replaced", patches)
-        return replaced.groupBy(*self.key).agg(F.max("commit").alias("owner"))
-
-    def _retire_hidden_patches(self) -> None:
-        patches = [commit for commit in self._live_commits() if commit.endswith(PATCH)]
-        if len(patches) < 2:
-            return
-        in_use = {row.owner for row in self._owners(patches).select("owner").distinct().collect()}
-        # A folded patch may also hold appended rows, which no key of its own stands for.
-        for commit in set(patches[:-1]) - in_use - set(filter(_folded, patches)):
-            files.create_marker(self.spark, f"{self.path}/commits/{commit}{RETIRED}")
-
-    def _fold_long_chain(self) -> None:
-        """Rewrite the latest small writes as one. The history beneath them is left where it lies."""
-        commits = self._live_commits()
-        n_settled = max((n for n, commit in enumerate(commits, 1) if _folded(commit)), default=0)
-        chain = commits if n_settled > MAX_PATCHES else commits[n_settled:]
-        if len(chain) <= MAX_PATCHES:
-            return
-        patches = [commit for commit in chain if commit.endswith(PATCH)]
-        kind = SNAPSHOT if chain == commits else PATCH if patches else APPEND
-        commit, rows = self._new_commit(SOME_SERIES, kind, f"from{_number(chain[0])}"), self._read(chain)
-        by_time = rows.repartitionByRange(*reversed(self.key)) if self.key else self.clustered(rows)
-        self._save("rows", commit, by_time, self.spec.folders)
-        if kind == PATCH:
-            self._save("replaced", commit, self._owners(patches).drop("owner"), folders=())
-        files.create_marker(self.spark, f"{self.path}/commits/{commit}")
+def _write_name(number: int) -> str:
+    return f"write={number:09d}-"

@@ -57,9 +57,10 @@ def test_a_shuffled_and_interrupted_stream_ends_as_its_sql(spark, fleet, tmp_pat
     assert_same_rows(ws.table(result).read(), duck(fleet).sql(sql.standalone(name)).to_arrow_table())
 
 
-def test_a_real_time_poll_rewrites_only_the_instants_that_it_or_its_predecessor_covers(spark, tmp_path):
+def test_a_real_time_poll_replaces_its_predecessor_and_leaves_the_files_of_earlier_months(spark, tmp_path):
     land(tmp_path, "series_config", [(1, None, "UTC", "A", day("2025-01-01"), day("2025-01-01"))])
-    ws, instants = writing(spark, str(tmp_path), store_dir=f"{tmp_path}/store"), half_hours("2025-01-01", 99)
+    ws = writing(spark, str(tmp_path), store_dir=f"{tmp_path}/store")
+    instants = half_hours("2025-01-01", 96) + half_hours("2025-06-01", 3)
 
     def poll(feed: str, fetched: str, covered: slice, value: str) -> set[str]:
         land(tmp_path, "load_feed", [(1, feed, at(fetched), instant, value) for instant in instants[covered]])
@@ -67,8 +68,7 @@ def test_a_real_time_poll_rewrites_only_the_instants_that_it_or_its_predecessor_
         return set(ws.table(catalog.STREAM_CONSUMPTION).read().inputFiles())
 
     land(tmp_path, "load_feed", [(1, "consolidated", at("2025-02-01"), t, "1") for t in instants[:96]])
-    before = poll("realtime", "2025-02-01", slice(96, 98), "2")
-    after = poll("realtime", "2025-02-02", slice(97, 99), "3")
-    written = [name for name in after - before if "/rows/" in name]
-    assert values(spark.read.parquet(*written), "ts_utc", "ts_utc") == instants[97:]
+    before = poll("realtime", "2025-06-02", slice(96, 98), "2")
+    after = poll("realtime", "2025-06-03", slice(97, 99), "3")
+    assert values(spark.read.parquet(*after - before), "ts_utc", "ts_utc") == instants[97:]
     assert values(ws.table(catalog.STREAM_CONSUMPTION).read(), "y", "ts_utc") == [1] * 96 + [3, 3]

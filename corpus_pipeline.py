@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns of ``documents``. ``sf_dir`` holds ``documents`` and ``benchmark``.
+
+Every stage reads texts of any length to their end, gives an empty table for an empty one, and passes
+further columns through untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridmorrow.llm import mixing
 from gridmorrow.llm.decontamination import drop_contaminated, find_leaks
-from gridmorrow.llm.frames import materialize
+from gridmorrow.llm.frames import materialize, materialize_alone
 from gridmorrow.llm.jaccard_join import JaccardJoin
 from gridmorrow.llm.language_id import fit_and_drop_rejected
 from gridmorrow.llm.line_dedup import drop_repeated_lines
@@ -66,8 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. Each result is written to the shared folder and read again.
+
+    Once a stage is written, the tables that this run made for it are removed, so only the mix stays.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_alone(spark, lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

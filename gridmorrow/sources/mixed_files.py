@@ -1,21 +1,18 @@
 """Reading a folder of Parquet files whose columns and types changed over the years."""
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from itertools import groupby
-from operator import itemgetter
+import re
+from collections import defaultdict
+from functools import partial, reduce
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridmorrow.session import concurrently
 from gridmorrow.sources.schemas import conform, empty_table
 
-# Reading a footer is mostly waiting for the file system.
-FOOTERS_AT_ONCE = 16
+_GLOB_CHARACTER = re.compile(r"[{}\[\]*?\\]")
 
 
 def read_mixed_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -23,37 +20,39 @@ def read_mixed_parquet(spark: SparkSession, folder: str, schema: str) -> DataFra
 
     Columns match by name: absent ones are null, unknown ones are ignored and types are cast.
     Spark's ``mergeSchema`` refuses a column that is a long in one file and a double in the next,
-    so the files are grouped by the types in their footers, with one ordinary scan per group.
+    so the files are sorted into layouts that it accepts, with one ordinary scan per layout. Only
+    Spark's own readers open the files, so they may lie on any file system that it can reach.
     """
     wanted = StructType.fromDDL(schema)
     scans = [
-        conform(spark.read.parquet(*paths), wanted)
-        for paths in _paths_by_layout(spark, folder, wanted)
+        conform(spark.read.schema(StructType(list(layout))).parquet(*paths), wanted)
+        for layout, paths in _paths_by_layout(spark, folder, wanted).items()
     ]
     return reduce(DataFrame.unionByName, scans, empty_table(spark, wanted))
 
 
-def _paths_by_layout(spark: SparkSession, folder: str, wanted: StructType) -> list[list[str]]:
-    """Executors read the footers of the sorted files, and report only where the layout changes."""
-    names = set(wanted.names)
-
-    def layout(uri: str) -> str:
-        # PyArrow knows S3 by another scheme than Hadoop does.
-        fields = pq.read_schema(uri.replace("s3a://", "s3://", 1))
-        return str(sorted((field.name, str(field.type)) for field in fields if field.name in names))
-
-    def runs_of_one_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-            for batch in batches:
-                layouts = zip(pool.map(layout, batch["uri"].to_pylist()), batch["number"].to_pylist())
-                for types, run in groupby(layouts, itemgetter(0)):
-                    numbers = [number for _, number in run]
-                    yield pa.record_batch({"types": [types], "first": numbers[:1], "last": numbers[-1:]})
-
-    uris = sorted(spark.read.schema(wanted).parquet(folder, recursiveFileLookup=True).inputFiles())
-    listed = spark.createDataFrame(list(enumerate(uris)), "number long, uri string")
-    runs = listed.mapInArrow(runs_of_one_layout, "types string, first long, last long")
-    groups: dict[str, list[str]] = {}
-    for types, first, last in runs.collect():
-        groups.setdefault(types, []).extend(map(unquote, uris[first : last + 1]))
-    return list(groups.values())
+def _paths_by_layout(spark: SparkSession, folder: str, wanted: StructType) -> dict[tuple, list[str]]:
+    """The files by the types in which they hold the wanted columns. Executors read the footers.
+
+    A batch has one file per core. Each task then has a single footer, so a clash of types shows
+    only when their results are merged, and no task fails over it.
+    """
+    uris = spark.read.schema(wanted).parquet(folder, recursiveFileLookup=True).inputFiles()
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in sorted(uris)]
+    size = spark.sparkContext.defaultParallelism
+    batches = (partial(_mergeable_runs, spark, paths[n : n + size]) for n in range(0, len(paths), size))
+    layouts = defaultdict(list)
+    for merged, run in (run for runs in concurrently(spark, batches) for run in runs):
+        layouts[tuple(merged[name] for name in wanted.names if name in merged.names)] += run
+    return layouts
+
+
+def _mergeable_runs(spark: SparkSession, paths: list[str]) -> list[tuple[StructType, list[str]]]:
+    """Halve the files until their schemas merge. Neighbours are mostly alike, so that is seldom needed."""
+    try:
+        return [(spark.read.parquet(*paths, mergeSchema=True).schema, paths)]
+    except Py4JJavaError as error:
+        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in error.java_exception.toString():
+            raise
+    half = len(paths) // 2
+    return _mergeable_runs(spark, paths[:half]) + _mergeable_runs(spark, paths[half:])

@@ -1,16 +1,40 @@
 """The days that a query needs, as filters that act before anything is shuffled."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate, pairwise
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmorrow.functions import clock
 
+# A scan is given no more ranges than this. Beyond, the shortest gaps between them are read too.
+MAX_RANGES = 24
+
+
+class DayRange(NamedTuple):
+    """Local days, both ends included, and the lowest and highest series that needs them. None is open."""
+
+    first: dt.date
+    last: dt.date | None = None
+    lowest_id: int | None = None
+    highest_id: int | None = None
+
+
+def merge_ranges(ranges: Iterable[DayRange], min_gap: int = 0) -> list[DayRange]:
+    """At most ``MAX_RANGES`` ranges that cover these closed ones, with over ``min_gap`` days between them."""
+    ordered = sorted(ranges)
+    reached = accumulate((own.last for own in ordered), max)
+    gaps = [((own.first - last).days - 1, n) for n, (last, own) in enumerate(zip(reached, ordered[1:]), 1)]
+    cuts = sorted(n for gap, n in sorted(gaps, reverse=True)[: MAX_RANGES - 1] if gap > min_gap)
+    merged = (zip(*ordered[start:stop]) for start, stop in pairwise([0, *cuts, len(ordered)]) if stop)
+    return [DayRange(min(firsts), max(lasts), min(lows), max(highs)) for firsts, lasts, lows, highs in merged]
+
 
 def _midnight(day: dt.date) -> Column:
     return clock.midnight_utc(F.lit(day))
@@ -18,32 +42,34 @@ def _midnight(day: dt.date) -> Column:
 
 @dataclass(frozen=True)
 class Periods:
-    """Ranges of local days, both ends included; all days by default.
+    """Ranges of local days; all days by default.
 
-    ``envelope`` holds for all series and reaches the file scans; an end of None is open.
-    ``per_series`` narrows it to each series' own ``ranges``. ``lead_in`` more days precede each range.
+    ``ranges`` are what any series needs, and reach the file scans. ``per_series`` narrows them to
+    each series' ``own`` ones. ``lead_in`` more days precede each range.
     """
 
-    envelope: tuple[tuple[dt.date, dt.date | None], ...] = ()
+    ranges: tuple[DayRange, ...] = ()
     per_series: DataFrame | None = None
     lead_in: int = 0
 
     @classmethod
     def since(cls, day: dt.date) -> "Periods":
         """This day and all later ones."""
-        return cls(((day, None),))
+        return cls((DayRange(day),))
 
     @classmethod
     def of_series(cls, bounds: DataFrame, ranges: list[tuple[Column, Column]], few_series: bool) -> "Periods":
         """The ``ranges`` of a materialized table with one row per series.
 
-        Only for ``few_series`` are they broadcast. For more, the envelope alone is applied here.
+        A stalled series adds its own weeks to the scans, but not the months that have passed since.
+        One range per first day is collected, so their number follows the calendar, not the fleet.
+        Only for ``few_series`` is each one's own broadcast too.
         """
-        ends = bounds.agg(*(end for first, last in ranges for end in (F.min(first), F.max(last)))).first()
-        envelope = tuple(zip(ends[::2], ends[1::2])) if ends[0] else ()
         own = F.array(*(F.struct(first.alias("first"), last.alias("last")) for first, last in ranges))
-        per_series = bounds.select(F.col("series_id").alias("ranged_id"), own.alias("ranges"))
-        return cls(envelope, F.broadcast(per_series) if few_series else None)
+        per_series = bounds.select(F.col("series_id").alias("ranged_id"), F.explode(own).alias("own"))
+        reach = F.max("own.last"), F.min("ranged_id"), F.max("ranged_id")
+        merged = merge_ranges(DayRange(*row) for row in per_series.groupBy("own.first").agg(*reach).collect())
+        return cls(tuple(merged), F.broadcast(per_series) if few_series else None)
 
     def with_lead_in(self, days: int) -> "Periods":
         """The same periods, each beginning this many days earlier."""
@@ -62,18 +88,17 @@ class Periods:
     ) -> DataFrame:
         before = self.lead_in + margin
 
-        def within(first: dt.date, last: dt.date | None) -> Column:
-            has_begun = time >= start_of(first - dt.timedelta(days=before))
-            return has_begun & (time < start_of(last + dt.timedelta(days=margin + 1))) if last else has_begun
-
-        def within_own(own: Column) -> Column:
-            return day.between(F.date_sub(own["first"], before), F.date_add(own["last"], margin))
+        def within(days: DayRange) -> Column:
+            test = time >= start_of(days.first - dt.timedelta(days=before))
+            if days.last is not None:
+                test &= time < start_of(days.last + dt.timedelta(days=margin + 1))
+            if days.lowest_id is not None:
+                test &= F.col("series_id").between(days.lowest_id, days.highest_id)
+            return test
 
-        if self.envelope:
-            rows = rows.where(reduce(or_, (within(*ends) for ends in self.envelope)))
+        if self.ranges:
+            rows = rows.where(reduce(or_, map(within, merge_ranges(self.ranges, min_gap=before + margin))))
         if self.per_series is None:
             return rows
-        is_needed = (F.col("series_id") == F.col("ranged_id")) & reduce(
-            or_, (within_own(F.col("ranges")[number]) for number in range(len(self.envelope))), F.lit(False)
-        )
-        return rows.join(self.per_series, is_needed, "left_semi")
+        is_own = day.between(F.date_sub("own.first", before), F.date_add("own.last", margin))
+        return rows.join(self.per_series, (F.col("series_id") == F.col("ranged_id")) & is_own, "left_semi")

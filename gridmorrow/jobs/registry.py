@@ -5,20 +5,19 @@ champions is refreshed afterwards, so a run that stops anywhere leaves a usable
 """
 
 import uuid
-from functools import partial
+from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gridmorrow.jobs.groups import for_each_group
 from gridmorrow.models.forecaster import Forecaster
 from gridmorrow.models.quantiles import QuantileForecaster
-from gridmorrow.models.settings import RECORDED_SETTINGS, Settings, distinct_settings
+from gridmorrow.models.settings import Settings, recorded_settings
 from gridmorrow.operators import promotion
 from gridmorrow.protocol import OBSERVED
-from gridmorrow.session import concurrently
 from gridmorrow.sources import catalog
-from gridmorrow.sources.files import scratch_tables
 from gridmorrow.workspace import Workspace
 
 MODEL_KEY = list(catalog.MODEL_FILES.key)
@@ -59,10 +58,14 @@ def load_model(ws: Workspace, folder: str, kind: type[Model] = Forecaster) -> Mo
     return kind.load(ws.spark, f"{ws.store_dir}/{folder}")
 
 
-def register_model(ws: Workspace, model: Forecaster, entries: DataFrame) -> None:
-    """Save a model as the file behind the given series' ``model_version`` and ``trained_until``."""
-    folder = save_model(ws, model)
-    ws.table(catalog.MODEL_FILES).upsert(entries.withColumn("folder", F.lit(folder)))
+def predict_with_saved_models(
+    ws: Workspace, rows: DataFrame, name: str, publish: Callable[[DataFrame], object]
+) -> None:
+    """Predict column ``name`` for each row with the model in its ``folder``, and publish those rows.
+
+    Each model is loaded once, and reads no rows but its own.
+    """
+    for_each_group(rows, ["folder"], lambda key, own: load_model(ws, key.folder).predict(own, name), publish)
 
 
 def with_model_files(ws: Workspace, champions: DataFrame) -> DataFrame:
@@ -74,17 +77,17 @@ def rebuild_missing_models(ws: Workspace, champions: DataFrame, settings: Settin
     """Retrain the champions that came without a model file, each on rows up to its own cutoff.
 
     Champions with the same recorded settings share one model, fitted on their series alone, so
-    every row is trained on once. A champion with no such rows stays without a file.
+    no row trains two of them. A champion with no such rows stays without a file.
     """
-    saved = ws.table(catalog.MODEL_FILES).read()
-    entries = champions.select(*MODEL_KEY, F.struct(*RECORDED_SETTINGS).alias("params"))
-    missing = entries.join(saved, MODEL_KEY, "left_anti")
+    saved = ws.table(catalog.MODEL_FILES)
+    entries = champions.select(*MODEL_KEY, recorded_settings().alias("params"))
+    missing = entries.join(saved.read(), MODEL_KEY, "left_anti")
     if missing.isEmpty():
         return
-    with scratch_tables(ws.spark) as materialize:
-        frame = ws.model_frame((OBSERVED,), missing)
-        rows = materialize(frame.where("trainable AND day_local <= trained_until"))
-        groups = {own: rows.where(test) for own, test in distinct_settings(rows, "params", settings).items()}
-        models = concurrently(ws.spark, [partial(Forecaster(own).fit, groups[own]) for own in groups])
-        for model in models:
-            register_model(ws, model, groups[model.settings].select(*MODEL_KEY).distinct())
+
+    def rebuild(key: Row, rows: DataFrame) -> DataFrame:
+        model = Forecaster(settings.like_champion(**key.params.asDict())).fit(rows)
+        return rows.select(*MODEL_KEY).distinct().withColumn("folder", F.lit(save_model(ws, model)))
+
+    known = ws.model_frame((OBSERVED,), missing).where("trainable AND day_local <= trained_until")
+    for_each_group(known, ["params"], rebuild, saved.upsert)

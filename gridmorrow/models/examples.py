@@ -26,6 +26,10 @@ ROWS_OF_ONE_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_CONCURRENT_FITS = 16
 
+# Every ninth day of a series is a validation day, so they run through all weekdays and seasons.
+# Whole days are set aside, as the half-hours of one day give each other away.
+VALIDATION_PERIOD = 9
+
 # MLlib takes no missing values. A missing feature gets the first of its relatives that is known,
 # or else a value that says "nothing unusual", and a flag of its own tells the trees that it did.
 # The same rule holds in training and in prediction.
@@ -46,10 +50,15 @@ NEUTRAL_VALUES = {
 }
 # The feature that each place of the vector belongs to: first the values, then the flags.
 VECTOR_FEATURES = (*FEATURES, *MAY_BE_MISSING)
+# What an example keeps of its row, to be selected by.
+_KEPT = ("day_local", "validates")
 
 
 def feature_vector(view: str) -> Column:
-    """The ``VECTOR_FEATURES`` of a row in one weather view."""
+    """The ``VECTOR_FEATURES`` of a row in one weather view.
+
+    Single precision rounds off the noise of distributed sums, which could otherwise move a split.
+    """
 
     def filled(name: str) -> str:
         columns = [column_in(view, choice) for choice in (name, *RELATIVES.get(name, ()))]
@@ -62,7 +71,20 @@ def feature_vector(view: str) -> Column:
         return f"coalesce({', '.join(columns)}, {last_resort})"
 
     flags = [f"double({column_in(view, name)} IS NULL)" for name in MAY_BE_MISSING]
-    return array_to_vector(F.expr(f"array({', '.join([*map(filled, FEATURES), *flags])})"))
+    values = F.expr(f"array({', '.join([*map(filled, FEATURES), *flags])})")
+    return array_to_vector(values.cast("array<float>"))
+
+
+def is_validation_day() -> Column:
+    """Whether a row helps to decide when boosting stops. The series take turns, so no date is lost to all."""
+    turn = F.pmod(F.hash("series_id"), VALIDATION_PERIOD)
+    return F.pmod(F.unix_date("day_local"), VALIDATION_PERIOD) == turn
+
+
+def rows_digest(rows: DataFrame) -> Column:
+    """Aggregate: a hash of distinct rows, blind to their order and to what single precision rounds off."""
+    values = (F.col(name).cast("float") if kind == "double" else name for name, kind in rows.dtypes)
+    return F.bit_xor(F.xxhash64(*values)).alias("digest")
 
 
 def _weight(ratio: str) -> Column:
@@ -75,15 +97,28 @@ def _weight(ratio: str) -> Column:
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached training rows and their number per day, on which any number of models can be fitted."""
+    """Cached training rows, on which any number of models can be fitted.
+
+    ``counts`` has their number per day and value of ``validates``.
+    """
 
     rows: DataFrame
-    day_counts: dict[dt.date, int]
+    counts: dict[tuple[dt.date, bool], int]
 
     @property
     def n_rows(self) -> int:
         """The number of rows."""
-        return sum(self.day_counts.values())
+        return sum(self.counts.values())
+
+    @property
+    def last_day(self) -> dt.date:
+        """The latest day with a row."""
+        return max(day for day, _ in self.counts)
+
+    @property
+    def can_validate(self) -> bool:
+        """Whether there are rows on validation days as well as on others."""
+        return len({validates for _, validates in self.counts}) == 2
 
     @property
     def concurrent_fits(self) -> int:
@@ -93,7 +128,7 @@ class Examples:
 
     def through(self, last_day: dt.date) -> "Examples":
         """The rows up to a day, without counting, shuffling or sorting anything again."""
-        counts = {day: n_rows for day, n_rows in self.day_counts.items() if day <= last_day}
+        counts = {key: n_rows for key, n_rows in self.counts.items() if key[0] <= last_day}
         return Examples(self.rows.where(F.col("day_local") <= last_day), counts)
 
 
@@ -105,17 +140,18 @@ def training_examples(rows: DataFrame, label: str = "y_ratio", n_fits: int = 1)
     that number nor the order of the rows depends on the cluster, so a seed always gives the same
     trees, also when a lost task is recomputed.
     """
-    day_counts = dict(rows.groupBy("day_local").count().collect())
-    n_rows = sum(day_counts.values())
+    rows = rows.withColumn("validates", is_validation_day())
+    counts = {(day, validates): n for day, validates, n in rows.groupBy(*_KEPT).count().collect()}
+    n_rows = sum(counts.values())
     n_tasks = math.ceil(max(math.sqrt(n_rows / ROWS_OF_ONE_TASK / n_fits), n_rows / MAX_ROWS_PER_TASK, 1))
     columns = {"label": F.col(label), "weight": _weight(label), "features": feature_vector(OBSERVED)}
     examples = (
         rows.repartition(n_tasks, "series_id", "day_local")
         .sortWithinPartitions("ts_utc", "series_id")
-        .select("day_local", *(column.alias(name) for name, column in columns.items()))
+        .select(*_KEPT, *(column.alias(name) for name, column in columns.items()))
         .persist()
     )
     try:
-        yield Examples(examples, day_counts)
+        yield Examples(examples, counts)
     finally:
         examples.unpersist()

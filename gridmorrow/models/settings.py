@@ -2,9 +2,10 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridmorrow.protocol import SLOTS_PER_DAY
@@ -12,6 +13,9 @@ from gridmorrow.protocol import SLOTS_PER_DAY
 log = logging.getLogger(__name__)
 
 MAX_TREE_DEPTH = 30
+# Each trial has this many times the rounds of the one before. The rates of the first add up to at
+# least the second number, as the error of a shorter one is still falling anyway.
+TRIAL_GROWTH, MIN_TRIAL_PROGRESS = 3, 10
 # The settings that the registry records for every model.
 RECORDED_SETTINGS = ("num_rounds", "learning_rate", "num_leaves")
 
@@ -25,6 +29,7 @@ _LIMITS = {
     "feature_share": (0, 1),
     "max_bins": (SLOTS_PER_DAY - 1, math.inf),
     "speedup": (0, math.inf),
+    "min_gain": (0, 1),
 }
 
 
@@ -35,7 +40,11 @@ def _is_usable(name: str, value: float) -> bool:
 
 @dataclass(frozen=True)
 class Settings:
-    """Boosting settings. With a ``speedup``, one larger round stands for that many of the usual ones."""
+    """Boosting settings. With a ``speedup``, one larger round stands for that many of the usual ones.
+
+    ``num_rounds`` is a ceiling. With ``stop_early``, boosting ends where all further rounds together
+    would remove less than the share ``min_gain`` of the squared error on the validation days.
+    """
 
     num_rounds: int = 900
     learning_rate: float = 0.04
@@ -47,6 +56,8 @@ class Settings:
     # Enough to split between any two half-hours of the day.
     max_bins: int = SLOTS_PER_DAY
     speedup: int = 1
+    stop_early: bool = True
+    min_gain: float = 0.01
 
     def __post_init__(self):
         for name, (above, at_most) in _LIMITS.items():
@@ -54,8 +65,8 @@ class Settings:
                 raise ValueError(f"{name} must lie in ({above}, {at_most}], not be {getattr(self, name)}")
 
     @property
-    def rounds_used(self) -> int:
-        """The number of trees, after the speedup."""
+    def max_rounds(self) -> int:
+        """The most trees that a model may have, after the speedup."""
         return math.ceil(self.num_rounds / self.speedup)
 
     @property
@@ -63,6 +74,18 @@ class Settings:
         """The rate at which one round removes as much of an error as ``speedup`` rounds would."""
         return -math.expm1(self.speedup * math.log1p(-self.learning_rate)) if self.learning_rate < 1 else 1.0
 
+    @property
+    def trial_rounds(self) -> list[int]:
+        """The lengths of the fits that look for where to stop, of which the last is the ceiling."""
+        trials = [self.max_rounds]
+        while trials[0] // TRIAL_GROWTH * self.rate_used >= MIN_TRIAL_PROGRESS:
+            trials.insert(0, trials[0] // TRIAL_GROWTH)
+        return trials
+
+    def rounds_worth_keeping(self, errors: Sequence[float]) -> int:
+        """The fewest rounds that come within ``min_gain`` of the best of these squared errors per round."""
+        return next(n for n, error in enumerate(errors, 1) if (1 - self.min_gain) * error <= min(errors))
+
     def like_champion(self, **recorded: float | None) -> "Settings":
         """These settings with the recorded ones. The default stands in for a missing one.
 
@@ -76,14 +99,14 @@ class Settings:
 
     def as_columns(self) -> list[Column]:
         """One literal column per setting, and the rounds and the rate that they come to."""
-        values = asdict(self) | {"rounds_used": self.rounds_used, "rate_used": self.rate_used}
+        values = asdict(self) | {"max_rounds": self.max_rounds, "rate_used": self.rate_used}
         return [F.lit(value).alias(name) for name, value in values.items()]
 
     def mllib_params(self) -> dict[str, object]:
         """The arguments of ``GBTRegressor``."""
         return {
             "lossType": "squared",
-            "maxIter": self.rounds_used,
+            "maxIter": self.max_rounds,
             # MLlib fits the gradient of the unhalved squared loss, which is twice the residual.
             "stepSize": self.rate_used / 2,
             # MLlib limits a tree's depth rather than its leaves.
@@ -96,12 +119,7 @@ class Settings:
         }
 
 
-def distinct_settings(series: DataFrame, recorded: str, base: Settings) -> dict[Settings, Column]:
-    """The settings that a struct column of ``RECORDED_SETTINGS`` comes to, each with a test for its rows."""
-    tests: dict[Settings, Column] = {}
-    for (choice,) in series.select(recorded).dropna().distinct().collect():
-        values = choice.asDict()
-        has_choice = F.col(recorded) == F.struct(*(F.lit(values[name]).alias(name) for name in values))
-        settings = base.like_champion(**values)
-        tests[settings] = tests.get(settings, F.lit(False)) | has_choice
-    return tests
+def recorded_settings(defaults: Settings = Settings()) -> Column:
+    """A row's ``RECORDED_SETTINGS`` as one struct, with the defaults in place of nulls."""
+    values = (F.coalesce(name, F.lit(getattr(defaults, name))).alias(name) for name in RECORDED_SETTINGS)
+    return F.struct(*values)

@@ -13,13 +13,12 @@ from gridmorrow.models.forecaster import Forecaster
 from gridmorrow.models.settings import Settings
 from gridmorrow.operators.features import FEATURE_VIEWS, FEATURES, TEMPERATURE_FEATURES, column_in
 from gridmorrow.plans import models, reading, sql
-from gridmorrow.previews import TEN_ROUNDS
 from gridmorrow.sources import catalog
 from gridmorrow.sources.schemas import LANDED_SCHEMAS
 from tests.fleet import EARLY_BIRD, UNTRAINED, VETERAN
 from tests.support import assert_same_rows, data_folder, day, duck, land, records, rounded
 
-FEW_ROUNDS = Settings(speedup=300)
+TEN_ROUNDS, FEW_ROUNDS = Settings(speedup=90), Settings(speedup=300)
 
 
 def test_a_speedup_trades_rounds_for_rate():
@@ -56,11 +55,11 @@ def additive(spark):
     return rows.withColumn("y_ratio", F.expr(f"double(0.5 + {steps})"))
 
 
-def test_importances_recover_known_shares_at_any_rate_and_missing_is_no_measured_value(additive):
+def test_importances_recover_known_shares_at_any_rate_and_missing_is_no_measured_value(spark, additive):
     stumps = Settings(num_rounds=14, num_leaves=2, row_share=1, feature_share=1)
     slow, fast = (Forecaster(stumps.like_champion(learning_rate=rate)).fit(additive) for rate in (0.5, 0.9))
     for model in (slow, fast):
-        shares = {name: 21 * share for name, share in model.importances().items() if share > 1e-9}
+        shares = {name: 21 * share for name, share in model.importances(spark).items() if share > 1e-9}
         assert shares == pytest.approx({"slot": 16, "is_holiday": 4, "morning_trend": 1}, abs=0.02)
     assert fast.predict(additive).where("abs(pred - y_ratio * level) > 0.01").isEmpty()
 
@@ -92,7 +91,7 @@ def test_fits_are_repeatable_and_survive_saving(spark, fleet, tmp_path):
     assert (reloaded.settings, reloaded.trained_until) == (FEW_ROUNDS, day("2026-01-20"))
     assert_same_rows(reloaded.predict(rows), model.predict(rows))
     assert_same_rows(reshuffled.predict(rows), model.predict(rows))
-    assert model.importances()["is_holiday"] == 0
+    assert model.importances(spark)["is_holiday"] == 0
 
 
 @pytest.fixture(scope="module")

@@ -34,6 +34,11 @@ def calibrated_backtest(spark: SparkSession, data_dir: str, **options) -> DataFr
     return backtest.import_backtest(writing(spark, data_dir, **options))
 
 
+def blend_forecasts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The calibrated model and benchmark in one forecast, weighted by their recent errors."""
+    return backtest.blend_backtest(writing(spark, data_dir, **options))
+
+
 def error_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each series' past forecasts with their actuals: live where possible, else from the backtest."""
     ws = reading(spark, data_dir, **options)

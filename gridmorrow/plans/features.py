@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmorrow.operators import baselines, features, leakage, point_in_time
+from gridmorrow.operators import baselines, features, leakage, point_in_time, sensitivity, splits
 from gridmorrow.operators.consumption import LOAD_AND_BENCH
 from gridmorrow.plans import reading
 from gridmorrow.protocol import WEATHER_VIEWS
@@ -81,3 +81,10 @@ def naive_vs_benchmark(spark: SparkSession, data_dir: str, **options) -> DataFra
     """Per series and year, last week's load against the operator's forecast."""
     rows = reading(spark, data_dir, **options).load_features(measures=LOAD_AND_BENCH)
     return baselines.naive_vs_benchmark(rows)
+
+
+def weather_sensitivity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The megawatts that cold, heat, sunshine and a day off add to each series' load at each time of day."""
+    ws = reading(spark, data_dir, **options)
+    rows = splits.with_exclusions(ws.measurements("temp", "radiation"), ws.config())
+    return sensitivity.weather_sensitivity(rows.where("NOT excluded"))

@@ -10,7 +10,8 @@ from gridmorrow.sources.schemas import LANDED_SCHEMAS, empty_table
 from gridmorrow.sources.selection import Selection
 
 # A new installation has no track record to bring along, and may never have needed a fallback.
-OPTIONAL_TABLES = {"backtest_forecasts", "forecast_issues", "training_runs", "weather_fallback"}
+TRACK_RECORD = frozenset({"backtest_forecasts", "forecast_issues", "training_runs"})
+OPTIONAL_TABLES = TRACK_RECORD | {"weather_fallback"}
 
 
 @dataclass(frozen=True)
@@ -20,11 +21,12 @@ class Landing:
     spark: SparkSession
     folder: str
     selection: Selection = Selection()
+    ignored: frozenset[str] = frozenset()
 
     def read(self, name: str) -> DataFrame:
-        """A table as it stands. An optional table that is absent reads as empty."""
+        """A table as it stands. One that is ``ignored``, or optional and absent, reads as empty."""
         path, schema = f"{self.folder}/{name}.parquet", LANDED_SCHEMAS[name]
-        if name in OPTIONAL_TABLES and not files.exists(self.spark, path):
+        if name in self.ignored or (name in OPTIONAL_TABLES and not files.exists(self.spark, path)):
             return empty_table(self.spark, StructType.fromDDL(schema))
         return self.selection.apply(self.spark.read.schema(schema).parquet(path))
 

@@ -56,7 +56,8 @@ class Workspace:
     A series' part of a dataset is read from the store once a job has written it there. Until then
     it is a lazy plan over the landed tables, so any question can be asked without running the jobs
     first. With ``same_date_everywhere``, the run is for a date that counts as today in all time
-    zones. ``scans`` is where the tables of the store share their file listings.
+    zones. Landed tables among the ``ignored_tables`` read as empty. ``scans`` is where the tables
+    of the store share their file listings.
     """
 
     spark: SparkSession
@@ -65,6 +66,7 @@ class Workspace:
     store_dir: str | None = None
     selection: Selection = Selection()
     same_date_everywhere: bool = False
+    ignored_tables: frozenset[str] = frozenset()
     scans: dict = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self):
@@ -84,7 +86,7 @@ class Workspace:
     @property
     def landing(self) -> Landing:
         """The reader of the input tables."""
-        return Landing(self.spark, self.data_dir, self.selection)
+        return Landing(self.spark, self.data_dir, self.selection, self.ignored_tables)
 
     def only(self, series: DataFrame) -> "Workspace":
         """The same workspace, narrowed to the series of a small materialized table."""
@@ -265,6 +267,11 @@ class Workspace:
         """The modelling table: one row per series and half-hour."""
         return self._stored_or(catalog.MART, lambda: mart.half_hours(self.assemble_days()))
 
+    def measurements(self, *variables: str) -> DataFrame:
+        """The mart, with at least its load, its calendar and these variables of the measured weather."""
+        columns = {OBSERVED: {name: mart.ALL_WEATHER[OBSERVED][name] for name in variables}}
+        return self._stored_or(catalog.MART, lambda: mart.half_hours(self.assemble_days(columns, LOAD)))
+
     def days(
         self,
         views: tuple[str, ...] = (),

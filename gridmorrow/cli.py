@@ -12,7 +12,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from gridmorrow import plans
-from gridmorrow.jobs import backtest, daily, ingest, live, monitoring, registry, training, trials, warehouse
+from gridmorrow.jobs import (
+    backtest,
+    daily,
+    ingest,
+    launch,
+    live,
+    monitoring,
+    registry,
+    training,
+    trials,
+    warehouse,
+)
 from gridmorrow.models.settings import Settings
 from gridmorrow.session import build_session
 from gridmorrow.sources import catalog
@@ -52,7 +63,8 @@ def _date_or_instant(text: str) -> dt.date | dt.datetime:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(args.rounds, args.learning_rate, args.leaves, speedup=args.speedup)
+    pace = {"speedup": args.speedup, "stop_early": not args.all_rounds}
+    return Settings(args.rounds, args.learning_rate, args.leaves, **pace)
 
 
 def _ingest(ws: Workspace, args: argparse.Namespace) -> DataFrame:
@@ -77,7 +89,11 @@ def _query(ws: Workspace, args: argparse.Namespace) -> DataFrame:
     query = named_queries()[args.name]
     offered = {
         "settings": _settings(args),
-        "candidates": [replace(settings, speedup=args.speedup) for settings in trials.CANDIDATES],
+        "candidates": [
+            replace(own, speedup=args.speedup, stop_early=not args.all_rounds) for own in trials.CANDIDATES
+        ],
+        "cutoff": args.cutoff,
+        "last_day": args.last_day,
     }
     options = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
     options |= {"run_time": args.at, "series_id": args.series, "store_dir": args.store}
@@ -107,12 +123,18 @@ def _parser() -> argparse.ArgumentParser:
 
     def model_command(name: str, summary: str, action: Action) -> argparse.ArgumentParser:
         subparser, usual = command(name, summary, action), Settings()
-        subparser.add_argument("--rounds", type=int, default=usual.num_rounds)
+        subparser.add_argument("--rounds", type=int, default=usual.num_rounds, help="at most")
         subparser.add_argument("--learning-rate", type=float, default=usual.learning_rate)
         subparser.add_argument("--leaves", type=int, default=usual.num_leaves)
         subparser.add_argument("--speedup", type=int, default=1, help="fewer, larger rounds")
+        subparser.add_argument("--all-rounds", action="store_true", help="do not stop on validation days")
         return subparser
 
+    model_command(
+        "go-live",
+        "take new series from raw exports to their first forecast",
+        lambda ws, args: launch.go_live(ws, _settings(args)),
+    )
     sub = command("ingest", "bring the raw store up to date", _ingest)
     sub.add_argument("--only", action="append", choices=ingest.SOURCES, help="just this source")
     sub.add_argument("--force", action="store_true", help="rewrite what is up to date too")
@@ -150,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
     sub = model_command("query", "run any named query", _query)
     sub.add_argument("name", choices=sorted(named_queries()), metavar="name")
+    sub.add_argument("--cutoff", type=dt.date.fromisoformat, help="the last day that a cold start trains on")
+    sub.add_argument("--last-day", type=dt.date.fromisoformat, help="the last day that it forecasts")
     command("superseded", "list the store's folders that are no longer read", _superseded)
     return parser
 

@@ -5,10 +5,10 @@ not shift them. They are range frames over the mart's days, whose arrays carry a
 at once: the feature table takes one shuffle and one sort of a row per day, and no self-join.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gridmorrow.functions.days import in_christmas_period, is_weekend
@@ -121,18 +121,29 @@ def _earlier(column: str, days_ago: int) -> Column:
     return F.first(column).over(BLOCKS.window(-days_ago, -days_ago))
 
 
-def _recent_level(daily_value: str) -> Column:
-    week = BLOCKS.window(1 - KNOWN_LAG_DAYS - LEVEL_DAYS, -KNOWN_LAG_DAYS)
-    return F.when(F.count(daily_value).over(week) >= MIN_LEVEL_DAYS, F.avg(daily_value).over(week))
+def _last_known_week() -> WindowSpec:
+    return BLOCKS.window(1 - KNOWN_LAG_DAYS - LEVEL_DAYS, -KNOWN_LAG_DAYS)
 
 
-def load_group() -> FeatureGroup:
+def _recent_level(daily_value: str, min_days: int = MIN_LEVEL_DAYS) -> Column:
+    week = _last_known_week()
+    return F.when(F.count(daily_value).over(week) >= min_days, F.avg(daily_value).over(week))
+
+
+def starting_load_group() -> FeatureGroup:
+    """The ``load_group`` with a level from however few days there are, and ``n_days`` to count them."""
+    group = load_group(min_level_days=1)
+    group.across_days["n_days"] = F.count("day_mean").over(_last_known_week())
+    return group
+
+
+def load_group(min_level_days: int = MIN_LEVEL_DAYS) -> FeatureGroup:
     """The recent ``level``, the target ``y_ratio`` and the load history, relative to the level.
 
     Trees cannot extrapolate to a level they never saw, but they can predict a ratio to it. Ratios
     also make large and small series alike, which lets one model serve them all.
     """
-    level = _recent_level("day_mean")
+    level = _recent_level("day_mean", min_level_days)
 
     def slots(first: int, last: int) -> Column:
         return F.slice("_slot_loads", first + 1, last - first + 1)
@@ -234,9 +245,11 @@ def _positive_part(value: Column) -> Column:
     return F.when(value < 0, 0.0).otherwise(value)
 
 
-def all_features(days: DataFrame, views: tuple[str, ...] = FEATURE_VIEWS) -> DataFrame:
+def all_features(
+    days: DataFrame, views: tuple[str, ...] = FEATURE_VIEWS, load: Callable[[], FeatureGroup] = load_group
+) -> DataFrame:
     """Every feature of every half-hour, with the temperature features once per view."""
-    rows = derive(days, load_group(), calendar_group(), temperature_group(*views))
+    rows = derive(days, load(), calendar_group(), temperature_group(*views))
     return rows.drop(
         "ts_local", "bench_d0", "source", "holiday_name", "day_mean", "morning_mean", *WEATHER_COLUMNS
     )

@@ -1,15 +1,18 @@
 """Queries that split the history, train models and keep the registry."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmorrow.jobs import backtest, registry, training, trials
+from gridmorrow.jobs import backtest, cold_start, per_series, registry, training, trials
 from gridmorrow.models.settings import RECORDED_SETTINGS, Settings
 from gridmorrow.operators import baselines, features, splits
 from gridmorrow.plans import reading, writing
+from gridmorrow.protocol import KNOWN_LAG_DAYS
 from gridmorrow.session import checkpointed
+from gridmorrow.sources import catalog
 from gridmorrow.workspace import Workspace
 
 
@@ -55,6 +58,38 @@ def fit_forecaster(
     return trials.evaluate_on_holdout(writing(spark, data_dir, **options), settings)
 
 
+def learning_curve(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options
+) -> DataFrame:
+    """The error on fitted and on validation days after each boosting round, and where boosting stops."""
+    return trials.report_learning_curve(writing(spark, data_dir, **options), settings)
+
+
+def per_series_forecasters(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options
+) -> DataFrame:
+    """Train and save a separate model for every series, and return their predictions for the holdout."""
+    return per_series.evaluate_series_models(writing(spark, data_dir, **options), settings)
+
+
+def cold_start_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = Settings(),
+    cutoff: dt.date | None = None,
+    last_day: dt.date | None = None,
+    **options,
+) -> DataFrame:
+    """Forecast the series that have nothing to train on by the cutoff, with a model of the others.
+
+    By default the forecasts cover the last eight weeks and run through the day after the run.
+    """
+    ws = writing(spark, data_dir, **options)
+    cutoff = cutoff or ws.run_date - dt.timedelta(days=splits.HOLDOUT_DAYS + KNOWN_LAG_DAYS)
+    last_day = last_day or ws.run_date + dt.timedelta(days=1)
+    return cold_start.forecast_young_series(ws, settings, cutoff, last_day)
+
+
 def feature_importance(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options
 ) -> DataFrame:
@@ -92,6 +127,13 @@ def run_backtest(
     return backtest.run_backtest(writing(spark, data_dir, **options), settings)
 
 
+def fold_scores(spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options) -> DataFrame:
+    """Finish the backtest, and return each series' raw errors per fold, with its model's rows and rounds."""
+    ws = writing(spark, data_dir, **options)
+    backtest.run_backtest(ws, settings)
+    return ws.table(catalog.FOLD_REPORT).read()
+
+
 def promotion_decisions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Log and return the verdict on every landed training run."""
     decisions = registry.log_landed_runs(writing(spark, data_dir, **options))

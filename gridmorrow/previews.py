@@ -1,7 +1,8 @@
-"""The queries that train, with ten large boosting rounds for every 900 of the usual ones.
+"""The queries that train, at a high learning rate, for a first look at a data set.
 
-They give most of the accuracy in a small part of the time, for a first look at a data set. The
-queries of the same names in ``plans`` train in full.
+The validation days still decide the number of rounds, but steps this large need at most 30 instead
+of 900. That costs some accuracy; ``learning_curve`` shows how much. The queries of the same names in
+``plans`` use the usual rate.
 """
 
 from dataclasses import replace
@@ -12,50 +13,75 @@ from gridmorrow.jobs.trials import CANDIDATES
 from gridmorrow.models.settings import Settings
 from gridmorrow.plans import live, models
 
-TEN_ROUNDS = Settings(speedup=90)
+LARGE_STEPS = Settings(speedup=30)
 
 
 def fit_forecaster(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The holdout predictions of a ten-round model."""
-    return models.fit_forecaster(spark, data_dir, TEN_ROUNDS, **options)
+    """The holdout predictions of a quickly trained model."""
+    return models.fit_forecaster(spark, data_dir, LARGE_STEPS, **options)
+
+
+def learning_curve(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The errors after each of the large steps."""
+    return models.learning_curve(spark, data_dir, LARGE_STEPS, **options)
+
+
+def per_series_forecasters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The holdout predictions of a quickly trained model per series."""
+    return models.per_series_forecasters(spark, data_dir, LARGE_STEPS, **options)
+
+
+def cold_start_forecasts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The young series' forecasts by a quickly trained model of the others."""
+    return models.cold_start_forecasts(spark, data_dir, LARGE_STEPS, **options)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The features' shares of a ten-round model's gain."""
-    return models.feature_importance(spark, data_dir, TEN_ROUNDS, **options)
+    """The features' shares of a quickly trained model's gain."""
+    return models.feature_importance(spark, data_dir, LARGE_STEPS, **options)
 
 
 def forecast_through_outages(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The holdout predictions of a ten-round model under each outage."""
-    return models.forecast_through_outages(spark, data_dir, TEN_ROUNDS, **options)
+    """The holdout predictions of a quickly trained model under each outage."""
+    return models.forecast_through_outages(spark, data_dir, LARGE_STEPS, **options)
 
 
 def quantile_forecasts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The holdout's load quantiles by ten-round models."""
-    return models.quantile_forecasts(spark, data_dir, TEN_ROUNDS, **options)
+    """The holdout's load quantiles by quickly trained models."""
+    return models.quantile_forecasts(spark, data_dir, LARGE_STEPS, **options)
 
 
 def tune_forecaster(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The usual candidates compared, all shortened alike."""
-    candidates = [replace(settings, speedup=TEN_ROUNDS.speedup) for settings in CANDIDATES]
+    candidates = [replace(settings, speedup=LARGE_STEPS.speedup) for settings in CANDIDATES]
     return models.tune_forecaster(spark, data_dir, candidates, **options)
 
 
 def run_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The walk-forward backtest with ten rounds a fold."""
-    return models.run_backtest(spark, data_dir, TEN_ROUNDS, **options)
+    """The walk-forward backtest with every fold trained quickly."""
+    return models.run_backtest(spark, data_dir, LARGE_STEPS, **options)
+
+
+def fold_scores(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The errors of each fold of that backtest."""
+    return models.fold_scores(spark, data_dir, LARGE_STEPS, **options)
 
 
 def train_and_promote(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The promotion contest, with challengers and replicas shortened alike."""
-    return models.train_and_promote(spark, data_dir, TEN_ROUNDS, **options)
+    return models.train_and_promote(spark, data_dir, LARGE_STEPS, **options)
 
 
 def issue_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Tomorrow's forecast, with missing champions rebuilt in short."""
-    return live.issue_forecast(spark, data_dir, TEN_ROUNDS, **options)
+    return live.issue_forecast(spark, data_dir, LARGE_STEPS, **options)
 
 
 def daily_cycle(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The daily cycle, with every training in it shortened."""
-    return live.daily_cycle(spark, data_dir, TEN_ROUNDS, **options)
+    return live.daily_cycle(spark, data_dir, LARGE_STEPS, **options)
+
+
+def go_live(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The way to the first forecast, with every training in it shortened."""
+    return live.go_live(spark, data_dir, LARGE_STEPS, **options)

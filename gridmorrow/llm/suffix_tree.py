@@ -50,8 +50,10 @@ class SuffixTreeSettings:
     # remaining mass.
     min_count: int = 3
     # N-grams with this share of all tokens are broadcast, so at most 1 / broadcast_share of each
-    # length. The others are joined in, and no score depends on it.
+    # length, and of those only the commonest that fit the bytes. The others are joined in, and no
+    # score depends on either.
     broadcast_share: float = 2.5e-7
+    broadcast_bytes: int = 64 << 20
     # A context's count times its divergence must exceed this times ln(tokens) for each estimated
     # successor. One half is the Bayesian information criterion.
     penalty: float = 0.5
@@ -73,7 +75,10 @@ class SuffixTree:
 def fit_suffix_tree(
     docs: DataFrame, text_col: str = "text", settings: SuffixTreeSettings = SuffixTreeSettings()
 ) -> SuffixTree:
-    """Learn from every whole text. Null counts as empty, and repeated rows count each time."""
+    """Learn from every whole text. Null counts as empty, and repeated rows count each time.
+
+    Other columns are ignored, whatever their names.
+    """
     spark, texts = docs.sparkSession, docs.select(F.col(text_col).alias("text"))
     use_small_batches(spark)
     with _releasing_shuffles(spark), scratch_tables(spark) as scratch:
@@ -97,6 +102,7 @@ def fit_suffix_tree(
             length += 1
 
         terms = materialize(terms.fillna(0).groupBy("key", "n").agg(*_term_sums()))
+        is_common &= F.col("n") > _too_rare_to_broadcast(terms.where(is_common), settings.broadcast_bytes)
         common, rare = terms.where(is_common).toArrow(), terms.where(~is_common).drop("n")
         # The last column, of zeros, is where a key that is not found ends up.
         values = np.pad([common[name].to_numpy() for name in _TERMS], [(0, 0), (0, 1)])
@@ -113,6 +119,7 @@ def score_texts(
     ``score`` (the log10 probability of the whole text at the root, and under the tree),
     ``perplexity``, and the ``mean_depth`` of the states used. A null or empty text is its end token
     alone. Unknown words share one add-one count, so a tree fitted on no rows scores every text 0.
+    Other columns are ignored, whatever their names, and no rows to score give no rows.
     """
     walked = materialize(
         _walk(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), tree)
@@ -151,6 +158,15 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
+def _too_rare_to_broadcast(terms: DataFrame, max_bytes: int) -> int:
+    """The count above which the n-grams fit the bytes, found from their number per power of two."""
+    room = max_bytes // (8 + 8 * len(_TERMS))
+    for n_bits, n_ngrams in sorted(terms.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True):
+        if (room := room - n_ngrams) < 0:
+            return 2**n_bits - 1
+    return 0
+
+
 def _log_units(factor: Column) -> Column:
     return F.rint(F.log10(factor) / _LOG_UNIT).cast("long")
 

@@ -82,7 +82,7 @@ def fit_language_model(
     """Learn from the rows that have a language and a text with a letter; others are ignored.
 
     Repeated texts count each time in the statistics, and once in the clustering. Without any
-    usable row the model knows no language.
+    usable row the model knows no language. Other columns are ignored, whatever their names.
     """
     labelled = _labelled(docs, text_col, lang_col)
     accepting = _fit_without_rejection(labelled, settings)

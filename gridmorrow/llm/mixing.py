@@ -33,7 +33,7 @@ def sampling_terms(
     ``weight`` is the document's quality, such as a classifier's score; null, NaN and values below
     ``MIN_WEIGHT`` count as that. By default it is the share of the text that is letters and does
     not repeat itself. A null text has size 0. Keys follow from the seed, id and text alone, so
-    reruns and retried tasks agree.
+    reruns and retried tasks agree. Texts of any length are measured to their end.
     """
     measures = F.arrow_udf(_measure, "size long, weight double")(text_col)
     weight = measures["weight"] if weight is None else F.nanvl(weight.cast("double"), F.lit(0.0))
@@ -106,6 +106,7 @@ def assign_copies(docs: DataFrame, terms: Column, plan: DataFrame) -> DataFrame:
     """Every input ``row`` as a struct, with ``size``, ``source_size``, ``target`` and its ``copies``.
 
     A row without words, or whose source the plan lacks, has no copies. No rows give no rows.
+    Inside ``row``, no column of the caller's can clash with these.
     """
     rows = docs.select(F.struct("*").alias("row"), terms.alias("terms"))
     once_more = F.coalesce(F.col("terms.key") <= F.col("last_key"), F.lit(False)).cast("long")

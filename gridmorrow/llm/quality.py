@@ -61,7 +61,7 @@ def fit_quality_model(
     Null labels and null ids are ignored, several labels of one id are averaged, and repeated rows
     count once. So do copies of a text, with the mean label of their ids. Without any labelled
     document, every text scores 0.5. The fit depends neither on the order of the rows nor on their
-    partitioning.
+    partitioning. Other columns of either table are ignored, whatever their names.
     """
     texts = keyed_texts(docs, id_col, text_col)
     label_by_id = (

@@ -1,3 +1,5 @@
+import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -34,6 +36,31 @@ def test_held_out_texts_get_their_language_and_are_kept(spark, model):
     assert all(0 < row["score"] <= 1 and not row["rejected"] for row in found)
 
 
+def test_cosines_are_those_of_plain_tf_idf_vectors_and_ties_go_to_the_first_name(spark):
+    def ngrams(text: str) -> Counter:
+        spaced = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        return Counter(spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1))
+
+    def unit(weights: dict) -> Counter:
+        return Counter({gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + texts_with[gram])) for gram in ngrams(text)}
+        return unit({gram: (1 + math.log(n)) * idf[gram] for gram, n in ngrams(text).items()})
+
+    rows = LABELLED[:9] + [(n, text, "a twin") for n, text, lang in LABELLED[:9] if lang == "cc"]
+    texts_with = Counter(gram for _, text, _ in rows for gram in ngrams(text))
+    names = sorted({lang for *_, lang in rows})
+    centroids = [unit(sum((vector(row[1]) for row in rows if row[2] == name), Counter())) for name in names]
+    settings = LanguageSettings(centroids_per_language=1, feature_bits=20)
+    texts = [prose(50 + n, 12, lang).upper() for n, lang in enumerate(SYLLABLES)]
+    found = verdicts(spark, fit_language_model(documents(spark, rows), settings=settings), texts)
+    assert [row["lang"] for row in found] == ["aa", "bb", "a twin"]
+    for text, row in zip(texts, found):
+        cosines = [sum(weight * own[gram] for gram, weight in vector(text).items()) for own in centroids]
+        assert row["score"] == pytest.approx(max(cosines), abs=1e-3)
+
+
 def test_each_language_has_several_unit_centroids(model):
     assert set(model.languages) == set(SYLLABLES) and len(model.languages) > len(SYLLABLES)
     np.testing.assert_allclose(np.linalg.norm(model.centroids, axis=0), 1, rtol=1e-4)

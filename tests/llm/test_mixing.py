@@ -67,6 +67,21 @@ def test_whole_epochs_come_first_and_then_the_smallest_keys(spark, either_join):
     assert all(mixed[0][name] == name for name in CLASHING if name != "epoch")
 
 
+def test_copies_are_those_of_walking_down_each_sources_sorted_keys(spark):
+    draw, targets = random.Random(8), {"a": 1234.5, "b": 5000.0, None: 10.0}
+    rows = [(draw.choice(list(targets)), draw.randint(1, 60), draw.expovariate(1)) for _ in range(200)]
+    expected, sizes = {}, {name: sum(size for own, size, _ in rows if own == name) for name in targets}
+    for name, target in targets.items():
+        epochs, left = divmod(target, sizes[name])
+        for key, size in sorted((key, size) for own, size, key in rows if own == name):
+            expected[key] = epochs + (abs(left - size) < abs(left))
+            left -= size
+    terms = frame(spark, "source string, size long, key double", rows)
+    plan = mixing.plan_mixture(terms, frame(spark, TARGETS, [(n, sizes[n], targets[n]) for n in targets]))
+    assigned = mixing.assign_copies(terms, F.struct("source", "size", "key"), plan)
+    assert dict(assigned.select("row.key", "copies").collect()) == expected
+
+
 def test_documents_lead_the_order_in_proportion_to_their_weight(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
     weight = F.when(F.col("doc_id") % 4 == 0, 8.0).when(F.col("doc_id") % 4 < 3, 1.0)

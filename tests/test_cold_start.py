@@ -9,7 +9,6 @@ from tests.examples import record_fits
 from tests.support import assert_same_rows, data_folder, day, duck, land
 
 FEW_ROUNDS = Settings(num_rounds=6, learning_rate=0.5)
-NEWCOMER = 777
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +40,7 @@ def test_a_new_series_needs_no_training_and_nothing_after_its_cutoff(
     for name, schema in LANDED_SCHEMAS.items():
         rows = database.table(name)
         if "series_id" in schema:
-            rows = rows.filter(f"series_id = {original}").select(f"* REPLACE ({NEWCOMER}::BIGINT AS series_id)")
+            rows = rows.filter(f"series_id = {original}").select("* REPLACE (-series_id AS series_id)")
         if name == "load_feed":
             rows = rows.select(f"* REPLACE ({corrupted} AS consommation)")
         land(tmp_path, name, rows.to_arrow_table())

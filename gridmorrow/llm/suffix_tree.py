@@ -28,10 +28,9 @@ from gridmorrow.llm.words import list_array, mix, small_batches, split_words
 from gridmorrow.sources.files import Materialize, scratch_tables
 
 _END = 0
-# The key of the empty context, after which a word's key is its own hash.
-_ROOT = -1
 # A task counts this many occurrences before it hands their totals to the shuffle.
 _COUNTING_BUFFER = 2_000_000
+_TOKENS_PER_BUCKET = 250_000
 # A Bloom filter takes 32 MB at most. A crowded one only lets more keys through to the shuffle.
 _MAX_FILTER_BLOCKS = 1 << 22
 # Logarithms are whole multiples of this, so that no sum depends on the order of its terms.
@@ -82,7 +81,7 @@ def fit_suffix_tree(
     spark, texts = docs.sparkSession, docs.select(F.col(text_col).alias("text"))
     use_small_batches(spark)
     with _releasing_shuffles(spark), scratch_tables(spark) as scratch:
-        vocabulary = scratch(_count(texts, 1, min_count=1).select("key", "n"))
+        vocabulary = scratch(_count_words(texts))
         n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         is_common, add_one = F.col("n") >= settings.broadcast_share * n_tokens, F.col("n") + 1
 
@@ -94,7 +93,7 @@ def fit_suffix_tree(
         )
         length = 1
         while length <= settings.max_depth and not level.isEmpty():
-            counts = scratch(_count(texts, length + 1, settings.min_count, _bloom_filter(level)))
+            counts = scratch(_count(texts, length + 1, settings.min_count, _bloom_filter(level), n_tokens))
             states, level = _grow(level, counts, length, n_tokens, settings, scratch)
             successors = level.where(is_common | (F.col("lift") != 0)).select("key", "n", "lift")
             for part in (states, successors):
@@ -220,48 +219,71 @@ def _may_hold(blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return blocks[keys & (len(blocks) - 1)] & bits == bits
 
 
-def _count(texts: DataFrame, length: int, min_count: int, parts: Broadcast | None = None) -> DataFrame:
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The ``key`` and the count ``n`` of every token. Counts are added up inside each task first."""
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _buffered(_tokens(batch["text"])[0] for batch in small_batches(batches)):
+            yield from pa.table(list(np.unique(tokens, return_counts=True)), ["key", "n"]).to_batches(1 << 16)
+
+    return texts.mapInArrow(count_in_task, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _count(texts: DataFrame, length: int, min_count: int, parts: Broadcast, n_tokens: int) -> DataFrame:
     """``key``, ``context``, ``suffix`` and count ``n`` of all n-grams that occur ``min_count`` times.
 
     Both parts of such an n-gram are at least as frequent, so only those are counted whose parts
-    pass the filter ``parts``. Counts are added up inside each task before the shuffle.
+    pass the filter ``parts``. Counts are added up inside each task, and most are still 1. A shuffle
+    costs by the row, so they travel as one row per bucket of keys, and the buckets grow in number
+    with the corpus.
     """
+    n_buckets = n_tokens // _TOKENS_PER_BUCKET + texts.sparkSession.sparkContext.defaultParallelism
 
-    def occurrences(batch: pa.Array) -> np.ndarray:
-        tokens, starts = _tokens(batch)
-        if length == 1:
-            return np.stack([np.full_like(tokens, _ROOT), tokens])
+    def occurrences(batch: pa.RecordBatch) -> np.ndarray:
+        tokens, starts = _tokens(batch["text"])
         keys, is_whole = _ngrams(tokens, starts, length - 1)[-1]
         places = np.flatnonzero(_extensible(is_whole & _may_hold(parts.value, keys), starts, length - 1))
-        return np.stack([keys[places - 1], keys[places]])
-
-    def totals(held: list[np.ndarray]) -> list[pa.RecordBatch]:
-        context, suffix = np.concatenate(held, axis=1)
-        held.clear()
-        keys = _key(context, suffix)
-        order = keys.argsort()
-        keys = keys[order]
-        firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        order, counts = order[firsts], np.diff(firsts, append=len(keys))
-        return pa.table({"context": context[order], "suffix": suffix[order], "n": counts}).to_batches(1 << 16)
+        return np.stack([keys[places - 1], keys[places], np.ones_like(places)])
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in small_batches(batches):
-            held.append(occurrences(batch["text"]))
-            if sum(pairs.shape[1] for pairs in held) >= _COUNTING_BUFFER:
-                yield from totals(held)
-        if held:
-            yield from totals(held)
-
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = _key(batch["context"].to_numpy(), batch["suffix"].to_numpy())
-            yield batch.append_column("key", pa.array(keys))
-
-    schema = "context long, suffix long, n long"
-    counts = texts.mapInArrow(count_in_task, schema).groupBy("context", "suffix").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= min_count).mapInArrow(add_keys, f"{schema}, key long")
+        for keys, counts in map(_totals, _buffered(map(occurrences, small_batches(batches)))):
+            buckets, firsts = np.unique(keys // (2**63 // n_buckets) >> 1, return_index=True)
+            packed = [own.tobytes() for own in np.split(counts, firsts, axis=1)[1:]]
+            yield from pa.table({"bucket": buckets, "counts": pa.array(packed, pa.binary())}).to_batches(64)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch["counts"].to_pylist())
+        counts = np.empty((3, 0), np.int64)
+        for more in _buffered(np.frombuffer(row, np.int64).reshape(3, -1) for row in rows):
+            keys, counts = _totals(np.concatenate([counts, more], axis=1))
+        frequent = pa.table([keys, *counts], ["key", "context", "suffix", "n"]).filter(counts[2] >= min_count)
+        yield from frequent.to_batches(1 << 16)
+
+    buckets = texts.mapInArrow(count_in_task, "bucket long, counts binary").groupBy("bucket")
+    return buckets.applyInArrow(add_up, "key long, context long, suffix long, n long")
+
+
+def _buffered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The parts joined along their last axis, about ``_COUNTING_BUFFER`` entries at a time."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + part.shape[-1]) >= _COUNTING_BUFFER:
+            held, size = [np.concatenate(held, axis=-1)], 0
+            yield held.pop()
+    if size:
+        yield np.concatenate(held, axis=-1)
+
+
+def _totals(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From rows of contexts, suffixes and counts: the distinct keys in order, and their three rows."""
+    keys = _key(counts[0], counts[1])
+    order = keys.argsort()
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    totals = counts.take(order[firsts], axis=1)
+    totals[2] = np.add.reduceat(counts[2][order], firsts)
+    return keys[firsts], totals
 
 
 def _grow(

@@ -18,7 +18,7 @@ from gridmorrow.sources.schemas import LANDED_SCHEMAS
 from tests.fleet import EARLY_BIRD, UNTRAINED, VETERAN
 from tests.support import assert_same_rows, data_folder, day, duck, land, records, rounded
 
-TEN_ROUNDS, FEW_ROUNDS = Settings(speedup=90), Settings(speedup=300)
+TEN_ROUNDS, FEW_ROUNDS = Settings(speedup=90, stop_early=False), Settings(speedup=300)
 
 
 def test_a_speedup_trades_rounds_for_rate():

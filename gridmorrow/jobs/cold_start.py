@@ -41,6 +41,6 @@ def _train(ws: Workspace, frame: DataFrame, settings: Settings, cutoff: dt.date)
     rows = young_series.established_rows(frame, cutoff)
     if rows.isEmpty():
         return None
-    folder = registry.save_model(ws, Forecaster(settings).fit(young_series.disguised_as_young(rows)))
+    folder = registry.save_model(ws, Forecaster(settings).fit_alone(young_series.disguised_as_young(rows)))
     ws.table(catalog.COLD_START_MODELS).upsert(single_row(ws.spark, cutoff=cutoff, folder=folder))
     return folder

@@ -4,7 +4,7 @@ import datetime as dt
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -95,6 +95,10 @@ def _weight(ratio: str) -> Column:
     return 1 / F.greatest(F.pow(F.col(ratio) - 1, 2), F.lit(1.0))
 
 
+def _n_tasks(n_rows: int, n_fits: int) -> int:
+    return math.ceil(max(math.sqrt(n_rows / ROWS_OF_ONE_TASK / n_fits), n_rows / MAX_ROWS_PER_TASK, 1))
+
+
 @dataclass(frozen=True)
 class Examples:
     """Cached training rows, on which any number of models can be fitted.
@@ -104,6 +108,7 @@ class Examples:
 
     rows: DataFrame
     counts: dict[tuple[dt.date, bool], int]
+    has_spare_cores: bool = False
 
     @property
     def n_rows(self) -> int:
@@ -126,6 +131,11 @@ class Examples:
         room = self.rows.sparkSession.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
         return max(1, min(room // max(self.n_rows, 1), MAX_CONCURRENT_FITS))
 
+    def alone(self) -> "Examples":
+        """These rows for a fit that has the cluster to itself, and so may have more cores than tasks."""
+        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return replace(self, has_spare_cores=_n_tasks(self.n_rows, 1) < n_cores and self.concurrent_fits > 1)
+
     def through(self, last_day: dt.date) -> "Examples":
         """The rows up to a day, without counting, shuffling or sorting anything again."""
         counts = {key: n_rows for key, n_rows in self.counts.items() if key[0] <= last_day}
@@ -142,8 +152,7 @@ def training_examples(rows: DataFrame, label: str = "y_ratio", n_fits: int = 1)
     """
     rows = rows.withColumn("validates", is_validation_day())
     counts = {(day, validates): n for day, validates, n in rows.groupBy(*_KEPT).count().collect()}
-    n_rows = sum(counts.values())
-    n_tasks = math.ceil(max(math.sqrt(n_rows / ROWS_OF_ONE_TASK / n_fits), n_rows / MAX_ROWS_PER_TASK, 1))
+    n_tasks = _n_tasks(sum(counts.values()), n_fits)
     columns = {"label": F.col(label), "weight": _weight(label), "features": feature_vector(OBSERVED)}
     examples = (
         rows.repartition(n_tasks, "series_id", "day_local")

@@ -51,6 +51,24 @@ def test_more_signal_earns_more_rounds_and_noise_earns_none(spark):
     assert {model.n_rows for model in models} == {2 * 45 * 48}
 
 
+def test_a_model_grown_beside_its_trial_is_cut_back_to_the_very_same_trees(spark, tmp_path):
+    rows = feature_rows(spark, 2, 45, f"1 + {DAILY_WAVE} + day_no % 2 / 10 + {NOISE} / 2", temp="day_no % 2")
+    with training_examples(rows) as examples:
+        after = Forecaster(STUMPS).fit_examples(examples)
+        beside = Forecaster(STUMPS).fit_examples(replace(examples, has_spare_cores=True))
+    beside.save(spark, str(tmp_path))
+    reloaded = Forecaster.load(spark, str(tmp_path))
+    assert after.rounds == beside.rounds == reloaded.rounds < STUMPS.max_rounds
+    predicted = reloaded.predict(beside.predict(after.predict(rows, "after"), "beside"), "reloaded")
+    assert predicted.where("NOT (after <=> beside AND after <=> reloaded)").isEmpty()
+    assert reloaded.importances(spark) == pytest.approx(after.importances(spark))
+
+
+def test_a_fit_that_fills_the_cluster_grows_no_tree_in_vain(spark):
+    examples = Examples(spark.range(0), {(day("2025-01-01"), False): 10**12})
+    assert not examples.alone().has_spare_cores
+
+
 def test_what_only_holds_within_a_day_earns_no_rounds(spark):
     """Each day has a random ratio and a random feature to be recognised by, which helps on no other day."""
     rows = feature_rows(spark, 1, 180, "1 + pmod(hash(day_no), 100) / 500", morning_trend="hash(-day_no)")

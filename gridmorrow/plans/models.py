@@ -97,6 +97,13 @@ def feature_importance(
     return trials.report_importances(writing(spark, data_dir, **options), settings)
 
 
+def permutation_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options
+) -> DataFrame:
+    """How much each series' holdout error grows when a feature, or a family of them, is permuted."""
+    return trials.report_permutation_importance(writing(spark, data_dir, **options), settings)
+
+
 def forecast_through_outages(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options
 ) -> DataFrame:

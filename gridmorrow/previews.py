@@ -41,6 +41,11 @@ def feature_importance(spark: SparkSession, data_dir: str, **options) -> DataFra
     return models.feature_importance(spark, data_dir, LARGE_STEPS, **options)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """What each feature is worth to a quickly trained model on each series' holdout."""
+    return models.permutation_importance(spark, data_dir, LARGE_STEPS, **options)
+
+
 def forecast_through_outages(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The holdout predictions of a quickly trained model under each outage."""
     return models.forecast_through_outages(spark, data_dir, LARGE_STEPS, **options)

@@ -276,6 +276,14 @@ IMPORTANCE_REPORT = TableSpec(
     key=("feature",),
     format="json",
 )
+PERMUTATION_REPORT = TableSpec(
+    "reports/permutation_importance",
+    """
+    series_id bigint, feature string, is_family boolean, n_rows bigint, mape double,
+    mape_increase double, importance_rank int
+    """,
+    format="json",
+)
 
 # Live operation.
 

@@ -72,7 +72,6 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     and makes reruns agree. Each of repeated rows gets its own place. A length that is null or does not
     fit a sequence is an error. Columns named like the two new ones are replaced; no rows give no rows.
     """
-    spark = pieces.sparkSession
     numbered = materialize(
         pieces.select(
             F.monotonically_increasing_id().alias("number"),
@@ -86,7 +85,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     ranked = with_sums_before(queue, F.col("length"), ["draw", "number"], {"rank": "one"})
     place = F.col("rank") - F.col("first_rank")
     placed = (
-        ranked.join(lookup_table(spark.createDataFrame(planned_places(plan))), "length")
+        with_nearby_places(ranked, plan)
         .where((place >= 0) & (place < F.col("n_places")))
         .select(
             "number",
@@ -116,6 +115,24 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def with_nearby_places(ranked: DataFrame, plan: PackingPlan) -> DataFrame:
+    """Pair each piece, by its ``length`` and ``rank``, with the few ``planned_places`` that may take it.
+
+    A common short length fills the gaps of hundreds of configurations. Its ranks are therefore cut into
+    as many equal bands as it has configurations, and a piece meets only those that reach into its band:
+    fewer than two on average.
+    """
+    places = ranked.sparkSession.createDataFrame(planned_places(plan))
+    widths = places.groupBy("length").agg(F.ceil(F.avg("n_places")).alias("band_width"))
+    reached = F.expr("sequence(first_rank div band_width, (first_rank + n_places - 1) div band_width)")
+    banded = places.join(widths, "length").withColumn("band", F.explode(reached)).drop("band_width")
+    return (
+        ranked.join(lookup_table(widths), "length")
+        .withColumn("band", F.expr("rank div band_width"))
+        .join(lookup_table(banded), ["length", "band"])
+    )
+
+
 def planned_places(plan: PackingPlan) -> pa.Table:
     """Per configuration and length: which pieces of that length it takes, and where it puts them."""
     rows, taken, first_sequence = [], Counter(), 0

@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridmorrow.llm import queries, tokenizing
-from gridmorrow.llm.configuration_lp import best_fillings, plan_packing, solve_relaxation
-from gridmorrow.llm.sequence_packing import assemble_sequences, cut_into_pieces, place_pieces
+from gridmorrow.llm.configuration_lp import PackingPlan, best_fillings, plan_packing, solve_relaxation
+from gridmorrow.llm.sequence_packing import (
+    assemble_sequences,
+    cut_into_pieces,
+    place_pieces,
+    with_nearby_places,
+)
 from gridmorrow.llm.tokenizing import TOKEN, TextEncoder, WordEncoder
 from tests.llm.support import CLASHING, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, frame
@@ -135,6 +140,15 @@ def test_a_length_that_most_pieces_share_is_placed_alike_in_any_partitioning(spa
     assert_same_rows(place_pieces(pieces.repartition(7), 10), placed)
 
 
+def test_a_filler_of_many_configurations_meets_only_those_near_its_rank(spark):
+    sequences = {(200 - n, *[1] * n): 1 + 500 * (n == 7) for n in range(1, 100)}
+    n_fillers = sum(own.count(1) * n for own, n in sequences.items())
+    ranked = spark.range(n_fillers).selectExpr("1L AS length", "id AS rank")
+    met = with_nearby_places(ranked, PackingPlan(sequences, 0)).collect()
+    taken = sorted(row.rank for row in met if 0 <= row.rank - row.first_rank < row.n_places)
+    assert taken == list(range(n_fillers)) and len(met) < 2 * n_fillers
+
+
 def test_odd_rows_each_get_their_pieces(spark):
     docs = with_clashing_columns(documents(spark, [(None, "cat"), (1, None), (2, "dog"), (2, "dog")]))
     # Corrupted on purpose with a Latin-1 byte.

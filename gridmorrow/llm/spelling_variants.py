@@ -22,6 +22,8 @@ from gridmorrow.llm.frames import decodable, lookup_table, materialize
 
 LETTERS = r"A-Za-zÀ-ÿ"
 BLOCK_WORDS = 1024
+# Very long words, such as gene sequences, crowd a block by their letters, unless they are only a few.
+BLOCK_LETTERS, FEW_WORDS = 1 << 20, 8
 
 _BLOCK = ["block", "shorter", "span_start", "span_stop"]
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -115,9 +117,10 @@ def _blocks(words: DataFrame, block_words: int) -> DataFrame:
         .withColumns({"block": F.lit(0).cast("long"), "span_start": F.lit(0), "span_stop": shorter})
     )
     start, stop, settled = F.col("span_start"), F.col("span_stop"), []
+    most_words = F.least(F.lit(block_words), F.greatest(BLOCK_LETTERS / (shorter + 1), F.lit(FEW_WORDS)))
     while True:
-        sizes = rows.where(stop - start > 1).groupBy(*_BLOCK).count().where(F.col("count") > block_words)
-        n_parts = F.ceil(2 * F.col("count") / block_words)
+        sizes = rows.where(stop - start > 1).groupBy(*_BLOCK).count().where(F.col("count") > most_words)
+        n_parts = F.ceil(2 * F.col("count") / most_words)
         crowded = lookup_table(sizes.select(*_BLOCK, n_parts.alias("n_parts")))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, rows)

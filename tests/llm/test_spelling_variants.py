@@ -65,6 +65,16 @@ def test_words_that_share_their_stem_do_not_share_a_block(spark):
     assert sizes.agg(F.max("count")).first()[0] < len(rows) / 10
 
 
+def test_long_words_crowd_a_block_by_their_letters_and_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(spelling_variants, "BLOCK_LETTERS", 10_000)
+    genes = ["".join(random.Random(seed).choices("acgt", k=300)) for seed in range(40)]
+    counts = dict.fromkeys(genes, 20) | {gene[: 7 * n] + gene[7 * n + 1 :]: 2 for n, gene in enumerate(genes)}
+    blocks = spelling_variants._blocks(frame(spark, "word string, n long", list(counts.items())), 1024)
+    letters = blocks.groupBy(*spelling_variants._BLOCK).agg(F.sum(F.length("word")).alias("n"))
+    assert letters.agg(F.max("n")).first()[0] <= 10_000
+    assert groups(spark, counts.items()) == groups_by_brute_force(counts)
+
+
 def test_forms_need_the_full_ratio_and_lead_to_the_root(spark):
     counts = {"b" * n + "a" * (7 - n): 2 * 10**n for n in range(7)}
     counts |= {"kitchen": 20, "kitchén": 20, "kitchn": 2, "almost": 29, "almoost": 3}

@@ -8,7 +8,10 @@ Ordinary prose is gone after a few passes. Only the segments that survive are sc
 Texts are independent of each other, so they are examined where they lie and nothing is shuffled.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ FINDINGS_SCHEMA = """
 # A text can be made to lose one word a pass. The scan is exact on any segment, so it then takes over.
 MAX_PASSES = 64
 
+_SPACED_WORD = re.compile(rb"\s*\S+")
+
 
 def with_periodic_runs(
     docs: DataFrame, text_col: str = "text", result_col: str = "periodic", min_length: int = 12
@@ -42,15 +47,17 @@ def with_periodic_runs(
     any length: the work grows as n log n. Repeated rows are all returned, an empty table gives no
     rows, and a column already named ``result_col`` is replaced.
     """
-    if min_length < 2:
-        raise ValueError("a run has at least two words")
-    use_small_batches(docs.sparkSession)
+    return docs.withColumn(result_col, _examined(docs, text_col, min_length, _findings, FINDINGS_SCHEMA))
 
-    @F.arrow_udf(FINDINGS_SCHEMA)
-    def split_and_scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_findings(texts[part], min_length) for texts in batches for part in word_batches.runs(texts))
 
-    return docs.withColumn(result_col, split_and_scan(text_col))
+def cut_repeats(docs: DataFrame, text_col: str = "text", min_length: int = 12) -> DataFrame:
+    """Every row, with its text cut to the words of ``collapsed`` but still in its lines and paragraphs.
+
+    A dropped word takes the white space before it along, and no other byte changes. So a text without
+    runs, an empty text and null all stay as they are. Texts may be of any length, repeated rows are all
+    returned, other columns pass through, and an empty table gives no rows.
+    """
+    return docs.withColumn(text_col, _examined(docs, text_col, min_length, _without_repeats, "string"))
 
 
 def longest_run(runs: Column | str) -> Column:
@@ -140,16 +147,44 @@ class _Stretches:
         return done
 
 
-def _findings(texts: pa.Array, min_length: int) -> pa.StructArray:
+class _Scan(NamedTuple):
+    """All words of some texts, the text that each is in, whether it stays, and the runs among them."""
+
+    words: pa.Array
+    owners: np.ndarray
+    is_kept: np.ndarray
+    runs: np.ndarray
+
+
+def _examined(
+    docs: DataFrame, text_col: str, min_length: int, report: Callable[[pa.Array, _Scan], pa.Array], kind: str
+) -> Column:
+    if min_length < 2:
+        raise ValueError("a run has at least two words")
+    use_small_batches(docs.sparkSession)
+
+    @F.arrow_udf(kind)
+    def split_and_scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = (texts[part] for texts in batches for part in word_batches.runs(texts))
+        return (report(texts, _scan(texts, min_length)) for texts in parts)
+
+    return split_and_scan(text_col)
+
+
+def _scan(texts: pa.Array, min_length: int) -> _Scan:
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
     is_word = pc.not_equal(parts.flatten(), "")
     words, owners = parts.flatten().filter(is_word), parts.value_parent_indices().filter(is_word).to_numpy()
     ids, n_words = words.dictionary_encode().indices.to_numpy(), np.bincount(owners, minlength=len(texts))
-    start, length, period = scan_lags(ids, *surviving_segments(ids, n_words, min_length), min_length).T
-
+    runs = scan_lags(ids, *surviving_segments(ids, n_words, min_length), min_length)
+    start, length, period = runs.T
     opened, closed = (np.bincount(start + offset, minlength=len(ids) + 1) for offset in (period, length))
-    is_kept = np.cumsum(opened - closed)[:-1] == 0
-    n_kept = np.bincount(owners[is_kept], minlength=len(texts))
+    return _Scan(words, owners, np.cumsum(opened - closed)[:-1] == 0, runs)
+
+
+def _findings(texts: pa.Array, scan: _Scan) -> pa.StructArray:
+    words, owners, is_kept, (start, length, period) = *scan[:3], scan.runs.T
+    n_words, n_kept = (np.bincount(own, minlength=len(texts)) for own in (owners, owners[is_kept]))
     kept = list_array(words.filter(is_kept).cast(pa.string()), n_kept)
     start_in_text = start - (np.cumsum(n_words) - n_words)[owners[start]]
     runs = pa.StructArray.from_arrays([start_in_text, length, period], ["start", "length", "period"])
@@ -162,6 +197,17 @@ def _findings(texts: pa.Array, min_length: int) -> pa.StructArray:
     return pa.record_batch(findings).to_struct_array()
 
 
+def _without_repeats(texts: pa.Array, scan: _Scan) -> pa.Array:
+    """Only the texts that lose a word are taken apart again."""
+    first_words = np.searchsorted(scan.owners, np.arange(len(texts) + 1))
+    contents = texts.cast(pa.binary()).to_pylist()
+    for text_no in np.unique(scan.owners[~scan.is_kept]):
+        content, is_kept = contents[text_no], scan.is_kept[first_words[text_no] : first_words[text_no + 1]]
+        end = len(content.rstrip())
+        contents[text_no] = b"".join(compress(_SPACED_WORD.findall(content, 0, end), is_kept)) + content[end:]
+    return pa.array(contents, pa.binary()).view(pa.string())
+
+
 def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts, lengths) + ranks_within(lengths)
 

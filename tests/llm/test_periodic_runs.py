@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridmorrow.llm import periodic_runs
-from gridmorrow.llm.periodic_runs import longest_run, scan_lags, surviving_segments, with_periodic_runs
+from gridmorrow.llm.periodic_runs import (
+    cut_repeats,
+    longest_run,
+    scan_lags,
+    surviving_segments,
+    with_periodic_runs,
+)
 from tests.llm.support import CLASHING, documents, prose, with_clashing_columns
 
 
@@ -110,3 +116,21 @@ def test_bytes_that_are_no_utf8_are_compared_as_they_are(spark):
     docs = spark.range(1).select(F.unhex(F.lit("E920E820" * 6)).cast("string").alias("text"))
     found = with_periodic_runs(docs).select("periodic.runs", F.hex("periodic.collapsed"))
     assert tuple(found.first()) == ([(0, 12, 2)], "E920E8")
+
+
+def test_cutting_repeats_keeps_the_collapsed_words_and_the_layout(spark):
+    looping = " Title\n\nIt said:\t" + "oui  été\n" * 9 + "\nThe end.\r\n"
+    texts = [None, "", " \n", "no\x0bloop\xa0here ", looping, looping, "go on\n" * 100_000, prose(0, 300)]
+    docs = with_clashing_columns(documents(spark, texts))
+    cut = cut_repeats(docs).sort("doc_id").collect()
+    once = " Title\n\nIt said:\toui  été\n\nThe end.\r\n"
+    assert [row.text for row in cut] == [*texts[:4], once, once, "go on\n", texts[-1]]
+    collapsed = [found.collapsed.encode().split() for found in findings(spark, texts)]
+    assert [(row.text or "").encode().split() for row in cut] == collapsed
+    assert list(cut[0].asDict()) == docs.columns and cut_repeats(documents(spark, [])).isEmpty()
+
+
+def test_cutting_repeats_leaves_bytes_that_are_no_utf8_alone(spark):
+    # Corrupted on purpose with a Latin-1 byte.
+    docs = spark.range(1).select(F.repeat(F.unhex(F.lit("E920")).cast("string"), 20).alias("text"))
+    assert cut_repeats(docs).select(F.hex("text")).first()[0] == "E920"

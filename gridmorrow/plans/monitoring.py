@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmorrow.jobs import backtest, live, monitoring
 from gridmorrow.operators import drift, journal, serving, splits
+from gridmorrow.operators.drift_history import alarms
 from gridmorrow.plans import reading, writing
 from gridmorrow.session import concurrently
 
@@ -23,6 +24,16 @@ def drift_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return monitoring.report_drift(writing(spark, data_dir, **options)).drop("p_values")
 
 
+def drift_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """For every past day of each series, whether retraining would have been recommended and why."""
+    return monitoring.replay_drift(writing(spark, data_dir, **options))
+
+
+def drift_alarms(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Each stretch of days on which retraining would have been recommended, and whether it still is."""
+    return alarms(drift_history(spark, data_dir, **options))
+
+
 def rolling_live_mape(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """For every live day, the trailing errors that the drift and promotion rules look at."""
     rows = reading(spark, data_dir, **options).completed_journal()

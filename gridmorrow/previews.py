@@ -82,6 +82,11 @@ def issue_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return live.issue_forecast(spark, data_dir, LARGE_STEPS, **options)
 
 
+def explain_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The parts of tomorrow's forecast, with missing champions rebuilt in short."""
+    return live.explain_forecast(spark, data_dir, LARGE_STEPS, **options)
+
+
 def daily_cycle(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The daily cycle, with every training in it shortened."""
     return live.daily_cycle(spark, data_dir, LARGE_STEPS, **options)

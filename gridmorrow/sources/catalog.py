@@ -324,6 +324,23 @@ DRIFT_REPORT = TableSpec(
     """,
     format="json",
 )
+DRIFT_HISTORY = TableSpec(
+    "monitoring/drift_history",
+    """
+    series_id bigint, check_day date, drift_share double, drifted_features string,
+    mape_live double, mape_backtest double, degraded boolean, retrain boolean, alarm_days int
+    """,
+)
+EXPLANATIONS = TableSpec(
+    "journal/explanations",
+    """
+    series_id bigint, target_day date, ts_utc timestamp, model_version string, pred_raw double,
+    base double, time_of_day double, calendar double, load_history double, temperature double,
+    leading_feature string, leading_effect double
+    """,
+    key=_TARGET_DAY,
+    day_number=_BY_TARGET_DAY,
+)
 READINESS_REPORT = TableSpec(
     "reports/readiness",
     """

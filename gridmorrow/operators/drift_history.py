@@ -68,7 +68,7 @@ def drift_shares(distances: DataFrame) -> DataFrame:
     """Per check: the share of the features that drifted, and their names. ``distances`` is read twice.
 
     An exact p-value is costly, so each distinct test gets it once. The windows' lengths allow under
-    200,000 of those for any number of series and days, which bounds the broadcast.
+    100,000 of those for any number of series and days, which bounds the broadcast.
     """
     n_cores = distances.sparkSession.sparkContext.defaultParallelism
     tests = distances.select(*_TEST).distinct().repartition(n_cores, *_TEST)

@@ -3,7 +3,7 @@
 Every write goes to a new folder, and counts only once its marker exists::
 
     <table>/write=<id>/<partition>/    plain files, which any reader can open
-    <table>/done/<number>.json         the marker, written last: the folders that now make up the table
+    <table>/done/<number>              the marker, written last: the folders that now make up the table
 
 A read is a scan of the folders that the latest marker names. An upsert rewrites the partitions that
 it touches: their old rows, anti-joined to the new keys, and the new rows. A stopped job therefore
@@ -197,7 +197,9 @@ class Table:
         return self.spark.read.load(paths, self.spec.format, self.schema, basePath=self.path, **options)
 
     def _marker_names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, f"{self.path}/done") if name.endswith(".json")]
+        """The finished markers. Older stores gave them a suffix, which made them look like JSON data."""
+        names = files.list_names(self.spark, f"{self.path}/done")
+        return [name for name in names if name.removesuffix(".json").isdigit()]
 
     def _latest_marker(self) -> _Marker:
         if not (names := self._marker_names()):
@@ -209,7 +211,7 @@ class Table:
         alone = {selection.series_id} - {None} if selection.listed is None else set()
         all_series = before.all_series or selection.is_everything
         marker = _Marker(before.number + 1, folders, all_series, sorted(alone.union(before.single_series)))
-        path = f"{self.path}/done/{marker.number:09d}.json"
+        path = f"{self.path}/done/{marker.number:09d}"
         files.create_marker(self.spark, path, json.dumps(asdict(marker)))
 
 

@@ -1,57 +1,69 @@
 """A model of its own for every series, for fleets in which no series may influence another.
 
-Each series costs a fit, where the shared model needs one for all. So the rows are dealt to the
-series in one pass, and a series is fitted again only if its training rows or the settings changed.
+The series are fitted side by side in one job, which saves their models as one table. A series is
+fitted again only if its training rows or the settings changed.
 """
 
-from pyspark.sql import DataFrame, Row
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmorrow.jobs import registry
-from gridmorrow.jobs.groups import for_each_group
 from gridmorrow.jobs.trials import train_and_holdout
+from gridmorrow.models import series_models
 from gridmorrow.models.examples import rows_digest
-from gridmorrow.models.forecaster import Forecaster
 from gridmorrow.models.settings import Settings
 from gridmorrow.sources import catalog
-from gridmorrow.sources.files import scratch_folder
-from gridmorrow.sources.schemas import single_row
-from gridmorrow.sources.store import Table
+from gridmorrow.sources.files import scratch_tables
+from gridmorrow.sources.schemas import empty_table
 from gridmorrow.workspace import Workspace
 
 
 def evaluate_series_models(ws: Workspace, settings: Settings) -> DataFrame:
     """Bring each series' own model up to date, and store and return what it predicts on its holdout."""
-    with train_and_holdout(ws) as (train, holdout), scratch_folder(ws.spark) as folder:
-        models = fit_series_models(ws, train, settings).select("series_id", "folder", "n_train")
-        # The stored predictions change in one step, once those of all the series are there.
-        gathered = Table(ws.spark, folder, catalog.SERIES_PREDICTIONS)
-        registry.predict_with_saved_models(ws, holdout.join(models, "series_id"), "pred", gathered.append)
-        return ws.table(catalog.SERIES_PREDICTIONS).replace(gathered.read())
+    with train_and_holdout(ws) as (train, holdout):
+        saved = fit_series_models(ws, train, settings)
+        carried = ("day_local", "actual", "naive_d7")
+        predicted = series_models.predict_each(_read_models(ws, saved), holdout, *carried)
+        sized = predicted.join(saved.select("series_id", "n_train"), "series_id")
+        return ws.table(catalog.SERIES_PREDICTIONS).replace(sized)
 
 
 def fit_series_models(ws: Workspace, train: DataFrame, settings: Settings) -> DataFrame:
     """Fit and save a model on each series' rows of ``train``, and return the table of saved models.
 
-    A series is skipped if its saved model came from the same rows and settings, so a stopped run
-    resumes. The models of other series are never touched.
+    A series is skipped if its row in a table of models came from the same rows and settings. The
+    models of other series are never touched.
     """
-    saved = ws.table(catalog.SERIES_MODELS)
+    saved, folder = ws.table(catalog.SERIES_MODELS), registry.new_folder(ws)
     described = train.withColumn("settings", F.lit(repr(settings)))
     digests = described.groupBy("series_id").agg(rows_digest(described))
-    outdated = digests.join(saved.read(), ["series_id", "digest"], "left_anti")
-
-    def fit(series: Row, rows: DataFrame) -> DataFrame:
-        model = Forecaster(settings).fit(rows)
-        return single_row(
-            ws.spark,
-            series_id=series.series_id,
-            digest=series.digest,
-            folder=registry.save_model(ws, model),
-            trained_until=model.trained_until,
-            n_train=model.n_rows,
-            rounds=model.rounds,
-        )
-
-    for_each_group(train.join(outdated, "series_id"), ["series_id", "digest"], fit, saved.upsert)
+    with scratch_tables(ws.spark) as materialize:
+        outdated = materialize(digests.join(_in_tables(saved.read()), ["series_id", "digest"], "left_anti"))
+        if not outdated.isEmpty():
+            fitted = series_models.fit_each(train.join(outdated, "series_id", "left_semi"), settings)
+            models = registry.series_trees(ws, folder).replace(fitted).withColumn("folder", _address(folder))
+            names = {"n_rows": "n_train", "rounds_used": "rounds"}
+            saved.upsert(models.withColumnsRenamed(names).join(outdated, "series_id"))
     return saved.read()
+
+
+def _address(folder: str) -> Column:
+    return F.concat(F.lit(folder + registry.SERIES_MARK), F.col("series_id").cast("string"))
+
+
+def _in_tables(saved: DataFrame) -> DataFrame:
+    """Older stores have a folder per series. Such a model is fitted anew when its series next runs."""
+    return saved.where(F.col("folder").contains(registry.SERIES_MARK))
+
+
+def _read_models(ws: Workspace, saved: DataFrame) -> DataFrame:
+    """Each series' current model. One name is collected for each run whose models are still in use."""
+    folders = _in_tables(saved).select(F.substring_index("folder", registry.SERIES_MARK, 1)).distinct()
+    none = empty_table(ws.spark, ws.table(catalog.SERIES_TREES).schema).withColumn("folder", F.lit(""))
+    tables = (
+        registry.series_trees(ws, folder).read().withColumn("folder", _address(folder))
+        for (folder,) in folders.collect()
+    )
+    return reduce(DataFrame.unionByName, tables, none).join(saved, ["series_id", "folder"], "left_semi")

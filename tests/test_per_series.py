@@ -3,10 +3,13 @@ from pyspark.sql import functions as F
 
 from gridmorrow.functions.errors import mape
 from gridmorrow.jobs import per_series, registry
+from gridmorrow.models import series_models
+from gridmorrow.models.forecaster import Forecaster
 from gridmorrow.models.settings import Settings
 from gridmorrow.plans import models, sql, writing
-from tests.examples import feature_rows, record_fits
+from tests.examples import feature_rows
 from tests.support import assert_same_rows, data_folder, duck, rounded
+from tests.test_boosting import RATIO, VARYING, count_jobs
 
 FEW_ROUNDS = Settings(num_rounds=4, learning_rate=0.5)
 
@@ -25,7 +28,13 @@ def test_own_models_beat_last_week_and_are_the_same_with_or_without_the_other_se
 
 
 def test_only_a_series_whose_rows_changed_is_fitted_again(spark, fleet, monkeypatch):
-    ws, fitted = writing(spark, fleet), record_fits(monkeypatch)
+    ws, fit_each, fitted = writing(spark, fleet), series_models.fit_each, []
+
+    def recording_fit(*args):
+        fitted.extend((own_models := fit_each(*args)).collect())
+        return own_models
+
+    monkeypatch.setattr(series_models, "fit_each", recording_fit)
 
     def folders(ratio: str) -> list[tuple]:
         saved = per_series.fit_series_models(ws, feature_rows(spark, 3, 2, ratio), FEW_ROUNDS)
@@ -42,3 +51,21 @@ def test_a_series_too_short_for_a_split_gets_its_mean_ratio(spark, fleet, n_rows
     saved = per_series.fit_series_models(ws, rows.where(F.col("slot") < n_rows), Settings()).first()
     predicted = registry.load_model(ws, saved.folder).predict(rows).select("pred").distinct()
     assert (saved.n_train, rounded(predicted, "pred")) == (n_rows, [(100 + (n_rows - 1) / 2,)])
+
+
+def test_forty_series_take_no_more_jobs_than_a_few(spark, fleet):
+    ws, rows = writing(spark, fleet), feature_rows(spark, 40, 4, RATIO, **VARYING)
+    with count_jobs(spark) as jobs:
+        saved = per_series.fit_series_models(ws, rows, FEW_ROUNDS)
+    assert saved.count() == 40 > len(jobs)
+
+
+def test_a_series_own_model_is_the_usual_one_on_its_rows_also_when_reloaded(spark, fleet):
+    ws, rows = writing(spark, fleet), feature_rows(spark, 2, 20, RATIO, **VARYING)
+    saved = per_series.fit_series_models(ws, rows, FEW_ROUNDS)
+    own, columns = rows.where("series_id = 1"), ["series_id", "ts_utc", "level", "pred"]
+    expected = Forecaster(FEW_ROUNDS).fit(own).predict(own).select(columns).toArrow()
+    reloaded = registry.load_model(ws, saved.where("series_id = 1").first().folder)
+    assert (reloaded.settings, reloaded.n_rows) == (FEW_ROUNDS, 20 * 48)
+    assert_same_rows(reloaded.predict(own).select(columns), expected)
+    assert_same_rows(series_models.predict_each(per_series._read_models(ws, saved), own), expected)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from gridmorrow.operators import consumption
+from gridmorrow.operators import consumption, scoring
+from gridmorrow.operators.baselines import NAIVE_FORECASTS
+from tests.examples import feature_rows
 
 
 def n_shuffles(rows: DataFrame) -> int:
@@ -19,3 +21,14 @@ def test_loads_are_packed_into_days_before_their_only_shuffle(spark):
     assert n_shuffles(staged) == 1
     found = staged.selectExpr("unix_seconds(ts_utc)", "y", "source").collect()
     assert sorted(map(tuple, found)) == [(900 * n, n, consumption.CONSOLIDATED) for n in range(-60, 60, 2)]
+
+
+def test_fair_rows_and_their_daily_totals_share_one_shuffle(spark):
+    rows = feature_rows(spark, 2, 3, "1")
+    own = (f"y AS {name}" for name in ("actual", "lo", "hi", *scoring.FORECASTS) if name not in NAIVE_FORECASTS)
+    backtest = rows.selectExpr("series_id", "ts_utc", "date_add(day_local, 5) AS target_day", *own)
+    features = rows.selectExpr("*", "series_id = 1 AND day_no = 1 AND slot = 7 AS temp_fc_filled")
+    totals = scoring.daily_totals(scoring.fair_rows(backtest, features))
+    assert n_shuffles(totals) == 1
+    days = sorted((row.series_id, row.target_day.day, row.n_common) for row in totals.collect())
+    assert days == [(0, 6, 48), (0, 7, 48), (0, 8, 48), (1, 6, 48), (1, 8, 48)]

@@ -4,14 +4,22 @@ import uuid
 from contextlib import contextmanager
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gridmorrow.models import boosting
 from gridmorrow.models.boosting import BinnedRows
-from gridmorrow.models.examples import is_validation_day, training_examples
+from gridmorrow.models.examples import (
+    VECTOR_FEATURES,
+    feature_values,
+    feature_vector,
+    is_validation_day,
+    training_examples,
+)
 from gridmorrow.models.forecaster import FITTED_DAYS, Forecaster
 from gridmorrow.models.settings import Settings
+from gridmorrow.protocol import OBSERVED
 from tests.examples import feature_rows
 
 VARYING = {"temp": "nullif(pmod(hash(id), 300), 0)", "lag_d7_r": "pmod(hash(-id), 9)", "dow": "day_no % 7"}
@@ -77,3 +85,13 @@ def test_a_stump_is_the_best_of_all_splits(spark):
         for cut in found[name].unique()
     )
     assert ((found.y - found.pred) ** 2).sum() == pytest.approx(best)
+
+
+def test_feature_vectors_are_built_in_single_precision_without_a_cast_of_the_array(spark):
+    rows = feature_rows(spark, 1, 1, "1", lag_d7_r="0.1", lag_d2_r="NULL")
+    both = rows.select(feature_values(OBSERVED), feature_vector(OBSERVED))
+    assert "as array<" not in both._jdf.queryExecution().optimizedPlan().toString()
+    values, vector = both.first()
+    assert values == vector.toArray().tolist()
+    lag_d2 = [value for name, value in zip(VECTOR_FEATURES, values) if name == "lag_d2_r"]
+    assert lag_d2 == [float(np.float32(0.1)), 1.0]
